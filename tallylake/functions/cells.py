@@ -1,27 +1,37 @@
 """Number cells of an export, which arrive as text and must fit a declared decimal type."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-# Stricter than a cast, which would also take exponents, tabs and digits of other scripts.
-PLAIN_NUMBER = r"\A *[+-]?\d+(?:\.\d+)? *\z"
-
+from tallylake.schemas import NUMBER_CELLS
 
-def is_blank(text: Column) -> Column:
-    """Whether the text is null, empty or only spaces."""
-    return text.isNull() | (F.trim(text) == "")
+# Stricter than a cast, which would also take exponents, tabs and digits of other scripts.
+_PLAIN_NUMBER = r"\A *[+-]?\d+(?:\.\d+)? *\z"
 
 
-def cell_value(raw: Column, data_type: DecimalType) -> Column:
-    """The number, rounded half away from zero to the type; null if blank or unfit."""
-    return F.when(raw.rlike(PLAIN_NUMBER), raw.try_cast(data_type))
+def fits(raw: Column, data_type: DecimalType) -> Column:
+    """Whether the cell is blank, or a plain number that the type can hold after rounding."""
+    whole_digits = data_type.precision - data_type.scale
+    rounds_over = rf"9{{{whole_digits}}}\.9{{{data_type.scale}}}[5-9]"
+    number = rf"[+-]?0*(?!{rounds_over})\d{{1,{whole_digits}}}(?:\.\d+)?"
+    return raw.isNull() | raw.rlike(rf"\A *(?:{number} *)?\z")
 
 
 def cell_fault(raw: Column, data_type: DecimalType) -> Column:
     """Why the cell cannot be stored, ``not_a_number`` or ``overflow``; null if it can."""
-    return (
-        F.when(is_blank(raw), None)
-        .when(~raw.rlike(PLAIN_NUMBER), "not_a_number")
-        .when(raw.try_cast(data_type).isNull(), "overflow")
-    )
+    reason = F.when(raw.rlike(_PLAIN_NUMBER), "overflow").otherwise("not_a_number")
+    return F.when(~fits(raw, data_type), reason)
+
+
+def all_numbers_fit() -> Column:
+    """Whether bronze can hold every number cell of an export row."""
+    return reduce(and_, (fits(F.col(name), kind) for name, kind in NUMBER_CELLS.items()))
+
+
+def typed_numbers() -> dict[str, Column]:
+    """The number cells of a row that fits, rounded half away from zero; blank ones are null."""
+    return {name: F.col(name).try_cast(kind) for name, kind in NUMBER_CELLS.items()}

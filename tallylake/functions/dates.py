@@ -3,6 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Looking names up is several times faster than formatting a date for every trade.
+_MONTHS = "January February March April May June July August September October November December"
+_WEEKDAYS = "Monday Tuesday Wednesday Thursday Friday Saturday Sunday"
 _LONGEST_NAME = len("September")
 
 
@@ -21,12 +24,17 @@ def trade_date_fields(date: Column) -> dict[str, Column]:
 
 def month_name(date: Column) -> Column:
     """The English month, like ``March``."""
-    return F.date_format(date, "MMMM")
+    return F.element_at(F.split(F.lit(_MONTHS), " "), F.month(date))
+
+
+def month_short(date: Column) -> Column:
+    """The English month in three letters, like ``Mar``."""
+    return month_name(date).substr(1, 3)
 
 
 def day_name(date: Column) -> Column:
     """The English weekday, like ``Monday``."""
-    return F.date_format(date, "EEEE")
+    return F.element_at(F.split(F.lit(_WEEKDAYS), " "), day_number(date))
 
 
 def day_number(date: Column) -> Column:
@@ -47,7 +55,7 @@ def week_label(date: Column) -> Column:
 
 def month_label(date: Column) -> Column:
     """Month and year, like ``Mar 2026``."""
-    return F.date_format(date, "MMM yyyy")
+    return F.concat(month_short(date), F.lit(" "), F.year(date).cast("string"))
 
 
 def quarter_label(date: Column) -> Column:

@@ -32,6 +32,12 @@ def rounded(value: Column, places: int) -> Column:
     return F.round(value * (1 + _DOUBLE_SLACK) + F.signum(value) * _DOUBLE_SLACK, places)
 
 
+def floor_divide(amount: Column, divisor: Column) -> Column:
+    """The exact quotient of two decimals, rounded down to a whole number. The divisor is positive."""
+    toward_zero = F.call_function("div", amount, divisor)
+    return toward_zero - (amount % divisor < 0).cast("int")
+
+
 def ratio_sort_key(amount: Column, balance: Column) -> Column:
     """A value that orders ``amount / balance`` exactly, for a positive balance.
 
@@ -39,7 +45,7 @@ def ratio_sort_key(amount: Column, balance: Column) -> Column:
     the key holds the whole part and two 14-digit steps of long division.
     """
     remainder = F.pmod(amount, balance)
-    parts = [((amount - remainder) / balance).alias("whole")]
+    parts = [floor_divide(amount, balance).alias("whole")]
     for name in ("high_digits", "low_digits"):
         shifted = remainder * 10**14
         parts.append(F.call_function("div", shifted, balance).alias(name))
@@ -47,6 +53,11 @@ def ratio_sort_key(amount: Column, balance: Column) -> Column:
     return F.struct(*parts)
 
 
+def clamp(value: Column, limit: float) -> Column:
+    """A value that is not null, kept between minus and plus the limit."""
+    return F.greatest(F.least(value, F.lit(limit)), F.lit(-limit))
+
+
 def or_zero(value: Column | str) -> Column:
     """The value, with null counting as 0."""
     return F.coalesce(value, F.lit(0).cast("tinyint"))

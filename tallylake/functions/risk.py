@@ -18,10 +18,10 @@ def sharpe_ratio(daily_result: Column, window: WindowSpec | None = None) -> Colu
     Null unless two days differ. That is tested on the exact amounts, since the deviation of equal
     amounts need not come out as 0 in doubles.
     """
-    value = daily_result.cast("double")
-    parts = F.avg(value), F.stddev_samp(value), F.min(daily_result), F.max(daily_result)
-    mean, deviation, lowest, highest = (part.over(window) if window else part for part in parts)
-    return F.when(lowest < highest, ratio(mean, deviation) * math.sqrt(TRADING_DAYS_PER_YEAR))
+    parts = (aggregate(daily_result) for aggregate in (F.sum, F.count, F.stddev_samp, F.min, F.max))
+    total, days, deviation, low, high = (part.over(window) if window else part for part in parts)
+    daily_ratio = ratio(ratio(total, days), deviation)
+    return F.when(low < high, daily_ratio * math.sqrt(TRADING_DAYS_PER_YEAR))
 
 
 def calmar_ratio(

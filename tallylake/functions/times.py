@@ -1,9 +1,16 @@
 """The broker's day-first time text, such as ``27/04/2026 09:05:31.250``, and time spans."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
+
+from tallylake.schemas import DATE, TIME
 
-from tallylake.schemas import TIME
+FIRST_READABLE_DAY = "1900-01-01"
+LAST_READABLE_YEAR = 2099
+_MILLISECONDS_PER_HOUR = 3_600_000
 
 _DAY_IN_EVERY_MONTH = r"(?:0?[1-9]|1\d|2[0-8])/(?:0?[1-9]|1[0-2])"
 _DAY_29_OR_30 = r"(?:29|30)/(?:0?[13-9]|1[0-2])"
@@ -28,7 +35,7 @@ def is_unreadable(raw: Column) -> Column:
 
 
 def parse_time(raw: Column) -> Column:
-    """The instant that readable text names. Check the text first: this step is lenient.
+    """The instant that readable text names. Check the text first: other text gives nonsense.
 
     Reordering the date and casting costs about half as much as a format-driven parser.
     """
@@ -36,18 +43,45 @@ def parse_time(raw: Column) -> Column:
     month = F.substring_index(F.substring_index(raw, "/", 2), "/", -1)
     year_and_clock = F.substring_index(raw, "/", -1)
     date = F.concat_ws("-", year_and_clock.substr(1, 4), month, day)
-    return F.concat(date, F.substr(year_and_clock, F.lit(5))).try_cast(TIME)
+    return _cast_unless_null(F.concat(date, F.substr(year_and_clock, F.lit(5))), TIME, raw)
+
+
+def date_of(time: Column) -> Column:
+    """The UTC date of a time."""
+    return _cast_unless_null(time, DATE, time)
+
+
+def _cast_unless_null(value: Column, data_type: DataType, source: Column) -> Column:
+    """A cast that Catalyst knows to be null only where its source is.
+
+    A later ``IS NOT NULL`` filter then reaches the scan instead of parsing the text a second time.
+    """
+    never_null = F.coalesce(value.try_cast(data_type), F.lit(FIRST_READABLE_DAY).cast(data_type))
+    return F.when(source.isNotNull(), never_null)
+
+
+def milliseconds(span: Column) -> Column:
+    """A time span in milliseconds, the finest unit that the broker writes."""
+    return (span * 1000).cast("long")
+
+
+def clock_milliseconds(time: Column) -> Column:
+    """A time as milliseconds since the first readable day, so never negative."""
+    return milliseconds(time - F.lit(FIRST_READABLE_DAY).cast(TIME))
 
 
-def _seconds(span: Column) -> Column:
-    return span.cast("decimal(16,6)")
+def in_hours(elapsed_milliseconds: Column) -> Column:
+    """Milliseconds as unrounded hours."""
+    return elapsed_milliseconds.cast("double") / _MILLISECONDS_PER_HOUR
 
 
 def hours(span: Column) -> Column:
     """A time span in unrounded hours."""
-    return (_seconds(span) * 1_000_000).cast("long") / 3.6e9
+    return in_hours(milliseconds(span))
 
 
 def rounded_hours(span: Column) -> Column:
     """A time span in hours, rounded exactly, half away from zero, to four decimals."""
-    return (_seconds(span) / 3600).cast("decimal(12,4)")
+    steps = milliseconds(span) / (_MILLISECONDS_PER_HOUR // 10_000)
+    whole_steps = (steps + F.signum(steps) / 2).cast("long")
+    return (whole_steps * Decimal("0.0001")).cast("decimal(12,4)")

@@ -4,10 +4,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallylake.functions.classes import WIN
-from tallylake.functions.ratios import or_zero
+from tallylake.functions.ratios import or_zero, ratio
 from tallylake.schemas import RESULT_SUM
 
 
+def total_trades() -> Column:
+    """The number of trades, under the name that every table gives it."""
+    return F.count("*").alias("total_trades")
+
+
 def outcome_count(outcome: str) -> Column:
     """How many trades have the outcome."""
     return F.count_if(F.col("trade_outcome") == outcome)
@@ -43,6 +48,11 @@ def losing_trades() -> Column:
     return F.count_if(F.col("net_pnl") < 0)
 
 
+def average_loss() -> Column:
+    """The mean negative result without its sign, which is the unit R; null without one."""
+    return ratio(F.abs(gross_loss()), losing_trades())
+
+
 def notional() -> Column:
     """The summed position value; buys and sells do not net."""
     return or_zero(F.sum(F.abs("closing_volume_usd")))

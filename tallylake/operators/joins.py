@@ -1,57 +1,19 @@
-"""Equi-joins for keys that may be null and for keys that may be hot."""
-
-from __future__ import annotations
+"""An equi-join for keys that may be null."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.session import shuffle_partitions
-
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join on like-named keys, null matching null. The result has the left side's keys."""
+    """Join on like-named keys, null matching null. The result has the left side's keys.
+
+    Such a join shares no shuffle with the aggregates around it. Adaptive execution is therefore
+    free to split a hot key, which it does not do for a plain join to an aggregate on that key.
+    """
     aliases = {key: f"_right_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return left.join(right.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
-
-
-@dataclass(frozen=True)
-class HotKeys:
-    """The values of a key column that are too frequent for one task, and a join that spreads them.
-
-    Adaptive execution leaves a skewed join alone when the other side is an aggregate on the same
-    key, which is the usual shape here: trades joined to figures of their own account.
-    """
-
-    column: str
-    values: list
-    ways: int
-
-    @classmethod
-    def of(cls, rows: DataFrame, column: str = "account_id") -> HotKeys:
-        """Find the keys with more than one task's share of rows. There are fewer than tasks."""
-        ways = shuffle_partitions(rows.sparkSession)
-        sizes = rows.groupBy(column).count()
-        hot = sizes.where(F.col("count") * ways > sizes.agg(F.sum("count")).scalar())
-        return cls(column, [row[column] for row in hot.collect()], ways)
-
-    def join(
-        self, facts: DataFrame, lookup: DataFrame, also_on: Sequence[str] = (), how: str = "inner"
-    ) -> DataFrame:
-        """An inner, left, semi or anti join on the key column and any further columns.
-
-        Facts with a hot key are dealt out by their ``id``, so a retried task deals the same way,
-        and only the lookup rows of hot keys are repeated.
-        """
-        keys = [self.column, *also_on]
-        if not self.values:
-            return facts.join(lookup, keys, how)
-        ways = F.when(F.col(self.column).isin(self.values), self.ways).otherwise(1)
-        dealt = facts.withColumn("_salt", F.pmod(F.xxhash64("id"), ways).cast("int"))
-        repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-        return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")

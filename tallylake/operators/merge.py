@@ -14,9 +14,10 @@ from tallylake.sources.tables import Table
 
 def insert_missing(change: Transaction, table: Table, rows: DataFrame) -> None:
     """Append the rows whose key is not stored yet. No stored file is rewritten."""
-    if change.has(table):
-        rows = without_keys(rows, change.read(table, table.partitions_of(rows)), table)
-    change.append(table, rows)
+    if not change.has(table):
+        change.append(table, rows)
+    elif touched := table.partitions_of(rows):
+        change.append(table, _without_keys(rows, change.read(table, touched), table))
 
 
 def merge(
@@ -24,26 +25,27 @@ def merge(
     table: Table,
     rows: DataFrame,
     combine: Callable[[DataFrame, DataFrame], DataFrame],
-) -> None:
-    """Replace the partitions that the rows fall in by ``combine(stored rows, rows)``."""
+) -> DataFrame:
+    """Replace the partitions that the rows fall in by ``combine(stored rows, rows)``.
+
+    The rows are computed once; that copy of them is returned.
+    """
     if not change.has(table):
-        change.replace(table, rows)
-        return
+        return change.replace(table, rows)
     rows = materialize(rows)
-    touched = table.partitions_of(rows)
-    if touched:
+    if touched := table.partitions_of(rows):
         change.replace_partitions(table, combine(change.read(table, touched), rows), touched)
+    return rows
 
 
-def upsert(change: Transaction, table: Table, rows: DataFrame) -> None:
-    """Insert the rows, replacing any stored row with the same key."""
+def upsert(change: Transaction, table: Table, rows: DataFrame) -> DataFrame:
+    """Insert the rows, replacing any stored row with the same key, and return them."""
 
     def overlay(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return without_keys(stored, new, table).unionByName(new)
+        return _without_keys(stored, new, table).unionByName(new)
 
-    merge(change, table, rows, overlay)
+    return merge(change, table, rows, overlay)
 
 
-def without_keys(rows: DataFrame, others: DataFrame, table: Table) -> DataFrame:
-    """The rows whose key in the table does not occur among the others."""
+def _without_keys(rows: DataFrame, others: DataFrame, table: Table) -> DataFrame:
     return join_null_safe(rows, others.select(*table.key), table.key, "left_anti")

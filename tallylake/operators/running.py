@@ -1,8 +1,8 @@
 """Running sums and maxima over groups of any size.
 
 A window puts a whole group into one task, which fails for an account that holds a large part of
-all trades. Here the rows are cut into slices of about equal size along (group, order), whatever
-their distribution. The window runs inside each slice, and a small table carries in what the group's
+all trades. Here such groups are cut into slices of about equal size along their order, whatever
+the distribution. The window runs inside each slice, and a small table carries in what the group's
 earlier slices add up to. The result equals that of the plain window.
 """
 
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.ratios import or_zero
 from tallylake.operators.joins import join_null_safe
+from tallylake.operators.skew import HotKeys
 from tallylake.sources.scratch import materialize
 
 THIS_ROW = Window.currentRow
@@ -58,36 +59,62 @@ def group_size() -> Running:
 
 
 def with_running(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], **measures: Running
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], **measures: Running
 ) -> DataFrame:
-    """Add a column per measure. ``order`` is ascending, nulls first, and unique in a group."""
+    """Add a column per measure. ``order`` must be unique within a group.
+
+    Groups are split where the first ``group`` column is hot. The rows are read more than once, so
+    materialize them if they are costly to compute.
+    """
+    hot = HotKeys.of(rows, group[0])
+    if hot.pieces:
+        parts = _sliced_parts(rows, hot, group, order, measures)
+    else:
+        nothing = {f"_carried_{name}": F.lit(None) for name in measures}
+        parts = rows.withColumns(_own(group, order, measures) | nothing)
+    combined = (
+        m.combine(F.col(f"_carried_{name}"), F.col(f"_own_{name}")).alias(name)
+        for name, m in measures.items()
+    )
+    return parts.select(*rows.columns, *combined)
+
+
+def _sliced_parts(
+    rows: DataFrame,
+    hot: HotKeys,
+    group: Sequence[str],
+    order: Sequence[Column | str],
+    measures: dict[str, Running],
+) -> DataFrame:
+    """The rows with each measure's value inside their slice and the value carried into it."""
+    is_hot = hot.piece_count() > 1
     # Range bounds come from a sample, so the slices are written down before two passes use them.
     sliced = materialize(
-        rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id())
+        rows.where(is_hot)
+        .repartitionByRange(sum(hot.pieces.values()), *group, *order)
+        .withColumn("_slice", F.spark_partition_id())
     )
+    whole = rows.where(~is_hot).withColumn("_slice", F.lit(0))
     piece = [*group, "_slice"]
+    inside = whole.unionByName(sliced).withColumns(_own(piece, order, measures))
+    return join_null_safe(inside, F.broadcast(_carried(sliced, group, measures)), piece, "left")
+
+
+def _own(
+    piece: Sequence[str], order: Sequence[Column | str], measures: dict[str, Running]
+) -> dict[str, Column]:
     inside = Window.partitionBy(*piece).orderBy(*order)
-    own = {
+    return {
         f"_own_{name}": m.aggregate(m.value).over(_from_start(inside, m.through))
         for name, m in measures.items()
     }
-    combined = {
-        name: m.combine(F.col(f"_carried_{name}"), F.col(f"_own_{name}"))
-        for name, m in measures.items()
-    }
-    carried = F.broadcast(_carried(sliced, group, measures))
-    return (
-        join_null_safe(sliced.withColumns(own), carried, piece, "left")
-        .withColumns(combined)
-        .select(*rows.columns, *measures)
-    )
 
 
 def _carried(sliced: DataFrame, group: Sequence[str], measures: dict[str, Running]) -> DataFrame:
     """What each piece of a split group inherits from the other pieces.
 
     Only the first and the last group of a slice can be split, so this has at most two rows per
-    shuffle partition, however large the data is.
+    slice and eight per shuffle partition, however large the data is.
     """
     pieces = sliced.groupBy(*group, "_slice").agg(
         *(m.aggregate(m.value).alias(name) for name, m in measures.items())

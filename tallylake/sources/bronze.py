@@ -6,6 +6,7 @@ from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallylake.errors import ConcurrentWriteError
 from tallylake.schemas import BRONZE
@@ -27,18 +28,22 @@ class Bronze:
         self.loads = layer / "trades"
         self.history = history
 
-    def _locations(self) -> list[str]:
+    def _locations(self, with_history: bool = True) -> list[str]:
         self.loads.make_folder()
-        return [str(self.loads), *([self.history] if self.history else [])]
+        return [str(self.loads), *([self.history] if self.history and with_history else [])]
 
     def load_count(self) -> int:
         """How many loads have been appended."""
         return len(self.loads.glob("load-*"))
 
-    def read(self) -> DataFrame:
+    def is_empty(self) -> bool:
+        """Whether there is neither a history nor a load."""
+        return not self.history and not self.load_count()
+
+    def read(self, with_history: bool = True) -> DataFrame:
         """The trades stored at this moment. Later loads do not show up in the result."""
         reader = self._spark.read.schema(BRONZE).option("recursiveFileLookup", True)
-        return reader.parquet(*self._locations())
+        return reader.parquet(*self._locations(with_history))
 
     def stream(self, max_batch_bytes: int | None = None) -> DataFrame:
         """All trades, stored and future, as a stream.
@@ -60,6 +65,11 @@ class Bronze:
             raise ConcurrentWriteError(f"Another load reached {self.loads} first.")
 
 
+def last_id(trades: DataFrame) -> int | None:
+    """The highest id among the trades, if there are any."""
+    return trades.agg(F.max("id")).first()[0]
+
+
 def as_glob(location: str) -> str:
     """The location as a pattern, which a file stream accepts for a single file as well."""
     folder, _, name = location.rpartition("/")

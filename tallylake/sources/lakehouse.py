@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from tallylake.errors import ConcurrentWriteError
 from tallylake.sources.bronze import Bronze
+from tallylake.sources.inputs import input_location
 from tallylake.sources.paths import ClusterPath
 from tallylake.sources.scratch import scratch_folder
 from tallylake.sources.tables import Table
@@ -36,11 +37,15 @@ class Lakehouse:
         self._versions = self.root / "_versions"
 
     @classmethod
-    def temporary(cls, spark: SparkSession, history: str | None = None) -> Lakehouse:
-        """A new lakehouse that lasts as long as the application, for trial runs."""
-        lake = cls(spark, scratch_folder(spark))
-        if history:
-            lake.attach_history(history)
+    def temporary(cls, spark: SparkSession) -> Lakehouse:
+        """A new, empty lakehouse that lasts as long as the application."""
+        return cls(spark, scratch_folder(spark))
+
+    @classmethod
+    def trial(cls, spark: SparkSession, data_dir: str) -> Lakehouse:
+        """A temporary lakehouse whose bronze starts from a data folder's ``bronze_trades``."""
+        lake = cls.temporary(spark)
+        lake.attach_history(input_location(data_dir, "bronze_trades"))
         return lake
 
     @property
@@ -55,7 +60,7 @@ class Lakehouse:
         bronze = self.bronze
         if bronze.history == str(history):
             return
-        if bronze.history or bronze.load_count():
+        if not bronze.is_empty():
             raise ValueError("A history can only be attached to an empty bronze table.")
         with self.transaction() as change:
             change.set_note(_HISTORY, str(history))
@@ -156,7 +161,7 @@ class Transaction(Snapshot):
         self.used.add(name)
         return super().note(name, default)
 
-    def set_note(self, name: str, value: int | str) -> None:
+    def set_note(self, name: str, value: int | str | None) -> None:
         self._set(name, value)
 
     def append(self, table: Table, rows: DataFrame) -> None:

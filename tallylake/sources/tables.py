@@ -25,6 +25,11 @@ class Table:
     partition_by: Mapping[str, str] = field(default_factory=dict)
     in_load_order: bool = False
 
+    @property
+    def short_name(self) -> str:
+        """The name without its namespace."""
+        return self.name.partition(".")[2]
+
     @property
     def partition_columns(self) -> dict[str, Column]:
         return {name: F.expr(sql) for name, sql in self.partition_by.items()}
@@ -61,12 +66,13 @@ DAILY_PNL = Table("gold.daily_pnl", _ACCOUNT_DAY, _BY_TRADE_MONTH)
 EQUITY_CURVE = Table("gold.equity_curve", _ACCOUNT_DAY, _BY_TRADE_MONTH)
 TRADE_TYPE_PNL = Table("gold.trade_type_pnl", _ACCOUNT_TYPE)
 PERFORMANCE_METRICS = Table("gold.performance_metrics", _ACCOUNT)
-GOLD = DAILY_PNL, EQUITY_CURVE, TRADE_TYPE_PNL, PERFORMANCE_METRICS
+SILVER_AND_GOLD = SILVER, DAILY_PNL, EQUITY_CURVE, TRADE_TYPE_PNL, PERFORMANCE_METRICS
 
 REJECTED_CELLS = Table("quarantine.export_cells", ("file_id", "row_id", "column_name"))
 REJECTED_LINES = Table("quarantine.csv_lines", ("file_id", "line_no"))
 REJECTED_TRADES = Table("quarantine.unreadable_trades", ("id",))
 PRELOAD_REPORT = Table("audit.preload_report", ("file_id",))
+RECONCILIATION = Table("audit.reconciliation", ("account_id", "layer"))
 
 REPORT_TRADES = Table("report.silver_trades", ("id",), _BY_TRADE_MONTH, in_load_order=True)
 REPORT_CALENDAR = Table("report.dim_date", ("date",))
@@ -74,6 +80,7 @@ REPORT_DAILY_PNL = Table("report.gold_daily_pnl", _ACCOUNT_DAY)
 REPORT_EQUITY_CURVE = Table("report.gold_equity_curve", _ACCOUNT_DAY)
 REPORT_TRADE_TYPE_PNL = Table("report.gold_trade_type_pnl", _ACCOUNT_TYPE)
 REPORT_METRICS = Table("report.gold_performance_metrics", _ACCOUNT)
+REPORT_RELATIONSHIPS = Table("report.relationships", ("many_side", "one_side"))
 KPI_CARDS = Table("report.kpi_cards", ("view_id", "measure"))
 
 LIVE_DAILY_PNL = Table("live.daily_pnl", _ACCOUNT_DAY, _BY_TRADE_MONTH)
