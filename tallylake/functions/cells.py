@@ -1,6 +1,6 @@
 """Number cells of an export, which arrive as text and must fit a declared decimal type."""
 
-from functools import reduce
+from functools import cache, reduce
 from operator import and_
 
 from pyspark.sql import Column
@@ -27,6 +27,7 @@ def cell_fault(raw: Column, data_type: DecimalType) -> Column:
     return F.when(~fits(raw, data_type), reason)
 
 
+@cache
 def all_numbers_fit() -> Column:
     """Whether bronze can hold every number cell of an export row."""
     return reduce(and_, (fits(F.col(name), kind) for name, kind in NUMBER_CELLS.items()))

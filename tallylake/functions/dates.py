@@ -24,7 +24,7 @@ def trade_date_fields(date: Column) -> dict[str, Column]:
 
 def month_name(date: Column) -> Column:
     """The English month, like ``March``."""
-    return F.element_at(F.split(F.lit(_MONTHS), " "), F.month(date))
+    return F.get(F.split(F.lit(_MONTHS), " "), F.month(date) - 1)
 
 
 def month_short(date: Column) -> Column:
@@ -34,7 +34,7 @@ def month_short(date: Column) -> Column:
 
 def day_name(date: Column) -> Column:
     """The English weekday, like ``Monday``."""
-    return F.element_at(F.split(F.lit(_WEEKDAYS), " "), day_number(date))
+    return F.get(F.split(F.lit(_WEEKDAYS), " "), F.weekday(date))
 
 
 def day_number(date: Column) -> Column:

@@ -1,5 +1,7 @@
 """Silver: one typed and classified row per bronze trade whose times can be read."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,13 +20,15 @@ SILVER_COLUMNS = """
 """.split()
 
 
+@cache
 def has_unreadable_time() -> Column:
     """Whether a bronze row has to be quarantined. Missing times are no reason for that."""
     return is_unreadable(F.col("opening_time_raw")) | is_unreadable(F.col("closing_time_raw"))
 
 
-def valid_trades(bronze: DataFrame) -> DataFrame:
-    """The readable bronze rows with silver's columns beside their own. Works on streams too."""
+@cache
+def _derived_columns() -> tuple[dict[str, Column], ...]:
+    """Three steps, each building on the one before. Nearly every plan starts with them."""
     price_delta = F.col("closing_price") - F.col("entry_price")
     parsed = {
         "opening_time": parse_time(F.col("opening_time_raw")),
@@ -35,18 +39,21 @@ def valid_trades(bronze: DataFrame) -> DataFrame:
         "price_delta": price_delta,
         "price_move": F.abs(price_delta),
     }
+    measured = {"trade_date": date_of(F.col("opening_time")), "held": time_held()}
     classified = {
         "trade_duration_hours": rounded_hours(F.col("held")),
         "trade_type": trade_type(F.col("held")),
         **trade_date_fields(F.col("trade_date")),
     }
-    return (
-        bronze.where(~has_unreadable_time())
-        .withColumns(parsed)
-        .withColumns({"trade_date": date_of(F.col("opening_time")), "held": time_held()})
-        .withColumns(classified)
-        .drop("held")
-    )
+    return parsed, measured, classified
+
+
+def valid_trades(bronze: DataFrame) -> DataFrame:
+    """The readable bronze rows with silver's columns beside their own. Works on streams too."""
+    trades = bronze.where(~has_unreadable_time())
+    for columns in _derived_columns():
+        trades = trades.withColumns(columns)
+    return trades
 
 
 def silver_trades(bronze: DataFrame) -> DataFrame:
