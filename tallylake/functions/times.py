@@ -11,6 +11,7 @@ from tallylake.schemas import DATE, TIME
 FIRST_READABLE_DAY = "1900-01-01"
 LAST_READABLE_YEAR = 2099
 _MILLISECONDS_PER_HOUR = 3_600_000
+_FULL_WIDTH = len("27/04/2026 09:05:31.250")
 
 _DAY_IN_EVERY_MONTH = r"(?:0?[1-9]|1\d|2[0-8])/(?:0?[1-9]|1[0-2])"
 _DAY_29_OR_30 = r"(?:29|30)/(?:0?[13-9]|1[0-2])"
@@ -39,11 +40,11 @@ def parse_time(raw: Column) -> Column:
 
     Reordering the date and casting costs about half as much as a format-driven parser.
     """
-    day = F.substring_index(raw, "/", 1)
-    month = F.substring_index(F.substring_index(raw, "/", 2), "/", -1)
-    year_and_clock = F.substring_index(raw, "/", -1)
-    date = F.concat_ws("-", year_and_clock.substr(1, 4), month, day)
-    return _cast_unless_null(F.concat(date, F.substr(year_and_clock, F.lit(5))), TIME, raw)
+    day, month, year, clock = (raw.substr(*span) for span in ((1, 2), (4, 2), (7, 4), (11, 13)))
+    by_position = F.concat(year, F.lit("-"), month, F.lit("-"), day, clock)
+    by_pattern = F.regexp_replace(raw, r"\A(\d+)/(\d+)/(\d+)", "$3-$2-$1")
+    year_first = F.when(F.octet_length(raw) == _FULL_WIDTH, by_position).otherwise(by_pattern)
+    return _cast_unless_null(year_first, TIME, raw)
 
 
 def date_of(time: Column) -> Column:
@@ -70,6 +71,14 @@ def clock_milliseconds(time: Column) -> Column:
     return milliseconds(time - F.lit(FIRST_READABLE_DAY).cast(TIME))
 
 
+def time_order(time: Column, tie_breaker: Column) -> Column:
+    """One number that sorts by time and then by an id or amount; null without a time.
+
+    The lowest or highest such number is found by hash aggregation, while a struct needs a sort.
+    """
+    return clock_milliseconds(time).cast("decimal(13,0)") * Decimal(10**20) + tie_breaker
+
+
 def in_hours(elapsed_milliseconds: Column) -> Column:
     """Milliseconds as unrounded hours."""
     return elapsed_milliseconds.cast("double") / _MILLISECONDS_PER_HOUR

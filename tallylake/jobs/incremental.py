@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.dates import month_start
 from tallylake.jobs import refresh
+from tallylake.jobs.load import load_exports
 from tallylake.jobs.refresh import GOLD_THROUGH, SILVER_THROUGH
 from tallylake.operators.joins import join_null_safe
 from tallylake.operators.merge import insert_missing, upsert
@@ -20,9 +21,17 @@ from tallylake.plans.silver import silver_trades, unreadable_trades
 from tallylake.session import run_together
 from tallylake.sources import tables
 from tallylake.sources.bronze import last_id
+from tallylake.sources.exports import Exports
 from tallylake.sources.lakehouse import Lakehouse, Transaction
 
 
+def refresh_incrementally(lake: Lakehouse, exports: Exports) -> DataFrame:
+    """Load the exports, update silver and gold, and return the post-load report."""
+    load = load_exports(lake, exports)
+    catch_up(lake)
+    return refresh.post_load_report(lake, load)
+
+
 def catch_up(lake: Lakehouse) -> None:
     """Process what bronze has gained since the last run. The result equals a full rebuild."""
     if lake.snapshot().note(GOLD_THROUGH) is None:

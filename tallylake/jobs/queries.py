@@ -18,7 +18,7 @@ from tallylake.plans import loading
 from tallylake.plans.gold import ACCOUNT_DAY, DAILY_SUMS
 from tallylake.plans.layers import Layers
 from tallylake.schemas import EXPORT_CELLS, TIME
-from tallylake.sources import csv_files, tables
+from tallylake.sources import csv_files, lines, tables
 from tallylake.sources.exports import read_sheet_exports
 from tallylake.sources.inputs import read_input
 from tallylake.sources.lakehouse import Lakehouse
@@ -61,7 +61,14 @@ def read_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_export_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per CSV export, whether its layout is right and how many lines are good or bad."""
-    return csv_files.check_files(_csv_files(spark, data_dir))
+    return lines.line_counts(csv_files.csv_lines(_csv_files(spark, data_dir)))
+
+
+def csv_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine the CSV lines that a load refuses, with their text and the reason."""
+    with Lakehouse.temporary(spark).transaction() as change:
+        load.quarantine(change, csv_files.csv_exports(_csv_files(spark, data_dir)))
+        return change.read(tables.REJECTED_LINES)
 
 
 def export_cell_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,6 +145,10 @@ def _loaded_before(cutoff: datetime) -> Column:
     return F.col("loaded_at") < F.lit(cutoff.isoformat()).cast(TIME)
 
 
+def _trades_with_load_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Layers(spark, data_dir).parse_once("trade_year", "trade_month", "loaded_at").silver
+
+
 def silver_incremental_merge(
     spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF
 ) -> DataFrame:
@@ -160,7 +171,7 @@ def silver_incremental_merge(
 
 def daily_pnl_upsert(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
     """Upsert the days touched since the cutoff, with a retry; say what happened to each day."""
-    lake, trades = Lakehouse.temporary(spark), Layers(spark, data_dir).silver
+    lake, trades = Lakehouse.temporary(spark), _trades_with_load_time(spark, data_dir)
     is_old = _loaded_before(cutoff)
     with lake.transaction() as change:
         before = refresh.rebuild_daily(change, trades.where(is_old))
@@ -181,7 +192,7 @@ def equity_curve_backfill(
     spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF
 ) -> DataFrame:
     """Repair the curves touched since the cutoff; show the new rows beside their old values."""
-    lake, trades = Lakehouse.temporary(spark), Layers(spark, data_dir).silver
+    lake, trades = Lakehouse.temporary(spark), _trades_with_load_time(spark, data_dir)
     is_old = _loaded_before(cutoff)
     with lake.transaction() as change:
         refresh.rebuild_daily(change, trades.where(is_old))

@@ -27,11 +27,11 @@ def optimal_risk_fractions(silver: DataFrame) -> DataFrame:
     band = F.floor(F.log(F.col("net_pnl") - worst) / _BAND_WIDTH)
     best = (
         trades.where(F.col("account_pnl") > 0)
-        .groupBy("account_id", ratio(F.col("account_pnl"), -worst).alias("total"), band)
+        .groupBy("account_id", band)
         .agg(F.count("*").alias("n"), F.avg(x).alias("mean"), F.stddev_pop(x).alias("deviation"))
-        .groupBy("account_id", "total")
+        .groupBy("account_id")
         .agg(F.flatten(F.collect_list(F.array("n", "mean", "deviation"))).alias("bands"))
-        .select("account_id", _peak_of_growth(F.col("bands"), F.col("total")).alias("best"))
+        .select("account_id", _peak_of_growth(F.col("bands")).alias("best"))
     )
     return accounts.join(best, "account_id", "left").select(
         "account_id",
@@ -41,11 +41,11 @@ def optimal_risk_fractions(silver: DataFrame) -> DataFrame:
     )
 
 
-def _peak_of_growth(bands: Column, total: Column) -> Column:
-    """Bisect for the zero of the slope, sum(x) - f * sum(x^2 / (1 + f * x)), a batch at a time."""
+def _peak_of_growth(bands: Column) -> Column:
+    """Bisect for the zero of the slope, sum(x / (1 + f * x)), for a batch of accounts at once."""
 
     @F.pandas_udf("risk_fraction double, log_growth double")
-    def solve(bands: pd.Series, total: pd.Series) -> pd.DataFrame:
+    def solve(bands: pd.Series) -> pd.DataFrame:
         count, mean, deviation = np.concatenate(bands.tolist()).reshape(-1, 3).T
         account = np.repeat(np.arange(len(bands)), bands.map(len) // 3)
         # Two equally likely points have the band's mean and deviation.
@@ -57,7 +57,7 @@ def _peak_of_growth(bands: Column, total: Column) -> Column:
         low, high = np.full(len(bands), _SMALLEST_FRACTION), np.ones(len(bands))
         for _ in range(_BISECTIONS):
             middle = np.sqrt(low * high)
-            rises = middle * summed(x * x / (1 + middle[account] * x)) < total.to_numpy()
+            rises = summed(x / (1 + middle[account] * x)) > 0
             low, high = np.where(rises, middle, low), np.where(rises, high, middle)
         growth = summed(np.log1p(low[account] * x)) / np.bincount(account, count)
         return pd.DataFrame({"risk_fraction": low, "log_growth": growth})

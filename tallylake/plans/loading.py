@@ -24,8 +24,11 @@ TRADE_AMOUNTS = ["swap", "commission", "gross_pnl", "net_pnl"]
 
 
 def _order_key() -> Column:
-    """The order id in a form that is never null, so aggregates and joins share one shuffle."""
-    return F.coalesce(F.concat("order_id", F.lit(".")), F.lit("")).alias("order_key")
+    """The order id in a form that is never null, so aggregates and joins share one shuffle.
+
+    It is reversed because ids differ at their end, while Spark sorts fast on the first eight bytes.
+    """
+    return F.coalesce(F.concat(F.reverse("order_id"), F.lit(".")), F.lit("")).alias("order_key")
 
 
 def typed_rows(rows: DataFrame, files: DataFrame) -> DataFrame:

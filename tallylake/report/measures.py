@@ -5,13 +5,14 @@ rather than signs, and the unit R always comes from the whole account, so views
 Date filters reach the daily and equity tables; the other filters only reach the trades.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallylake.functions.classes import LOSS, WIN
 from tallylake.functions.ratios import or_zero, ratio, rounded, rounded_ratio
 from tallylake.functions.risk import sharpe_ratio
 from tallylake.plans.gold import deepest_drawdowns, risk_ratios
+from tallylake.report.calendar import on_calendar
 from tallylake.report.views import is_selected, trade_cells, within_dates
 from tallylake.schemas import RESULT_SUM
 
@@ -26,22 +27,18 @@ _PLACES = 2
 def view_measures(
     views: DataFrame, silver: DataFrame, daily: DataFrame, equity: DataFrame
 ) -> DataFrame:
-    """All measures, one row per view. Selecting only core measures drops the gold joins."""
-    selected = F.col("is_selected")
-    trades = _cell_sums(
-        views,
-        silver,
-        ["view_id"],
-        F.count_distinct(F.when(selected, F.col("trade_date"))).alias("trading_days"),
-        F.min(F.when(selected, F.col("first_trade")))["balance"].alias("starting_balance"),
-    )
-    sharpe = sharpe_ratio(F.col("daily_pnl")).alias("sharpe_ratio")
-    return (
-        trades.join(_over_days(views, daily, sharpe), "view_id", "left")
-        .join(_over_days(views, equity, *deepest_drawdowns()), "view_id", "left")
-        .withColumns(_core_measures() | risk_ratios(_PLACES))
-        .select("view_id", *CORE_MEASURES, *RISK_MEASURES)
+    """All measures, one row per view."""
+    daily, equity = (
+        views.join(days, "account_id").where(within_dates()) for days in (daily, equity)
     )
+    sums = _summed(_view_cells(views, silver), ["view_id"])
+    return _all_measures(sums, daily, equity, ["view_id"])
+
+
+def view_core_measures(views: DataFrame, silver: DataFrame) -> DataFrame:
+    """The measures that need only the trades, one row per view."""
+    sums = _summed(_view_cells(views, silver), ["view_id"])
+    return sums.withColumns(_core_measures()).select("view_id", *CORE_MEASURES)
 
 
 def breakdown(views: DataFrame, silver: DataFrame, by: str) -> DataFrame:
@@ -50,12 +47,12 @@ def breakdown(views: DataFrame, silver: DataFrame, by: str) -> DataFrame:
     ``by`` is ``symbol``, ``trade_type``, ``direction``, ``trade_outcome`` or ``trade_date``.
     """
     view = Window.partitionBy("view_id")
-    whole_view = {name: F.sum(name).over(view) for name in _account_sums()} | {
+    whole_view = _risk_units_over(view) | {
         "view_net_pnl": F.sum("net_pnl").over(view).cast(RESULT_SUM),
         "view_win_rate": or_zero(ratio(F.sum("wins").over(view), F.sum("total_trades").over(view))),
     }
     return (
-        _cell_sums(views, silver, ["view_id", by])
+        _summed(_view_cells(views, silver), ["view_id", by])
         .withColumns(whole_view)
         .where(F.col("total_trades") > 0)
         .withColumns(_core_measures())
@@ -63,51 +60,81 @@ def breakdown(views: DataFrame, silver: DataFrame, by: str) -> DataFrame:
     )
 
 
-def _sum_if(condition: Column, name: str) -> Column:
-    return F.sum(F.when(condition, F.col(name)))
+def period_measures(
+    silver: DataFrame, daily: DataFrame, equity: DataFrame, calendar: DataFrame, by: list[str]
+) -> DataFrame:
+    """All measures per account and period, as a filter on the calendar columns ``by`` gives them.
 
+    A filter on the calendar itself reaches trades and gold alike, but never the unit R.
+    """
+    period = ["account_id", *by]
+    cells = on_calendar(trade_cells(silver), calendar.withColumn("is_selected", F.lit(True)), "left")
+    sums = (
+        _summed(cells, period)
+        .withColumns(_risk_units_over(Window.partitionBy("account_id")))
+        .where(F.col("total_trades") > 0)
+    )
+    return _all_measures(sums, on_calendar(daily, calendar), on_calendar(equity, calendar), period)
 
-def _selected_sums() -> dict[str, Column]:
-    selected, outcome = F.col("is_selected"), F.col("trade_outcome")
-    won, lost = selected & (outcome == WIN), selected & (outcome == LOSS)
-    return {
-        "total_trades": _sum_if(selected, "trades"),
-        "priced_trades": _sum_if(selected, "priced_trades"),
-        "net_pnl": _sum_if(selected, "net_pnl").cast(RESULT_SUM),
-        "gross_profit": _sum_if(selected, "gross_profit"),
-        "gross_loss": _sum_if(selected, "gross_loss"),
-        "wins": _sum_if(won, "trades"),
-        "win_pnl": _sum_if(won, "net_pnl"),
-        "losses": _sum_if(lost, "trades"),
-        "priced_losses": _sum_if(lost, "priced_trades"),
-        "loss_pnl": _sum_if(lost, "net_pnl"),
-    }
+
+def _view_cells(views: DataFrame, silver: DataFrame) -> DataFrame:
+    """Each view meets all cells of its account, so one pass gives filtered and unfiltered sums."""
+    cells = views.join(trade_cells(silver), "account_id", "left")
+    return cells.withColumn("is_selected", is_selected())
 
 
-def _account_sums() -> dict[str, Column]:
+def _trades(condition: Column) -> Column:
+    return F.sum(F.when(condition, F.col("trades")))
+
+
+def _pnl(condition: Column) -> Column:
+    return F.sum(F.when(condition, F.col("net_pnl"))).cast(RESULT_SUM)
+
+
+def _risk_unit_sums() -> dict[str, Column]:
     """What the two units of risk are made of. No filter applies to these."""
-    lost = F.col("trade_outcome") == LOSS
+    lost, sign = F.col("trade_outcome") == LOSS, F.col("sign")
     return {
-        "account_loss_pnl": _sum_if(lost, "net_pnl"),
-        "account_priced_losses": _sum_if(lost, "priced_trades"),
-        "account_gross_loss": F.sum("gross_loss"),
-        "account_losing_trades": F.sum("losing_trades"),
+        "account_loss_pnl": _pnl(lost),
+        "account_priced_losses": _trades(lost & sign.isNotNull()),
+        "account_gross_loss": _pnl(sign < 0),
+        "account_losing_trades": _trades(sign < 0),
     }
 
 
-def _cell_sums(views: DataFrame, silver: DataFrame, by: list[str], *more: Column) -> DataFrame:
-    """Each view meets all cells of its account, so one pass gives filtered and unfiltered sums."""
-    sums = _selected_sums() | _account_sums()
-    return (
-        views.join(trade_cells(silver), "account_id", "left")
-        .withColumn("is_selected", is_selected())
-        .groupBy(by)
-        .agg(*(total.alias(name) for name, total in sums.items()), *more)
-    )
+def _risk_units_over(whole_account: WindowSpec) -> dict[str, Column]:
+    return {name: F.sum(name).over(whole_account) for name in _risk_unit_sums()}
 
 
-def _over_days(views: DataFrame, days: DataFrame, *figures: Column) -> DataFrame:
-    return views.join(days, "account_id").where(within_dates()).groupBy("view_id").agg(*figures)
+def _summed(cells: DataFrame, by: list[str]) -> DataFrame:
+    """All that the measures need from the trades. Catalyst drops the sums that go unused."""
+    selected, outcome, sign = F.col("is_selected"), F.col("trade_outcome"), F.col("sign")
+    won, lost = selected & (outcome == WIN), selected & (outcome == LOSS)
+    sums = _risk_unit_sums() | {
+        "total_trades": _trades(selected),
+        "priced_trades": _trades(selected & sign.isNotNull()),
+        "net_pnl": _pnl(selected),
+        "gross_profit": _pnl(selected & (sign > 0)),
+        "gross_loss": _pnl(selected & (sign < 0)),
+        "wins": _trades(won),
+        "win_pnl": _pnl(won),
+        "losses": _trades(lost),
+        "priced_losses": _trades(lost & sign.isNotNull()),
+        "loss_pnl": _pnl(lost),
+        "trading_days": F.count_distinct(F.when(selected, F.col("trade_date"))),
+        "starting_balance": F.min_by("first_balance", F.when(selected, F.col("first_order"))),
+    }
+    return cells.groupBy(by).agg(*(total.alias(name) for name, total in sums.items()))
+
+
+def _all_measures(sums: DataFrame, daily: DataFrame, equity: DataFrame, by: list[str]) -> DataFrame:
+    sharpe = sharpe_ratio(F.col("daily_pnl")).alias("sharpe_ratio")
+    return (
+        sums.join(daily.groupBy(by).agg(sharpe), by, "left")
+        .join(equity.groupBy(by).agg(*deepest_drawdowns()), by, "left")
+        .withColumns(_core_measures() | risk_ratios(_PLACES))
+        .select(*by, *CORE_MEASURES, *RISK_MEASURES)
+    )
 
 
 def _core_measures() -> dict[str, Column]:
@@ -122,11 +149,10 @@ def _core_measures() -> dict[str, Column]:
     average_trade = mean("net_pnl", "priced_trades")
     average_loss_outcome = mean("account_loss_pnl", "account_priced_losses")
     average_negative_result = mean("account_gross_loss", "account_losing_trades")
-    profit = F.col("gross_profit")
     return {
         "total_trades": or_zero("total_trades"),
         "win_rate": mean("wins", "total_trades"),
-        "profit_factor": F.when(profit > 0, rounded_ratio(profit, F.abs("gross_loss"), _PLACES)),
+        "profit_factor": rounded_ratio(F.col("gross_profit"), F.abs("gross_loss"), _PLACES),
         "expectancy_r": in_r(expected_win + expected_loss, average_loss_outcome),
         "avg_trade_r": in_r(average_trade, average_negative_result),
     }

@@ -88,20 +88,25 @@ def performance_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdict.performance_verdicts(summary, grades, layers.silver)
 
 
-def _view_measures(layers: Layers) -> DataFrame:
-    saved = layers.input("report_views")
-    return measures.view_measures(saved, layers.silver, layers.daily, layers.equity)
-
-
 def kpi_core_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Result, win rate, profit factor, expectancy and average trade of every saved view."""
-    return _view_measures(Layers(spark, data_dir)).select("view_id", *measures.CORE_MEASURES)
+    layers = Layers(spark, data_dir)
+    return measures.view_core_measures(layers.input("report_views"), layers.silver)
 
 
 def kpi_risk_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sharpe, Calmar, recovery factor and maximum drawdown of every saved view."""
     layers = Layers(spark, data_dir).parse_once("symbol", "direction")
-    return _view_measures(layers).select("view_id", *measures.RISK_MEASURES)
+    saved = layers.input("report_views")
+    found = measures.view_measures(saved, layers.silver, layers.daily, layers.equity)
+    return found.select("view_id", *measures.RISK_MEASURES)
+
+
+def kpi_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All measures of every account and calendar month, as for a monthly statement."""
+    layers = Layers(spark, data_dir).parse_once("symbol", "direction")
+    days = calendar.dim_date(layers.bronze)
+    return measures.period_measures(layers.silver, layers.daily, layers.equity, days, ["month_sort"])
 
 
 def dashboard_kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:

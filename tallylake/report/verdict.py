@@ -48,28 +48,32 @@ def performance_verdicts(summary: DataFrame, grades: DataFrame, silver: DataFram
     )
 
 
-def _habits() -> Column:
-    """The habits that a trade is part of; null where it lacks the column."""
-    start = F.hour("opening_time") - F.hour("opening_time") % _HOURS_PER_PART_OF_DAY
-    hours = F.format_string("%02d:00 to %02d:00 UTC", start, start + _HOURS_PER_PART_OF_DAY)
-    return F.array(
-        F.concat("trade_type", F.lit(" trades")),
-        F.concat(F.lit("Trades in "), "symbol"),
-        F.concat(F.lit("Trades opened on "), dates.day_name(F.col("trade_date"))),
-        F.concat(F.lit("Trades opened from "), F.when(start.isNotNull(), hours)),
-    )
+def _habits() -> dict[str, Column]:
+    """How each kind of habit is worded, and the value that a trade has for it."""
+    starts = range(0, 24, _HOURS_PER_PART_OF_DAY)
+    parts = [f"{hour:02d}:00 to {hour + _HOURS_PER_PART_OF_DAY:02d}:00" for hour in starts]
+    part_of_day = (F.hour("opening_time") / _HOURS_PER_PART_OF_DAY).cast("int")
+    return {
+        "%s trades": F.col("trade_type"),
+        "Trades in %s": F.col("symbol"),
+        "Trades opened on %ss": dates.day_name(F.col("trade_date")),
+        "Trades opened from %s UTC": F.get(F.lit(parts), part_of_day),
+    }
 
 
 def _extreme_habits(silver: DataFrame) -> DataFrame:
-    """Per account, the losing habit furthest below its average and the gaining one furthest above."""
+    """Per account, the losing habit furthest below its average and the best gaining one."""
+    kinds = _habits()
+    name = F.printf(F.lit(list(kinds))[F.col("kind")], "value")
     habits = (
-        silver.select("*", F.posexplode(_habits()).alias("kind", "name"))
-        .groupBy("account_id", "kind", "name")
+        silver.select("*", F.posexplode(F.array(*kinds.values())).alias("kind", "value"))
+        .groupBy("account_id", "kind", "value")
         .agg(
             F.count("*").alias("trades"),
             totals.result_sum().alias("pnl"),
             totals.win_rate().alias("win_rate"),
         )
+        .withColumn("name", F.when(F.col("value").isNotNull(), name))
     )
     pnl, trades, kind = F.col("pnl"), F.col("trades"), F.col("kind")
     all_trades = Window.partitionBy("account_id", "kind")

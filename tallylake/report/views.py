@@ -10,16 +10,18 @@ from pyspark.sql import functions as F
 
 from tallylake.functions import dates, totals
 from tallylake.functions.ratios import or_zero
+from tallylake.functions.times import time_order
 from tallylake.operators.running import row_number, with_running
 from tallylake.plans.gold import days_so_far
 from tallylake.plans.silver import dated, valid_trades
 from tallylake.report.grading import AMBER, GREEN, RED, color_of
-from tallylake.schemas import RESULT_SUM
+from tallylake.schemas import BALANCE, RESULT_SUM
 from tallylake.sources.scratch import materialize
 
 # The trade column that each of a view's lists filters.
 LIST_FILTERS = {"symbols": "symbol", "trade_types": "trade_type", "directions": "direction"}
 _TITLE_DATE = "dd MMM yyyy"
+_ABOVE_ANY_BALANCE = 10 ** (BALANCE.precision - BALANCE.scale)
 
 
 def within_dates() -> Column:
@@ -37,19 +39,18 @@ def is_selected() -> Column:
 
 
 def trade_cells(silver: DataFrame) -> DataFrame:
-    """Trades summed by account, date, outcome and everything that a view can filter on.
+    """Trades summed by account, outcome, sign of the result and all that a view can filter on.
 
-    ``first_trade`` orders by opening time and then by balance, a missing balance last.
+    ``first_balance`` is the lowest balance at the earliest opening time, ``first_order`` its rank.
     """
-    start = F.struct("opening_time", F.col("balance").isNull().alias("unknown"), "balance")
-    return silver.groupBy("account_id", "trade_date", "trade_outcome", *LIST_FILTERS.values()).agg(
+    sign = F.signum("net_pnl").alias("sign")
+    order = time_order(F.col("opening_time"), F.coalesce("balance", F.lit(_ABOVE_ANY_BALANCE)))
+    cell = ["account_id", "trade_date", *LIST_FILTERS.values(), "trade_outcome", sign]
+    return silver.groupBy(cell).agg(
         F.count("*").alias("trades"),
-        F.count("net_pnl").alias("priced_trades"),
-        totals.losing_trades().alias("losing_trades"),
-        totals.gross_profit().alias("gross_profit"),
-        totals.gross_loss().alias("gross_loss"),
         F.sum("net_pnl").alias("net_pnl"),
-        F.min(F.when(F.col("opening_time").isNotNull(), start)).alias("first_trade"),
+        F.min(order).alias("first_order"),
+        F.min_by("balance", order).alias("first_balance"),
     )
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -45,5 +46,6 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     All steps end before their results are returned or the first failure is raised.
     """
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        in_session = inheritable_thread_target(spark)
+        running = [pool.submit(copy_context().run, in_session(step)) for step in steps]
     return [step.result() for step in running]

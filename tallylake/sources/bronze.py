@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +9,9 @@ from pyspark.sql import functions as F
 
 from tallylake.errors import ConcurrentWriteError
 from tallylake.schemas import BRONZE
-from tallylake.sources.paths import ClusterPath
+from tallylake.sources.paths import ClusterPath, as_glob
+
+_LOAD_FOLDER = "load-{:08d}"
 
 
 class Bronze:
@@ -28,13 +29,9 @@ class Bronze:
         self.loads = layer / "trades"
         self.history = history
 
-    def _locations(self, with_history: bool = True) -> list[str]:
-        self.loads.make_folder()
-        return [str(self.loads), *([self.history] if self.history and with_history else [])]
-
     def load_count(self) -> int:
         """How many loads have been appended."""
-        return len(self.loads.glob("load-*"))
+        return self.loads.count_numbered(_LOAD_FOLDER)
 
     def is_empty(self) -> bool:
         """Whether there is neither a history nor a load."""
@@ -42,8 +39,13 @@ class Bronze:
 
     def read(self, with_history: bool = True) -> DataFrame:
         """The trades stored at this moment. Later loads do not show up in the result."""
+        # Naming the loads matters: Spark takes any two scans of one folder for the same data.
+        loads = [f"{self.loads}/load-*"] if self.load_count() else []
+        locations = [self.history, *loads] if self.history and with_history else loads
+        if not locations:
+            return self._spark.createDataFrame([], BRONZE).limit(0)
         reader = self._spark.read.schema(BRONZE).option("recursiveFileLookup", True)
-        return reader.parquet(*self._locations(with_history))
+        return reader.parquet(*locations)
 
     def stream(self, max_batch_bytes: int | None = None) -> DataFrame:
         """All trades, stored and future, as a stream.
@@ -51,26 +53,23 @@ class Bronze:
         Without a size limit every micro-batch holds whole loads, in the order of their ids.
         """
         reader = self._spark.readStream.schema(BRONZE).option("recursiveFileLookup", True)
+        # The age limit would silently skip files that were written long before they moved in.
+        reader = reader.option("maxFileAge", "36500d")
         if max_batch_bytes:
             reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
-        streams = [reader.parquet(as_glob(location)) for location in self._locations()]
-        return reduce(DataFrame.unionByName, streams)
+        self.loads.make_folder()
+        loads = reader.parquet(str(self.loads))
+        return loads.unionByName(reader.parquet(as_glob(self.history))) if self.history else loads
 
     def append(self, rows: DataFrame, after_loads: int) -> None:
         """Add the rows as one load, provided bronze still holds exactly ``after_loads`` loads."""
         pending = self._layer / f"_pending/{uuid4().hex}"
         rows.to(BRONZE).write.parquet(str(pending))
         self.loads.make_folder()
-        if not pending.rename_if_free(self.loads / f"load-{after_loads + 1:08d}"):
+        if not pending.rename_if_free(self.loads / _LOAD_FOLDER.format(after_loads + 1)):
             raise ConcurrentWriteError(f"Another load reached {self.loads} first.")
 
 
 def last_id(trades: DataFrame) -> int | None:
     """The highest id among the trades, if there are any."""
     return trades.agg(F.max("id")).first()[0]
-
-
-def as_glob(location: str) -> str:
-    """The location as a pattern, which a file stream accepts for a single file as well."""
-    folder, _, name = location.rpartition("/")
-    return f"{folder}/{{{name}}}"

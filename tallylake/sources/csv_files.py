@@ -1,23 +1,17 @@
 """Broker exports in CSV: a header whose names do not matter, then 21 cells a line by position."""
 
-from __future__ import annotations
-
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tallylake.functions.cells import all_numbers_fit
 from tallylake.functions.csv_text import split_fields, unquote
-from tallylake.schemas import CSV_ARCHIVE, EXPORT_CELLS, EXPORT_FILES
-from tallylake.sources.bronze import as_glob
+from tallylake.schemas import CSV_ARCHIVE, EXPORT_CELLS
+from tallylake.sources import lines
 from tallylake.sources.exports import Exports, read_drop_folder
 from tallylake.sources.inputs import input_location
-from tallylake.sources.paths import ClusterPath
-from tallylake.sources.scratch import materialize
+from tallylake.sources.paths import ClusterPath, as_glob
 
-EMPTY, BAD_HEADER, MALFORMED, UNFIT = "empty", "bad_header", "malformed", "unfit_number"
-_BYTE_ORDER_MARK = "﻿"
-_FILE = ["file_id", "account_id", "file_name"]
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 def csv_location(spark: SparkSession, data_dir: str) -> str:
@@ -40,75 +34,36 @@ def read_csv_files(reader: DataFrameReader | DataStreamReader, location: str) ->
 
 
 def csv_exports(files: DataFrame) -> Exports:
-    """Split the files into loadable rows and refused lines. The text is parsed only once."""
-    lines = materialize(_checked_lines(files))
-    sound = lines.where(F.col("reason").isNull() & ~_is_header())
-    return Exports(
-        files.select(EXPORT_FILES.names),
-        sound.select("file_id", F.col("line_no").alias("row_id"), *EXPORT_CELLS),
-        lines.where(F.col("reason").isNotNull()).select(*_FILE, "line_no", "line", "reason"),
-    )
+    """The files as exports to load."""
+    return lines.exports_from_lines(files, csv_lines(files))
 
 
-def check_files(files: DataFrame) -> DataFrame:
-    """Per file, whether it would be accepted and how many of its lines would load."""
-    reason, is_data = F.col("reason"), ~_is_header()
-    return (
-        _checked_lines(files)
-        .groupBy(*_FILE, "status")
-        .agg(
-            F.count_if(is_data).alias("data_lines"),
-            F.count_if(reason == MALFORMED).alias("malformed_lines"),
-            F.count_if(reason == UNFIT).alias("unfit_lines"),
-            F.count_if(is_data & reason.isNull()).alias("good_lines"),
-        )
-    )
-
-
-def _checked_lines(files: DataFrame) -> DataFrame:
-    """The lines with their cells and, where one cannot be loaded, its text and the reason."""
+def csv_lines(files: DataFrame) -> DataFrame:
+    """The files' lines with their cells. They are spread out first, so no task parses a whole file."""
     fields = F.col("fields")
     cells = {name: unquote(F.get(fields, at)) for at, name in enumerate(EXPORT_CELLS)}
-    reason = (
-        F.when(F.col("status") != "ok", F.col("status"))
-        .when(_is_header(), None)
-        .when(~_has_all_cells(fields), MALFORMED)
-        .when(~all_numbers_fit(), UNFIT)
-    )
     return (
-        _lines(files)
+        _text_lines(files)
+        .repartition("file_id", "line_no")
         .withColumn("fields", split_fields(F.col("line")))
-        .withColumns(cells)
-        .withColumn("reason", reason)
-        .withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+        .withColumns({"has_all_cells": lines.has_all_cells(fields), **cells})
         .drop("fields")
     )
 
 
-def _lines(files: DataFrame) -> DataFrame:
-    """Every file's header and non-blank lines, spread out so that no task parses a whole file."""
-    content = F.coalesce("content", F.lit(""))
-    text = F.substr(content, F.when(content.startswith(_BYTE_ORDER_MARK), 2).otherwise(1))
-    lines = F.col("lines")
+def _text_lines(files: DataFrame) -> DataFrame:
+    content, texts = F.coalesce("content", F.lit("")), F.col("texts")
+    unmarked = F.substr(content, F.when(content.startswith(_BYTE_ORDER_MARK), 2).otherwise(1))
     status = (
-        F.when(lines == F.array(F.lit("")), EMPTY)
-        .when(_has_all_cells(split_fields(lines[0])), "ok")
-        .otherwise(BAD_HEADER)
+        F.when(texts == F.array(F.lit("")), lines.EMPTY)
+        .when(lines.has_all_cells(split_fields(texts[0])), lines.OK)
+        .otherwise(lines.BAD_HEADER)
     )
+    line_no = (F.col("position").cast("long") + 1).alias("line_no")
     return (
-        files.withColumn("lines", F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"))
+        files.withColumn("texts", F.split(F.replace(unmarked, F.lit("\r\n"), F.lit("\n")), "\n"))
         .withColumn("status", status)
-        .select(*_FILE, "status", F.posexplode(lines).alias("position", "line"))
-        .withColumn("line_no", F.col("position").cast("long") + 1)
-        .drop("position")
-        .where(_is_header() | (F.col("line") != ""))
-        .repartition("file_id", "line_no")
+        .select(*lines.FILE, "status", F.posexplode(texts).alias("position", "line"))
+        .select(*lines.FILE, "status", line_no, "line")
+        .where(lines.is_header() | (F.col("line") != ""))
     )
-
-
-def _is_header() -> Column:
-    return F.col("line_no") == 1
-
-
-def _has_all_cells(fields: Column) -> Column:
-    return F.size(fields).eqNullSafe(len(EXPORT_CELLS))

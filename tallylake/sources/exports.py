@@ -13,7 +13,7 @@ from tallylake.sources.inputs import read_input
 # The worksheet that holds closed trades. Other sheets, such as open positions, are never loaded.
 TRADES_SHEET = "Records"
 _FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
-_ACCOUNT_FOLDER = r"/account_id=(\d+)/"
+_ACCOUNT_FOLDER = r"/account_id=(-?\d+)/"
 
 
 @dataclass(frozen=True)

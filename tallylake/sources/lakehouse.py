@@ -24,6 +24,7 @@ from tallylake.sources.scratch import scratch_folder
 from tallylake.sources.tables import Table
 
 _HISTORY = "bronze_history"
+_VERSION_FILE = "{:010d}.json"
 
 
 class Lakehouse:
@@ -36,6 +37,14 @@ class Lakehouse:
         self.root = ClusterPath(spark, root)
         self._versions = self.root / "_versions"
 
+    @classmethod
+    def existing(cls, spark: SparkSession, root: str) -> Lakehouse:
+        """A lakehouse that has been set up, so that a mistyped location fails before any work."""
+        lake = cls(spark, root)
+        if not lake.snapshot().version:
+            raise FileNotFoundError(f"There is no lakehouse at {lake.root}; set one up first.")
+        return lake
+
     @classmethod
     def temporary(cls, spark: SparkSession) -> Lakehouse:
         """A new, empty lakehouse that lasts as long as the application."""
@@ -82,17 +91,11 @@ class Lakehouse:
             self._publish(change, entries)
 
     def _latest(self) -> tuple[int, dict[str, Any]]:
-        """The highest version. Numbers have no gaps, so a search needs only a few look-ups."""
-        version, step = 0, 1
-        while step:
-            if self._version_file(version + step).exists():
-                version, step = version + step, step * 2
-            else:
-                step //= 2
+        version = self._versions.count_numbered(_VERSION_FILE)
         return version, json.loads(self._version_file(version).read_text()) if version else {}
 
     def _version_file(self, version: int) -> ClusterPath:
-        return self._versions / f"{version:010d}.json"
+        return self._versions / _VERSION_FILE.format(version)
 
     def _publish(self, change: Transaction, began_with: dict[str, Any]) -> None:
         """Add the changes to the latest version. Jobs on unrelated tables may run side by side."""
@@ -135,6 +138,13 @@ class Snapshot:
         """The table's data folders, as ``write=<id>/<partition>``."""
         return self.note(table_name, {}).get("folders", [])
 
+    def unused_folders(self) -> Iterator[str]:
+        """Writes that this version does not list: older ones, abandoned ones and running ones."""
+        for name in self.table_names():
+            base = ClusterPath(self.lake.spark, self.lake.folder_of(name))
+            in_use = {folder.partition("/")[0] for folder in self.folders_of(name)}
+            yield from (f"{base}/{write}" for write in base.glob("write=*") if write not in in_use)
+
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """The table, or only the named partitions of it."""
         spark, schema = self.lake.spark, self.schema_of(table.name)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
@@ -32,14 +34,15 @@ class ClusterPath:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def make_temporary_child(self, name: str) -> ClusterPath:
-        """Create a new folder in this one, to be removed when the application ends."""
-        child = self / name
-        if child.exists():
-            raise FileExistsError(str(child))
-        child.make_folder()
-        self._fs.deleteOnExit(child._path)
-        return child
+    def count_numbered(self, name_format: str) -> int:
+        """How many children are numbered from 1 without a gap. A search takes only a few look-ups."""
+        count, step = 0, 1
+        while step:
+            if (self / name_format.format(count + step)).exists():
+                count, step = count + step, step * 2
+            else:
+                step //= 2
+        return count
 
     def glob(self, pattern: str) -> list[str]:
         """The matching paths below this folder, relative to it and sorted."""
@@ -72,3 +75,22 @@ class ClusterPath:
                 return False
             raise
         return True
+
+
+class TemporaryFolder(ClusterPath):
+    """A folder with a new, unique name. It is removed when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, f"{parent}/tallylake-{uuid4().hex}")
+        self.make_folder()
+        self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)
+
+
+def as_glob(location: str) -> str:
+    """The location as a pattern, which a file stream accepts for a single file as well."""
+    folder, slash, name = location.rpartition("/")
+    return f"{folder}{slash}{{{name}}}"

@@ -2,7 +2,7 @@
 -- The typed lines under a sound header. A number that does not fit leaves one null too many.
 SELECT * EXCLUDE (cells)
 FROM (
-    SELECT cells, arrived_at, file_id, account_id, file_name AS source_file,
+    SELECT cells, line_no, arrived_at, file_id, account_id, file_name AS source_file,
         cells[1] AS order_id, cells[2] AS symbol,
         cells[3] AS opening_direction, cells[4] AS closing_direction,
         cells[5] AS opening_time_raw, cells[6] AS closing_time_raw,

@@ -1,2 +1,2 @@
 -- uses: csv_rows
-SELECT * EXCLUDE (arrived_at) FROM csv_rows
+SELECT * EXCLUDE (line_no, arrived_at) FROM csv_rows

@@ -10,6 +10,7 @@ from tallylake.plans.gold import ACCOUNT_DAY, DAILY_SUMS, daily_totals
 from tallylake.plans.silver import silver_trades
 from tallylake.sources.csv_files import csv_exports
 from tallylake.sources.lakehouse import Lakehouse, Transaction
+from tallylake.sources.scratch import scratch_scope
 from tallylake.sources.tables import LIVE_DAILY_PNL
 from tallylake.streaming.runner import StreamJob, checkpoint_of, table_job
 
@@ -22,7 +23,8 @@ def bronze_ingest(lake: Lakehouse, csv_files: DataFrame) -> StreamJob:
     """
 
     def load(files: DataFrame, _batch_id: int) -> None:
-        load_exports(lake, csv_exports(files))
+        with scratch_scope():
+            load_exports(lake, csv_exports(files))
 
     return StreamJob(csv_files, load, checkpoint_of(lake, "bronze_ingest"))
 

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallylake.errors import DataCheckError
 from tallylake.sources.lakehouse import Lakehouse, Transaction
 from tallylake.sources.paths import ClusterPath
+from tallylake.sources.scratch import scratch_scope
 
 
 @dataclass(frozen=True)
@@ -59,7 +60,7 @@ def table_job(
         raise DataCheckError(f"{checkpoint} is gone, so {name} cannot tell what it has processed.")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        with lake.transaction() as change:
+        with scratch_scope(), lake.transaction() as change:
             if batch_id > change.note(progress, -1):
                 apply(change, batch)
                 change.set_note(progress, batch_id)
