@@ -9,6 +9,7 @@ from tallylake.functions import totals
 from tallylake.functions.classes import BREAKEVEN, SCALP, WIN
 from tallylake.functions.ratios import ratio
 from tallylake.operators.running import row_number, running_max, running_sum, with_running
+from tallylake.operators.skew import HotKeys
 from tallylake.plans.silver import dated, timed
 from tallylake.schemas import RESULT_SUM
 
@@ -33,12 +34,12 @@ def session_timing(silver: DataFrame) -> DataFrame:
     )
 
 
-def outcome_streaks(silver: DataFrame) -> DataFrame:
+def outcome_streaks(silver: DataFrame, hot: HotKeys) -> DataFrame:
     """Per account and outcome, its number of runs, the longest one and the one still going."""
     order, outcome = ["closing_time", "id"], F.col("trade_outcome")
     counted = with_running(
         timed(silver).select("account_id", *order, outcome, "net_pnl"),
-        ["account_id"],
+        hot,
         order,
         place=row_number(),
         wins=running_sum((outcome == WIN).cast("int")),
@@ -74,7 +75,7 @@ def outcome_streaks(silver: DataFrame) -> DataFrame:
     )
 
 
-def after_loss_behaviour(silver: DataFrame, quick: timedelta = QUICK_REENTRY) -> DataFrame:
+def after_loss_behaviour(silver: DataFrame, hot: HotKeys) -> DataFrame:
     """Results and position sizes by how the trade before ended and how soon the next one opened.
 
     A trade's predecessor is the last one closed before it opened. This as-of look-up is one sweep
@@ -86,10 +87,10 @@ def after_loss_behaviour(silver: DataFrame, quick: timedelta = QUICK_REENTRY) ->
         "account_id", "id", "trade_outcome", "net_pnl", size, F.inline(ends)
     )
     last_closed = running_max(F.when(closes, F.struct("time", "id", "trade_outcome", size)))
-    swept = with_running(events, ["account_id"], ["time", closes, "id"], previous=last_closed)
+    swept = with_running(events, hot, ["time", closes, "id"], previous=last_closed)
 
     previous_outcome = F.coalesce("previous.trade_outcome", F.lit(NO_PREDECESSOR))
-    is_quick = (F.col("time") - F.col("previous.time") <= quick).eqNullSafe(True)
+    is_quick = (F.col("time") - F.col("previous.time") <= QUICK_REENTRY).eqNullSafe(True)
     previous_size = F.col("previous.closing_volume_usd")
     size_ratio = F.when((size > 0) & (previous_size > 0), ratio(size, previous_size))
     return (

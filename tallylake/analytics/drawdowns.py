@@ -7,6 +7,7 @@ from tallylake.functions import totals
 from tallylake.functions.classes import TRADE_TYPES
 from tallylake.functions.ratios import or_zero, percent, ratio
 from tallylake.operators.running import running_max, with_running
+from tallylake.operators.skew import HotKeys
 from tallylake.plans.gold import ACCOUNT_DAY, day_order, days_so_far
 from tallylake.plans.silver import dated, timed
 from tallylake.schemas import BALANCE_SUM, RESULT_SUM
@@ -14,7 +15,7 @@ from tallylake.schemas import BALANCE_SUM, RESULT_SUM
 NOTHING_SKIPPED = "None"
 
 
-def closing_equity_curve(silver: DataFrame) -> DataFrame:
+def closing_equity_curve(silver: DataFrame, hot: HotKeys) -> DataFrame:
     """Equity booked when trades close: true end-of-day balances and the day's worst drawdown."""
     order = ["closing_time", "id"]
     trades = timed(silver).where(F.col("balance").isNotNull())
@@ -22,12 +23,12 @@ def closing_equity_curve(silver: DataFrame) -> DataFrame:
     peak = F.col("peak")
     drawdown = F.col("balance") - peak
     return (
-        with_running(trades, ["account_id"], order, peak=running_max("balance"))
+        with_running(trades, hot, order, peak=running_max("balance"))
         .groupBy("account_id", F.col("closing_time").cast("date").alias("close_date"))
         .agg(
             totals.total_trades(),
             totals.result_sum().alias("realized_pnl"),
-            totals.last_close()["balance"].alias("close_balance"),
+            totals.at_last_close("balance").alias("close_balance"),
             F.max(peak).alias("peak_balance"),
             F.min("balance").alias("low_balance"),
             F.min(drawdown).alias("worst_drawdown_abs"),
@@ -64,7 +65,8 @@ def drawdown_episodes(daily: DataFrame) -> DataFrame:
 
 def _drawdown_from_zero(cumulative: str, so_far: WindowSpec) -> Column:
     """How far a curve that started at 0 is below its highest point."""
-    return (F.col(cumulative) - F.greatest(F.max(cumulative).over(so_far), F.lit(0))).cast(RESULT_SUM)
+    peak = F.greatest(F.max(cumulative).over(so_far), F.lit(0))
+    return (F.col(cumulative) - peak).cast(RESULT_SUM)
 
 
 def desk_equity_curve(daily: DataFrame, accounts: DataFrame) -> DataFrame:

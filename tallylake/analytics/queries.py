@@ -8,7 +8,8 @@ from tallylake.plans.layers import Layers
 
 def closing_equity_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Equity by closing date, with the drawdowns inside each day."""
-    return drawdowns.closing_equity_curve(Layers(spark, data_dir).parse_once().silver)
+    layers = Layers(spark, data_dir)
+    return drawdowns.closing_equity_curve(layers.silver, layers.hot_accounts)
 
 
 def drawdown_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +20,7 @@ def drawdown_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def desk_equity_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """One daily equity curve per desk."""
     layers = Layers(spark, data_dir)
-    return drawdowns.desk_equity_curve(layers.daily, layers.input("accounts"))
+    return drawdowns.desk_equity_curve(layers.daily, layers.accounts)
 
 
 def metrics_without_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +35,8 @@ def rolling_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def peak_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most that each account had open at once, and its time in the market."""
-    return risk.peak_exposure(Layers(spark, data_dir).parse_once("closing_volume_usd").silver)
+    layers = Layers(spark, data_dir)
+    return risk.peak_exposure(layers.silver, layers.hot_accounts)
 
 
 def worst_trades(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +46,8 @@ def worst_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def r_multiple_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of each account's results in units of its average loss."""
-    return risk.r_multiple_histogram(Layers(spark, data_dir).parse_once().silver)
+    layers = Layers(spark, data_dir)
+    return risk.r_multiple_histogram(layers.silver, layers.hot_accounts)
 
 
 def session_timing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,19 +57,20 @@ def session_timing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outcome_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's longest and current runs of wins, breakevens and losses."""
-    return behaviour.outcome_streaks(Layers(spark, data_dir).parse_once().silver)
+    layers = Layers(spark, data_dir)
+    return behaviour.outcome_streaks(layers.silver, layers.hot_accounts)
 
 
 def after_loss_behaviour(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each account trades right after a loss, compared with other times."""
-    layers = Layers(spark, data_dir).parse_once("closing_volume_usd")
-    return behaviour.after_loss_behaviour(layers.silver)
+    layers = Layers(spark, data_dir)
+    return behaviour.after_loss_behaviour(layers.silver, layers.hot_accounts)
 
 
 def account_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty best accounts of every month."""
     layers = Layers(spark, data_dir)
-    return firm.account_leaderboard(layers.silver, layers.input("accounts"))
+    return firm.account_leaderboard(layers.silver, layers.accounts)
 
 
 def symbol_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,7 @@ def rolling_kpis(daily: DataFrame, days: int = 30) -> DataFrame:
     )
 
 
-def peak_exposure(silver: DataFrame) -> DataFrame:
+def peak_exposure(silver: DataFrame, hot: HotKeys) -> DataFrame:
     """The most positions and notional value open at once, and the time with anything open.
 
     Openings and closings are swept in time order, closings first where they coincide.
@@ -52,7 +52,7 @@ def peak_exposure(silver: DataFrame) -> DataFrame:
     )
     swept = with_running(
         events,
-        ["account_id"],
+        hot,
         ["time", "step", "id"],
         open_trades=running_sum("step"),
         open_notional=running_sum("notional"),
@@ -107,7 +107,7 @@ def worst_trades(silver: DataFrame, count: int = 5) -> DataFrame:
     )
 
 
-def r_multiple_histogram(silver: DataFrame) -> DataFrame:
+def r_multiple_histogram(silver: DataFrame, hot: HotKeys) -> DataFrame:
     """Each account's trades in buckets half an R wide, R being its average negative result."""
     trades = priced(silver).select("id", "account_id", "net_pnl")
     units = (
@@ -121,8 +121,7 @@ def r_multiple_histogram(silver: DataFrame) -> DataFrame:
     account = Window.partitionBy("account_id")
     so_far, count = account.orderBy("bucket_low"), F.sum("total_trades")
     return (
-        HotKeys.of(trades)
-        .join(trades, units)
+        hot.join(trades, units)
         .groupBy("account_id", bucket.cast("decimal(3,1)").alias("bucket_low"), "lost", "losers")
         .agg(totals.total_trades(), F.sum("net_pnl").alias("net_pnl"))
         .withColumn("cumulative_share", count.over(so_far) / count.over(account))

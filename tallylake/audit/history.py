@@ -14,7 +14,7 @@ from tallylake.schemas import RESULT_SUM
 from tallylake.sources.scratch import materialize
 
 
-def load_lineage(bronze: DataFrame) -> DataFrame:
+def load_lineage(bronze: DataFrame, hot: HotKeys) -> DataFrame:
     """One row per account, load time and file: what it added, had rejected and brought late.
 
     A trade is late if an earlier load of its account already held one that closed after it.
@@ -37,14 +37,13 @@ def load_lineage(bronze: DataFrame) -> DataFrame:
     )
     history = with_running(
         moments,
-        ["account_id"],
+        hot,
         ["loaded_at"],
         known_through=running_max("latest_close", PREVIOUS_ROW),
         bronze_total=running_sum("rows"),
     )
     return (
-        HotKeys.of(rows)
-        .join(rows, history, ["loaded_at"])
+        hot.join(rows, history, ["loaded_at"])
         .groupBy("account_id", "loaded_at", "source_file")
         .agg(
             F.count("*").alias("row_count"),

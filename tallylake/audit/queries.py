@@ -22,8 +22,8 @@ def trade_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balance_continuity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trades at which an account's balance jumps by more or less than their result."""
-    layers = Layers(spark, data_dir).parse_once()
-    return trades.balance_gaps(layers.silver, layers.input("accounts"))
+    layers = Layers(spark, data_dir)
+    return trades.balance_gaps(layers.silver, layers.accounts, layers.hot_accounts)
 
 
 def repeated_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +33,8 @@ def repeated_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each source file added to an account, and how much of it was bad or late."""
-    return history.load_lineage(Layers(spark, data_dir).bronze)
+    layers = Layers(spark, data_dir)
+    return history.load_lineage(layers.bronze, layers.hot_accounts)
 
 
 def month_end_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,4 +44,5 @@ def month_end_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable 2% sample of the trades of every account and outcome."""
-    return trades.audit_sample(Layers(spark, data_dir).parse_once("order_id", "source_file").silver)
+    layers = Layers(spark, data_dir)
+    return trades.audit_sample(layers.silver, layers.hot_accounts)

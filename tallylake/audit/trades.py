@@ -51,7 +51,7 @@ def inconsistent_trades(bronze: DataFrame) -> DataFrame:
     return checked.where(F.col("rule").isNotNull())
 
 
-def balance_gaps(silver: DataFrame, accounts: DataFrame) -> DataFrame:
+def balance_gaps(silver: DataFrame, accounts: DataFrame, hot: HotKeys) -> DataFrame:
     """The trades whose balance is not the previous one plus their result, in closing order.
 
     A gap points to a missing or doubled trade, a deposit or a payout. The initial deposit joins in
@@ -66,7 +66,7 @@ def balance_gaps(silver: DataFrame, accounts: DataFrame) -> DataFrame:
     previous = running_max(F.struct(*order, "balance"), PREVIOUS_ROW)
     expected = F.col("previous.balance") + F.col("net_pnl")
     return (
-        with_running(ledger, ["account_id"], order, previous=previous)
+        with_running(ledger, hot, order, previous=previous)
         .select(
             "id",
             "account_id",
@@ -109,7 +109,7 @@ def repeated_orders(bronze: DataFrame) -> DataFrame:
     )
 
 
-def audit_sample(silver: DataFrame, one_in: int = 50, seed: int = 0) -> DataFrame:
+def audit_sample(silver: DataFrame, hot: HotKeys, one_in: int = 50, seed: int = 0) -> DataFrame:
     """One trade in ``one_in``, rounded up, from every account and outcome.
 
     Trades are drawn in the order of a hash of seed and id, so row order and retries change nothing.
@@ -117,7 +117,7 @@ def audit_sample(silver: DataFrame, one_in: int = 50, seed: int = 0) -> DataFram
     stratum, details = ["account_id", "trade_outcome"], ["order_id", "net_pnl", "source_file"]
     trades = silver.select("id", *stratum, *details, F.xxhash64(F.lit(seed), "id").alias("lot"))
     drawn = with_running(
-        trades, stratum, ["lot", "id"], place=row_number(), stratum_size=group_size()
+        trades, hot, ["lot", "id"], ["trade_outcome"], place=row_number(), stratum_size=group_size()
     )
     in_sample = (F.col("place") - 1) * one_in < F.col("stratum_size")
     return drawn.where(in_sample).select("id", *stratum, "stratum_size", *details)

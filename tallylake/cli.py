@@ -158,5 +158,6 @@ def _parser() -> ArgumentParser:
         sub.add_argument("--every", help="run on at this interval, such as '1 minute'")
     command(_sql, "lake").add_argument("statement")
     command(_superseded, "lake")
-    command(_query, "data").add_argument("name", choices=QUERIES, metavar="name", help="%(choices)s")
+    query = command(_query, "data")
+    query.add_argument("name", choices=QUERIES, metavar="name", help="%(choices)s")
     return parser

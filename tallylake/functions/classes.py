@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 # Class names and their limits, as they appear in the stored tables and on the report.
 TRADE_TYPES = SCALP, INTRA_DAY, SWING = "Scalp", "Intra-Day", "Swing"
-OUTCOMES = WIN, BREAKEVEN, LOSS = "Win", "Breakeven", "Loss"
+WIN, BREAKEVEN, LOSS = "Win", "Breakeven", "Loss"
 LONGEST_SCALP = timedelta(hours=1)
 LONGEST_INTRA_DAY = timedelta(hours=24)
 WIN_SHARE_OF_BALANCE = Decimal("0.005")

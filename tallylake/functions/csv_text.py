@@ -13,14 +13,12 @@ _WELL_QUOTED_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
 
 def split_fields(line: Column) -> Column:
-    """The line's fields, still quoted; null if a field has a stray or unclosed quote."""
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_WELL_QUOTED_LINE), quoted_fields
-    )
+    """The line's fields with their quoting undone; null if one has a stray or unclosed quote."""
+    as_written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    unquoted = F.when(line.rlike(_WELL_QUOTED_LINE), F.transform(as_written, _unquote))
+    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
 
 
-def unquote(field: Column) -> Column:
-    """The text of a well-quoted field; null if it is empty."""
+def _unquote(field: Column) -> Column:
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+    return F.when(field.startswith('"'), inner).otherwise(field)

@@ -33,7 +33,7 @@ def rounded(value: Column, places: int) -> Column:
 
 
 def floor_divide(amount: Column, divisor: Column) -> Column:
-    """The exact quotient of two decimals, rounded down to a whole number. The divisor is positive."""
+    """The exact quotient of two decimals, rounded down. The divisor must be positive."""
     toward_zero = F.call_function("div", amount, divisor)
     return toward_zero - (amount % divisor < 0).cast("int")
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.classes import WIN
 from tallylake.functions.ratios import or_zero, ratio
+from tallylake.functions.times import time_order
 from tallylake.schemas import RESULT_SUM
 
 
@@ -58,7 +59,7 @@ def notional() -> Column:
     return or_zero(F.sum(F.abs("closing_volume_usd")))
 
 
-def last_close() -> Column:
-    """``closing_time``, ``id`` and ``balance`` of the last closed trade that has a balance."""
-    known = F.col("closing_time").isNotNull() & F.col("balance").isNotNull()
-    return F.max(F.when(known, F.struct("closing_time", "id", "balance")))
+def at_last_close(column: str) -> Column:
+    """The column's value in the last closed trade that has a balance; ties go to the higher id."""
+    closing_order = time_order(F.col("closing_time"), F.col("id"))
+    return F.max_by(column, F.when(F.col("balance").isNotNull(), closing_order))

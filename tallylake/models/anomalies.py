@@ -44,9 +44,8 @@ def anomaly_scores(silver: DataFrame) -> DataFrame:
     }
     parts = {habit: F.col(f"{habit}_surprise") for habit in surprises}
     score = sum(parts.values())
-    largest = F.greatest(
-        *(F.struct(part.alias("part"), F.lit(habit).alias("habit")) for habit, part in parts.items())
-    )
+    ranked = (F.struct(part.alias("part"), F.lit(of).alias("habit")) for of, part in parts.items())
+    largest = F.greatest(*ranked)
     return (
         HotKeys.of(trades)
         .join(trades, _profiles(trades), ["instrument"])

@@ -37,7 +37,8 @@ def breach_probabilities(equity: DataFrame, scored_from: date = SCORED_FROM) ->
 
 
 def _cases(equity: DataFrame) -> DataFrame:
-    earned = F.col("cumulative_pnl") - or_zero(F.lag("cumulative_pnl").over(day_order("account_id")))
+    total = F.col("cumulative_pnl")
+    earned = total - or_zero(F.lag(total).over(day_order("account_id")))
     move = clamp(or_zero(percent(earned, F.abs("peak_balance"))), BREACH_PCT)
     months = (
         dated(equity)
@@ -59,7 +60,9 @@ def _cases(equity: DataFrame) -> DataFrame:
     history = {
         "breached": F.when(breaches, 1).otherwise(0),
         "deepest_so_far": F.min("deepest").over(so_far),
-        **{f"{name}_so_far": F.sum(name).over(so_far) for name in ("days", "moves", "squared_moves")},
+        "days_so_far": F.sum("days").over(so_far),
+        "moves_so_far": F.sum("moves").over(so_far),
+        "squared_moves_so_far": F.sum("squared_moves").over(so_far),
     }
     return months.withColumns(history).where(F.col("deepest_so_far") > -BREACH_PCT)
 

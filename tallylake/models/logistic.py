@@ -2,14 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_HASHED_FEATURES = 1 << 12
+_HASHED_FEATURES = 1 << 14
 _MAX_PASSES = 30
 # How strongly a coefficient is drawn to 0, as the precision of a normal prior. It thus matters for
 # rare categories and small samples only.
@@ -34,11 +33,12 @@ def with_probability(
     if not 0 < positives < size:
         return cases.withColumn("probability", F.lit((positives + 1) / (size + 2)))
 
-    stages, inputs = [], list(numbers)
-    if categories:
-        hasher = FeatureHasher(numFeatures=_HASHED_FEATURES, outputCol="hashed_categories")
-        stages.append(hasher.setInputCols(list(categories)).setCategoricalCols(list(categories)))
-        inputs.append(hasher.getOutputCol())
+    hasher = FeatureHasher(
+        inputCols=[*numbers, *categories],
+        categoricalCols=list(categories),
+        numFeatures=_HASHED_FEATURES,
+        outputCol="features",
+    )
     regression = LogisticRegression(
         labelCol=label,
         family="binomial",
@@ -46,7 +46,6 @@ def with_probability(
         standardization=False,
         maxIter=_MAX_PASSES,
     )
-    stages += [VectorAssembler(inputCols=inputs, outputCol="features"), regression]
-    scored = Pipeline(stages=stages).fit(training).transform(cases)
+    scored = regression.fit(hasher.transform(training)).transform(hasher.transform(cases))
     probability = F.round(vector_to_array(F.col("probability"))[1], _DIGITS)
     return scored.select(*cases.columns, probability.alias("probability"))

@@ -62,4 +62,4 @@ def _peak_of_growth(bands: Column) -> Column:
         growth = summed(np.log1p(low[account] * x)) / np.bincount(account, count)
         return pd.DataFrame({"risk_fraction": low, "log_growth": growth})
 
-    return solve(bands, total)
+    return solve(bands)

@@ -59,14 +59,17 @@ def group_size() -> Running:
 
 
 def with_running(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], **measures: Running
+    rows: DataFrame,
+    hot: HotKeys,
+    order: Sequence[Column | str],
+    within: Sequence[str] = (),
+    **measures: Running,
 ) -> DataFrame:
-    """Add a column per measure. ``order`` must be unique within a group.
+    """Add a column per measure, running through each group in an order that must be unique.
 
-    Groups are split where the first ``group`` column is hot. The rows are read more than once, so
-    materialize them if they are costly to compute.
+    A group is a value of the column that ``hot`` was counted on, and of any ``within`` columns.
     """
-    hot = HotKeys.of(rows, group[0])
+    group = [hot.column, *within]
     if hot.pieces:
         parts = _sliced_parts(rows, hot, group, order, measures)
     else:
@@ -87,7 +90,7 @@ def _sliced_parts(
     measures: dict[str, Running],
 ) -> DataFrame:
     """The rows with each measure's value inside their slice and the value carried into it."""
-    is_hot = hot.piece_count() > 1
+    rows, is_hot = materialize(rows), hot.piece_count() > 1
     # Range bounds come from a sample, so the slices are written down before two passes use them.
     sliced = materialize(
         rows.where(is_hot)
@@ -114,7 +117,7 @@ def _carried(sliced: DataFrame, group: Sequence[str], measures: dict[str, Runnin
     """What each piece of a split group inherits from the other pieces.
 
     Only the first and the last group of a slice can be split, so this has at most two rows per
-    slice and eight per shuffle partition, however large the data is.
+    slice. The number of shuffle partitions bounds the slices, however large the data is.
     """
     pieces = sliced.groupBy(*group, "_slice").agg(
         *(m.aggregate(m.value).alias(name) for name, m in measures.items())

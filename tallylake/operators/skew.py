@@ -15,7 +15,7 @@ from tallylake.session import shuffle_partitions
 MIN_HOT_ROWS_SETTING = "spark.tallylake.minHotKeyRows"
 _DEFAULT_MIN_HOT_ROWS = 25_000
 # Pieces are hashed to tasks, so they are kept well below a task's share to even out collisions.
-_PIECES_PER_SHARE = 2
+_PIECES_PER_SHARE = 8
 
 
 @dataclass(frozen=True)

@@ -12,7 +12,8 @@ from tallylake.functions.classes import BREAKEVEN, LOSS, WIN
 from tallylake.functions.dates import trade_date_fields
 from tallylake.functions.ratios import or_zero, ratio, rounded, rounded_ratio
 from tallylake.functions.risk import calmar_ratio, sharpe_ratio
-from tallylake.schemas import RESULT_SUM
+from tallylake.functions.times import LAST_READABLE_YEAR, time_order
+from tallylake.schemas import RESULT_SUM, TIME
 
 ACCOUNT_DAY = ["account_id", "trade_date"]
 # The figures of a day that add up over any split of its trades.
@@ -83,7 +84,7 @@ def equity_curve(daily: DataFrame) -> DataFrame:
     )
 
 
-def trade_statistics(silver: DataFrame, by: list[str], *more: Column) -> DataFrame:
+def trade_statistics(silver: DataFrame, by: list[str], **more: Column) -> DataFrame:
     """Counts, amounts and the ratios that need no equity curve, per group. Works on streams too.
 
     Expectancy is in R, the average negative result. ``gross_loss`` is positive here.
@@ -97,7 +98,7 @@ def trade_statistics(silver: DataFrame, by: list[str], *more: Column) -> DataFra
         F.count("net_pnl").alias("priced_trades"),
         totals.gaining_trades().alias("gaining_trades"),
         totals.losing_trades().alias("losing_trades"),
-        *more,
+        *(aggregate.alias(name) for name, aggregate in more.items()),
     )
     trades, wins = F.col("total_trades"), F.col("wins")
     profit, loss = F.col("gross_profit"), F.col("gross_loss")
@@ -148,9 +149,10 @@ def risk_ratios(places: int) -> dict[str, Column]:
 
 def performance_metrics(silver: DataFrame, daily: DataFrame, equity: DataFrame) -> DataFrame:
     """One summary row per account. Returns are measured on the balance after its first trade."""
-    opening_order = F.struct(F.col("opening_time").isNull(), "opening_time", "id")
+    undated_last = F.coalesce("opening_time", F.lit(f"{LAST_READABLE_YEAR + 1}").cast(TIME))
+    opening_order = time_order(undated_last, F.col("id"))
     trades = trade_statistics(
-        silver, ["account_id"], F.min_by("balance", opening_order).alias("starting_balance")
+        silver, ["account_id"], starting_balance=F.min_by("balance", opening_order)
     )
     days = daily.groupBy("account_id").agg(
         F.count("trade_date").alias("trading_days"),

@@ -7,6 +7,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallylake.operators.skew import HotKeys
 from tallylake.plans import gold
 from tallylake.plans.silver import silver_trades
 from tallylake.sources import tables
@@ -40,15 +41,23 @@ class Layers:
             self.silver = materialize(self.silver.select(*_CORE_COLUMNS, *more_columns))
         return self
 
-    def input(self, name: str) -> DataFrame:
-        """One of the folder's input tables, such as ``accounts`` or ``report_views``."""
-        return read_input(self._spark, self._data_dir, name)
+    @cached_property
+    def accounts(self) -> DataFrame:
+        return read_input(self._spark, self._data_dir, "accounts")
+
+    @cached_property
+    def grants(self) -> DataFrame:
+        return read_input(self._spark, self._data_dir, "account_grants")
+
+    @cached_property
+    def views(self) -> DataFrame:
+        return read_input(self._spark, self._data_dir, "report_views")
 
     @cached_property
     def bronze(self) -> DataFrame:
         if self._published.version:
             return self._published.lake.bronze.read()
-        return self.input("bronze_trades")
+        return read_input(self._spark, self._data_dir, "bronze_trades")
 
     @cached_property
     def silver(self) -> DataFrame:
@@ -73,5 +82,12 @@ class Layers:
             lambda: gold.performance_metrics(self.silver, self.daily, self.equity),
         )
 
+    @cached_property
+    def hot_accounts(self) -> HotKeys:
+        """The accounts whose trades have to be spread out. Finding them parses no trade."""
+        if self._published.has(tables.PERFORMANCE_METRICS):
+            return HotKeys.from_sizes(self.metrics, "total_trades")
+        return HotKeys.of(self.bronze)
+
     def _stored_or(self, table: tables.Table, derive: Callable[[], DataFrame]) -> DataFrame:
         return self._published.read(table) if self._published.has(table) else derive()

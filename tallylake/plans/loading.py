@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallylake.functions.cells import all_numbers_fit, cell_fault, typed_numbers
 from tallylake.operators.joins import join_null_safe
 from tallylake.operators.running import PREVIOUS_ROW, running_sum, with_running
+from tallylake.operators.skew import HotKeys
 from tallylake.schemas import BRONZE, NUMBER_CELLS, TIME
 from tallylake.sources.exports import Exports
 from tallylake.sources.scratch import materialize
@@ -107,11 +108,9 @@ def preload_report(
     )
     added = new.groupBy("file_id").agg(F.count("*").alias("total_new"))
     stored = bronze.groupBy("account_id").agg(F.count("*").alias("stored"))
-    counts = materialize(
-        files.join(sizes, "file_id", "left").join(added, "file_id", "left").fillna(0)
-    )
+    counts = files.join(sizes, "file_id", "left").join(added, "file_id", "left").fillna(0)
     queue = with_running(
-        counts, ["account_id"], FILE_ORDER, added_before=running_sum("total_new", PREVIOUS_ROW)
+        counts, HotKeys.of(files), FILE_ORDER, added_before=running_sum("total_new", PREVIOUS_ROW)
     )
     duplicates = F.col("total_in_file") - F.col("total_rejected") - F.col("total_new")
     status = (

@@ -11,7 +11,7 @@ from tallylake.schemas import RESULT_SUM
 def account_summary(silver: DataFrame, accounts: DataFrame) -> DataFrame:
     """Balances, result, activity and average win and loss of every listed account."""
     figures = silver.groupBy("account_id").agg(
-        totals.last_close()["balance"].alias("end_balance"),
+        totals.at_last_close("balance").alias("end_balance"),
         totals.total_trades(),
         F.count_distinct("trade_date").alias("trading_days"),
         F.sum("net_pnl").alias("net_pnl"),

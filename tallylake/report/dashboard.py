@@ -10,7 +10,7 @@ from tallylake.sources.tables import KPI_CARDS
 
 
 def refresh_cards(lake: Lakehouse, views: DataFrame, layers: Layers) -> DataFrame:
-    """Evaluate all saved views in one run and publish their cards, so that showing one is a read."""
-    measures = view_measures(views, layers.silver, layers.daily, layers.equity)
+    """Evaluate all saved views in one run and publish their cards for the report to read."""
+    measures = view_measures(views, layers.silver, layers.daily, layers.equity, layers.hot_accounts)
     with lake.transaction() as change:
         return change.replace(KPI_CARDS, kpi_cards(measures))

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from tallylake.functions.classes import LOSS, WIN
 from tallylake.functions.ratios import or_zero, ratio, rounded, rounded_ratio
 from tallylake.functions.risk import sharpe_ratio
+from tallylake.functions.times import time_order
+from tallylake.operators.skew import HotKeys
 from tallylake.plans.gold import deepest_drawdowns, risk_ratios
 from tallylake.report.calendar import on_calendar
-from tallylake.report.views import is_selected, trade_cells, within_dates
-from tallylake.schemas import RESULT_SUM
+from tallylake.report.views import for_every_view, is_selected, within_dates
+from tallylake.schemas import BALANCE, RESULT_SUM
 
 CORE_MEASURES = "total_trades net_pnl win_rate profit_factor expectancy_r avg_trade_r".split()
 RISK_MEASURES = """
@@ -22,37 +24,35 @@ RISK_MEASURES = """
     max_drawdown_pct max_drawdown_abs
 """.split()
 _PLACES = 2
+_ABOVE_ANY_BALANCE = 10 ** (BALANCE.precision - BALANCE.scale)
 
 
 def view_measures(
-    views: DataFrame, silver: DataFrame, daily: DataFrame, equity: DataFrame
+    views: DataFrame, silver: DataFrame, daily: DataFrame, equity: DataFrame, hot: HotKeys
 ) -> DataFrame:
     """All measures, one row per view."""
     daily, equity = (
         views.join(days, "account_id").where(within_dates()) for days in (daily, equity)
     )
-    sums = _summed(_view_cells(views, silver), ["view_id"])
+    sums = for_every_view(views, _summed(_view_trades(views, silver, hot), ["view_id"]))
     return _all_measures(sums, daily, equity, ["view_id"])
 
 
-def view_core_measures(views: DataFrame, silver: DataFrame) -> DataFrame:
+def view_core_measures(views: DataFrame, silver: DataFrame, hot: HotKeys) -> DataFrame:
     """The measures that need only the trades, one row per view."""
-    sums = _summed(_view_cells(views, silver), ["view_id"])
+    sums = for_every_view(views, _summed(_view_trades(views, silver, hot), ["view_id"]))
     return sums.withColumns(_core_measures()).select("view_id", *CORE_MEASURES)
 
 
-def breakdown(views: DataFrame, silver: DataFrame, by: str) -> DataFrame:
-    """The core measures per view and group, beside the view's own result and win rate.
-
-    ``by`` is ``symbol``, ``trade_type``, ``direction``, ``trade_outcome`` or ``trade_date``.
-    """
+def breakdown(views: DataFrame, silver: DataFrame, hot: HotKeys, by: str) -> DataFrame:
+    """The core measures per view and value of a silver column, beside the view's own totals."""
     view = Window.partitionBy("view_id")
     whole_view = _risk_units_over(view) | {
         "view_net_pnl": F.sum("net_pnl").over(view).cast(RESULT_SUM),
         "view_win_rate": or_zero(ratio(F.sum("wins").over(view), F.sum("total_trades").over(view))),
     }
     return (
-        _summed(_view_cells(views, silver), ["view_id", by])
+        _summed(_view_trades(views, silver, hot), ["view_id", by])
         .withColumns(whole_view)
         .where(F.col("total_trades") > 0)
         .withColumns(_core_measures())
@@ -68,23 +68,18 @@ def period_measures(
     A filter on the calendar itself reaches trades and gold alike, but never the unit R.
     """
     period = ["account_id", *by]
-    cells = on_calendar(trade_cells(silver), calendar.withColumn("is_selected", F.lit(True)), "left")
+    trades = on_calendar(silver, calendar.withColumn("is_selected", F.lit(True)), "left")
     sums = (
-        _summed(cells, period)
+        _summed(trades, period)
         .withColumns(_risk_units_over(Window.partitionBy("account_id")))
         .where(F.col("total_trades") > 0)
     )
     return _all_measures(sums, on_calendar(daily, calendar), on_calendar(equity, calendar), period)
 
 
-def _view_cells(views: DataFrame, silver: DataFrame) -> DataFrame:
-    """Each view meets all cells of its account, so one pass gives filtered and unfiltered sums."""
-    cells = views.join(trade_cells(silver), "account_id", "left")
-    return cells.withColumn("is_selected", is_selected())
-
-
-def _trades(condition: Column) -> Column:
-    return F.sum(F.when(condition, F.col("trades")))
+def _view_trades(views: DataFrame, silver: DataFrame, hot: HotKeys) -> DataFrame:
+    """Each view meets all trades of its account, so one pass gives filtered and unfiltered sums."""
+    return hot.join(silver, views).withColumn("is_selected", is_selected())
 
 
 def _pnl(condition: Column) -> Column:
@@ -93,12 +88,12 @@ def _pnl(condition: Column) -> Column:
 
 def _risk_unit_sums() -> dict[str, Column]:
     """What the two units of risk are made of. No filter applies to these."""
-    lost, sign = F.col("trade_outcome") == LOSS, F.col("sign")
+    lost, result = F.col("trade_outcome") == LOSS, F.col("net_pnl")
     return {
         "account_loss_pnl": _pnl(lost),
-        "account_priced_losses": _trades(lost & sign.isNotNull()),
-        "account_gross_loss": _pnl(sign < 0),
-        "account_losing_trades": _trades(sign < 0),
+        "account_priced_losses": F.count_if(lost & result.isNotNull()),
+        "account_gross_loss": _pnl(result < 0),
+        "account_losing_trades": F.count_if(result < 0),
     }
 
 
@@ -106,25 +101,27 @@ def _risk_units_over(whole_account: WindowSpec) -> dict[str, Column]:
     return {name: F.sum(name).over(whole_account) for name in _risk_unit_sums()}
 
 
-def _summed(cells: DataFrame, by: list[str]) -> DataFrame:
+def _summed(trades: DataFrame, by: list[str]) -> DataFrame:
     """All that the measures need from the trades. Catalyst drops the sums that go unused."""
-    selected, outcome, sign = F.col("is_selected"), F.col("trade_outcome"), F.col("sign")
+    selected, outcome, result = F.col("is_selected"), F.col("trade_outcome"), F.col("net_pnl")
     won, lost = selected & (outcome == WIN), selected & (outcome == LOSS)
+    balance = F.coalesce("balance", F.lit(_ABOVE_ANY_BALANCE))
+    earliest_then_lowest = time_order(F.col("opening_time"), balance)
     sums = _risk_unit_sums() | {
-        "total_trades": _trades(selected),
-        "priced_trades": _trades(selected & sign.isNotNull()),
+        "total_trades": F.count_if(selected),
+        "priced_trades": F.count_if(selected & result.isNotNull()),
         "net_pnl": _pnl(selected),
-        "gross_profit": _pnl(selected & (sign > 0)),
-        "gross_loss": _pnl(selected & (sign < 0)),
-        "wins": _trades(won),
+        "gross_profit": _pnl(selected & (result > 0)),
+        "gross_loss": _pnl(selected & (result < 0)),
+        "wins": F.count_if(won),
         "win_pnl": _pnl(won),
-        "losses": _trades(lost),
-        "priced_losses": _trades(lost & sign.isNotNull()),
+        "losses": F.count_if(lost),
+        "priced_losses": F.count_if(lost & result.isNotNull()),
         "loss_pnl": _pnl(lost),
         "trading_days": F.count_distinct(F.when(selected, F.col("trade_date"))),
-        "starting_balance": F.min_by("first_balance", F.when(selected, F.col("first_order"))),
+        "starting_balance": F.min_by("balance", F.when(selected, earliest_then_lowest)),
     }
-    return cells.groupBy(by).agg(*(total.alias(name) for name, total in sums.items()))
+    return trades.groupBy(by).agg(*(total.alias(name) for name, total in sums.items()))
 
 
 def _all_measures(sums: DataFrame, daily: DataFrame, equity: DataFrame, by: list[str]) -> DataFrame:

@@ -71,7 +71,7 @@ def loss_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def account_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures of every listed account."""
     layers = Layers(spark, data_dir)
-    return accounts.account_summary(layers.silver, layers.input("accounts"))
+    return accounts.account_summary(layers.silver, layers.accounts)
 
 
 def kpi_grades(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +83,7 @@ def kpi_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 def performance_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's written report: verdict, most damaging habit and best strength."""
     layers = Layers(spark, data_dir).parse_once("symbol")
-    summary = accounts.account_summary(layers.silver, layers.input("accounts"))
+    summary = accounts.account_summary(layers.silver, layers.accounts)
     grades = grading.kpi_grades(layers.metrics, layers.silver, layers.daily)
     return verdict.performance_verdicts(summary, grades, layers.silver)
 
@@ -91,69 +91,69 @@ def performance_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
 def kpi_core_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Result, win rate, profit factor, expectancy and average trade of every saved view."""
     layers = Layers(spark, data_dir)
-    return measures.view_core_measures(layers.input("report_views"), layers.silver)
+    return measures.view_core_measures(layers.views, layers.silver, layers.hot_accounts)
 
 
 def kpi_risk_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sharpe, Calmar, recovery factor and maximum drawdown of every saved view."""
     layers = Layers(spark, data_dir).parse_once("symbol", "direction")
-    saved = layers.input("report_views")
-    found = measures.view_measures(saved, layers.silver, layers.daily, layers.equity)
+    found = measures.view_measures(
+        layers.views, layers.silver, layers.daily, layers.equity, layers.hot_accounts
+    )
     return found.select("view_id", *measures.RISK_MEASURES)
 
 
 def kpi_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """All measures of every account and calendar month, as for a monthly statement."""
-    layers = Layers(spark, data_dir).parse_once("symbol", "direction")
-    days = calendar.dim_date(layers.bronze)
-    return measures.period_measures(layers.silver, layers.daily, layers.equity, days, ["month_sort"])
+    layers = Layers(spark, data_dir).parse_once()
+    return measures.period_measures(
+        layers.silver, layers.daily, layers.equity, calendar.dim_date(layers.bronze), ["month_sort"]
+    )
 
 
 def dashboard_kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the eight cards of every saved view, with status and colour, to a trial lakehouse."""
     layers = Layers(spark, data_dir).parse_once("symbol", "direction")
-    return dashboard.refresh_cards(Lakehouse.temporary(spark), layers.input("report_views"), layers)
+    return dashboard.refresh_cards(Lakehouse.temporary(spark), layers.views, layers)
 
 
 def kpi_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The core measures of every saved view by instrument."""
     layers = Layers(spark, data_dir)
-    return measures.breakdown(layers.input("report_views"), layers.silver, "symbol")
+    return measures.breakdown(layers.views, layers.silver, layers.hot_accounts, "symbol")
 
 
 def kpi_by_trade_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The core measures of every saved view by holding-time class."""
     layers = Layers(spark, data_dir)
-    return measures.breakdown(layers.input("report_views"), layers.silver, "trade_type")
+    return measures.breakdown(layers.views, layers.silver, layers.hot_accounts, "trade_type")
 
 
 def report_title(spark: SparkSession, data_dir: str) -> DataFrame:
     """The period that every saved view really covers, as its title shows it."""
     layers = Layers(spark, data_dir)
-    return views.report_titles(layers.input("report_views"), layers.silver)
+    return views.report_titles(layers.views, layers.silver, layers.hot_accounts)
 
 
 def pnl_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekday bar chart of every saved view."""
     layers = Layers(spark, data_dir)
-    return views.pnl_by_weekday(layers.input("report_views"), layers.silver)
+    return views.pnl_by_weekday(layers.views, layers.silver, layers.hot_accounts)
 
 
 def view_equity_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The equity and drawdown chart of every saved view."""
-    layers = Layers(spark, data_dir).parse_once("symbol", "direction")
-    return views.equity_charts(layers.input("report_views"), layers.silver, layers.equity)
+    layers = Layers(spark, data_dir)
+    return views.equity_charts(layers.views, layers.silver, layers.equity, layers.hot_accounts)
 
 
 def view_drill_through(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw trades and source files behind every saved view."""
     layers = Layers(spark, data_dir)
-    return views.drill_through(layers.input("report_views"), layers.bronze)
+    return views.drill_through(layers.views, layers.bronze, layers.hot_accounts)
 
 
 def viewer_secured_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each viewer's totals over the accounts granted to them."""
     layers = Layers(spark, data_dir)
-    return security.viewer_totals(
-        layers.silver, layers.input("accounts"), layers.input("account_grants")
-    )
+    return security.viewer_totals(layers.silver, layers.accounts, layers.grants)

@@ -1,8 +1,7 @@
 """Saved views: the report's filter settings, each on one account.
 
-All views are evaluated together, by a join on the account. Trades are first summed per combination
-of the values that a view can filter on, so the size of that join depends on the calendar and the
-number of instruments, not on how many trades an account has.
+All views are evaluated together, by one join of trades and views on the account. The trades of hot
+accounts are spread over many tasks, and each task sums its share before the next shuffle.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,18 +9,16 @@ from pyspark.sql import functions as F
 
 from tallylake.functions import dates, totals
 from tallylake.functions.ratios import or_zero
-from tallylake.functions.times import time_order
 from tallylake.operators.running import row_number, with_running
+from tallylake.operators.skew import HotKeys
 from tallylake.plans.gold import days_so_far
 from tallylake.plans.silver import dated, valid_trades
 from tallylake.report.grading import AMBER, GREEN, RED, color_of
-from tallylake.schemas import BALANCE, RESULT_SUM
-from tallylake.sources.scratch import materialize
+from tallylake.schemas import RESULT_SUM
 
 # The trade column that each of a view's lists filters.
 LIST_FILTERS = {"symbols": "symbol", "trade_types": "trade_type", "directions": "direction"}
 _TITLE_DATE = "dd MMM yyyy"
-_ABOVE_ANY_BALANCE = 10 ** (BALANCE.precision - BALANCE.scale)
 
 
 def within_dates() -> Column:
@@ -38,50 +35,43 @@ def is_selected() -> Column:
     return passes
 
 
-def trade_cells(silver: DataFrame) -> DataFrame:
-    """Trades summed by account, outcome, sign of the result and all that a view can filter on.
+def selected_trades(views: DataFrame, trades: DataFrame, hot: HotKeys) -> DataFrame:
+    """One row per view and trade that it selects."""
+    return hot.join(trades, views).where(is_selected())
 
-    ``first_balance`` is the lowest balance at the earliest opening time, ``first_order`` its rank.
-    """
-    sign = F.signum("net_pnl").alias("sign")
-    order = time_order(F.col("opening_time"), F.coalesce("balance", F.lit(_ABOVE_ANY_BALANCE)))
-    cell = ["account_id", "trade_date", *LIST_FILTERS.values(), "trade_outcome", sign]
-    return silver.groupBy(cell).agg(
-        F.count("*").alias("trades"),
-        F.sum("net_pnl").alias("net_pnl"),
-        F.min(order).alias("first_order"),
-        F.min_by("balance", order).alias("first_balance"),
-    )
+
+def for_every_view(views: DataFrame, figures: DataFrame) -> DataFrame:
+    """The figures, with a row of nulls for each view that has none."""
+    return views.select("view_id").join(figures, "view_id", "left")
 
 
-def _selected_days(views: DataFrame, silver: DataFrame) -> DataFrame:
+def _selected_days(views: DataFrame, silver: DataFrame, hot: HotKeys) -> DataFrame:
     return (
-        views.join(trade_cells(dated(silver)), "account_id")
-        .where(is_selected())
+        selected_trades(views, dated(silver), hot)
         .groupBy("view_id", "trade_date")
-        .agg(F.sum("trades").alias("selected_trades"), totals.result_sum().alias("selected_pnl"))
+        .agg(F.count("*").alias("selected_trades"), totals.result_sum().alias("selected_pnl"))
     )
 
 
-def report_titles(views: DataFrame, silver: DataFrame) -> DataFrame:
+def report_titles(views: DataFrame, silver: DataFrame, hot: HotKeys) -> DataFrame:
     """Per view, the dates that its trades really span, worded for the report's title."""
-    date = F.when(is_selected(), F.col("trade_date"))
     first, last = (F.date_format(name, _TITLE_DATE) for name in ("first_date", "last_date"))
-    return (
-        views.join(trade_cells(dated(silver)), "account_id", "left")
+    titles = (
+        selected_trades(views, silver, hot)
         .groupBy("view_id")
-        .agg(F.min(date).alias("first_date"), F.max(date).alias("last_date"))
+        .agg(F.min("trade_date").alias("first_date"), F.max("trade_date").alias("last_date"))
         .withColumn("title_period", F.concat(first, F.lit(" — "), last))
     )
+    return for_every_view(views, titles)
 
 
-def pnl_by_weekday(views: DataFrame, silver: DataFrame) -> DataFrame:
+def pnl_by_weekday(views: DataFrame, silver: DataFrame, hot: HotKeys) -> DataFrame:
     """Per view, the result of each weekday and the colour of its bar."""
     date, result = F.col("trade_date"), F.col("net_pnl")
     status = F.when(result > 0, GREEN).when(result == 0, AMBER).otherwise(RED)
     weekday = dates.day_number(date).alias("day_num"), dates.day_name(date).alias("day_name")
     return (
-        _selected_days(views, silver)
+        _selected_days(views, silver, hot)
         .groupBy("view_id", *weekday)
         .agg(
             F.sum("selected_trades").alias("total_trades"),
@@ -92,13 +82,15 @@ def pnl_by_weekday(views: DataFrame, silver: DataFrame) -> DataFrame:
     )
 
 
-def equity_charts(views: DataFrame, silver: DataFrame, equity: DataFrame) -> DataFrame:
+def equity_charts(
+    views: DataFrame, silver: DataFrame, equity: DataFrame, hot: HotKeys
+) -> DataFrame:
     """Per view, the account's curve within its dates, beside the selected trades' own result."""
     running = F.sum("selected_pnl").over(days_so_far("view_id"))
     return (
         views.join(dated(equity), "account_id")
         .where(within_dates())
-        .join(_selected_days(views, silver), ["view_id", "trade_date"], "left")
+        .join(_selected_days(views, silver, hot), ["view_id", "trade_date"], "left")
         .select(
             "view_id",
             "trade_date",
@@ -113,17 +105,13 @@ def equity_charts(views: DataFrame, silver: DataFrame, equity: DataFrame) -> Dat
     )
 
 
-def drill_through(views: DataFrame, bronze: DataFrame) -> DataFrame:
+def drill_through(views: DataFrame, bronze: DataFrame, hot: HotKeys) -> DataFrame:
     """Per view, the raw trades behind its numbers with their source, numbered in opening order."""
     details = """
         order_id symbol opening_time_raw net_pnl trade_type trade_outcome source_file loaded_at
     """.split()
-    lines = materialize(
-        valid_trades(bronze)
-        .join(views, "account_id")
-        .where(is_selected())
-        .select("view_id", "id", "opening_time", *details)
-    )
+    lines = selected_trades(views, valid_trades(bronze), hot)
+    lines = lines.select("account_id", "view_id", "id", "opening_time", *details)
     opening_order = [F.col("opening_time").asc_nulls_last(), "id"]
-    numbered = with_running(lines, ["view_id"], opening_order, line_no=row_number())
+    numbered = with_running(lines, hot, opening_order, within=["view_id"], line_no=row_number())
     return numbered.select("view_id", "id", "line_no", *details)

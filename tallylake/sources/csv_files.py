@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tallylake.functions.csv_text import split_fields, unquote
+from tallylake.functions.csv_text import split_fields
 from tallylake.schemas import CSV_ARCHIVE, EXPORT_CELLS
 from tallylake.sources import lines
 from tallylake.sources.exports import Exports, read_drop_folder
@@ -39,9 +39,9 @@ def csv_exports(files: DataFrame) -> Exports:
 
 
 def csv_lines(files: DataFrame) -> DataFrame:
-    """The files' lines with their cells. They are spread out first, so no task parses a whole file."""
+    """The files' lines with their cells. They are spread out first, as one file may be huge."""
     fields = F.col("fields")
-    cells = {name: unquote(F.get(fields, at)) for at, name in enumerate(EXPORT_CELLS)}
+    cells = {name: F.nullif(F.get(fields, at), F.lit("")) for at, name in enumerate(EXPORT_CELLS)}
     return (
         _text_lines(files)
         .repartition("file_id", "line_no")

@@ -101,9 +101,9 @@ class Lakehouse:
         """Add the changes to the latest version. Jobs on unrelated tables may run side by side."""
         while True:
             version, entries = self._latest()
-            stale = sorted(name for name in change.used if entries.get(name) != began_with.get(name))
+            stale = [name for name in change.used if entries.get(name) != began_with.get(name)]
             if stale:
-                raise ConcurrentWriteError(f"Changed by another job: {', '.join(stale)}")
+                raise ConcurrentWriteError(f"Changed by another job: {', '.join(sorted(stale))}")
             draft = self._versions / f"_{uuid4().hex}"
             draft.write_new_text(json.dumps(entries | change.changed))
             if draft.rename_if_free(self._version_file(version + 1)):
@@ -156,7 +156,8 @@ class Snapshot:
         ]
         if not paths:
             return spark.createDataFrame([], schema).limit(0)
-        return spark.read.schema(schema).option("basePath", base).parquet(*paths).select(schema.names)
+        reader = spark.read.schema(schema).option("basePath", base)
+        return reader.parquet(*paths).select(schema.names)
 
 
 class Transaction(Snapshot):
@@ -183,7 +184,9 @@ class Transaction(Snapshot):
         self._write(table, rows, kept=[])
         return self.read(table)
 
-    def replace_partitions(self, table: Table, rows: DataFrame, partitions: Collection[str]) -> None:
+    def replace_partitions(
+        self, table: Table, rows: DataFrame, partitions: Collection[str]
+    ) -> None:
         """Make the rows the content of the named partitions. The others keep their files."""
         kept = [path for path in self.folders_of(table.name) if _partition(path) not in partitions]
         self._write(table, rows, kept)

@@ -35,7 +35,7 @@ class ClusterPath:
         self._fs.mkdirs(self._path)
 
     def count_numbered(self, name_format: str) -> int:
-        """How many children are numbered from 1 without a gap. A search takes only a few look-ups."""
+        """How many children are numbered from 1 without a gap, found in a few look-ups."""
         count, step = 0, 1
         while step:
             if (self / name_format.format(count + step)).exists():

@@ -1,8 +1,9 @@
 """Alerts for accounts that fall 10 or 20 percent below their high-water mark.
 
 Each level fires once per peak, on the first trade that reaches it. That is a running maximum and
-a minimum per peak rather than a row-by-row state machine, so even a batch that is mostly one account
-spreads over the cluster. Between batches a table holds each account's peak and deepest level.
+a minimum per peak rather than a row-by-row state machine, so even a batch that is mostly one
+account spreads over the cluster. Between batches a table holds each account's peak and its lowest
+balance since.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from tallylake.errors import DataCheckError
 from tallylake.functions.ratios import percent
 from tallylake.operators.merge import upsert
 from tallylake.operators.running import running_max, with_running
+from tallylake.operators.skew import HotKeys
 from tallylake.plans.silver import silver_trades
 from tallylake.sources.lakehouse import Lakehouse, Transaction
 from tallylake.sources.scratch import materialize
@@ -40,7 +42,7 @@ def _raise_alerts(change: Transaction, batch: DataFrame) -> None:
     steps = trades
     if change.has(ACCOUNT_PEAKS):
         steps = trades.unionByName(_replayed_state(change, trades), allowMissingColumns=True)
-    peaks = materialize(_per_peak(steps))
+    peaks = materialize(_per_peak(steps, HotKeys.of(trades)))
     change.append(DRAWDOWN_ALERTS, _new_alerts(peaks))
 
     latest = F.max(F.struct("peak_balance", "lowest_balance")).alias("latest")
@@ -70,7 +72,7 @@ def _replayed_state(change: Transaction, trades: DataFrame) -> DataFrame:
     )
 
 
-def _per_peak(steps: DataFrame) -> DataFrame:
+def _per_peak(steps: DataFrame, hot: HotKeys) -> DataFrame:
     """Per account and peak, the lowest balance under it and the first step to reach each level."""
     balance, peak = F.col("balance"), F.col("peak_balance")
 
@@ -81,7 +83,7 @@ def _per_peak(steps: DataFrame) -> DataFrame:
 
     order = ["id", balance.desc()]
     return (
-        with_running(steps, ["account_id"], order, peak_balance=running_max(balance))
+        with_running(steps, hot, order, peak_balance=running_max(balance))
         .groupBy("account_id", peak)
         .agg(
             F.min(balance).alias("lowest_balance"),

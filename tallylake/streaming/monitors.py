@@ -18,17 +18,10 @@ from tallylake.streaming.runner import StreamJob, table_job
 
 def live_kpis(lake: Lakehouse, bronze: DataFrame) -> StreamJob:
     """Keep each account's cards current. A late trade never replaces a newer balance."""
-    latest = totals.last_close().alias("latest")
-    cards = trade_statistics(silver_trades(bronze), ["account_id"], latest).select(
-        "account_id",
-        "total_trades",
-        "net_pnl",
-        "win_rate_pct",
-        "profit_factor",
-        "expectancy_r",
-        F.col("latest.balance").alias("latest_balance"),
-        F.col("latest.closing_time").alias("latest_closing_time"),
-    )
+    latest = {f"latest_{name}": totals.at_last_close(name) for name in ("balance", "closing_time")}
+    accounts = trade_statistics(silver_trades(bronze), ["account_id"], **latest)
+    ratios = "win_rate_pct", "profit_factor", "expectancy_r"
+    cards = accounts.select("account_id", "total_trades", "net_pnl", *ratios, *latest)
     return _upserting(lake, LIVE_KPIS, cards)
 
 

@@ -54,6 +54,7 @@ NUMBER_TEXTS = [
     *["999999.99994", "999999.99995", "9999999.999995", "1" + "0" * 45, "-10000000000"],
     *["n/a", "1e3", ".5", "5.", "\t1", "−1", "１", "1 2"],
 ]
+CSV_COMMENTS = ["", '""', '"a,""b"""', "c:\\x", '""""', 'a"b', '"a', '"a" ', "a,b"]
 
 
 def odd_tables() -> dict[str, list[dict]]:
@@ -142,7 +143,7 @@ def _sheet_row(random: Random, row_id: int, history: list[dict]) -> dict:
 
 def _csv_files(random: Random, history: list[dict]) -> list[dict]:
     def line() -> str:
-        comment = random.choice(["", '""', '"a,""b"""', "c:\\x", '""""', 'a"b', '"a', '"a" ', "a,b"])
+        comment = random.choice(CSV_COMMENTS)
         text = csv_line(**_exported_cells(random, history) | {"comment": comment})
         return random.choice([text] * 12 + ["", " ", "Total", text[:40]])
 

@@ -11,11 +11,12 @@ from tallylake.analytics.copy_trading import copy_trade_groups
 from tallylake.audit.trades import audit_sample
 from tallylake.models.bootstrap import CHUNK_TRADES, expectancy_intervals
 from tallylake.models.risk_fraction import optimal_risk_fractions
+from tallylake.operators.skew import HotKeys
 from tallylake.plans.layers import Layers
 from tallylake.plans.silver import silver_trades
 from tallylake.queries import QUERIES
 from tests.support.builders import arrow_table, broker_time, bronze, trade
-from tests.support.compare import assert_same, defined
+from tests.support.compare import assert_same, defined, values
 
 
 @pytest.fixture(scope="module", params=["sample_dir", "odd_dir"])
@@ -40,7 +41,8 @@ def silver_of(spark, records: dict[int, list]):
 
 
 def test_audit_sample_covers_every_stratum(spark, data_dir, trades):
-    sample, stratum = QUERIES["audit_sample"](spark, data_dir).toPandas(), ["account_id", "trade_outcome"]
+    sample = QUERIES["audit_sample"](spark, data_dir).toPandas()
+    stratum = ["account_id", "trade_outcome"]
     sizes = trades.groupby(stratum).size()
     assert sample.groupby(stratum).size().equals((sizes + 49) // 50)
     assert (sample.groupby(stratum)["stratum_size"].max() == sizes).all()
@@ -51,10 +53,11 @@ def test_audit_sample_covers_every_stratum(spark, data_dir, trades):
 @pytest.mark.usefixtures("like_a_cluster")
 def test_audit_sample_is_even_and_follows_only_its_seed(spark, sample_dir):
     silver = Layers(spark, sample_dir).parse_once("order_id", "source_file").silver
-    sample = audit_sample(silver, one_in=5)
-    assert_same(audit_sample(silver.repartition(5).sortWithinPartitions("balance"), 5), sample)
+    hot = HotKeys("account_id", dict.fromkeys(values(silver, "account_id")[:1], 4))
+    sample = audit_sample(silver, hot, one_in=5)
+    assert_same(audit_sample(silver.repartition(5).sortWithinPartitions("balance"), hot, 5), sample)
     drawn = {row.id for row in sample.collect()}
-    assert drawn != {row.id for row in audit_sample(silver, 5, seed=1).collect()}
+    assert drawn != {row.id for row in audit_sample(silver, hot, 5, seed=1).collect()}
 
     everything = silver.toPandas()
     strata = everything.groupby(["account_id", "trade_outcome"])["id"]
@@ -63,7 +66,7 @@ def test_audit_sample_is_even_and_follows_only_its_seed(spark, sample_dir):
 
 
 def test_quantiles_are_own_values_of_about_the_right_rank(spark, data_dir, trades):
-    timed = trades.dropna(subset=["net_pnl", "opening_time", "closing_time"]).fillna({"symbol": "?"})
+    timed = trades.dropna(subset=["net_pnl", "trade_duration_hours"]).fillna({"symbol": "?"})
     timed["hours"] = (timed["closing_time"] - timed["opening_time"]) / timedelta(hours=1)
     groups = timed.rename(columns={"net_pnl": "pnl"}).groupby(["symbol", "trade_type"])
     found = QUERIES["approx_trade_quantiles"](spark, data_dir).fillna("?").collect()
@@ -103,7 +106,8 @@ def bootstrap_error(row, results: np.ndarray) -> float:
 
 
 def test_bootstrap_intervals_match_a_larger_resampling(spark, data_dir, trades):
-    records, found = track_records(trades), QUERIES["expectancy_bootstrap"](spark, data_dir).collect()
+    records = track_records(trades)
+    found = QUERIES["expectancy_bootstrap"](spark, data_dir).collect()
     assert sorted(row.account_id for row in found) == sorted(records)
     assert np.mean([bootstrap_error(row, records[row.account_id]) <= 0.3 for row in found]) >= 0.95
 
@@ -150,7 +154,7 @@ def test_risk_fractions_at_the_extremes(spark):
 
 
 def copied_trades() -> list[dict]:
-    """A chain of copiers, exact clones, and accounts that share random parts of a popular signal."""
+    """A chain of copiers, exact clones, and accounts with random parts of a popular signal."""
     random = Random(4)
     seconds = {account: range(account * 5, account * 5 + 10) for account in range(100, 112)}
     seconds |= {account: range(1000, 1006) for account in range(200, 215)}
@@ -170,4 +174,5 @@ def copied_trades() -> list[dict]:
 def test_copy_groups_do_not_depend_on_what_counts_as_crowded(spark, max_ordinary_holders):
     rows = copied_trades()
     found = copy_trade_groups(silver_trades(bronze(spark, rows)), max_ordinary_holders)
-    assert_same(found, defined("copy_trade_groups", bronze_trades=arrow_table("bronze_trades", rows)))
+    history = arrow_table("bronze_trades", rows)
+    assert_same(found, defined("copy_trade_groups", bronze_trades=history))

@@ -100,14 +100,9 @@ def test_number_cells(spark):
 
 def test_csv_fields_match_the_standard_reader(spark):
     sound = ["a,b", ",,", '"a,b",c', '"say ""hi""",', '"",""""', 'c:\\,"\\"', f'"{"x," * 50_000}"']
-    cases = {line: [field or None for field in next(csv.reader([line]))] for line in sound}
+    cases = {line: next(csv.reader([line])) for line in sound}
     cases |= dict.fromkeys(['a"b', '"a', '"a" ,b', ' "a"', '"a"b"'])
-    check(
-        spark,
-        "line string",
-        lambda line: F.transform(csv_text.split_fields(line), csv_text.unquote),
-        cases,
-    )
+    check(spark, "line string", csv_text.split_fields, cases)
 
 
 def test_halves_round_away_from_zero(spark):

@@ -85,7 +85,8 @@ def test_files_load_in_order_of_arrival_and_only_once(spark, lake):
 
     assert load_exports(lake, exports(spark, files, rows)).rows_added == 0
     assert lake.bronze.load_count() == 1
-    assert values(lake.snapshot().read(tables.REJECTED_CELLS), "row_id", "raw_value") == [(6, "n/a")]
+    rejected = lake.snapshot().read(tables.REJECTED_CELLS)
+    assert values(rejected, "row_id", "raw_value") == [(6, "n/a")]
 
 
 def test_refresh_reports_what_it_stored(spark, odd_dir, history, loaded_history):
@@ -107,7 +108,7 @@ def test_refresh_reports_what_it_stored(spark, odd_dir, history, loaded_history)
     assert values(report.where("silver_total = 0"), *figures, "daily_rows") == [(34, None, None, 0)]
 
 
-def test_a_stopped_refresh_shows_old_tables_until_restarted(spark, odd_dir, history, loaded_history):
+def test_a_stopped_refresh_stays_unseen_until_restarted(spark, odd_dir, history, loaded_history):
     stages = {
         "before": (history, history),
         "stopped": (loaded_history, history),

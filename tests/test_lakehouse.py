@@ -97,7 +97,7 @@ def test_a_scope_removes_only_the_scratch_folders_made_in_it(spark):
     with scratch_scope():
         inside = [scratch_folder(spark), *run_together(spark, lambda: scratch_folder(spark))]
     assert outside.startswith(str(ClusterPath(spark, shared_folder(spark))))
-    assert [ClusterPath(spark, path).exists() for path in (outside, *inside)] == [True, False, False]
+    assert [path for path in (outside, *inside) if ClusterPath(spark, path).exists()] == [outside]
 
 
 def test_a_cluster_must_name_its_shared_folder():

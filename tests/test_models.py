@@ -48,7 +48,8 @@ def test_win_model_scores_every_later_trade_without_seeing_its_result(spark, odd
     assert dict(values(scored, "id", "is_win")) == (later["trade_outcome"] == "Win").to_dict()
     assert all(0 <= chance <= 1 for chance in values(scored, "win_probability"))
 
-    results = {"net_pnl": 1, "balance": 2, "closing_volume_usd": 3, "closing_time_raw": "1/1/2026 0:00:00"}
+    results = {"net_pnl": 1, "balance": 2, "closing_volume_usd": 3}
+    results["closing_time_raw"] = "1/1/2026 0:00:00"
     is_later = F.col("id").isin(later.index.tolist())
     rewritten = history.withColumns(
         {name: F.when(is_later, value).otherwise(F.col(name)) for name, value in results.items()}

@@ -72,7 +72,7 @@ def test_running_measures_equal_plain_windows(skewed):
     so_far = account.orderBy(*order)
     sliced = running.with_running(
         skewed,
-        ["account_id"],
+        HotKeys.of(skewed),
         order,
         total=running.running_sum("amount"),
         peak_before=running.running_max("amount", running.PREVIOUS_ROW),
