@@ -109,7 +109,8 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 def _follow(spark: SparkSession, args: Namespace) -> None:
     """Keep one table current from the stream of loaded trades."""
     lake = Lakehouse.existing(spark, args.lake)
-    FOLLOWERS[args.job](lake, lake.bronze.stream()).start(args.every).awaitTermination()
+    job = FOLLOWERS[args.job](lake, lake.bronze.stream(args.max_batch_bytes))
+    job.start(args.every).awaitTermination()
 
 
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -154,6 +155,7 @@ def _parser() -> ArgumentParser:
     command(_reconcile, "lake")
     streams = command(_ingest, "lake", "exports"), command(_follow, "lake")
     streams[1].add_argument("job", choices=FOLLOWERS)
+    streams[1].add_argument("--max-batch-bytes", type=int, help="not for alerts, which need order")
     for sub in streams:
         sub.add_argument("--every", help="run on at this interval, such as '1 minute'")
     command(_sql, "lake").add_argument("statement")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from math import ceil, log2
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -32,17 +33,22 @@ class HotKeys:
     @classmethod
     def of(cls, rows: DataFrame, column: str = "account_id") -> HotKeys:
         """Count the rows of every key."""
-        return cls.from_sizes(rows.groupBy(column).count(), "count", column)
+        return cls._among(rows.groupBy(column).count(), rows.count())
 
     @classmethod
     def from_sizes(cls, sizes: DataFrame, size: str, column: str = "account_id") -> HotKeys:
         """Use counts that are at hand: one row per key, with its number of rows in ``size``."""
-        spark = sizes.sparkSession
-        fewest = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_DEFAULT_MIN_HOT_ROWS)))
-        shares = F.col(size) / sizes.agg(F.sum(size)).scalar() * shuffle_partitions(spark)
-        pieces = F.pow(2, F.ceil(F.log2(shares * _PIECES_PER_SHARE))).cast("int")
-        hot = sizes.where(F.col(column).isNotNull() & (F.col(size) > fewest) & (shares > 1))
-        return cls(column, dict(hot.select(column, pieces).collect()))
+        return cls._among(sizes.select(column, size), sizes.agg(F.sum(size)).first()[0] or 0)
+
+    @classmethod
+    def _among(cls, sizes: DataFrame, total: int) -> HotKeys:
+        spark, (column, size) = sizes.sparkSession, sizes.columns
+        share = total / shuffle_partitions(spark)
+        limit = max(share, int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_DEFAULT_MIN_HOT_ROWS))))
+        hot = sizes.where(F.col(size) > limit).dropna().collect() if total > limit else []
+        # Rounding up to a power of two keeps the expression in ``piece_count`` short.
+        pieces = {key: 2 ** ceil(log2(rows / share * _PIECES_PER_SHARE)) for key, rows in hot}
+        return cls(column, pieces)
 
     def piece_count(self) -> Column:
         """Into how many parts the row's key is split; 1 unless it is hot."""

@@ -43,12 +43,13 @@ def dim_date(bronze: DataFrame, start: date = CALENDAR_START) -> DataFrame:
 
 
 def on_calendar(facts: DataFrame, calendar: DataFrame, how: str = "inner") -> DataFrame:
-    """Join rows with a ``trade_date`` to the calendar; ``left_semi`` applies a calendar filter.
+    """Give rows with a ``trade_date`` the calendar's columns. A filtered calendar filters them.
 
     Only days that a trade can have are broadcast, which is at most 200 years of them.
     """
     days = calendar.where(F.year("date") <= LAST_READABLE_YEAR)
-    return facts.join(F.broadcast(days.withColumnRenamed("date", "trade_date")), "trade_date", how)
+    days = F.broadcast(days.withColumnRenamed("date", "trade_date"))
+    return facts.drop(*calendar.columns).join(days, "trade_date", how)
 
 
 def calendar_equity(daily: DataFrame, calendar: DataFrame) -> DataFrame:

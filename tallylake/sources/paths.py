@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from copy import copy
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
@@ -14,16 +15,18 @@ class ClusterPath:
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._spark = spark
         self._conf = spark._jsc.hadoopConfiguration()
-        path = self._class("Path")(location)
+        self._new_path = self._class("Path")
+        path = self._new_path(location)
         self._fs = path.getFileSystem(self._conf)
         self._path = self._fs.makeQualified(path)
-        self._location = self._path.toString()
 
     def __str__(self) -> str:
-        return self._location
+        return self._path.toString()
 
-    def __truediv__(self, child: str) -> ClusterPath:
-        return ClusterPath(self._spark, f"{self}/{child}")
+    def __truediv__(self, name: str) -> ClusterPath:
+        child = copy(self)
+        child._path = self._new_path(self._path, name)
+        return child
 
     def _class(self, name: str):
         return getattr(self._spark._jvm, f"org.apache.hadoop.fs.{name}")
@@ -46,8 +49,8 @@ class ClusterPath:
 
     def glob(self, pattern: str) -> list[str]:
         """The matching paths below this folder, relative to it and sorted."""
-        matches = self._fs.globStatus(self._class("Path")(self._path, pattern)) or []
-        return sorted(match.getPath().toString().removeprefix(f"{self}/") for match in matches)
+        matches, prefix = self._fs.globStatus((self / pattern)._path) or [], f"{self}/"
+        return sorted(match.getPath().toString().removeprefix(prefix) for match in matches)
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)

@@ -99,6 +99,14 @@ def test_alerts_are_rearmed_only_by_a_higher_peak_and_need_ordered_ids(spark, la
         alerts.drawdown_alerts(lake, lake.bronze.stream()).drain()
 
 
+def test_a_size_limit_works_off_a_backlog_in_several_batches(spark, lake):
+    for trade_id in range(3):
+        load(spark, lake, [trade(trade_id)])
+    layers.daily_pnl(lake, lake.bronze.stream(max_batch_bytes=1)).drain()
+    assert lake.snapshot().note("daily_pnl_through_batch") == 2
+    assert values(lake.snapshot().read(tables.LIVE_DAILY_PNL), "total_trades") == [3]
+
+
 def test_a_job_with_progress_but_no_checkpoint_refuses_to_start(lake):
     with lake.transaction() as change:
         change.set_note("daily_pnl_through_batch", 4)
