@@ -83,8 +83,9 @@ def after_loss_behaviour(silver: DataFrame, hot: HotKeys) -> DataFrame:
     """
     size, closes = F.col("closing_volume_usd"), F.col("is_closing")
     ends = F.array(_end("opening_time", is_closing=False), _end("closing_time", is_closing=True))
-    events = silver.where(F.col("closing_time") >= F.col("opening_time")).select(
-        "account_id", "id", "trade_outcome", "net_pnl", size, F.inline(ends)
+    in_order = F.col("closing_time") >= F.col("opening_time")
+    events = silver.select(
+        "account_id", "id", "trade_outcome", "net_pnl", size, F.inline(F.when(in_order, ends))
     )
     last_closed = running_max(F.when(closes, F.struct("time", "id", "trade_outcome", size)))
     swept = with_running(events, hot, ["time", closes, "id"], previous=last_closed)

@@ -35,11 +35,13 @@ def copy_trade_groups(
 
     ``max_ordinary_holders`` only moves work between the two methods; it never changes the result.
     """
-    entries = materialize(_entries(silver, max_ordinary_holders))
-    profiles = materialize(_profiles(entries))
-    crowded = entries.where("is_crowded").select("account_id", *_ENTRY)
+    entries = materialize(_entries(silver))
+    shared = materialize(_shared_entries(entries, max_ordinary_holders))
+    profiles = materialize(_profiles(entries, shared))
+    ordinary = shared.where(~F.col("is_crowded")).drop("is_crowded")
+    crowded = shared.where("is_crowded").drop("is_crowded")
 
-    edges = materialize(_ordinary_links(entries, crowded, profiles))
+    edges = materialize(_ordinary_links(ordinary, crowded, profiles))
     link_counts = both_ways(edges).select(F.col("a").alias("account_id"), F.lit(1).alias("links"))
     members = profiles.where(F.col("crowded_count") >= MIN_SHARED_ENTRIES)
     if not members.isEmpty():
@@ -57,34 +59,34 @@ def copy_trade_groups(
     )
 
 
-def _entries(silver: DataFrame, max_ordinary_holders: int) -> DataFrame:
-    """Every account's distinct entries, with how many accounts hold each."""
+def _entries(silver: DataFrame) -> DataFrame:
     second = F.floor(clock_milliseconds(F.col("opening_time")) / 1000).alias("second")
-    entries = materialize(
-        dated(silver)
-        .dropna(subset=["symbol", "direction"])
-        .select("account_id", second, "symbol", "direction")
-        .distinct()
-    )
-    shared = entries.groupBy(_ENTRY).count().where(F.col("count") > 1)
-    is_crowded = F.col("count") > max_ordinary_holders
-    return join_null_safe(entries, shared, _ENTRY, "left").select(
-        *entries.columns, is_crowded.alias("is_crowded")
-    )
+    complete = dated(silver).dropna(subset=["symbol", "direction"])
+    return complete.select("account_id", second, "symbol", "direction").distinct()
+
 
+def _shared_entries(entries: DataFrame, max_ordinary_holders: int) -> DataFrame:
+    """The entries that have a second holder, and whether they are crowded."""
+    holders = entries.groupBy(_ENTRY).count().where(F.col("count") > 1)
+    is_crowded = (F.col("count") > max_ordinary_holders).alias("is_crowded")
+    return join_null_safe(entries, holders, _ENTRY).select(*entries.columns, is_crowded)
 
-def _profiles(entries: DataFrame) -> DataFrame:
-    """Per account, its entries, how many it must share with a larger one, and its crowd."""
+
+def _profiles(entries: DataFrame, shared: DataFrame) -> DataFrame:
+    """Per account that could have a link: its entries, the overlap it needs, and its crowd."""
     crowded = F.col("is_crowded")
     # Two independent hashes make a 128-bit fingerprint of the set, without collecting it.
     halves = (F.bit_xor(F.when(crowded, F.xxhash64(F.lit(salt), *_ENTRY))) for salt in (1, 2))
     needed = F.greatest(F.ceil(F.count("*") / SHARED_ONE_IN), F.lit(MIN_SHARED_ENTRIES))
-    return entries.groupBy("account_id").agg(
-        F.count("*").alias("entry_count"),
-        needed.alias("needed"),
+    sizes = entries.groupBy("account_id").agg(
+        F.count("*").alias("entry_count"), needed.alias("needed")
+    )
+    crowds = shared.groupBy("account_id").agg(
+        F.count("*").alias("shared_count"),
         F.count_if(crowded).alias("crowded_count"),
         F.concat_ws(":", *halves).alias("crowd"),
     )
+    return sizes.join(crowds.where(F.col("shared_count") >= MIN_SHARED_ENTRIES), "account_id")
 
 
 def _side(rows: DataFrame, side: str, key: str, *columns: str) -> DataFrame:
@@ -100,9 +102,9 @@ def _overlaps(holdings: DataFrame, holder: str, keep: Column) -> DataFrame:
     return pairs.groupBy("a", "b").agg(F.count("*").alias("shared"))
 
 
-def _ordinary_links(entries: DataFrame, crowded: DataFrame, profiles: DataFrame) -> DataFrame:
+def _ordinary_links(ordinary: DataFrame, crowded: DataFrame, profiles: DataFrame) -> DataFrame:
     """The linked pairs that would not be linked by their crowded entries alone."""
-    pairs = _overlaps(entries.where(~F.col("is_crowded")), "account_id", F.col("a") < F.col("b"))
+    pairs = _overlaps(ordinary, "account_id", F.col("a") < F.col("b"))
     for side in "ab":
         pairs = pairs.join(_side(profiles, side, "account_id", "needed", "crowded_count"), side)
     shared, needed = F.col("shared"), F.least("needed_a", "needed_b")

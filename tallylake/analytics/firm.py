@@ -116,24 +116,32 @@ def pnl_cube(silver: DataFrame) -> DataFrame:
     """Results for every subset of the four dimensions, with exact account counts.
 
     ``rolled_up`` has a bit for each dimension that is left out, which tells totals from real
-    nulls. Trades are summed per account first, so it is these sums that the cube multiplies.
+    nulls. The built-in cube would shuffle sixteen copies of every account for its distinct count.
+    Here an account's sums are multiplied and counted where they lie, and only totals move on.
     """
-    cells = silver.groupBy("account_id", *CUBE_DIMENSIONS).agg(
-        totals.total_trades(),
-        totals.outcome_count(WIN).alias("wins"),
-        totals.gross_profit().alias("profit"),
-        totals.gross_loss().alias("loss"),
-    )
-    profit, loss = F.sum("profit"), F.sum("loss")
-    figures = {
-        "total_trades": F.sum("total_trades"),
-        "account_count": F.count_distinct("account_id"),
-        "wins": F.sum("wins"),
-        "net_pnl": (profit + loss).cast(RESULT_SUM),
-        "profit_factor": ratio(profit, F.abs(loss)),
-    }
-    cube = cells.cube(*CUBE_DIMENSIONS).agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
-        *(figure.alias(name) for name, figure in figures.items()),
+    bits = {name: 1 << at for at, name in enumerate(reversed(CUBE_DIMENSIONS))}
+    left_out = F.col("rolled_up").bitwiseAND
+    kept = {name: F.when(left_out(bit) == 0, F.col(name)) for name, bit in bits.items()}
+    cell, profit, loss = ["rolled_up", *CUBE_DIMENSIONS], F.sum("profit"), F.sum("loss")
+    return (
+        silver.groupBy("account_id", *CUBE_DIMENSIONS)
+        .agg(
+            totals.total_trades(),
+            totals.outcome_count(WIN).alias("wins"),
+            totals.gross_profit().alias("profit"),
+            totals.gross_loss().alias("loss"),
+        )
+        .repartition("account_id")
+        .withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(sum(bits.values())))))
+        .withColumns(kept)
+        .groupBy("account_id", *cell)
+        .agg(*(F.sum(name).alias(name) for name in ("total_trades", "wins", "profit", "loss")))
+        .groupBy(cell)
+        .agg(
+            F.sum("total_trades").alias("total_trades"),
+            F.count("*").alias("account_count"),
+            F.sum("wins").alias("wins"),
+            (profit + loss).cast(RESULT_SUM).alias("net_pnl"),
+            ratio(profit, F.abs(loss)).alias("profit_factor"),
+        )
     )
-    return cube.select("rolled_up", *CUBE_DIMENSIONS, *figures)

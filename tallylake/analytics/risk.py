@@ -47,9 +47,8 @@ def peak_exposure(silver: DataFrame, hot: HotKeys) -> DataFrame:
     """
     size = or_zero(F.abs("closing_volume_usd"))
     ends = F.array(_event("opening_time", 1, size), _event("closing_time", -1, -size))
-    events = silver.where(F.col("closing_time") > F.col("opening_time")).select(
-        "account_id", "id", F.inline(ends)
-    )
+    was_open = F.col("closing_time") > F.col("opening_time")
+    events = silver.select("account_id", "id", F.inline(F.when(was_open, ends)))
     swept = with_running(
         events,
         hot,

@@ -11,8 +11,8 @@ from tallylake.plans.silver import dated, priced, timed
 
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 1_000
-# 2^15 registers give distinct counts a standard error of about 0.6%.
-DISTINCT_SKETCH_BITS = 15
+# 2^14 registers give distinct counts a standard error of about 0.8%.
+DISTINCT_SKETCH_BITS = 14
 
 
 def trade_quantiles(silver: DataFrame) -> DataFrame:

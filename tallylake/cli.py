@@ -27,6 +27,8 @@ from tallylake.sources.lakehouse import Lakehouse
 from tallylake.sources.workbooks import read_workbooks, workbook_exports
 from tallylake.streaming import alerts, layers, monitors, sessions
 
+# How the files of each format are found and unpacked. "tables" are workbooks unpacked beforehand.
+FILE_FORMATS = {"xlsx": (read_workbooks, workbook_exports), "csv": (read_csv_files, csv_exports)}
 FOLLOWERS = {
     "silver": layers.silver,
     "daily_pnl": layers.daily_pnl,
@@ -52,11 +54,10 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _exports(spark: SparkSession, args: Namespace) -> Exports:
-    if args.format == "xlsx":
-        return workbook_exports(read_workbooks(spark.read, args.exports))
-    if args.format == "csv":
-        return csv_exports(read_csv_files(spark.read, args.exports))
-    return read_sheet_exports(spark, args.exports)
+    if args.format == "tables":
+        return read_sheet_exports(spark, args.exports)
+    find, unpack = FILE_FORMATS[args.format]
+    return unpack(find(spark.read, args.exports))
 
 
 def _setup(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -100,9 +101,10 @@ def _reconcile(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
-    """Watch a drop folder and load its CSV exports as they arrive."""
+    """Watch a drop folder and load its exports as they arrive."""
     lake = Lakehouse.existing(spark, args.lake)
-    job = layers.bronze_ingest(lake, read_csv_files(spark.readStream, args.exports))
+    find, unpack = FILE_FORMATS[args.format]
+    job = layers.bronze_ingest(lake, find(spark.readStream, args.exports), unpack)
     job.start(args.every).awaitTermination()
 
 
@@ -146,18 +148,21 @@ def _parser() -> ArgumentParser:
     history = command(_setup, "lake").add_mutually_exclusive_group()
     history.add_argument("--history", help="Parquet trades to copy into an empty bronze")
     history.add_argument("--attach", help="Parquet trades that bronze reads in place instead")
-    loaders = command(_refresh, "lake", "exports"), command(_restate, "lake", "exports")
-    loaders[0].add_argument("--incremental", action="store_true", help="update, not rebuild")
-    for sub in loaders:
-        sub.add_argument("--format", choices=["xlsx", "csv", "tables"], default="xlsx")
+    refreshing = command(_refresh, "lake", "exports")
+    refreshing.add_argument("--incremental", action="store_true", help="update, not rebuild")
+    for sub in (refreshing, command(_restate, "lake", "exports")):
+        sub.add_argument("--format", choices=[*FILE_FORMATS, "tables"], default="xlsx")
     command(_report, "lake")
     command(_cards, "lake", "views")
     command(_reconcile, "lake")
-    streams = command(_ingest, "lake", "exports"), command(_follow, "lake")
-    streams[1].add_argument("job", choices=FOLLOWERS)
-    streams[1].add_argument("--max-batch-bytes", type=int, help="not for alerts, which need order")
-    for sub in streams:
+
+    ingesting, following = command(_ingest, "lake", "exports"), command(_follow, "lake")
+    ingesting.add_argument("--format", choices=FILE_FORMATS, default="xlsx")
+    following.add_argument("job", choices=FOLLOWERS)
+    following.add_argument("--max-batch-bytes", type=int, help="not for alerts, which need order")
+    for sub in (ingesting, following):
         sub.add_argument("--every", help="run on at this interval, such as '1 minute'")
+
     command(_sql, "lake").add_argument("statement")
     command(_superseded, "lake")
     query = command(_query, "data")

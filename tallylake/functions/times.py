@@ -1,5 +1,6 @@
 """The broker's day-first time text, such as ``27/04/2026 09:05:31.250``, and time spans."""
 
+from datetime import UTC, datetime
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -47,6 +48,21 @@ def parse_time(raw: Column) -> Column:
     return _cast_unless_null(year_first, TIME, raw)
 
 
+def time_text(time: Column) -> Column:
+    """A time as day-first text, to the millisecond. No time zone takes part in this."""
+    return F.regexp_replace(time.cast("string"), r"\A(\d+)-(\d+)-(\d+)(.{1,13}).*", "$3/$2/$1$4")
+
+
+def time_literal(time: datetime) -> Column:
+    """A UTC time as a column, untouched by the time zones of Python and the session."""
+    return F.lit(time.isoformat()).cast(TIME)
+
+
+def utc_now() -> datetime:
+    """The present moment in UTC, without a zone like all stored times."""
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def date_of(time: Column) -> Column:
     """The UTC date of a time."""
     return _cast_unless_null(time, DATE, time)

@@ -4,53 +4,69 @@ Bronze keeps a trade as it was first loaded, but brokers restate amounts in late
 trade is an order and its closing time text, so the parts of a split close stay apart.
 """
 
-from __future__ import annotations
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.operators.merge import upsert
+from tallylake.operators.merge import merge
 from tallylake.plans.loading import ROW_ORDER, TRADE_AMOUNTS, loadable_rows
 from tallylake.sources.exports import Exports
 from tallylake.sources.lakehouse import Lakehouse
-from tallylake.sources.scratch import materialize
 from tallylake.sources.tables import CURRENT_TRADES
 
 _KEY = list(CURRENT_TRADES.key)
 _AMOUNTS = [*TRADE_AMOUNTS, "balance"]
 _DETAILS = ["account_id", "symbol", *_AMOUNTS, "source_file"]
+# Every stored row says how it last changed, and in which version of the lakehouse that began.
+_STAMP = ["action", "changed_from_version"]
 
 
 def merge_exports(lake: Lakehouse, exports: Exports) -> DataFrame:
     """Merge the exports into the table, which starts from bronze on the first run.
 
-    Returns the merged table with an ``action`` per trade: ``inserted``, ``updated`` or ``kept``.
+    Returns the table with this run's ``action`` per trade: ``inserted``, ``updated`` or ``kept``.
     """
     with lake.transaction() as change:
+        stamp = {"action": F.lit("kept"), "changed_from_version": F.lit(change.version)}
         if not change.has(CURRENT_TRADES):
-            change.replace(CURRENT_TRADES, _latest(lake.bronze.read(), F.col("id")))
+            first_loaded = _latest(lake.bronze.read(), F.col("id"))
+            change.replace(CURRENT_TRADES, first_loaded.withColumns(stamp))
         offered = _latest(loadable_rows(exports), F.struct(*ROW_ORDER))
-        changed = materialize(_changes(offered, change.read(CURRENT_TRADES)))
-        upsert(change, CURRENT_TRADES, changed.drop("action"))
-        merged = change.read(CURRENT_TRADES)
-    return merged.join(changed.select(*_KEY, "action"), _KEY, "left").fillna("kept", "action")
+        merge(change, CURRENT_TRADES, offered, partial(_restated, version=change.version))
+    action = F.when(F.col("changed_from_version") == change.version, F.col("action"))
+    merged = change.read(CURRENT_TRADES)
+    return merged.select(*_KEY, *_DETAILS, action.otherwise("kept").alias("action"))
+
+
+def _key_hash() -> Column:
+    """Sorting on this first is much faster than on order ids, which all start alike."""
+    return F.xxhash64(*_KEY).alias("key_hash")
 
 
 def _latest(rows: DataFrame, order: Column) -> DataFrame:
     return (
-        rows.where(F.col("order_id").isNotNull() & F.col("closing_time_raw").isNotNull())
-        .groupBy(_KEY)
+        rows.dropna(subset=_KEY)
+        .groupBy(_key_hash(), *_KEY)
         .agg(F.max_by(F.struct(*_DETAILS), order).alias("latest"))
         .select(*_KEY, "latest.*")
     )
 
 
-def _changes(offered: DataFrame, stored: DataFrame) -> DataFrame:
-    known = stored.select(*_KEY, F.struct(*_AMOUNTS).alias("stored_amounts"))
-    amounts = F.col("stored_amounts")
-    action = F.when(amounts.isNull(), "inserted").otherwise("updated")
+def _restated(stored: DataFrame, offered: DataFrame, version: int) -> DataFrame:
+    """Stored and new rows. An offered row replaces a stored one only if an amount differs."""
+    old = stored.select(_key_hash(), *_KEY, F.struct(*_DETAILS, *_STAMP).alias("old"))
+    is_missing = F.col("old").isNull()
+    differs = F.struct(*_AMOUNTS) != F.struct(*(f"old.{name}" for name in _AMOUNTS))
+    new = F.struct(
+        *_DETAILS,
+        F.when(is_missing, "inserted").otherwise("updated").alias("action"),
+        F.lit(version).alias("changed_from_version"),
+    )
+    survivor = F.when(F.col("is_offered") & (is_missing | differs), new).otherwise(F.col("old"))
     return (
-        offered.join(known, _KEY, "left")
-        .where(~amounts.eqNullSafe(F.struct(*_AMOUNTS)))
-        .select(*offered.columns, action.alias("action"))
+        offered.select(_key_hash(), "*", F.lit(True).alias("is_offered"))
+        .join(old, ["key_hash", *_KEY], "full")
+        .select(*_KEY, survivor.alias("survivor"))
+        .select(*_KEY, "survivor.*")
     )

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
@@ -52,8 +51,7 @@ def load_exports(lake: Lakehouse, exports: Exports) -> Load:
     load = Load(rows_before, new.count(), after_id)
     log.info("%d trades are stored and %d are new", load.rows_before, load.rows_added)
     if load.rows_added:
-        now = datetime.now(UTC).replace(tzinfo=None)
-        bronze.append(loading.bronze_rows(exports, new, after_id, now), after_loads=loads_before)
+        bronze.append(loading.bronze_rows(exports, new, after_id), after_loads=loads_before)
         _confirm_total(bronze.read(), load)
     return load
 

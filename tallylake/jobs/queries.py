@@ -12,12 +12,13 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallylake.functions.times import time_literal
 from tallylake.jobs import current_trades, drill, incremental, load, refresh, setup
 from tallylake.operators.joins import join_null_safe
 from tallylake.plans import loading
 from tallylake.plans.gold import ACCOUNT_DAY, DAILY_SUMS
 from tallylake.plans.layers import Layers
-from tallylake.schemas import EXPORT_CELLS, TIME
+from tallylake.schemas import EXPORT_CELLS
 from tallylake.sources import csv_files, lines, tables
 from tallylake.sources.exports import read_sheet_exports
 from tallylake.sources.inputs import read_input
@@ -142,7 +143,7 @@ def gold_performance_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _loaded_before(cutoff: datetime) -> Column:
-    return F.col("loaded_at") < F.lit(cutoff.isoformat()).cast(TIME)
+    return F.col("loaded_at") < time_literal(cutoff)
 
 
 def _trades_with_load_time(spark: SparkSession, data_dir: str) -> DataFrame:

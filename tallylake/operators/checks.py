@@ -14,7 +14,9 @@ _EXAMPLES_SHOWN = 5
 
 def require_empty(offenders: DataFrame, problem: str) -> None:
     """Fail, showing a few of the rows, unless there are none."""
-    examples = [row.asDict() for row in offenders.take(_EXAMPLES_SHOWN)]
+    # Without an order Spark would search the partitions in turns, and normally find nothing.
+    first_few = offenders.orderBy(offenders.columns[0]).take(_EXAMPLES_SHOWN)
+    examples = [row.asDict() for row in first_few]
     if examples:
         raise DataCheckError(f"{problem}, for example {examples}")
 

@@ -5,16 +5,15 @@ file that offers it, so the outcome of the whole queue follows from one aggregat
 nothing has to run file by file. Order ids compare exactly, and a missing id counts as one id.
 """
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.cells import all_numbers_fit, cell_fault, typed_numbers
+from tallylake.functions.times import time_literal, utc_now
 from tallylake.operators.joins import join_null_safe
 from tallylake.operators.running import PREVIOUS_ROW, running_sum, with_running
 from tallylake.operators.skew import HotKeys
-from tallylake.schemas import BRONZE, NUMBER_CELLS, TIME
+from tallylake.schemas import BRONZE, NUMBER_CELLS
 from tallylake.sources.exports import Exports
 from tallylake.sources.scratch import materialize
 
@@ -86,14 +85,14 @@ def new_rows(offered: DataFrame, bronze: DataFrame) -> DataFrame:
     return new.select("file_id", "row_id")
 
 
-def bronze_rows(exports: Exports, new: DataFrame, after_id: int, loaded_at: datetime) -> DataFrame:
+def bronze_rows(exports: Exports, new: DataFrame, after_id: int) -> DataFrame:
     """The new rows as bronze stores them. Their ids rise, with gaps, in the order of the queue."""
     rows = exports.rows.join(new, ["file_id", "row_id"], "left_semi")
     return (
         typed_rows(rows, exports.files)
         .orderBy(*ROW_ORDER)
         .withColumn("id", F.monotonically_increasing_id() + (after_id + 1))
-        .withColumn("loaded_at", F.lit(loaded_at.isoformat()).cast(TIME))
+        .withColumn("loaded_at", time_literal(utc_now()))
         .select(BRONZE.names)
     )
 

@@ -47,9 +47,9 @@ def on_calendar(facts: DataFrame, calendar: DataFrame, how: str = "inner") -> Da
 
     Only days that a trade can have are broadcast, which is at most 200 years of them.
     """
-    days = calendar.where(F.year("date") <= LAST_READABLE_YEAR)
-    days = F.broadcast(days.withColumnRenamed("date", "trade_date"))
-    return facts.drop(*calendar.columns).join(days, "trade_date", how)
+    trade_date = F.when(F.year("date") <= LAST_READABLE_YEAR, F.col("date"))
+    days = calendar.withColumn("trade_date", trade_date).dropna(subset="trade_date")
+    return facts.drop(*calendar.columns).join(F.broadcast(days), "trade_date", how)
 
 
 def calendar_equity(daily: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -60,7 +60,7 @@ def calendar_equity(daily: DataFrame, calendar: DataFrame) -> DataFrame:
     """
     so_far, traded = days_so_far("account_id"), F.col("trade_date")
     last_idle_day = F.coalesce(F.lead(traded).over(day_order("account_id")) - 1, traded)
-    start, end = (calendar.agg(bound("date")).scalar() for bound in (F.min, F.max))
+    start, end = map(F.lit, calendar.agg(F.min("date"), F.max("date")).first())
     stretches = dated(daily).withColumns(
         {
             "balance": F.last("eod_balance", ignorenulls=True).over(so_far),

@@ -127,7 +127,8 @@ def _summed(trades: DataFrame, by: list[str]) -> DataFrame:
 def _all_measures(sums: DataFrame, daily: DataFrame, equity: DataFrame, by: list[str]) -> DataFrame:
     sharpe = sharpe_ratio(F.col("daily_pnl")).alias("sharpe_ratio")
     return (
-        sums.join(daily.groupBy(by).agg(sharpe), by, "left")
+        sums.fillna(0, "trading_days")
+        .join(daily.groupBy(by).agg(sharpe), by, "left")
         .join(equity.groupBy(by).agg(*deepest_drawdowns()), by, "left")
         .withColumns(_core_measures() | risk_ratios(_PLACES))
         .select(*by, *CORE_MEASURES, *RISK_MEASURES)

@@ -34,11 +34,8 @@ def viewer_totals(silver: DataFrame, accounts: DataFrame, grants: DataFrame) ->
     )
     desk_grants = grants.select("viewer_id", "desk_id").dropna().distinct()
     account_grants = grants.select("viewer_id", "account_id").dropna().distinct()
-    outside_desks = (
-        account_grants.join(books, "account_id", "left")
-        .join(desk_grants, ["viewer_id", "desk_id"], "left_anti")
-        .withColumn("accounts", F.lit(1))
-    )
+    direct = account_grants.join(books, "account_id", "left").withColumn("accounts", F.lit(1))
+    outside_desks = join_null_safe(direct, desk_grants, ["viewer_id", "desk_id"], "left_anti")
     return (
         join_null_safe(desk_grants, desks, ["desk_id"])
         .unionByName(outside_desks, allowMissingColumns=True)

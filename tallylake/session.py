@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -40,6 +41,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of the block."""
+    with ExitStack() as restore:
+        for name, value in settings.items():
+            if (before := spark.conf.get(name, None)) is None:
+                restore.callback(spark.conf.unset, name)
+            else:
+                restore.callback(spark.conf.set, name, before)
+            spark.conf.set(name, value)
+        yield
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     """Run independent Spark actions side by side, so one fills the cores that another leaves idle.
 

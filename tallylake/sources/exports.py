@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from secrets import randbits
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import DataType, FractionalType, TimestampNTZType, TimestampType
 
+from tallylake.functions.times import time_literal, time_text, utc_now
+from tallylake.schemas import EXPORT_CELLS
 from tallylake.sources.inputs import read_input
+from tallylake.sources.scratch import materialize
 
 # The worksheet that holds closed trades. Other sheets, such as open positions, are never loaded.
 TRADES_SHEET = "Records"
@@ -36,6 +41,37 @@ def read_sheet_exports(spark: SparkSession, folder: str) -> Exports:
     return Exports(read_input(spark, folder, "export_files"), rows.drop("sheet_name"))
 
 
+def table_export(table: DataFrame, account_id: int, name: str) -> Exports:
+    """One account's export from any source that Spark reads, such as Parquet, JSON or a database.
+
+    Its columns count by position. Typed times and numbers become the text a broker would write.
+    """
+    if len(table.columns) != len(EXPORT_CELLS):
+        raise ValueError(f"{name} has {len(table.columns)} columns, not {len(EXPORT_CELLS)}.")
+    file_id, named = F.lit(randbits(63)).cast("long").alias("file_id"), table.toDF(*EXPORT_CELLS)
+    file = table.sparkSession.range(1).select(
+        file_id,
+        F.lit(account_id).cast("long").alias("account_id"),
+        F.lit(name).alias("file_name"),
+        time_literal(utc_now()).alias("arrived_at"),
+    )
+    cells = (_as_text(F.col(cell.name), cell.dataType).alias(cell.name) for cell in named.schema)
+    rows = named.select(file_id, F.monotonically_increasing_id().alias("row_id"), *cells)
+    return Exports(file, materialize(rows))
+
+
+def _as_text(cell: Column, data_type: DataType) -> Column:
+    if isinstance(data_type, TimestampType | TimestampNTZType):
+        return time_text(_in_utc(cell) if isinstance(data_type, TimestampType) else cell)
+    if isinstance(data_type, FractionalType):
+        return F.when(cell.isNotNull(), F.format_string("%.10f", cell.cast("double")))
+    return cell.cast("string")
+
+
+def _in_utc(instant: Column) -> Column:
+    return F.convert_timezone(None, F.lit("UTC"), instant)
+
+
 def read_drop_folder(
     reader: DataFrameReader | DataStreamReader, folder: str, pattern: str
 ) -> DataFrame:
@@ -55,6 +91,6 @@ def read_drop_folder(
         F.xxhash64("path", "modificationTime").alias("file_id"),
         F.coalesce(account, misplaced).alias("account_id"),
         F.substring_index("path", "/", -1).alias("file_name"),
-        F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("arrived_at"),
+        _in_utc(F.col("modificationTime")).alias("arrived_at"),
         "content",
     )

@@ -1,5 +1,7 @@
 """Keep bronze, silver and the daily table current as exports arrive."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,14 +11,17 @@ from tallylake.operators.merge import merge
 from tallylake.plans.gold import ACCOUNT_DAY, DAILY_SUMS, daily_totals
 from tallylake.plans.silver import silver_trades
 from tallylake.sources.csv_files import csv_exports
+from tallylake.sources.exports import Exports
 from tallylake.sources.lakehouse import Lakehouse, Transaction
 from tallylake.sources.scratch import scratch_scope
 from tallylake.sources.tables import LIVE_DAILY_PNL
 from tallylake.streaming.runner import StreamJob, checkpoint_of, table_job
 
 
-def bronze_ingest(lake: Lakehouse, csv_files: DataFrame) -> StreamJob:
-    """Load a stream of whole CSV files into bronze.
+def bronze_ingest(
+    lake: Lakehouse, arrivals: DataFrame, unpack: Callable[[DataFrame], Exports] = csv_exports
+) -> StreamJob:
+    """Load a stream of whole export files into bronze.
 
     Bronze itself remembers every order for good, so there is no state to expire, and a replayed
     batch finds that nothing in it is new.
@@ -24,9 +29,9 @@ def bronze_ingest(lake: Lakehouse, csv_files: DataFrame) -> StreamJob:
 
     def load(files: DataFrame, _batch_id: int) -> None:
         with scratch_scope():
-            load_exports(lake, csv_exports(files))
+            load_exports(lake, unpack(files))
 
-    return StreamJob(csv_files, load, checkpoint_of(lake, "bronze_ingest"))
+    return StreamJob(arrivals, load, checkpoint_of(lake, "bronze_ingest"))
 
 
 def silver(lake: Lakehouse, bronze: DataFrame) -> StreamJob:

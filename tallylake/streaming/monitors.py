@@ -4,6 +4,8 @@ There is no watermark, since trades may be loaded months late and none may be dr
 small all the same: one row per account, or per instrument and hour.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,9 @@ from tallylake.sources.lakehouse import Lakehouse, Transaction
 from tallylake.sources.tables import LIVE_KPIS, SYMBOL_HOURS, Table
 from tallylake.streaming.runner import StreamJob, table_job
 
+# Every state store is committed in every batch, and the hours do not grow with the trades.
+_FEW_STATE_STORES = {"spark.sql.shuffle.partitions": "8"}
+
 
 def live_kpis(lake: Lakehouse, bronze: DataFrame) -> StreamJob:
     """Keep each account's cards current. A late trade never replaces a newer balance."""
@@ -38,7 +43,7 @@ def symbol_hours(lake: Lakehouse, bronze: DataFrame) -> StreamJob:
             F.min("net_pnl").alias("worst_pnl"),
         )
     )
-    return _upserting(lake, SYMBOL_HOURS, hours)
+    return replace(_upserting(lake, SYMBOL_HOURS, hours), settings=_FEW_STATE_STORES)
 
 
 def _upserting(lake: Lakehouse, table: Table, aggregate: DataFrame) -> StreamJob:

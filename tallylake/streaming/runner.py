@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallylake.errors import DataCheckError
+from tallylake.session import session_settings
 from tallylake.sources.lakehouse import Lakehouse, Transaction
 from tallylake.sources.paths import ClusterPath
 from tallylake.sources.scratch import scratch_scope
@@ -22,17 +23,20 @@ class StreamJob:
     write: Callable[[DataFrame, int], None]
     checkpoint: ClusterPath
     output_mode: str = "append"
+    settings: Mapping[str, str] = field(default_factory=dict)
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Go on from the checkpoint: at an interval such as ``1 minute``, or until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.rows.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", str(self.checkpoint))
             .foreachBatch(self.write)
             .trigger(**trigger)
-            .start()
         )
+        # A query copies the session's settings as it starts.
+        with session_settings(self.rows.sparkSession, self.settings):
+            return writer.start()
 
     def drain(self) -> None:
         """Process everything that has arrived, then stop."""

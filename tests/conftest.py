@@ -4,8 +4,9 @@ from pathlib import Path
 import pytest
 
 from tallylake import Lakehouse, build_session
+from tallylake.session import session_settings
 from tests.support.builders import write_data_folder
-from tests.support.compare import LIKE_A_CLUSTER, session_settings
+from tests.support.compare import LIKE_A_CLUSTER
 from tests.support.odd_data import odd_tables
 
 

@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tallylake.definitions import definition_sql
 from tallylake.operators.skew import MIN_HOT_ROWS_SETTING
@@ -22,21 +20,6 @@ LIKE_A_CLUSTER = {
 }
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def defined(name: str, data_dir: str | None = None, **tables: pa.Table) -> pa.Table:
     """What the named SQL definition gives over a data folder, the given tables, or both."""
     with duckdb.connect() as database:
@@ -48,10 +31,9 @@ def defined(name: str, data_dir: str | None = None, **tables: pa.Table) -> pa.Ta
         return database.sql(definition_sql(name)).to_arrow_table()
 
 
-def assert_same(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns, types and rows; doubles may differ in their last digits."""
-    got = actual.toArrow()
-    wanted = expected if isinstance(expected, pa.Table) else expected.toArrow()
+    got, wanted = (t if isinstance(t, pa.Table) else t.toArrow() for t in (actual, expected))
     assert got.schema.names == wanted.schema.names
     assert got.schema.types == wanted.schema.types
     assert got.num_rows == wanted.num_rows

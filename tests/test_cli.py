@@ -26,7 +26,7 @@ def test_from_setup_to_dashboard(spark, tmp_path, capsys):
     (account / "monday.csv").write_text("\n".join([CSV_HEADER, csv_line("A")]))
     assert "all_new" in printed("refresh", lake, drop, "--format", "csv")
     (account / "tuesday.csv").write_text("\n".join([CSV_HEADER, csv_line("A"), csv_line("B")]))
-    main(["ingest", lake, drop])
+    main(["ingest", lake, drop, "--format", "csv"])
     main(["follow", lake, "live_kpis"])
     assert "nothing_new" in printed("refresh", lake, drop, "--format", "csv", "--incremental")
 

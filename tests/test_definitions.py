@@ -1,22 +1,36 @@
 """Every query that SQL can state gives what its definition gives."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallylake.definitions import defined_names
 from tallylake.queries import QUERIES
-from tests.support.compare import assert_same, defined
+from tallylake.session import session_settings
+from tests.support.compare import LIKE_A_CLUSTER, assert_same, defined
 
 STATED_IN_SQL = [name for name in QUERIES if name in defined_names()]
+SETTINGS = {"sample_dir": {}, "odd_dir": LIKE_A_CLUSTER}
 
 
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_on_sample_data(spark, sample_dir, name):
-    assert_same(QUERIES[name](spark, sample_dir), defined(name, sample_dir))
+@pytest.fixture(scope="module", params=SETTINGS)
+def runs(request, spark):
+    """A data folder and the selected queries, which run ahead side by side to save time."""
+    data_dir = request.getfixturevalue(request.param)
+    cases = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
+    names = [case["name"] for case in cases if case["runs"] == request.param]
+
+    def run(name: str):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    with session_settings(spark, SETTINGS[request.param]), ThreadPoolExecutor(4) as pool:
+        yield data_dir, {name: pool.submit(run, name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.usefixtures("like_a_cluster")
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_on_odd_rows_with_hot_keys_split(spark, odd_dir, name):
-    expected = defined(name, odd_dir)
+def test_query_matches_its_definition(runs, name):
+    data_dir, results = runs
+    expected = defined(name, data_dir)
     assert expected.num_rows > 0
-    assert_same(QUERIES[name](spark, odd_dir), expected)
+    assert_same(results[name].result(), expected)

@@ -6,11 +6,13 @@ from xml.sax.saxutils import escape
 from zipfile import ZipFile
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallylake.jobs.load import load_exports
 from tallylake.jobs.queries import read_csv_exports
 from tallylake.sources import tables
 from tallylake.sources.csv_files import read_csv_files
+from tallylake.sources.exports import table_export
 from tallylake.sources.workbooks import read_workbooks, workbook_exports
 from tests.support.builders import CSV_HEADER, SOUND_CELLS
 from tests.support.compare import assert_same, defined, values
@@ -94,6 +96,23 @@ def test_workbooks_load_by_position_from_the_trades_sheet(spark, lake, tmp_path)
     ]
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+def test_a_typed_table_loads_by_position(spark, lake):
+    typed = {
+        "order_id": "17",
+        "opening_time_raw": "TIMESTAMP_NTZ '2026-03-08 02:30:00.250999'",
+        "closing_time_raw": "TIMESTAMP '2026-03-08 12:00:00+02:00'",
+        "closing_volume_usd": "1.5e7",
+        "swap": "0.00005",
+    }
+    table = spark.range(1).selectExpr(*(typed.get(name, "double(NULL)") for name in SOUND_CELLS))
+    load_exports(lake, table_export(table, account_id=3, name="typed.parquet"))
+    loaded = lake.bronze.read().select(F.concat_ws("|", "account_id", *SOUND_CELLS)).first()[0]
+    assert loaded == "3|17|08/03/2026 02:30:00.250|08/03/2026 10:00:00|15000000.0000|0.0001"
+    with pytest.raises(ValueError, match="1 columns, not 21"):
+        table_export(spark.range(1), account_id=3, name="narrow")
+
+
 def test_a_drop_folder_reads_like_the_archive_of_its_files(spark, odd_dir, tmp_path):
     for file in odd_tables()["csv_exports"]:
         folder = tmp_path / "csv_exports" / f"account_id={file['account_id']}"

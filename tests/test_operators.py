@@ -12,8 +12,9 @@ from tallylake.operators.checks import require_unique
 from tallylake.operators.components import connected_components
 from tallylake.operators.joins import join_null_safe
 from tallylake.operators.skew import HotKeys
+from tallylake.session import session_settings
 from tallylake.sources.scratch import materialize
-from tests.support.compare import assert_same, session_settings
+from tests.support.compare import assert_same
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 ROWS = 6000
