@@ -30,10 +30,11 @@ def merge(
 
     The rows are computed once; that copy of them is returned.
     """
+    # A streaming aggregate's own session has no adaptive execution, which the write relies on.
+    rows = materialize(rows, change.lake.spark)
     if not change.has(table):
-        return change.replace(table, rows)
-    rows = materialize(rows)
-    if touched := table.partitions_of(rows):
+        change.replace(table, rows)
+    elif touched := table.partitions_of(rows):
         change.replace_partitions(table, combine(change.read(table, touched), rows), touched)
     return rows
 

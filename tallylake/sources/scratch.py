@@ -40,13 +40,13 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute the rows once, into a scratch table, and return that table.
 
     Later passes then prune columns, survive the loss of an executor, and plan joins from the
     table's real size instead of an estimate.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     location = f"{scratch_folder(spark)}/rows"
     rows.write.parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
