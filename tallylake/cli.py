@@ -48,7 +48,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if result is None:
         return
     if args.out:
-        result.write.parquet(args.out)
+        result.write.save(args.out, format=args.out_format, header=True)
     else:
         result.show(args.rows, truncate=False)
 
@@ -141,7 +141,8 @@ def _parser() -> ArgumentParser:
         sub.set_defaults(run=run)
         for name in locations:
             sub.add_argument(name, help=f"location of the {name}")
-        sub.add_argument("--out", help="write the result to this new Parquet folder")
+        sub.add_argument("--out", help="write the result to this new folder")
+        sub.add_argument("--out-format", choices=["parquet", "csv", "json"], default="parquet")
         sub.add_argument("--rows", type=int, default=20, help="how many rows to show")
         return sub
 

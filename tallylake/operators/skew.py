@@ -16,7 +16,7 @@ from tallylake.session import shuffle_partitions
 MIN_HOT_ROWS_SETTING = "spark.tallylake.minHotKeyRows"
 _DEFAULT_MIN_HOT_ROWS = 25_000
 # Pieces are hashed to tasks, so they are kept well below a task's share to even out collisions.
-_PIECES_PER_SHARE = 8
+_PIECES_PER_SHARE = 6
 
 
 @dataclass(frozen=True)
@@ -47,7 +47,7 @@ class HotKeys:
         limit = max(share, int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_DEFAULT_MIN_HOT_ROWS))))
         hot = sizes.where(F.col(size) > limit).dropna().collect() if total > limit else []
         # Rounding up to a power of two keeps the expression in ``piece_count`` short.
-        pieces = {key: 2 ** ceil(log2(rows / share * _PIECES_PER_SHARE)) for key, rows in hot}
+        pieces = {key: 2 ** ceil(log2(rows / limit * _PIECES_PER_SHARE)) for key, rows in hot}
         return cls(column, pieces)
 
     def piece_count(self) -> Column:

@@ -35,7 +35,7 @@ def read_csv_files(reader: DataFrameReader | DataStreamReader, location: str) ->
 
 def csv_exports(files: DataFrame) -> Exports:
     """The files as exports to load."""
-    return lines.exports_from_lines(files, csv_lines(files))
+    return lines.exports_from_lines(csv_lines(files))
 
 
 def csv_lines(files: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from tallylake.schemas import EXPORT_CELLS, EXPORT_FILES
 from tallylake.sources.exports import Exports
 from tallylake.sources.scratch import materialize
 
-FILE = ["file_id", "account_id", "file_name"]
+FILE = EXPORT_FILES.names
 OK, EMPTY, BAD_HEADER = "ok", "empty", "bad_header"
 MALFORMED, UNFIT = "malformed", "unfit_number"
 
@@ -27,14 +27,15 @@ def has_all_cells(fields: Column) -> Column:
     return F.size(fields).eqNullSafe(len(EXPORT_CELLS))
 
 
-def exports_from_lines(files: DataFrame, lines: DataFrame) -> Exports:
-    """Divide the lines into loadable rows and refused lines. The files are parsed only once."""
+def exports_from_lines(lines: DataFrame) -> Exports:
+    """Divide the lines into loadable rows and refused lines. The files are read only once."""
     checked = materialize(_checked(lines))
     sound = checked.where(F.col("reason").isNull() & ~is_header())
+    refused = checked.where(F.col("reason").isNotNull())
     return Exports(
-        files.select(EXPORT_FILES.names),
+        checked.where(is_header()).select(FILE),
         sound.select("file_id", F.col("line_no").alias("row_id"), *EXPORT_CELLS),
-        checked.where(F.col("reason").isNotNull()).select(*FILE, "line_no", "line", "reason"),
+        refused.select(*FILE, "line_no", "line", "reason").drop("arrived_at"),
     )
 
 
@@ -43,7 +44,7 @@ def line_counts(lines: DataFrame) -> DataFrame:
     reason, is_data = F.col("reason"), ~is_header()
     return (
         _checked(lines)
-        .groupBy(*FILE, "status")
+        .groupBy("file_id", "account_id", "file_name", "status")
         .agg(
             F.count_if(is_data).alias("data_lines"),
             F.count_if(reason == MALFORMED).alias("malformed_lines"),

@@ -55,7 +55,7 @@ def workbook_exports(files: DataFrame) -> Exports:
             *(F.get(fields, at).alias(name) for at, name in enumerate(EXPORT_CELLS)),
         )
     )
-    return lines.exports_from_lines(files, rows)
+    return lines.exports_from_lines(rows)
 
 
 def _trades_sheet(content: bytes) -> list[list[str | None]] | None:

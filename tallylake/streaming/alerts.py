@@ -29,15 +29,12 @@ _ALERTS_THROUGH = "alerts_through_id"
 
 def drawdown_alerts(lake: Lakehouse, bronze: DataFrame) -> StreamJob:
     """Append alerts as trades arrive. Batches must come in the order of their ids."""
-    return table_job(lake, "drawdown_alerts", bronze, _raise_alerts)
+    trades = silver_trades(bronze).select("id", "account_id", "order_id", "balance")
+    return table_job(lake, "drawdown_alerts", trades.dropna(subset="balance"), _raise_alerts)
 
 
 def _raise_alerts(change: Transaction, batch: DataFrame) -> None:
-    trades = materialize(
-        silver_trades(batch)
-        .where(F.col("balance").isNotNull())
-        .select("id", "account_id", "order_id", "balance")
-    )
+    trades = materialize(batch, change.lake.spark)
     _require_in_order(change, trades)
     steps = trades
     if change.has(ACCOUNT_PEAKS):

@@ -47,9 +47,10 @@ def daily_pnl(lake: Lakehouse, bronze: DataFrame) -> StreamJob:
     """
 
     def add(change: Transaction, batch: DataFrame) -> None:
-        merge(change, LIVE_DAILY_PNL, daily_totals(silver_trades(batch)), _add_days)
+        merge(change, LIVE_DAILY_PNL, daily_totals(batch), _add_days)
 
-    return table_job(lake, "daily_pnl", bronze, add)
+    trades = silver_trades(bronze).select(*ACCOUNT_DAY, "trade_outcome", "net_pnl", "balance")
+    return table_job(lake, "daily_pnl", trades, add)
 
 
 def _add_days(stored: DataFrame, new: DataFrame) -> DataFrame:

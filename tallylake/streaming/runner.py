@@ -57,7 +57,8 @@ def table_job(
 ) -> StreamJob:
     """A job whose table changes are published together with the number of their micro-batch.
 
-    Spark replays the last batch after a crash. Its number shows whether it was published.
+    Spark replays the last batch after a crash. Its number shows whether it was published. Spark
+    does not prune a batch's columns afterwards, so ``rows`` should hold only those in use.
     """
     progress, checkpoint = f"{name}_through_batch", checkpoint_of(lake, name)
     if lake.snapshot().note(progress) is not None and not checkpoint.exists():

@@ -21,15 +21,15 @@ LONGEST_PAUSE = timedelta(minutes=30)
 
 def trading_sessions(lake: Lakehouse, bronze: DataFrame) -> StreamJob:
     """Keep one row per account and session. A pause of over 30 minutes starts a new session."""
-    return table_job(lake, "sessions", bronze, _add_trades)
+    trades = dated(silver_trades(bronze)).select("account_id", "opening_time", "net_pnl")
+    return table_job(lake, "sessions", trades, _add_trades)
 
 
-def _add_trades(change: Transaction, batch: DataFrame) -> None:
-    stretches = _stretches(dated(silver_trades(batch)))
+def _add_trades(change: Transaction, trades: DataFrame) -> None:
+    stretches = materialize(_stretches(trades), change.lake.spark)
     if not change.has(SESSIONS):
         change.replace(SESSIONS, _sessions(stretches))
         return
-    stretches = materialize(stretches)
     earliest = stretches.agg(F.min("session_start") - LONGEST_PAUSE).scalar()
     in_reach = change.read(SESSIONS).where(F.col("session_end") >= earliest)
     # A merged session ends where one of its parts did, so it stays within these partitions.
