@@ -54,14 +54,13 @@ def rebuild(lake: Lakehouse, on_step: Callable[[str], None] = log.info) -> None:
 
 def rebuild_silver(change: Transaction, bronze: DataFrame) -> DataFrame:
     """Replace silver and its quarantine. Fails if an id is missing or occurs twice."""
-    silver, through, *_ = run_together(
+    silver, through, _ = run_together(
         change.lake.spark,
         lambda: change.replace(tables.SILVER, silver_trades(bronze)),
         lambda: last_id(bronze),
         lambda: rebuild_quarantine(change, bronze),
-        # Silver's ids are a subset of these, so this one check covers both tables.
-        lambda: require_unique(bronze, tables.SILVER.key, "bronze and silver"),
     )
+    require_unique(silver, tables.SILVER.key, tables.SILVER.name)
     change.set_note(SILVER_THROUGH, through)
     return silver
 

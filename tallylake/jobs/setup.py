@@ -24,14 +24,14 @@ def set_up(lake: Lakehouse, history: DataFrame | None = None, catalog_prefix: st
     ``history`` is any DataFrame with bronze's columns, such as the trades of an earlier system. It
     is copied in unchanged if bronze is still empty, and ignored otherwise.
     """
-    bronze = lake.bronze
-    fill_bronze = history is not None and bronze.is_empty()
-    if fill_bronze:
+    bronze, published = lake.bronze, lake.snapshot()
+    if history is not None and bronze.is_empty():
         # Bronze is never corrected, so bad ids have to be caught before they enter it.
         require_unique(history, ["id"], "the history")
         bronze.append(history, after_loads=0)
-    published = lake.snapshot()
-    if fill_bronze or not all(published.has(table) for table in tables.SILVER_AND_GOLD):
+        rebuild(lake)
+    elif not all(published.has(table) for table in tables.SILVER_AND_GOLD):
+        require_unique(bronze.read(), ["id"], bronze.name)
         rebuild(lake)
     register_tables(lake, catalog_prefix)
 

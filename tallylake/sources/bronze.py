@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallylake.errors import ConcurrentWriteError
 from tallylake.schemas import BRONZE
-from tallylake.sources.paths import ClusterPath, as_glob
+from tallylake.sources.paths import FILES_OF_ANY_AGE, ClusterPath, as_glob
 
 _LOAD_FOLDER = "load-{:08d}"
 
@@ -53,8 +53,7 @@ class Bronze:
         Without a size limit every micro-batch holds whole loads, in the order of their ids.
         """
         reader = self._spark.readStream.schema(BRONZE).option("recursiveFileLookup", True)
-        # The age limit would silently skip files that were written long before they moved in.
-        reader = reader.option("maxFileAge", "36500d")
+        reader = reader.options(**FILES_OF_ANY_AGE)
         if max_batch_bytes:
             reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
         self.loads.make_folder()

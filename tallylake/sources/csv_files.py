@@ -9,7 +9,7 @@ from tallylake.schemas import CSV_ARCHIVE, EXPORT_CELLS
 from tallylake.sources import lines
 from tallylake.sources.exports import Exports, read_drop_folder
 from tallylake.sources.inputs import input_location
-from tallylake.sources.paths import ClusterPath, as_glob
+from tallylake.sources.paths import FILES_OF_ANY_AGE, ClusterPath, as_glob
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
@@ -28,7 +28,7 @@ def read_csv_files(reader: DataFrameReader | DataStreamReader, location: str) ->
     The location is a drop folder of ``.csv`` files, or a ``.parquet`` archive of such rows.
     """
     if location.endswith(".parquet"):
-        return reader.schema(CSV_ARCHIVE).parquet(as_glob(location))
+        return reader.schema(CSV_ARCHIVE).options(**FILES_OF_ANY_AGE).parquet(as_glob(location))
     files = read_drop_folder(reader, location, "*.csv")
     return files.withColumn("content", F.make_valid_utf8(F.col("content").cast("string")))
 

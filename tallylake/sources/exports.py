@@ -13,6 +13,7 @@ from pyspark.sql.types import DataType, FractionalType, TimestampNTZType, Timest
 from tallylake.functions.times import time_literal, time_text, utc_now
 from tallylake.schemas import EXPORT_CELLS
 from tallylake.sources.inputs import read_input
+from tallylake.sources.paths import FILES_OF_ANY_AGE
 from tallylake.sources.scratch import materialize
 
 # The worksheet that holds closed trades. Other sheets, such as open positions, are never loaded.
@@ -82,7 +83,7 @@ def read_drop_folder(
     files = (
         reader.format("binaryFile")
         .schema(_FILE_COLUMNS)
-        .options(pathGlobFilter=pattern, recursiveFileLookup=True)
+        .options(pathGlobFilter=pattern, recursiveFileLookup=True, **FILES_OF_ANY_AGE)
         .load(folder)
     )
     account = F.regexp_extract("path", _ACCOUNT_FOLDER, 1).try_cast("long")

@@ -8,6 +8,9 @@ from uuid import uuid4
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# By default a file stream skips, without a word, files that were written a week before the newest.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+
 
 class ClusterPath:
     """A file or folder reached through the session's Hadoop configuration."""

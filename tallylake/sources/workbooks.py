@@ -22,8 +22,8 @@ from tallylake.sources.exports import TRADES_SHEET, Exports, read_drop_folder
 UNREADABLE = "unreadable"
 _DAMAGE = BadZipFile, zlib.error, ElementTree.ParseError, LookupError, ValueError, ArithmeticError
 _TIME_COLUMNS = {at for at, name in enumerate(EXPORT_CELLS) if name.endswith("_time_raw")}
-# A workbook stores a real date as the number of days since this one.
-_DAY_ZERO = datetime(1899, 12, 30)
+# A workbook stores a real date as the number of days since one of these, and says which.
+_DAY_ZERO, _DAY_ZERO_1904 = datetime(1899, 12, 30), datetime(1904, 1, 1)
 
 
 def read_workbooks(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
@@ -74,6 +74,18 @@ def _elements(workbook: ZipFile, part: str, tag: str) -> Iterator[ElementTree.El
 
 
 def _rows(workbook: ZipFile) -> Iterator[list[str | None]]:
+    sheet, shared, day_zero = _contents(workbook)
+    for row in _elements(workbook, sheet, "row"):
+        cells, column = {}, -1
+        for cell in row.iterfind("{*}c"):
+            column = _column_of(cell.get("r")) if cell.get("r") else column + 1
+            if value := _value(cell, shared, day_zero if column in _TIME_COLUMNS else None):
+                cells[column] = value
+        yield [cells.get(at) for at in range(max(cells, default=-1) + 1)]
+
+
+def _contents(workbook: ZipFile) -> tuple[str, list[str], datetime]:
+    """Where the trades sheet lies, the texts its cells refer to, and the day zero of its dates."""
     links = _elements(workbook, "_rels/workbook.xml.rels", "Relationship")
     parts = {link.get("Id"): link.get("Target") for link in links}
     sheets = {
@@ -88,13 +100,9 @@ def _rows(workbook: ZipFile) -> Iterator[list[str | None]]:
         if part.endswith("sharedStrings.xml")
         for item in _elements(workbook, part, "si")
     ]
-    for row in _elements(workbook, sheets[TRADES_SHEET], "row"):
-        cells, column = {}, -1
-        for cell in row.iterfind("{*}c"):
-            column = _column_of(cell.get("r")) if cell.get("r") else column + 1
-            if value := _value(cell, shared, is_time=column in _TIME_COLUMNS):
-                cells[column] = value
-        yield [cells.get(at) for at in range(max(cells, default=-1) + 1)]
+    properties = _elements(workbook, "workbook.xml", "workbookPr")
+    from_1904 = any(entry.get("date1904") in ("1", "true") for entry in properties)
+    return sheets[TRADES_SHEET], shared, _DAY_ZERO_1904 if from_1904 else _DAY_ZERO
 
 
 def _column_of(address: str) -> int:
@@ -103,20 +111,20 @@ def _column_of(address: str) -> int:
     return sum((ord(letter) - ord("A") + 1) * 26**at for at, letter in enumerate(letters)) - 1
 
 
-def _text(element: ElementTree.Element) -> str:
-    return "".join(run.text or "" for run in element.iterfind(".//{*}t"))
+def _text(item: ElementTree.Element) -> str:
+    return "".join(run.text or "" for run in item.findall("{*}t") + item.findall("{*}r/{*}t"))
 
 
-def _value(cell: ElementTree.Element, shared: list[str], is_time: bool) -> str:
-    """The cell as the broker would have written it: plain numbers and day-first times."""
+def _value(cell: ElementTree.Element, shared: list[str], day_zero: datetime | None) -> str:
+    """The cell as a broker writes it: a plain number or, given a day zero, a day-first time."""
     kind, stored = cell.get("t", "n"), cell.findtext("{*}v")
     if not stored:
-        return _text(cell)
+        return "".join(map(_text, cell.iterfind("{*}is")))
     if kind == "s":
         return shared[int(stored)]
     if kind != "n":
         return stored
-    if is_time:
-        time = _DAY_ZERO + timedelta(milliseconds=round(Decimal(stored) * 86_400_000))
+    if day_zero:
+        time = day_zero + timedelta(milliseconds=round(Decimal(stored) * 86_400_000))
         return f"{time:%d/%m/%Y %H:%M:%S}.{time.microsecond // 1000:03d}"
     return f"{Decimal(stored):f}"

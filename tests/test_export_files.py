@@ -22,7 +22,7 @@ HEADER = CSV_HEADER.split(",")
 OFFICE = "http://schemas.openxmlformats.org"
 
 
-def write_workbook(path: Path, sheets: dict[str, list[list]]) -> None:
+def write_workbook(path: Path, sheets: dict[str, list[list]], from_1904: bool = False) -> None:
     """Text goes to the shared strings, but stays inline in headers; other values are numbers."""
     shared = []
 
@@ -49,7 +49,8 @@ def write_workbook(path: Path, sheets: dict[str, list[list]]) -> None:
             names += f'<sheet name="{name}" r:id="r{at}"/>'
             links += f'<Relationship Id="r{at}" Target="worksheets/{at}.xml"/>'
         spaces = f'{main} xmlns:r="{OFFICE}/officeDocument/2006/relationships"'
-        book.writestr("xl/workbook.xml", f"<workbook {spaces}><sheets>{names}</sheets></workbook>")
+        index = f'<workbookPr date1904="{from_1904:d}"/><sheets>{names}</sheets>'
+        book.writestr("xl/workbook.xml", f"<workbook {spaces}>{index}</workbook>")
         book.writestr(
             "xl/_rels/workbook.xml.rels",
             f'<Relationships xmlns="{OFFICE}/package/2006/relationships">{links}</Relationships>',
@@ -72,6 +73,8 @@ def test_workbooks_load_by_position_from_the_trades_sheet(spark, lake, tmp_path)
         [*cells("wide"), "extra"],
     ]
     write_workbook(folder / "good.xlsx", {"Positions": [HEADER, cells("open")], "Records": records})
+    shifted = [HEADER, cells("shifted", opening_time_raw=44631.5)]
+    write_workbook(folder / "1904.xlsx", {"Records": shifted}, from_1904=True)
     write_workbook(folder / "narrow.xlsx", {"Records": [HEADER[:17]]})
     write_workbook(folder / "empty.xlsx", {"Records": []})
     write_workbook(folder / "other.xlsx", {"Positions": [HEADER]})
@@ -83,6 +86,7 @@ def test_workbooks_load_by_position_from_the_trades_sheet(spark, lake, tmp_path)
         "account_id", "order_id", "opening_time_raw", "string(swap)", "string(pips)", "comment"
     )
     assert values(loaded, *loaded.columns) == [
+        (7, "shifted", "12/03/2026 12:00:00.000", "0.0000", None, None),
         (7, "text", "02/03/2026 09:00:00.000", "0.0000", None, "two\nlines & <more>"),
         (7, "typed", "12/03/2026 15:00:51.000", "-2.8200", "0.0001", None),
     ]

@@ -1,5 +1,7 @@
 """Streams give the batch result over several batches, restarts and a replay after a crash."""
 
+import os
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -70,6 +72,7 @@ def test_ingest_loads_each_trade_once_across_a_crash(spark, lake, odd_dir, tmp_p
     pq.write_table(arrow_table("csv_exports", files[:15]), archive / "early.parquet")
     crash_after_writing(ingest())
     pq.write_table(arrow_table("csv_exports", files[15:]), archive / "late.parquet")
+    os.utime(archive / "late.parquet", (1e9, 1e9))
     ingest().drain()
 
     added = lake.bronze.read(with_history=False).drop("id", "loaded_at")
