@@ -13,7 +13,10 @@ from tallylake.sources.lakehouse import Lakehouse
 
 
 def reconcile(lake: Lakehouse) -> DataFrame:
-    """Store and return the comparison of the layers; fail, after storing it, if any is off."""
+    """Store and return the comparison of the layers; fail, after storing it, if any is off.
+
+    Run it after a refresh: trades that have reached only bronze count as a difference.
+    """
     with lake.transaction() as change:
         comparison = change.replace(tables.RECONCILIATION, compare_layers(lake))
     require_empty(comparison.where(~F.col("balanced")), "The layers do not reconcile")

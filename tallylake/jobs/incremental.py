@@ -43,10 +43,13 @@ def catch_up(lake: Lakehouse) -> None:
             return
         merge_silver(change, unprocessed)
         silver, new_trades = change.read(tables.SILVER), silver_trades(unprocessed)
-        upsert_daily(change, silver, new_trades)
+        # Trade types and metrics cover an account's whole history, so each is one narrow scan.
+        run_together(
+            lake.spark,
+            lambda: upsert_daily(change, silver, new_trades),
+            lambda: refresh.rebuild_trade_types(change, silver),
+        )
         repair_equity(change, new_trades)
-        # These two cover an account's whole history; one narrow scan each is the cheapest way.
-        refresh.rebuild_trade_types(change, silver)
         refresh.rebuild_metrics(change, silver)
         change.set_note(GOLD_THROUGH, change.note(SILVER_THROUGH))
 

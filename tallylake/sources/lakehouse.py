@@ -59,6 +59,7 @@ class Lakehouse:
 
     @property
     def bronze(self) -> Bronze:
+        """The append-only trades, which are committed apart from the derived tables."""
         return Bronze(self.spark, self.root / "bronze", self.snapshot().note(_HISTORY))
 
     def attach_history(self, location: str) -> None:
@@ -75,6 +76,7 @@ class Lakehouse:
             change.set_note(_HISTORY, str(history))
 
     def folder_of(self, table_name: str) -> str:
+        """The folder under which all writes of a table lie."""
         return f"{self.root}/{table_name.replace('.', '/')}"
 
     def snapshot(self) -> Snapshot:
@@ -123,12 +125,15 @@ class Snapshot:
         return self._entries.get(name, default)
 
     def table_names(self) -> list[str]:
+        """The tables that have been built, such as ``gold.daily_pnl``."""
         return [name for name, entry in self._entries.items() if isinstance(entry, dict)]
 
     def has(self, table: Table) -> bool:
+        """Whether the table has been built, even if it holds no rows."""
         return self.note(table.name) is not None
 
     def schema_of(self, table_name: str) -> StructType:
+        """The columns that the table was last written with."""
         entry = self.note(table_name)
         if entry is None:
             raise LookupError(f"{table_name} has not been built in {self.lake.root}.")

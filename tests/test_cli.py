@@ -30,6 +30,7 @@ def test_from_setup_to_dashboard(spark, tmp_path, capsys):
     main(["follow", lake, "live_kpis"])
     assert "nothing_new" in printed("refresh", lake, drop, "--format", "csv", "--incremental")
 
+    assert "kept" in printed("restate", lake, drop, "--format", "csv")
     assert "false" not in printed("reconcile", lake)
     assert "#2D6A4F" in printed("cards", lake, views)
     agreement = "SELECT net_pnl FROM live.kpis JOIN gold.performance_metrics USING (net_pnl)"
