@@ -100,11 +100,15 @@ class PieceModel:
 
     def encode(self, texts: pa.Array, keys: np.ndarray, dropout: float) -> pa.ListArray:
         """The piece ids of each text. ``keys`` has one 64-bit dropout key per text."""
-        spaced = [f" {text}" if text else "" for text in texts.to_pylist()]
+        # One more place after each text holds a symbol that keeps it from merging with the next.
+        spaced = [f" {text} " if text else " " for text in texts.to_pylist()]
         lengths = np.array([len(text) for text in spaced])
-        chars = code_points("".join(spaced))
+        chars, stops = code_points("".join(spaced)), np.cumsum(lengths) - 1
         draws = np.repeat(keys, lengths) ^ count_up(lengths) << _POSITION_BITS
-        symbols = _Agenda(self, self.char_ids.take(chars, mode="clip"), draws, dropout).drain()
+        symbols = self.char_ids.take(chars, mode="clip")
+        symbols[stops] = self.unknown
+        symbols = _Agenda(self, symbols, draws, dropout).drain()
+        symbols[stops] = -1
 
         widths = (symbols >= 0).astype(np.int64)
         missing = symbols == self.unknown
