@@ -3,19 +3,23 @@
 See Edgar, "Syncmers are more sensitive than minimizers for selecting conserved k-mers" (2021). A
 string of k bytes is a closed syncmer if the smallest hash among its inner strings of s bytes lies
 at its start or its end. That depends on the k bytes alone, so a copied passage has the same anchors
-whatever surrounds it, and any k - s neighbouring k-mers hold one. Only DataFrame functions are used.
+whatever surrounds it, and any k - s neighbouring k-mers hold one.
+
+Only DataFrame functions are used. Positions become rows rather than elements of an array, because
+Spark compiles the former and interprets array lambdas.
 """
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallylake.llm.frames import let
 from tallylake.sources.scratch import materialize
 
+# The k-mers of a stretch share the hashes of their inner strings.
+_STRETCH = 32
+
 
 @dataclass(frozen=True)
 class Syncmers:
@@ -28,73 +32,78 @@ class Syncmers:
         if not 0 < self.s < self.k:
             raise ValueError("The inner strings must be shorter than the anchors, and not empty.")
 
-    def anchors(self, text: Column) -> Column:
-        """The ``position`` (in bytes, from 0) and 64-bit ``hash`` of every anchor, in text order.
+    def anchors(self, rows: DataFrame, text: Column, **carried: Column) -> DataFrame:
+        """A row per anchor: the carried columns, its ``position`` in bytes and its 64-bit ``hash``.
 
-        A text too short to have one is its own single anchor. A null or empty text has none.
+        A text too short to be sure of an anchor has one at its start. Position 0 gives a row in
+        any case, with a null hash if it is no anchor or the text is null or empty.
         """
-        return self._each_anchor(
-            text, lambda at, code: F.struct(at.alias("position"), code.alias("hash"))
+        last, size = self.k - self.s, F.col("size")
+        data = F.coalesce(text.cast("binary"), F.lit(b""))
+        named = [column.alias(name) for name, column in carried.items()]
+        texts = rows.select(*named, data.alias("data"), F.length(data).alias("size"))
+        bases = F.sequence(F.lit(0), F.greatest(F.length("data") - self.k, F.lit(0)), F.lit(_STRETCH))
+        inner = [F.hash(F.substring("stretch", at + 1, self.s)) for at in range(_STRETCH + last)]
+        k_mers = (
+            texts.withColumn("base", F.explode(bases))
+            .withColumn("stretch", F.substring("data", F.col("base") + 1, _STRETCH + self.k - 1))
+            .withColumn("inner", F.array(*inner))
+            .withColumn("step", F.explode(F.sequence(F.lit(0), F.size("inner") - last - 1)))
+            .withColumn("position", F.col("base") + F.col("step"))
         )
+        step, position = F.col("step"), F.col("position")
+        own = [F.get("inner", step + offset) for offset in range(last + 1)]
+        closed = (position + self.k <= size) & (F.least(own[0], own[last]) == F.least(*own))
+        counts = (position > 0) | closed | size.between(1, self.k + last - 2)
+        code = F.when(counts, F.xxhash64(F.substring("stretch", step + 1, self.k)))
+        return k_mers.where(closed | (position == 0)).select(*carried, position, code.alias("hash"))
+
+
+def fingerprints(
+    docs: DataFrame,
+    texts: Mapping[str, str] | None = None,
+    keys: Sequence[str] = ("doc_id",),
+    syncmers: Syncmers = Syncmers(),
+) -> DataFrame:
+    """Replace text columns by their fingerprints: the distinct anchors as ascending 32-bit hashes.
 
-    def fingerprint(self, text: Column) -> Column:
-        """The distinct anchors of the text as ascending 32-bit hashes."""
-        codes = self._each_anchor(text, lambda _, code: F.shiftrightunsigned(code, 32))
-        return F.sort_array(F.array_distinct(codes))
-
-    def _each_anchor(self, text: Column, describe) -> Column:
-        def of_bytes(data: Column) -> Column:
-            whole = F.when(F.length(data) > 0, F.array(F.lit(0))).otherwise(F.array())
-            found = F.when(F.length(data) >= self.k, let(self._inner_hashes(data), self._closed))
-            starts = let(found, lambda some: F.when(F.size(some) > 0, some).otherwise(whole))
-            return F.transform(
-                starts, lambda at: describe(at, F.xxhash64(F.substring(data, at + 1, self.k)))
-            )
-
-        return let(F.coalesce(text, F.lit("")).cast("binary"), of_bytes)
-
-    def _inner_hashes(self, data: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.length(data) - self.s + 1)
-        return F.transform(starts, lambda start: F.hash(F.substring(data, start, self.s)))
-
-    def _closed(self, hashes: Column) -> Column:
-        """The starts of the closed syncmers. Most k-mers fail within a few comparisons."""
-        last = self.k - self.s
+    ``texts`` maps each text column to the name of its fingerprint, by default ``text`` to
+    ``fingerprint``. A null or empty text has an empty fingerprint, texts of any length count whole,
+    and equal texts have equal fingerprints. Rows with the same ``keys``, null or not, are one
+    document with the anchors of all. Other columns stay unless a fingerprint takes their name, and
+    an empty table gives no rows.
+    """
+    texts = texts or {"text": "fingerprint"}
+    others = [name for name in docs.columns if name not in (*keys, *texts, *texts.values())]
+    numbered = {f"key_{number}": docs[name] for number, name in enumerate(keys)}
+    versions = docs.select(
+        *(column.alias(name) for name, column in numbered.items()),
+        F.struct(*(docs[name] for name in others)).alias("others"),
+        F.posexplode(F.array(*texts)).alias("version", "text"),
+    )
+    carried = {name: F.col(name) for name in (*numbered, "others", "version")}
+    anchors = syncmers.anchors(versions, F.col("text"), **carried).select(
+        *numbered,
+        "version",
+        F.when(F.col("position") == 0, F.col("others")).alias("others"),
+        F.shiftrightunsigned("hash", 32).alias("code"),
+    )
 
-        def lowest_at(edge: int, start: Column) -> Column:
-            value = hashes[start + edge] if edge else hashes[start]
-            others = (offset for offset in range(last + 1) if offset != edge)
-            return reduce(lambda rest, test: test & rest, (value <= hashes[start + o] for o in others))
+    def fingerprint(version: int) -> Column:
+        own = F.when(F.col("version") == version, F.col("code"))
+        return F.sort_array(F.array_distinct(F.collect_list(own))).alias(f"print_{version}")
 
-        starts = F.sequence(F.lit(0), F.size(hashes) - last - 1)
-        return F.filter(starts, lambda start: lowest_at(0, start) | lowest_at(last, start))
+    gathered = anchors.groupBy(*numbered).agg(
+        F.any_value("others", True).alias("others"), *map(fingerprint, range(len(texts)))
+    )
+    spread = gathered.select(*numbered, "others.*", *gathered.columns[-len(texts) :])
+    return spread.toDF(*keys, *others, *texts.values())
 
 
 def likeness(ours: Column, theirs: Column) -> Column:
     """The Jaccard similarity of two fingerprints, from 0 to 1. Two empty ones are alike."""
     both = F.size(ours) + F.size(theirs)
-    common = F.size(F.array_intersect(ours, theirs))
-    return let(common, lambda shared: F.when(both == 0, 1.0).otherwise(shared / (both - shared)))
-
-
-def as_hex(fingerprint: Column) -> Column:
-    """The fingerprint as text: its hashes in hexadecimal, joined by commas."""
-    return F.array_join(F.transform(fingerprint, lambda code: F.hex(code)), ",")
-
-
-def compare_versions(versions: DataFrame, syncmers: Syncmers = Syncmers()) -> DataFrame:
-    """Add the ``fingerprint`` of ``text``, the ``edited_fingerprint`` of ``edited``, and their
-    likeness ``near_edited``.
-
-    Null texts count as empty, texts of any length count whole, and equal texts have equal
-    fingerprints. Rows are independent, so repeated ones get the same answer. Columns that have
-    these three names are replaced, all others stay, and an empty table gives no rows.
-    """
-    prints = {
-        "fingerprint": syncmers.fingerprint(F.col("text")),
-        "edited_fingerprint": syncmers.fingerprint(F.col("edited")),
-    }
-    return versions.withColumns(prints).withColumn("near_edited", likeness(*map(F.col, prints)))
+    return F.coalesce(F.try_divide(both, F.size(F.array_union(ours, theirs))) - 1, F.lit(1.0))
 
 
 def shared_passages(
@@ -107,11 +116,10 @@ def shared_passages(
     stays linear however many documents share a passage. Rows with a null id or text match nothing,
     repeated rows count once, further columns are ignored and an empty table gives no rows.
     """
-    named = docs.where(F.col("doc_id").isNotNull())
-    anchors = materialize(named.select("doc_id", F.inline(syncmers.anchors(F.col("text")))))
+    anchors = materialize(syncmers.anchors(docs, docs["text"], doc_id=docs["doc_id"]).dropna())
     origin = F.struct(F.col("doc_id").alias("source_id"), F.col("position").alias("source_at"))
-    firsts = anchors.groupBy("hash").agg(F.min(origin).alias("first"), F.max("doc_id").alias("last"))
-    sources = materialize(firsts.where("last > first.source_id").select("hash", "first.*"))
+    ends = anchors.groupBy("hash").agg(F.min(origin).alias("first"), F.max("doc_id").alias("last"))
+    sources = materialize(ends.where("last > first.source_id").select("hash", "first.*"))
     hits = anchors.join(sources, "hash").where("doc_id > source_id")
 
     position, diagonal = F.col("position"), ["doc_id", "source_id", "shift"]
