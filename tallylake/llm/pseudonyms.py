@@ -83,33 +83,26 @@ def _write_email(match: Column, values: Column) -> Column:
     return F.concat_ws("@", mailbox, F.substring_index(match, "@", -1))
 
 
-def _luhn_sum(body: Column) -> Column:
-    """What the digits before a check digit add to the Luhn sum."""
+def _luhn_digit(body: Column) -> Column:
+    """The check digit that follows these digits."""
 
     def term(digit: Column, place: Column) -> Column:
         return F.when(place % 2 == 1, digit).when(digit < 5, digit * 2).otherwise(digit * 2 - 9)
 
-    return F.aggregate(F.transform(F.reverse(body), term), F.lit(0), lambda a, b: a + b)
-
-
-def _card_body(match: Column) -> Column:
-    return _digits(F.left(match, F.length(match) - 1))
+    total = F.aggregate(F.transform(F.reverse(body), term), F.lit(0), lambda a, b: a + b)
+    return F.pmod(-total, F.lit(10))
 
 
 def _read_card(match: Column) -> Column:
-    return _decimal(_card_body(F.substr(match, F.lit(2))))
-
-
-def _read_checked_card(match: Column) -> Column:
-    total = _luhn_sum(_card_body(match)) + F.right(match, F.lit(1)).cast("int")
-    return F.when(total % 10 == 0, _read_card(match))
+    """The digits between the first, which names the kind of issuer, and the check digit."""
+    body = _digits(F.left(match, F.length(match) - 1))
+    valid = _luhn_digit(body) == F.right(match, F.lit(1)).cast("int")
+    return F.when(valid, _decimal(F.slice(body, 2, F.size(body))))
 
 
 def _write_card(match: Column, values: Column) -> Column:
-    """The issuer's digit stays, and so does the Luhn remainder: valid numbers stay valid."""
     body = F.concat(F.slice(_digits(match), 1, 1), values)
-    check = F.right(match, F.lit(1)).cast("int") + _luhn_sum(_card_body(match)) - _luhn_sum(body)
-    return _write_last_digits(match, F.array_append(body, F.pmod(check, F.lit(10))))
+    return _write_last_digits(match, F.array_append(body, _luhn_digit(body)))
 
 
 def _iban_check_digits(country: Column, account: Column) -> Column:
@@ -208,13 +201,10 @@ NOTATIONS = (
         _read_iban,
         _write_iban,
     ),
-    # Sixteen digits with an issuer's prefix are taken even if the check digit fails, since a
-    # mistyped number gives the real one away. Other lengths must pass the check.
-    Notation("card", r"(?:4\d|5[1-5]|2[2-7]|6[05])\d\d(?:[ -]?\d{4}){3}", _read_card, _write_card),
     Notation(
         "card",
-        r"[2-6]\d{12,18}|[2-6]\d{3}(?:[ -]\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{4,5}",
-        _read_checked_card,
+        r"\d{16}|\d{4}(?:[ -]\d{4}){3}|[2-6]\d{12,18}|3\d{3}[ -]\d{6}[ -]\d{4,5}",
+        _read_card,
         _write_card,
     ),
     Notation(
