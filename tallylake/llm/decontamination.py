@@ -58,7 +58,8 @@ class LeakSearch:
     ``enough_words`` verbatim words always do, however long the item is.
 
     Seeds are the runs of ``seed_words`` whose words would meet at no more than ``max_chance`` of
-    all places, and in any case the rarer half of an item's runs. Items without a run match nothing.
+    all places, and in any case the rarest three quarters of an item's runs. Items without a run
+    match nothing.
     """
 
     seed_words: int = 3
@@ -137,7 +138,8 @@ class _SeedIndex:
         if not len(keys):
             return keys
         chances = np.convolve(log_chances[item], np.ones(self.search.seed_words), "valid")
-        return np.unique(keys[chances <= max(log(self.search.max_chance), np.median(chances))])
+        rare = max(log(self.search.max_chance), np.quantile(chances, 0.75))
+        return np.unique(keys[chances <= rare])
 
     def leaks(self, batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, _SLICE_BYTES):
