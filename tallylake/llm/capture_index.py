@@ -71,9 +71,9 @@ class CaptureIndex:
         """All captures of each distinct ``domain`` and of its subdomains."""
         key = reversed_host_key(F.concat(F.lit("://"), valid_text("domain")))
         # In a key, the domain is followed by its end, a subdomain or a port.
-        marks = F.explode(F.array(*map(F.lit, "),:"))).alias("mark")
+        marks = F.explode(F.array(*map(F.lit, "),:")))
         stems = domains.dropna(subset="domain").select(F.substring_index(key, ")", 1), marks)
-        stem, mark = stems[0], F.col("mark")
+        stems, stem, mark = stems.toDF("stem", "mark"), F.col("stem"), F.col("mark")
         return self._between(stems, F.concat(stem, mark), F.concat(stem, F.char(F.ascii(mark) + 1)))
 
     def _between(self, rows: DataFrame, low: Column, high: Column) -> DataFrame:
