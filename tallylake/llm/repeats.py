@@ -12,7 +12,8 @@ anchor and travel together as one *piece* of text.
 3. A frequent anchor is spread over as many batches and tasks as it fills. Each of them passes on
    its first holder of every window, and the earliest of those keeps it.
 
-Hashes only decide where bytes meet. Every removal rests on equal bytes.
+Identical texts, known by their SHA-256, enter once under their smallest id, and the later copies
+lose all their bytes. Otherwise hashes only decide where bytes meet.
 """
 
 from collections.abc import Iterator
@@ -39,7 +40,9 @@ from tallylake.llm.batches import (
     run_starts,
     slices,
 )
+from tallylake.llm.frames import broadcast_if_few
 from tallylake.llm.suffix_array import suffix_array
+from tallylake.sources.scratch import materialize
 
 _LAST_ID = 2**63 - 1
 _HASH_BYTES = 1 << 16
@@ -77,14 +80,13 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
         doc_id.isNotNull().alias("named"),
         F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"),
     )
+    texts, total_bytes = _without_copies(texts, min_bytes)
     # Both joins below read this one shuffle of the texts.
-    same_id = Window.partitionBy("holder").orderBy("named", "text")
+    same_id = Window.partitionBy("holder").orderBy("named", "copied", "text")
     numbered = texts.withColumn("variant", F.dense_rank().over(same_id))
 
-    places = _shared_anchors(texts, min_bytes).repartition("holder")
-    places = places.groupBy("holder").agg(
-        F.collect_list(F.struct("anchor", "start", "windows")).alias("places")
-    )
+    places = _shared_anchors(texts.select("holder", "text"), total_bytes, min_bytes)
+    places = _per_holder(places, "places", "anchor", "start", "windows")
     length = F.col("windows").cast("int") + min_bytes - 1
     pieces = (
         numbered.join(places, "holder")
@@ -93,17 +95,38 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
         .where(F.length("piece") == length)
         .select("anchor", "piece", "holder", "variant", "start")
     )
-    cuts = _repeated_windows(pieces, min_bytes).repartition("holder")
-    cuts = cuts.groupBy("holder").agg(
-        F.collect_list(F.struct("variant", "start", "windows")).alias("cuts")
-    )
+    cuts = _per_holder(_repeated_windows(pieces, min_bytes), "cuts", "variant", "start", "windows")
     cut_texts = partial(_cut_texts, min_bytes)
     return numbered.join(cuts, "holder", "left").mapInArrow(cut_texts, from_arrow_schema(_RESULT))
 
 
-def _shared_anchors(texts: DataFrame, min_bytes: int) -> DataFrame:
+def _per_holder(rows: DataFrame, name: str, *fields: str) -> DataFrame:
+    """Each document's rows as one list, which its length bounds. No task has many of them before."""
+    together = rows.repartition("holder").groupBy("holder")
+    return together.agg(F.collect_list(F.struct(*fields)).alias(name))
+
+
+def _without_copies(texts: DataFrame, min_bytes: int) -> tuple[DataFrame, int]:
+    """The texts with later copies emptied and their length in ``copied``, and the corpus's size."""
+    size, digest = F.length("text"), F.unhex(F.sha2("text", 256))
+    digests = materialize(
+        texts.where(size >= min_bytes).select("holder", size.alias("size"), digest.alias("digest"))
+    )
+    holders = digests.groupBy("digest").agg(F.min("holder").alias("first"), F.count("*").alias("n"))
+    later = digests.join(materialize(holders.where("n > 1")), "digest").where("holder > first")
+    copies = materialize(later.groupBy("holder").agg(F.collect_set("digest").alias("digests")))
+    is_copy = F.array_contains("digests", digest)
+    emptied = texts.join(broadcast_if_few(copies), "holder", "left").select(
+        "holder",
+        "named",
+        F.when(is_copy, size).otherwise(0).alias("copied"),
+        F.when(is_copy, F.lit(b"")).otherwise(F.col("text")).alias("text"),
+    )
+    return emptied, digests.agg(F.sum("size")).first()[0] or 0
+
+
+def _shared_anchors(texts: DataFrame, total_bytes: int, min_bytes: int) -> DataFrame:
     """Where the pieces lie whose anchor occurs in more than one document."""
-    total_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     anchors = 2 * total_bytes // (min_bytes - _anchor_bytes(min_bytes) + 2)
     buckets = anchors // _BUCKET_ANCHORS + 1
     # With these many bits, one anchor in a thousand is taken for shared by chance.
@@ -291,11 +314,12 @@ def _lowest_of_equal_windows(
 def _cut_texts(min_bytes: int, batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, _PACK_BYTES):
         results = []
-        documents = rows_of([batch.select(["holder", "named", "text"])])
-        for (holder, named, text), spans in zip(documents, _merged_spans(batch, min_bytes)):
+        documents = rows_of([batch.select(["holder", "named", "copied", "text"])])
+        for (holder, named, copied, text), spans in zip(documents, _merged_spans(batch, min_bytes)):
+            spans = [(0, copied)] if copied else spans
             gaps = pairwise([(0, 0), *spans, (len(text), len(text))])
             kept = b"".join(text[before[1] : after[0]] for before, after in gaps)
-            results.append((holder if named else None, len(text), spans, kept))
+            results.append((holder if named else None, copied or len(text), spans, kept))
         yield batch_of(results, _RESULT)
 
 
