@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 
 from tallylake.sources.scratch import materialize
 
-# The k-mers of a stretch share the hashes of their inner strings.
-_STRETCH = 32
-
 
 @dataclass(frozen=True)
 class Syncmers:
@@ -38,25 +35,44 @@ class Syncmers:
         A text too short to be sure of an anchor has one at its start. Position 0 gives a row in
         any case, with a null hash if it is no anchor or the text is null or empty.
         """
-        last, size = self.k - self.s, F.col("size")
+        width, size, base = self.k - self.s + 1, F.col("size"), F.col("base")
         data = F.coalesce(text.cast("binary"), F.lit(b""))
         named = [column.alias(name) for name, column in carried.items()]
-        texts = rows.select(*named, data.alias("data"), F.length(data).alias("size"))
-        bases = F.sequence(F.lit(0), F.greatest(F.length("data") - self.k, F.lit(0)), F.lit(_STRETCH))
-        inner = [F.hash(F.substring("stretch", at + 1, self.s)) for at in range(_STRETCH + last)]
-        k_mers = (
-            texts.withColumn("base", F.explode(bases))
-            .withColumn("stretch", F.substring("data", F.col("base") + 1, _STRETCH + self.k - 1))
-            .withColumn("inner", F.array(*inner))
-            .withColumn("step", F.explode(F.sequence(F.lit(0), F.size("inner") - last - 1)))
-            .withColumn("position", F.col("base") + F.col("step"))
+        bases = F.sequence(F.lit(0), F.greatest(F.length("data") - self.k, F.lit(0)), F.lit(width))
+        stretches, closed = self._closed_steps(
+            rows.select(*named, data.alias("data"))
+            .withColumn("base", F.explode(bases))
+            .withColumn("size", F.length("data"))
+            .withColumn("stretch", F.substring("data", base + 1, width + self.k - 1))
+        )
+        position, is_closed = base + F.col("step"), F.col("closed")
+        counts = is_closed & (position + self.k <= size)
+        code = F.xxhash64(F.substring("stretch", F.col("step") + 1, self.k))
+        too_short = size.between(1, self.k + width - 3)
+        return (
+            stretches.select("*", F.posexplode(closed).alias("step", "closed"))
+            .where(counts | (position == 0))
+            .select(*carried, position.alias("position"), F.when(counts | too_short, code).alias("hash"))
         )
-        step, position = F.col("step"), F.col("position")
-        own = [F.get("inner", step + offset) for offset in range(last + 1)]
-        closed = (position + self.k <= size) & (F.least(own[0], own[last]) == F.least(*own))
-        counts = (position > 0) | closed | size.between(1, self.k + last - 2)
-        code = F.when(counts, F.xxhash64(F.substring("stretch", step + 1, self.k)))
-        return k_mers.where(closed | (position == 0)).select(*carried, position, code.alias("hash"))
+
+    def _closed_steps(self, stretches: DataFrame) -> tuple[DataFrame, Column]:
+        """Working columns, and an array that says which k-mers of a stretch are closed syncmers.
+
+        All of them hold the stretch's middle inner string. Minima are taken outwards from there, so
+        a k-mer's own is the lesser of those at its two ends.
+        """
+        middle, places = self.k - self.s, range(2 * (self.k - self.s) + 1)
+        hashes = {f"inner_{at}": F.hash(F.substring("stretch", at + 1, self.s)) for at in places}
+        inner = list(hashes)
+        low = [inner[at] if at == middle else f"low_{at}" for at in places]
+        stretches = stretches.withColumns(hashes)
+        for distance in range(1, middle + 1):
+            ends = {middle - distance: 1, middle + distance: -1}
+            minima = {low[at]: F.least(inner[at], low[at + inwards]) for at, inwards in ends.items()}
+            stretches = stretches.withColumns(minima)
+        edges = ((at, at + middle) for at in range(middle + 1))
+        closed = (F.least(inner[a], inner[b]) == F.least(low[a], low[b]) for a, b in edges)
+        return stretches, F.array(*closed)
 
 
 def fingerprints(
