@@ -1,7 +1,8 @@
 """Edge or luck: a resampling interval for each account's average trade in R.
 
-A large account is dealt at random into chunks. Each chunk is resampled by itself and the sums are
-added up per resample, which gives the same distribution but for a variance lower by 1/2,000.
+A large account is dealt at random into chunks. Each chunk is resampled with draws of its own and
+the sums are added up per resample. That is a bootstrap stratified by chunk, whose variance is lower
+than the plain one's by about 1/2,000.
 """
 
 import numpy as np
@@ -35,8 +36,9 @@ def expectancy_intervals(silver: DataFrame, seed: int = 0) -> DataFrame:
     # An account of one chunk is finished already, and passes on its two bounds only.
     sums = F.col("sums")
     passed_on = F.when(F.col("is_whole"), _bounds(F.sort_array(sums))).otherwise(sums)
+    stream = F.when(F.col("is_whole"), 0).otherwise(F.xxhash64("account_id", "chunk"))
     bounds = (
-        chunks.withColumn("sums", _resampled_sums(F.col("results"), seed))
+        chunks.withColumn("sums", _resampled_sums(F.col("results"), stream, seed))
         .select("account_id", F.posexplode(passed_on).alias("resample", "total"))
         .groupBy("account_id", "resample")
         .agg(F.sum(F.col("total").cast("decimal(18,0)")).alias("total"))
@@ -64,19 +66,22 @@ def _bounds(ascending: Column) -> Column:
     return F.array(F.element_at(ascending, place), F.element_at(ascending, -place))
 
 
-def _resampled_sums(results: Column, seed: int) -> Column:
-    """Per chunk, the sum of each resample. Chunks of one size share their draws, as one product."""
+def _resampled_sums(results: Column, stream: Column, seed: int) -> Column:
+    """Per chunk, the sum of each resample.
+
+    Chunks of one size and ``stream`` share their draws, as one product. Sums that will be added up
+    must therefore come from different streams.
+    """
 
     @F.pandas_udf("array<bigint>")
-    def resample(chunks: pd.Series) -> pd.Series:
+    def resample(chunks: pd.Series, streams: pd.Series) -> pd.Series:
         sums = np.empty((len(chunks), RESAMPLES), dtype=np.int64)
-        sizes = chunks.map(len).to_numpy()
-        for size in np.unique(sizes):
-            draws = np.random.default_rng([seed, size]).integers(size, size=(RESAMPLES, size))
+        for (size, number), alike in chunks.groupby([chunks.map(len), streams]).indices.items():
+            random = np.random.default_rng([seed, size, int(number) % 2**64])
+            draws = random.integers(size, size=(RESAMPLES, size))
             draws += size * np.arange(RESAMPLES)[:, None]
             times_drawn = np.bincount(draws.ravel(), minlength=draws.size).reshape(draws.shape)
-            alike = sizes == size
-            sums[alike] = np.stack(chunks[alike]).astype(float) @ times_drawn.T.astype(float)
+            sums[alike] = np.stack(chunks.iloc[alike]).astype(float) @ times_drawn.T.astype(float)
         return pd.Series(list(sums))
 
-    return resample(results)
+    return resample(results, stream)
