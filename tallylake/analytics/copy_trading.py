@@ -7,18 +7,19 @@ Pairing up everyone who made an entry would explode on a news release or a popul
 entries are split by their number of holders, and the two kinds together give the exact answer:
 
 - An *ordinary* entry has few holders. These are paired, at a bounded cost per entry.
-- A *crowded* entry never pairs accounts. Accounts with the same set of crowded entries form a
-  *crowd*, crowds are compared with each other, and their links are counted by multiplication.
+- Accounts with the same set of *crowded* entries form a *crowd*, whose links are counted by
+  multiplication. Crowds that overlap are compared once per pair, in blocks; see ``overlaps``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.times import clock_milliseconds
 from tallylake.operators.components import both_ways, connected_components
 from tallylake.operators.joins import join_null_safe
+from tallylake.operators.overlaps import BLOCK_HOLDERS, overlaps
 from tallylake.plans.silver import dated
 from tallylake.sources.scratch import materialize
 
@@ -29,11 +30,13 @@ _ENTRY = ["second", "symbol", "direction"]
 
 
 def copy_trade_groups(
-    silver: DataFrame, max_ordinary_holders: int = MAX_ORDINARY_HOLDERS
+    silver: DataFrame,
+    max_ordinary_holders: int = MAX_ORDINARY_HOLDERS,
+    block_holders: int = BLOCK_HOLDERS,
 ) -> DataFrame:
     """One row per linked account, with its group and its number of direct links.
 
-    ``max_ordinary_holders`` only moves work between the two methods; it never changes the result.
+    The two sizes only move work between methods and tasks; they never change the result.
     """
     entries = materialize(_entries(silver))
     shared = materialize(_shared_entries(entries, max_ordinary_holders))
@@ -45,7 +48,7 @@ def copy_trade_groups(
     link_counts = both_ways(edges).select(F.col("a").alias("account_id"), F.lit(1).alias("links"))
     members = profiles.where(F.col("crowded_count") >= MIN_SHARED_ENTRIES)
     if not members.isEmpty():
-        crowd_edges, crowd_counts = _crowd_links(crowded, members)
+        crowd_edges, crowd_counts = _crowd_links(crowded, members, block_holders)
         edges, link_counts = edges.unionByName(crowd_edges), link_counts.unionByName(crowd_counts)
 
     groups = materialize(connected_components(edges).toDF("account_id", "group_id"))
@@ -95,16 +98,11 @@ def _side(rows: DataFrame, side: str, key: str, *columns: str) -> DataFrame:
     return rows.select(F.col(key).alias(side), *suffixed)
 
 
-def _overlaps(holdings: DataFrame, holder: str, keep: Column) -> DataFrame:
-    """How many entries the holders ``a`` and ``b`` have in common."""
-    first, second = (holdings.select(F.col(holder).alias(side), *_ENTRY) for side in "ab")
-    pairs = first.join(second, _ENTRY).where(keep)
-    return pairs.groupBy("a", "b").agg(F.count("*").alias("shared"))
-
-
 def _ordinary_links(ordinary: DataFrame, crowded: DataFrame, profiles: DataFrame) -> DataFrame:
     """The linked pairs that would not be linked by their crowded entries alone."""
-    pairs = _overlaps(ordinary, "account_id", F.col("a") < F.col("b"))
+    first, second = (ordinary.withColumnRenamed("account_id", side) for side in "ab")
+    pairs = first.join(second, _ENTRY).where(F.col("a") < F.col("b"))
+    pairs = pairs.groupBy("a", "b").agg(F.count("*").alias("shared"))
     for side in "ab":
         pairs = pairs.join(_side(profiles, side, "account_id", "needed", "crowded_count"), side)
     shared, needed = F.col("shared"), F.least("needed_a", "needed_b")
@@ -131,7 +129,9 @@ def _ordinary_links(ordinary: DataFrame, crowded: DataFrame, profiles: DataFrame
     )
 
 
-def _crowd_links(crowded: DataFrame, members: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _crowd_links(
+    crowded: DataFrame, members: DataFrame, block_holders: int
+) -> tuple[DataFrame, DataFrame]:
     """The links that crowded entries make alone: edges that connect the same accounts, and counts.
 
     Members of a crowd who need the same overlap are a cohort. They all have the same links, so the
@@ -144,18 +144,23 @@ def _crowd_links(crowded: DataFrame, members: DataFrame) -> tuple[DataFrame, Dat
             F.min("account_id").alias("leader"), F.count("*").alias("size")
         )
     )
-    one_member = cohorts.groupBy("crowd").agg(F.min("leader").alias("account_id"))
-    pairs = _overlaps(materialize(crowded.join(one_member, "account_id")), "crowd", F.lit(True))
+    envoys = materialize(cohorts.groupBy("crowd").agg(F.min("leader").alias("account_id")))
+    holdings = materialize(crowded.join(envoys, "account_id", "left_semi"))
+    pairs = overlaps(holdings, "account_id", _ENTRY, block_holders)
+    by_envoy = materialize(cohorts.join(envoys, "crowd"))
     for side in "ab":
-        pairs = pairs.join(_side(cohorts, side, "crowd", "needed", "leader", "size"), side)
+        pairs = pairs.join(_side(by_envoy, side, "account_id", "needed", "leader", "size"), side)
+    once = (F.col("a") < F.col("b")) | (F.col("leader_a") <= F.col("leader_b"))
     linked = materialize(
-        pairs.where(F.col("shared") >= F.least("needed_a", "needed_b")).select(
-            F.col("leader_a").alias("a"), F.col("leader_b").alias("b"), "size_b"
+        pairs.where(once & (F.col("shared") >= F.least("needed_a", "needed_b"))).select(
+            F.col("leader_a").alias("a"), F.col("leader_b").alias("b"), "size_a", "size_b"
         )
     )
 
-    partners = F.col("size_b") - (F.col("a") == F.col("b")).cast("int")
-    reach = linked.groupBy(F.col("a").alias("leader")).agg(F.sum(partners).alias("links"))
+    # In a cohort that links with itself, each member has all the others.
+    for_b = F.when(F.col("a") == F.col("b"), -1).otherwise(F.col("size_a"))
+    partners = linked.select("a", "size_b").union(linked.select("b", for_b)).toDF("leader", "links")
+    reach = partners.groupBy("leader").agg(F.sum("links").alias("links"))
     reach = cohorts.join(reach.where(F.col("links") > 0), "leader")
     followers = join_null_safe(members, reach, ["crowd", "needed"])
     to_leader = followers.select(F.col("account_id").alias("a"), F.col("leader").alias("b"))

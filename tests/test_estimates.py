@@ -123,6 +123,19 @@ def test_bootstrap_of_split_and_constant_accounts(spark):
     assert sorted(expectancy_intervals(silver.repartition(3)).collect()) == found
 
 
+def test_bootstrap_of_an_account_with_hundreds_of_chunks(spark):
+    size = 400 * CHUNK_TRADES
+    silver = spark.range(size, numPartitions=8).selectExpr(
+        "id", "1L AS account_id", "CAST(100 * randn(3) AS DECIMAL(12, 4)) AS net_pnl"
+    )
+    deviation, unit = silver.selectExpr(
+        "std(net_pnl)", "-avg(if(net_pnl < 0, net_pnl, NULL))"
+    ).first()
+    found, error = expectancy_intervals(silver).first(), deviation / float(unit) / np.sqrt(size)
+    bounds = [(bound - found.avg_trade_r) / error for bound in (found.r_low, found.r_high)]
+    assert bounds == pytest.approx([-1.645, 1.645], abs=0.3)
+
+
 def best_growth(results: np.ndarray) -> tuple[float, float]:
     x, low, high = results / -results.min(), 0.0, 1.0
     for _ in range(200 if round(results.sum(), 4) > 0 else 0):
@@ -173,6 +186,6 @@ def copied_trades() -> list[dict]:
 @pytest.mark.parametrize("max_ordinary_holders", [1, 12, 1000])
 def test_copy_groups_do_not_depend_on_what_counts_as_crowded(spark, max_ordinary_holders):
     rows = copied_trades()
-    found = copy_trade_groups(silver_trades(bronze(spark, rows)), max_ordinary_holders)
+    found = copy_trade_groups(silver_trades(bronze(spark, rows)), max_ordinary_holders, 3)
     history = arrow_table("bronze_trades", rows)
     assert_same(found, defined("copy_trade_groups", bronze_trades=history))
