@@ -37,6 +37,10 @@ def lake(spark, tmp_path) -> Lakehouse:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample data at its three sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(
+            "Set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1.", pytrace=False
+        )
     return Path(os.environ["TEST_DATA_DIR"])
 
 
