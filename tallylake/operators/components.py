@@ -9,15 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.operators.joins import join_null_safe
-from tallylake.sources.scratch import materialize
+from tallylake.sources.scratch import WorkingTable
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, its lowest connected node, for undirected edges ``a``, ``b``."""
     down = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    down = materialize(down.where(F.col("a") != F.col("b")).distinct())
+    working = WorkingTable(edges.sparkSession)
+    down = working.replace(down.where(F.col("a") != F.col("b")).distinct())
     while not _is_stars(down):
-        down = materialize(_small_star(_large_star(down)))
+        down = working.replace(_small_star(_large_star(down)))
     return _lowest_around(down).select(F.col("a").alias("node"), F.col("lowest").alias("component"))
 
 

@@ -1,10 +1,13 @@
-"""An equi-join for keys that may be null."""
+"""An equi-join for keys that may be null, and a filter that spares a large side its shuffle."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A bit set of 2 ** 26 bits, as at most this many rows of one long each.
+_FILTER_WORDS = 1 << 20
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -17,3 +20,19 @@ def join_null_safe(
     aliases = {key: f"_right_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return left.join(right.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+
+
+def possibly_among(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` occurs in ``keys``, and a few others, without shuffling the rows.
+
+    The keys are hashed into a bit set of a fixed size, which is broadcast. With a million keys,
+    one other row in 67 passes. Far more keys let more through but never lose a row.
+    """
+    code = F.xxhash64(key)
+    word = F.pmod(code, F.lit(_FILTER_WORDS))
+    bit = F.call_function(
+        "shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(code, 58).cast("int")
+    )
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(words), is_set, "left_semi")

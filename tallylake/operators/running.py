@@ -68,6 +68,7 @@ def with_running(
     """Add a column per measure, running through each group in an order that must be unique.
 
     A group is a value of the column that ``hot`` was counted on, and of any ``within`` columns.
+    If a key is hot, ``rows`` is read more than once and must give the same rows each time.
     """
     group = [hot.column, *within]
     if hot.pieces:
@@ -90,7 +91,7 @@ def _sliced_parts(
     measures: dict[str, Running],
 ) -> DataFrame:
     """The rows with each measure's value inside their slice and the value carried into it."""
-    rows, is_hot = materialize(rows), hot.piece_count() > 1
+    is_hot = hot.is_hot()
     # Range bounds come from a sample, so the slices are written down before two passes use them.
     sliced = materialize(
         rows.where(is_hot)

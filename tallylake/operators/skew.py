@@ -50,6 +50,11 @@ class HotKeys:
         pieces = {key: 2 ** ceil(log2(rows / limit * _PIECES_PER_SHARE)) for key, rows in hot}
         return cls(column, pieces)
 
+    def is_hot(self) -> Column:
+        """Whether the row's key is split. As a filter, this reaches the scan."""
+        key = F.col(self.column)
+        return key.isNotNull() & key.isin(list(self.pieces))
+
     def piece_count(self) -> Column:
         """Into how many parts the row's key is split; 1 unless it is hot."""
         count = F.lit(1)

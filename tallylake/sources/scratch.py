@@ -1,10 +1,8 @@
 """Working space that every executor can reach and that outlives any one of them."""
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,26 +13,26 @@ _cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=N
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the cluster names for checkpoints. Only a local session may go without."""
+    """The folder that the cluster names for checkpoints, or else one in its warehouse."""
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if named:
-        return named
-    if spark.sparkContext.master.startswith("local"):
-        return Path(tempfile.gettempdir()).as_uri()
-    raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
+    return named or f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch"
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder inside the shared one, until its scope or the application ends."""
+    return str(_new_folder(spark))
+
+
+def _new_folder(spark: SparkSession) -> TemporaryFolder:
     folder = TemporaryFolder(spark, shared_folder(spark))
     if cleanup := _cleanup.get():
         cleanup.callback(folder.remove)
-    return str(folder)
+    return folder
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders made in the block at its end, so a stream never piles them up."""
+    """Remove the scratch folders made in a block or decorated job at its end."""
     with ExitStack() as cleanup:
         cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
         yield
@@ -46,7 +44,21 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     Later passes then prune columns, survive the loss of an executor, and plan joins from the
     table's real size instead of an estimate.
     """
-    spark = spark or rows.sparkSession
-    location = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    return WorkingTable(spark or rows.sparkSession).replace(rows)
+
+
+class WorkingTable:
+    """The scratch table of an iteration, which keeps only its latest pass."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folder: TemporaryFolder | None = None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Store the rows, which may read the previous pass, and then remove that pass."""
+        folder = _new_folder(self._spark)
+        rows.write.parquet(f"{folder}/rows")
+        if self._folder:
+            self._folder.remove()
+        self._folder = folder
+        return self._spark.read.schema(rows.schema).parquet(f"{folder}/rows")

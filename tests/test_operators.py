@@ -1,5 +1,6 @@
 """The skew-proof operators give what their plain counterparts give, and do spread the work."""
 
+from itertools import combinations_with_replacement
 from random import Random
 
 import pytest
@@ -10,7 +11,8 @@ from tallylake.errors import DataCheckError
 from tallylake.operators import running
 from tallylake.operators.checks import require_unique
 from tallylake.operators.components import connected_components
-from tallylake.operators.joins import join_null_safe
+from tallylake.operators.joins import join_null_safe, possibly_among
+from tallylake.operators.overlaps import overlaps, overlaps_by_word
 from tallylake.operators.skew import HotKeys
 from tallylake.session import session_settings
 from tallylake.sources.scratch import materialize
@@ -104,3 +106,35 @@ def test_repeated_and_missing_keys_are_refused(spark, ids):
     rows = spark.createDataFrame([(value,) for value in ids], "id long")
     with pytest.raises(DataCheckError, match="id does not identify the rows of trades"):
         require_unique(rows, ["id"], "trades")
+
+
+def test_only_the_hot_rows_of_running_measures_are_stored(skewed, monkeypatch):
+    stored = []
+    monkeypatch.setattr(running, "materialize", lambda rows: stored.append(rows.count()) or rows)
+    running.with_running(skewed, HotKeys.of(skewed), ["id"], place=running.row_number())
+    assert stored == [skewed.where("account_id = 0").count()]
+
+
+def test_the_bit_filter_keeps_every_match_and_few_others(spark):
+    passed = possibly_among(spark.range(200_000), spark.range(0, 200_000, 10), "id")
+    matches, others = passed.selectExpr("count_if(id % 10 = 0)", "count_if(id % 10 > 0)").first()
+    assert matches == 20_000 and others < 200
+
+
+def test_overlaps_equal_set_intersections(spark):
+    draw = Random(4)
+    held = {n: set(draw.sample(range(200), draw.choice([1, 3, 20, 150]))) for n in range(-5, 40)}
+    rows = [(holder, item) for holder, items in held.items() for item in items]
+    found = overlaps(spark.createDataFrame(rows, "who long, what long"), "who", ["what"], 4)
+    pairs = [(a, b, len(held[a] & held[b])) for a, b in combinations_with_replacement(held, 2)]
+    assert sorted(map(tuple, found.collect())) == [pair for pair in pairs if pair[2]]
+
+
+def test_partial_followers_are_paired_once_and_in_many_tasks(spark):
+    followers, signals = 500, 40
+    taken = spark.range(followers * signals).where("pmod(hash(id), 10) < 7")
+    holdings = taken.selectExpr(f"id div {signals} AS who", f"id % {signals} AS what")
+    parts = overlaps_by_word(holdings, "who", ["what"], block_holders=32)
+    sizes = [row["count"] for row in parts.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == followers * (followers + 1) // 2
+    assert max(sizes) < sum(sizes) / 4
