@@ -1,6 +1,6 @@
 """Broker exports in CSV: a header whose names do not matter, then 21 cells a line by position."""
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -10,6 +10,8 @@ from tallylake.sources import lines
 from tallylake.sources.exports import Exports, read_drop_folder
 from tallylake.sources.inputs import input_location
 from tallylake.sources.paths import FILES_OF_ANY_AGE, ClusterPath, as_glob
+from tallylake.sources.scratch import materialize
+from tallylake.sources.text_lines import numbered_lines
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
@@ -23,14 +25,14 @@ def csv_location(spark: SparkSession, data_dir: str) -> str:
 
 
 def read_csv_files(reader: DataFrameReader | DataStreamReader, location: str) -> DataFrame:
-    """One row per CSV file, with its text in ``content``, as a batch or as a stream.
+    """One row per CSV file, as a batch or as a stream.
 
-    The location is a drop folder of ``.csv`` files, or a ``.parquet`` archive of such rows.
+    The location is a ``.parquet`` archive with each file's text in ``content``, or a drop folder of
+    ``.csv`` files. Those are only listed here and later read in splits, so they may be of any size.
     """
     if location.endswith(".parquet"):
         return reader.schema(CSV_ARCHIVE).options(**FILES_OF_ANY_AGE).parquet(as_glob(location))
-    files = read_drop_folder(reader, location, "*.csv")
-    return files.withColumn("content", F.make_valid_utf8(F.col("content").cast("string")))
+    return read_drop_folder(reader, location, "*.csv").drop("content")
 
 
 def csv_exports(files: DataFrame) -> Exports:
@@ -39,31 +41,50 @@ def csv_exports(files: DataFrame) -> Exports:
 
 
 def csv_lines(files: DataFrame) -> DataFrame:
-    """The files' lines with their cells. They are spread out first, as one file may be huge."""
+    """The files' lines with their cells."""
     fields = F.col("fields")
     cells = {name: F.nullif(F.get(fields, at), F.lit("")) for at, name in enumerate(EXPORT_CELLS)}
     return (
-        _text_lines(files)
-        .repartition("file_id", "line_no")
+        (_archived_lines(files) if "content" in files.columns else _dropped_lines(files))
+        .where(lines.is_header() | (F.col("line") != ""))
         .withColumn("fields", split_fields(F.col("line")))
         .withColumns({"has_all_cells": lines.has_all_cells(fields), **cells})
         .drop("fields")
     )
 
 
-def _text_lines(files: DataFrame) -> DataFrame:
-    content, texts = F.coalesce("content", F.lit("")), F.col("texts")
-    unmarked = F.substr(content, F.when(content.startswith(_BYTE_ORDER_MARK), 2).otherwise(1))
-    status = (
-        F.when(texts == F.array(F.lit("")), lines.EMPTY)
-        .when(lines.has_all_cells(split_fields(texts[0])), lines.OK)
+def _status(header: Column, is_unbroken: Column) -> Column:
+    return (
+        F.when(is_unbroken & (header == ""), lines.EMPTY)
+        .when(lines.has_all_cells(split_fields(header)), lines.OK)
         .otherwise(lines.BAD_HEADER)
     )
+
+
+def _dropped_lines(files: DataFrame) -> DataFrame:
+    """The lines of listed files. Their paths are collected, as they are by any listing."""
+    files = materialize(files)
+    paths = [path for (path,) in files.select("path").collect()]
+    texts = numbered_lines(files.sparkSession, paths)
+    texts = texts.withColumn("line", F.regexp_replace("line", r"\r\z", ""))
+    first_two = texts.where(F.col("line_no") <= 2).groupBy("uri")
+    openings = first_two.agg(F.min_by("line", "line_no").alias("header"), F.count("*").alias("n"))
+    # A file's last line feed starts no further line here, so its length has to tell.
+    is_unbroken = (F.col("n") == 1) & (F.col("length") == len(_BYTE_ORDER_MARK.encode()))
+    judged = files.join(openings, "uri").withColumn("status", _status(F.col("header"), is_unbroken))
+    return texts.join(materialize(judged), "uri").select(*lines.FILE, "status", "line_no", "line")
+
+
+def _archived_lines(files: DataFrame) -> DataFrame:
+    """The lines of files that are one value each. They are spread out, as one may be huge."""
+    content, texts = F.coalesce("content", F.lit("")), F.col("texts")
+    unmarked = F.substr(content, F.when(content.startswith(_BYTE_ORDER_MARK), 2).otherwise(1))
+    status = _status(texts[0], F.size(texts) == 1)
     line_no = (F.col("position").cast("long") + 1).alias("line_no")
     return (
         files.withColumn("texts", F.split(F.replace(unmarked, F.lit("\r\n"), F.lit("\n")), "\n"))
         .withColumn("status", status)
         .select(*lines.FILE, "status", F.posexplode(texts).alias("position", "line"))
         .select(*lines.FILE, "status", line_no, "line")
-        .where(lines.is_header() | (F.col("line") != ""))
+        .repartition("file_id", "line_no")
     )

@@ -5,10 +5,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 from secrets import randbits
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import DataType, FractionalType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DataType, FloatType, FractionalType, TimestampNTZType, TimestampType
 
 from tallylake.functions.times import time_literal, time_text, utc_now
 from tallylake.schemas import EXPORT_CELLS
@@ -19,6 +19,7 @@ from tallylake.sources.scratch import materialize
 # The worksheet that holds closed trades. Other sheets, such as open positions, are never loaded.
 TRADES_SHEET = "Records"
 _FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
+_ALL_DIGITS = "0." + "#" * 38
 _ACCOUNT_FOLDER = r"/account_id=(-?\d+)/"
 
 
@@ -56,16 +57,27 @@ def table_export(table: DataFrame, account_id: int, name: str) -> Exports:
         F.lit(name).alias("file_name"),
         time_literal(utc_now()).alias("arrived_at"),
     )
-    cells = (_as_text(F.col(cell.name), cell.dataType).alias(cell.name) for cell in named.schema)
-    rows = named.select(file_id, F.monotonically_increasing_id().alias("row_id"), *cells)
-    return Exports(file, materialize(rows))
+    rows = named.select(file_id, F.monotonically_increasing_id().alias("row_id"), "*")
+    return typed_exports(file, materialize(rows))
+
+
+def typed_exports(files: DataFrame, rows: DataFrame) -> Exports:
+    """Exports whose cells have types of their own, as a database or Parquet delivers them.
+
+    Times become day-first text. Numbers keep every digit, without exponent or trailing zeros, so a
+    numeric order id equals the same id sent as text.
+    """
+    cells = {name: _as_text(F.col(name), rows.schema[name].dataType) for name in EXPORT_CELLS}
+    return Exports(files, rows.withColumns(cells))
 
 
 def _as_text(cell: Column, data_type: DataType) -> Column:
     if isinstance(data_type, TimestampType | TimestampNTZType):
         return time_text(_in_utc(cell) if isinstance(data_type, TimestampType) else cell)
     if isinstance(data_type, FractionalType):
-        return F.when(cell.isNotNull(), F.format_string("%.10f", cell.cast("double")))
+        # Widened directly, a float such as 0.1 would gain digits that it never had.
+        number = cell.cast("string").cast("double") if isinstance(data_type, FloatType) else cell
+        return F.call_function("format_number", number, F.lit(_ALL_DIGITS))
     return cell.cast("string")
 
 
@@ -76,9 +88,10 @@ def _in_utc(instant: Column) -> Column:
 def read_drop_folder(
     reader: DataFrameReader | DataStreamReader, folder: str, pattern: str
 ) -> DataFrame:
-    """One row per matching file under ``<folder>/account_id=<number>/``, with its bytes.
+    """One row per matching file under ``<folder>/account_id=<number>/``, with its place and bytes.
 
-    A file arrived when it was last modified; sending it again makes it a new file.
+    A file arrived when it was last modified; sending it again makes it a new file. Spark does not
+    see a file of zero bytes.
     """
     files = (
         reader.format("binaryFile")
@@ -93,5 +106,8 @@ def read_drop_folder(
         F.coalesce(account, misplaced).alias("account_id"),
         F.substring_index("path", "/", -1).alias("file_name"),
         _in_utc(F.col("modificationTime")).alias("arrived_at"),
+        "path",
+        "length",
+        F.col("_metadata.file_path").alias("uri"),
         "content",
     )

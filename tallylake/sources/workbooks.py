@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from contextlib import suppress
 from datetime import datetime, timedelta
 from decimal import Decimal
 from io import BytesIO
+from lzma import LZMAError
 from xml.etree import ElementTree
 from zipfile import BadZipFile, ZipFile
 
@@ -20,7 +22,9 @@ from tallylake.sources.exports import TRADES_SHEET, Exports, read_drop_folder
 
 # The status of a file that is damaged, is no workbook or has no sheet of trades.
 UNREADABLE = "unreadable"
-_DAMAGE = BadZipFile, zlib.error, ElementTree.ParseError, LookupError, ValueError, ArithmeticError
+# An unknown compression method or a password is a RuntimeError, and a cut-off part an EOFError.
+_BAD_ARCHIVE = BadZipFile, zlib.error, LZMAError, RuntimeError, EOFError, OSError
+_DAMAGE = *_BAD_ARCHIVE, ElementTree.ParseError, LookupError, ValueError, ArithmeticError
 _TIME_COLUMNS = {at for at, name in enumerate(EXPORT_CELLS) if name.endswith("_time_raw")}
 # A workbook stores a real date as the number of days since one of these, and says which.
 _DAY_ZERO, _DAY_ZERO_1904 = datetime(1899, 12, 30), datetime(1904, 1, 1)
@@ -125,6 +129,8 @@ def _value(cell: ElementTree.Element, shared: list[str], day_zero: datetime | No
     if kind != "n":
         return stored
     if day_zero:
-        time = day_zero + timedelta(milliseconds=round(Decimal(stored) * 86_400_000))
-        return f"{time:%d/%m/%Y %H:%M:%S}.{time.microsecond // 1000:03d}"
+        # A number that is no date stays a number, and silver sets that one trade aside.
+        with suppress(OverflowError):
+            time = day_zero + timedelta(milliseconds=round(Decimal(stored) * 86_400_000))
+            return f"{time:%d/%m/%Y %H:%M:%S}.{time.microsecond // 1000:03d}"
     return f"{Decimal(stored):f}"

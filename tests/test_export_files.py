@@ -1,5 +1,6 @@
 """Reading real CSV files and workbooks from a drop folder. The damaged files are made up."""
 
+import re
 from pathlib import Path
 from string import ascii_uppercase
 from xml.sax.saxutils import escape
@@ -9,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallylake.jobs.load import load_exports
-from tallylake.jobs.queries import read_csv_exports
+from tallylake.jobs.queries import csv_export_check, csv_line_rejects, read_csv_exports
+from tallylake.session import session_settings
 from tallylake.sources import tables
 from tallylake.sources.csv_files import read_csv_files
 from tallylake.sources.exports import table_export
@@ -70,6 +72,7 @@ def test_workbooks_load_by_position_from_the_trades_sheet(spark, lake, tmp_path)
         [],
         cells("typed", opening_time_raw=46093.62559027778, swap=-2.82, pips=5e-05),
         cells("junk", swap="n/a"),
+        cells("undated", opening_time_raw=20260312),
         [*cells("wide"), "extra"],
     ]
     write_workbook(folder / "good.xlsx", {"Positions": [HEADER, cells("open")], "Records": records})
@@ -78,7 +81,9 @@ def test_workbooks_load_by_position_from_the_trades_sheet(spark, lake, tmp_path)
     write_workbook(folder / "narrow.xlsx", {"Records": [HEADER[:17]]})
     write_workbook(folder / "empty.xlsx", {"Records": []})
     write_workbook(folder / "other.xlsx", {"Positions": [HEADER]})
-    (folder / "damaged.xlsx").write_bytes((folder / "good.xlsx").read_bytes()[:300])
+    good = (folder / "good.xlsx").read_bytes()
+    (folder / "damaged.xlsx").write_bytes(good[:300])
+    (folder / "method.xlsx").write_bytes(re.sub(b"(?s)(PK\1\2.{6})\0", b"\\1c", good))
 
     load_exports(lake, workbook_exports(read_workbooks(spark.read, str(folder.parent))))
 
@@ -89,12 +94,14 @@ def test_workbooks_load_by_position_from_the_trades_sheet(spark, lake, tmp_path)
         (7, "shifted", "12/03/2026 12:00:00.000", "0.0000", None, None),
         (7, "text", "02/03/2026 09:00:00.000", "0.0000", None, "two\nlines & <more>"),
         (7, "typed", "12/03/2026 15:00:51.000", "-2.8200", "0.0001", None),
+        (7, "undated", "20260312", "0.0000", None, None),
     ]
     assert values(lake.snapshot().read(tables.REJECTED_LINES), "file_name", "reason") == [
         ("damaged.xlsx", "unreadable"),
         ("empty.xlsx", "empty"),
         ("good.xlsx", "malformed"),
         ("good.xlsx", "unfit_number"),
+        ("method.xlsx", "unreadable"),
         ("narrow.xlsx", "bad_header"),
         ("other.xlsx", "unreadable"),
     ]
@@ -121,10 +128,28 @@ def test_a_drop_folder_reads_like_the_archive_of_its_files(spark, odd_dir, tmp_p
     for file in odd_tables()["csv_exports"]:
         folder = tmp_path / "csv_exports" / f"account_id={file['account_id']}"
         folder.mkdir(parents=True, exist_ok=True)
-        (folder / f"{file['file_name']}.csv").write_bytes((file["content"] or "").encode())
-    naming = ["file_id", "source_file"]
-    expected = defined("read_csv_exports", odd_dir).drop_columns(naming)
-    assert_same(read_csv_exports(spark, str(tmp_path)).drop(*naming), expected)
+        content = file["content"] or "\N{BYTE ORDER MARK}"
+        (folder / f"{file['file_name']}.csv").write_bytes(content.encode())
+    naming = ["file_id", "source_file", "file_name"]
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
+        for query in (read_csv_exports, csv_export_check, csv_line_rejects):
+            found = query(spark, str(tmp_path)).drop(*naming)
+            assert_same(found, defined(query.__name__, odd_dir).select(found.columns))
+
+
+@pytest.mark.parametrize(
+    "typed, text",
+    [
+        ("CAST(12345 AS DECIMAL(20, 0))", "12345"),
+        ("CAST(9007199254740993 AS DECIMAL(38, 10))", "9007199254740993"),
+        ("CAST(0 AS DECIMAL(38, 10))", "0"),
+        ("6.1e8", "610000000"),
+        ("float(-0.1)", "-0.1"),
+    ],
+)
+def test_a_numeric_order_id_equals_its_text(spark, typed, text):
+    table = spark.range(1).selectExpr(*[typed] * len(SOUND_CELLS))
+    assert values(table_export(table, account_id=3, name="typed").rows, "order_id") == [text]
 
 
 def test_a_file_without_an_account_is_an_error(spark, tmp_path):
