@@ -5,27 +5,36 @@ from __future__ import annotations
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import fields
+from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallylake.audit.reconciliation import reconcile
+from tallylake.jobs.compaction import TARGET_BYTES, compact_bronze
 from tallylake.jobs.current_trades import merge_exports
 from tallylake.jobs.incremental import refresh_incrementally
+from tallylake.jobs.load import latest_preload_report
 from tallylake.jobs.refresh import refresh
 from tallylake.jobs.setup import set_up, table_totals
 from tallylake.plans.layers import Layers
 from tallylake.queries import QUERIES
 from tallylake.report.dashboard import refresh_cards
+from tallylake.report.export import export_gold
+from tallylake.report.lookups import TradeFilter, find_trades
 from tallylake.report.star import refresh_report_model
 from tallylake.schemas import BRONZE, REPORT_VIEWS
 from tallylake.session import build_session
 from tallylake.sources import tables
-from tallylake.sources.catalog import register_tables
 from tallylake.sources.csv_files import csv_exports, read_csv_files
 from tallylake.sources.exports import Exports, read_sheet_exports
 from tallylake.sources.lakehouse import Lakehouse
+from tallylake.sources.scratch import scratch_scope
 from tallylake.sources.workbooks import read_workbooks, workbook_exports
 from tallylake.streaming import alerts, layers, monitors, sessions
+from tallylake.streaming.runner import StreamSizing
 
 # How the files of each format are found and unpacked. "tables" are workbooks unpacked beforehand.
 FILE_FORMATS = {"xlsx": (read_workbooks, workbook_exports), "csv": (read_csv_files, csv_exports)}
@@ -37,6 +46,17 @@ FOLLOWERS = {
     "drawdown_alerts": alerts.drawdown_alerts,
     "sessions": sessions.trading_sessions,
 }
+_TRADE_FILTERS = {
+    "--id": int,
+    "--account-id": int,
+    "--trade-date": date.fromisoformat,
+    "--month": lambda year_and_month: date.fromisoformat(f"{year_and_month}-01"),
+    "--direction": str,
+    "--trade-outcome": str,
+    "--trade-type": str,
+    "--min-hours": Decimal,
+    "--max-hours": Decimal,
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -44,9 +64,21 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tallylake").setLevel(logging.INFO)
-    result = args.run(build_session(), args)
-    if result is None:
-        return
+    with scratch_scope():
+        if (result := args.run(build_session(), args)) is not None:
+            _deliver(result if args.run is _sql else _in_reading_order(result), args)
+
+
+def _in_reading_order(result: DataFrame) -> DataFrame:
+    """Every result starts with its key, so this sorts it by account and date or the like."""
+    return result.orderBy(*map(F.asc_nulls_last, result.columns))
+
+
+def _options(kind: type, args: Namespace):
+    return kind(**{option.name: getattr(args, option.name) for option in fields(kind)})
+
+
+def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.out:
         result.write.save(args.out, format=args.out_format, header=True)
     else:
@@ -74,7 +106,7 @@ def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     lake = Lakehouse.existing(spark, args.lake)
     job = refresh_incrementally if args.incremental else refresh
     report = job(lake, _exports(spark, args))
-    lake.snapshot().read(tables.PRELOAD_REPORT).show(args.rows)
+    _in_reading_order(latest_preload_report(lake)).show(args.rows)
     return report
 
 
@@ -111,20 +143,37 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 def _follow(spark: SparkSession, args: Namespace) -> None:
     """Keep one table current from the stream of loaded trades."""
     lake = Lakehouse.existing(spark, args.lake)
-    job = FOLLOWERS[args.job](lake, lake.bronze.stream(args.max_batch_bytes))
+    job = FOLLOWERS[args.job](lake, _options(StreamSizing, args))
     job.start(args.every).awaitTermination()
 
 
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a statement against the lakehouse's tables, such as gold.daily_pnl."""
-    register_tables(Lakehouse.existing(spark, args.lake))
+    Lakehouse.existing(spark, args.lake).name_tables()
     return spark.sql(args.statement)
 
 
 def _superseded(spark: SparkSession, args: Namespace) -> None:
-    """List the data folders that the latest version no longer uses. Nothing is removed."""
-    for folder in Lakehouse.existing(spark, args.lake).snapshot().unused_folders():
-        print(folder)
+    """List the data files and folders that are no longer read. Nothing is removed."""
+    for path in Lakehouse.existing(spark, args.lake).superseded():
+        print(path)
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge bronze's small files."""
+    done = compact_bronze(Lakehouse.existing(spark, args.lake), args.target_bytes)
+    print(f"{done.files_before} files before, {done.files_after} after")
+
+
+def _export(spark: SparkSession, args: Namespace) -> None:
+    """Write the four gold tables as CSV files in reading order."""
+    export_gold(Lakehouse.existing(spark, args.lake).snapshot(), args.folder)
+
+
+def _trades(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Look up the silver trades that pass all given filters."""
+    silver = Lakehouse.existing(spark, args.lake).snapshot().read(tables.SILVER)
+    return find_trades(silver, _options(TradeFilter, args))
 
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -160,12 +209,18 @@ def _parser() -> ArgumentParser:
     ingesting, following = command(_ingest, "lake", "exports"), command(_follow, "lake")
     ingesting.add_argument("--format", choices=FILE_FORMATS, default="xlsx")
     following.add_argument("job", choices=FOLLOWERS)
-    following.add_argument("--max-batch-bytes", type=int, help="not for alerts, which need order")
+    for size in fields(StreamSizing):
+        following.add_argument(f"--{size.name.replace('_', '-')}", type=int, default=size.default)
     for sub in (ingesting, following):
         sub.add_argument("--every", help="run on at this interval, such as '1 minute'")
 
     command(_sql, "lake").add_argument("statement")
     command(_superseded, "lake")
+    command(_compact, "lake").add_argument("--target-bytes", type=int, default=TARGET_BYTES)
+    command(_export, "lake", "folder")
+    finding = command(_trades, "lake")
+    for option, kind in _TRADE_FILTERS.items():
+        finding.add_argument(option, type=kind)
     query = command(_query, "data")
     query.add_argument("name", choices=QUERIES, metavar="name", help="%(choices)s")
     return parser

@@ -1,15 +1,22 @@
-"""A recovery drill: break off a refresh half way and watch what readers see."""
+"""Drills that watch what readers see of a refresh, finished or broken off half way."""
 
 from contextlib import suppress
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.jobs.refresh import SILVER_REBUILT, rebuild, refresh
 from tallylake.jobs.setup import table_totals
+from tallylake.operators.joins import join_null_safe
+from tallylake.session import run_together
+from tallylake.sources.bronze import Bronze
 from tallylake.sources.exports import Exports
 from tallylake.sources.lakehouse import Lakehouse
+from tallylake.sources.scratch import materialize
+from tallylake.sources.tables import SILVER_AND_GOLD, Table
+
+_NAMED_TABLES = Table(Bronze.name, ("id",)), *SILVER_AND_GOLD
 
 
 class _Stop(Exception):
@@ -38,3 +45,26 @@ def restart_drill(lake: Lakehouse, exports: Exports) -> DataFrame:
         for stage, totals in seen.items()
     )
     return reduce(DataFrame.unionByName, stages)
+
+
+def read_by_name(spark: SparkSession, prefix: str = "") -> list[DataFrame]:
+    """A copy of what the catalog's names for bronze, silver and gold show at this moment."""
+    copies = (partial(materialize, spark.table(prefix + table.name)) for table in _NAMED_TABLES)
+    return run_together(spark, *copies)
+
+
+def changes_between(before: list[DataFrame], after: list[DataFrame]) -> DataFrame:
+    """Per table and account, the rows added and changed between two readings. None may be gone."""
+    return reduce(DataFrame.unionByName, map(_changes, _NAMED_TABLES, before, after))
+
+
+def _changes(table: Table, before: DataFrame, after: DataFrame) -> DataFrame:
+    earlier = before.select(*table.key, F.struct(*before.columns).alias("old"))
+    matched = join_null_safe(after, earlier, table.key, "left")
+    counts = matched.groupBy("account_id").agg(
+        F.count("old").alias("rows_before"),
+        F.count_if(F.col("old").isNull()).alias("rows_added"),
+        F.count_if(F.col("old") != F.struct(*after.columns)).alias("rows_changed"),
+        F.count("*").alias("rows_after"),
+    )
+    return counts.select(F.lit(table.name).alias("table_name"), "*")

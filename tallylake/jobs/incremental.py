@@ -1,28 +1,37 @@
 """Bring silver and gold up to date from newly loaded trades, without a full rebuild.
 
 Every step recomputes and replaces rows by key instead of adding to them, so any step can be
-repeated, and only the months that new trades fall in are written.
+repeated, and only the accounts that have new trades are recomputed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.dates import month_start
 from tallylake.jobs import refresh
-from tallylake.jobs.load import load_exports
-from tallylake.jobs.refresh import GOLD_THROUGH, SILVER_THROUGH
-from tallylake.operators.joins import join_null_safe
+from tallylake.jobs.load import Load, load_exports
+from tallylake.jobs.refresh import GOLD_THROUGH, GOLD_THROUGH_LOAD, SILVER_THROUGH
+from tallylake.operators.joins import join_null_safe, possibly_among
 from tallylake.operators.merge import insert_missing, upsert
 from tallylake.plans import gold
 from tallylake.plans.gold import ACCOUNT_DAY
 from tallylake.plans.silver import silver_trades, unreadable_trades
+from tallylake.schemas import RESULT_SUM
 from tallylake.session import run_together
 from tallylake.sources import tables
 from tallylake.sources.bronze import last_id
 from tallylake.sources.exports import Exports
 from tallylake.sources.lakehouse import Lakehouse, Transaction
+from tallylake.sources.scratch import materialize, scratch_scope
+
+_REPORT_COLUMNS = """
+    account_id trades_added days_touched silver_rows daily_rows equity_rows type_rows
+    daily_pnl_sum type_pnl_sum drawdown_sum cumulative_sum
+""".split()
 
 
 def refresh_incrementally(lake: Lakehouse, exports: Exports) -> DataFrame:
@@ -32,26 +41,85 @@ def refresh_incrementally(lake: Lakehouse, exports: Exports) -> DataFrame:
     return refresh.post_load_report(lake, load)
 
 
+@scratch_scope()
 def catch_up(lake: Lakehouse) -> None:
     """Process what bronze has gained since the last run. The result equals a full rebuild."""
     if lake.snapshot().note(GOLD_THROUGH) is None:
         refresh.rebuild(lake)
         return
     with lake.transaction() as change:
-        unprocessed = lake.bronze.read().where(F.col("id") > change.note(GOLD_THROUGH))
+        bronze = lake.bronze
+        loads = bronze.load_count()
+        unprocessed = bronze.read_after(change.note(GOLD_THROUGH_LOAD), change.note(GOLD_THROUGH))
         if unprocessed.isEmpty():
+            lake.update_catalog()
             return
-        merge_silver(change, unprocessed)
-        silver, new_trades = change.read(tables.SILVER), silver_trades(unprocessed)
-        # Trade types and metrics cover an account's whole history, so each is one narrow scan.
-        run_together(
+        touched_days, _ = run_together(
             lake.spark,
-            lambda: upsert_daily(change, silver, new_trades),
-            lambda: refresh.rebuild_trade_types(change, silver),
+            lambda: materialize(silver_trades(unprocessed).select(ACCOUNT_DAY).distinct()),
+            lambda: merge_silver(change, unprocessed),
         )
-        repair_equity(change, new_trades)
-        refresh.rebuild_metrics(change, silver)
+        _update_gold(change, touched_days)
         change.set_note(GOLD_THROUGH, change.note(SILVER_THROUGH))
+        change.set_note(GOLD_THROUGH_LOAD, loads)
+
+
+def _update_gold(change: Transaction, touched_days: DataFrame) -> None:
+    """Recompute the touched accounts' rows. Other accounts' trades are never shuffled."""
+    subtotals = materialize(gold.subtotals(_of_accounts(change.read(tables.SILVER), touched_days)))
+
+    def days_and_metrics() -> None:
+        on_touched_days = join_null_safe(subtotals, touched_days, ACCOUNT_DAY, "left_semi")
+        upsert(change, tables.DAILY_PNL, gold.daily_pnl(on_touched_days))
+        repair_equity(change, touched_days)
+        daily = _of_accounts(change.read(tables.DAILY_PNL), touched_days)
+        equity = _of_accounts(change.read(tables.EQUITY_CURVE), touched_days)
+        upsert(
+            change, tables.PERFORMANCE_METRICS, gold.performance_metrics(subtotals, daily, equity)
+        )
+
+    run_together(
+        change.lake.spark,
+        days_and_metrics,
+        lambda: upsert(change, tables.TRADE_TYPE_PNL, gold.trade_type_pnl(subtotals)),
+    )
+
+
+def _of_accounts(rows: DataFrame, touched: DataFrame) -> DataFrame:
+    accounts = touched.select("account_id").distinct()
+    return possibly_among(rows, touched, "account_id").join(accounts, "account_id", "left_semi")
+
+
+def account_report(lake: Lakehouse, load: Load) -> DataFrame:
+    """Per account in silver: what the load added, its share of each table, and its metrics."""
+    published, is_new, rows = lake.snapshot(), F.col("id") > load.after_id, F.count("*")
+
+    def per_account(table: tables.Table, **figures: Column) -> DataFrame:
+        named = (figure.alias(name) for name, figure in figures.items())
+        return published.read(table).groupBy("account_id").agg(*named)
+
+    def total(result: str) -> Column:
+        return F.sum(result).cast(RESULT_SUM)
+
+    shares = [
+        per_account(
+            tables.SILVER,
+            silver_rows=rows,
+            trades_added=F.count_if(is_new),
+            days_touched=F.count_distinct(F.when(is_new, F.struct("trade_date"))),
+        ),
+        per_account(tables.DAILY_PNL, daily_rows=rows, daily_pnl_sum=total("daily_pnl")),
+        per_account(
+            tables.EQUITY_CURVE,
+            equity_rows=rows,
+            drawdown_sum=F.sum("drawdown_abs"),
+            cumulative_sum=F.sum("cumulative_pnl"),
+        ),
+        per_account(tables.TRADE_TYPE_PNL, type_rows=rows, type_pnl_sum=total("total_pnl")),
+    ]
+    report = reduce(lambda left, right: left.join(right, "account_id", "left"), shares)
+    metrics = published.read(tables.PERFORMANCE_METRICS)
+    return report.select(_REPORT_COLUMNS).join(metrics, "account_id", "left")
 
 
 def add_to_silver(change: Transaction, bronze_rows: DataFrame) -> None:
@@ -91,7 +159,7 @@ def repair_equity(change: Transaction, new_trades: DataFrame) -> DataFrame:
     The daily table must be up to date. The undated day is a curve's last, so it always changes.
     """
     starts = new_trades.groupBy("account_id").agg(F.min("trade_date").alias("repair_from"))
-    days = change.read(tables.DAILY_PNL).join(starts, "account_id", "left_semi")
+    days = _of_accounts(change.read(tables.DAILY_PNL), starts)
     date = F.col("trade_date")
     repaired = (
         gold.equity_curve(days)

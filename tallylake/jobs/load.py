@@ -6,19 +6,23 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallylake.errors import DataCheckError
 from tallylake.operators.merge import insert_missing
 from tallylake.plans import loading
 from tallylake.session import run_together
 from tallylake.sources import tables
-from tallylake.sources.bronze import last_id
+from tallylake.sources.bronze import Bronze
 from tallylake.sources.exports import Exports
 from tallylake.sources.lakehouse import Lakehouse, Transaction
-from tallylake.sources.scratch import materialize
+from tallylake.sources.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
+# A note of how many loads have been counted, how many trades they hold, and their highest id.
+_COUNTED = "bronze_counted"
+
 
 @dataclass(frozen=True)
 class Load:
@@ -29,42 +33,68 @@ class Load:
     after_id: int
 
 
+@scratch_scope()
 def load_exports(lake: Lakehouse, exports: Exports) -> Load:
-    """Quarantine what cannot be stored, record the pre-load report and append what is new.
+    """Quarantine what cannot be stored, add to the pre-load report and append what is new.
 
     Loading the same exports again adds nothing, so a failed run is simply repeated.
     """
     bronze = lake.bronze
     loads_before, stored = bronze.load_count(), bronze.read()
     with lake.transaction() as change:
-        offered, rows_before, after_id, _ = run_together(
+        (offered, new), (rows_before, last_id), _ = run_together(
             lake.spark,
-            lambda: loading.offered_rows(exports),
-            stored.count,
-            lambda: last_id(stored) or 0,
+            lambda: _offered_and_new(exports, stored),
+            lambda: _count_loads(change, bronze, loads_before),
             lambda: quarantine(change, exports),
         )
-        new = materialize(loading.new_rows(offered, stored))
-        report = loading.preload_report(exports.files, offered, new, stored)
-        change.replace(tables.PRELOAD_REPORT, report)
+        sizes = change.read(tables.BRONZE_SIZES)
+        report = loading.preload_report(exports.files, offered, new, sizes)
+        change.append(tables.PRELOAD_REPORT, report.withColumn("load_run", F.lit(change.version)))
+        change.merge_small_writes(tables.PRELOAD_REPORT)
 
-    load = Load(rows_before, new.count(), after_id)
+    load = Load(rows_before, new.count(), last_id or 0)
     log.info("%d trades are stored and %d are new", load.rows_before, load.rows_added)
     if load.rows_added:
-        bronze.append(loading.bronze_rows(exports, new, after_id), after_loads=loads_before)
-        _confirm_total(bronze.read(), load)
+        rows = loading.bronze_rows(exports, new, load.after_id)
+        if (added := lake.append_to_bronze(rows, loads_before).count()) != load.rows_added:
+            raise DataCheckError(f"Bronze holds {rows_before + added} trades after {load}.")
     return load
 
 
+def latest_preload_report(lake: Lakehouse) -> DataFrame:
+    """The rows that the latest load added to the pre-load report."""
+    report = lake.snapshot().read(tables.PRELOAD_REPORT)
+    return report.where(F.col("load_run") == report.agg(F.max("load_run")).scalar())
+
+
+def _offered_and_new(exports: Exports, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    offered = loading.offered_rows(exports)
+    return offered, materialize(loading.new_rows(offered, stored))
+
+
+def _count_loads(change: Transaction, bronze: Bronze, loads: int) -> tuple[int, int | None]:
+    """Bronze's size and highest id through so many loads. Each load is counted only once."""
+    counted, rows, last_id = change.note(_COUNTED, (None, 0, None))
+    if counted == loads:
+        return rows, last_id
+    if counted is None or counted < bronze.compacted.loads:
+        trades, store, rows = bronze.read(through_load=loads), change.replace, 0
+    else:
+        trades, store = bronze.read_paths(bronze.load_paths(counted, loads)), change.append
+    store(
+        tables.BRONZE_SIZES, loading.stored_sizes(trades).withColumn("through_load", F.lit(loads))
+    )
+    own = change.read(tables.BRONZE_SIZES).where(F.col("through_load") == loads)
+    added, last_id = own.agg(F.sum("stored"), F.greatest(F.max("last_id"), F.lit(last_id))).first()
+    change.merge_small_writes(tables.BRONZE_SIZES)
+    change.set_note(_COUNTED, [loads, rows := rows + (added or 0), last_id])
+    return rows, last_id
+
+
 def quarantine(change: Transaction, exports: Exports) -> None:
     """Keep what a load refuses: whole lines of text files, single cells of worksheets."""
     if exports.refused_lines is None:
         insert_missing(change, tables.REJECTED_CELLS, loading.rejected_cells(exports.rows))
     else:
         insert_missing(change, tables.REJECTED_LINES, exports.refused_lines)
-
-
-def _confirm_total(stored: DataFrame, load: Load) -> None:
-    total = stored.count()
-    if total != load.rows_before + load.rows_added:
-        raise DataCheckError(f"Bronze holds {total} trades after {load}.")

@@ -7,22 +7,23 @@ job's real writes there and returns what it stored. The data folder is never cha
 from __future__ import annotations
 
 from datetime import datetime
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.functions.times import time_literal
-from tallylake.jobs import current_trades, drill, incremental, load, refresh, setup
+from tallylake.jobs import compaction, current_trades, drill, incremental, load, refresh, setup
 from tallylake.operators.joins import join_null_safe
-from tallylake.plans import loading
+from tallylake.plans import gold, loading
 from tallylake.plans.gold import ACCOUNT_DAY, DAILY_SUMS
 from tallylake.plans.layers import Layers
 from tallylake.schemas import EXPORT_CELLS
 from tallylake.sources import csv_files, lines, tables
+from tallylake.sources.catalog import trial_prefix
 from tallylake.sources.exports import read_sheet_exports
 from tallylake.sources.inputs import read_input
 from tallylake.sources.lakehouse import Lakehouse
+from tallylake.sources.scratch import materialize
 
 # The incremental runs treat trades loaded from this moment on as new.
 CUTOFF = datetime(2026, 12, 1)
@@ -30,9 +31,10 @@ CUTOFF = datetime(2026, 12, 1)
 
 def create_lakehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up a lakehouse from the history, twice over, and list its tables with their sizes."""
-    lake, prefix = Lakehouse.temporary(spark), f"trial_{uuid4().hex}_"
-    for _ in range(2):
-        setup.set_up(lake, read_input(spark, data_dir, "bronze_trades"), prefix)
+    lake = Lakehouse.temporary(spark)
+    with trial_prefix(spark) as prefix:
+        for _ in range(2):
+            setup.set_up(lake, read_input(spark, data_dir, "bronze_trades"), prefix)
     return setup.table_totals(lake).drop("pnl")
 
 
@@ -47,6 +49,46 @@ def refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return drill.restart_drill(Lakehouse.trial(spark, data_dir), exports)
 
 
+def incremental_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the history, load the waiting workbooks and update the layers for those alone."""
+    lake = Lakehouse.trial(spark, data_dir)
+    refresh.rebuild(lake)
+    loaded = load.load_exports(lake, read_sheet_exports(spark, data_dir))
+    incremental.catch_up(lake)
+    return incremental.account_report(lake, loaded)
+
+
+def catalog_refresh_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per table and account, the rows that a SQL reader sees added or changed by a refresh."""
+    lake, exports = Lakehouse.trial(spark, data_dir), read_sheet_exports(spark, data_dir)
+    with trial_prefix(spark) as prefix:
+        setup.set_up(lake, catalog_prefix=prefix)
+        before = drill.read_by_name(spark, prefix)
+        refresh.refresh(lake, exports)
+        return drill.changes_between(before, drill.read_by_name(spark, prefix))
+
+
+def bronze_compaction(
+    spark: SparkSession, data_dir: str, target_bytes: int = compaction.TARGET_BYTES
+) -> DataFrame:
+    """Append the history month by month, merge the small files, and total each account's rows."""
+    lake, history = Lakehouse.temporary(spark), Layers(spark, data_dir).bronze
+    month = F.year("loaded_at") * 100 + F.month("loaded_at")
+    for loads, (number,) in enumerate(sorted(history.select(month).distinct().collect())):
+        lake.append_to_bronze(history.where(month == number), loads)
+    files = compaction.compact_bronze(lake, target_bytes)
+    accounts = lake.bronze.read().groupBy("account_id")
+    return accounts.agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("loaded_at", "source_file").alias("load_count"),
+        F.min("id").alias("first_id"),
+        F.max("id").alias("last_id"),
+        F.sum("net_pnl").alias("net_pnl"),
+        F.lit(files.files_before).cast("long").alias("files_before"),
+        F.lit(files.files_after).cast("long").alias("files_after"),
+    )
+
+
 def _csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_files.read_csv_files(spark.read, csv_files.csv_location(spark, data_dir))
 
@@ -83,7 +125,8 @@ def preload_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per waiting workbook, how many trades a load would refuse, skip and add."""
     exports, bronze = read_sheet_exports(spark, data_dir), Layers(spark, data_dir).bronze
     offered = loading.offered_rows(exports)
-    return loading.preload_report(exports.files, offered, loading.new_rows(offered, bronze), bronze)
+    new, sizes = loading.new_rows(offered, bronze), loading.stored_sizes(bronze)
+    return loading.preload_report(exports.files, offered, new, sizes)
 
 
 def bronze_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,7 +182,8 @@ def gold_trade_type_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_performance_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the daily and equity tables, then every account's performance summary."""
     with Lakehouse.temporary(spark).transaction() as change:
-        return refresh.rebuild_days_and_metrics(change, Layers(spark, data_dir).silver)
+        subtotals = materialize(gold.subtotals(Layers(spark, data_dir).silver))
+        return refresh.rebuild_days_and_metrics(change, subtotals)
 
 
 def _loaded_before(cutoff: datetime) -> Column:

@@ -21,11 +21,13 @@ from tallylake.sources import tables
 from tallylake.sources.bronze import last_id
 from tallylake.sources.exports import Exports
 from tallylake.sources.lakehouse import Lakehouse, Transaction
+from tallylake.sources.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
 # Notes that hold the highest bronze id each layer has processed.
 SILVER_THROUGH, GOLD_THROUGH = "silver_through_id", "gold_through_id"
+GOLD_THROUGH_LOAD = "gold_through_load"
 SILVER_REBUILT, PUBLISHED = "silver is rebuilt", "silver and gold are published"
 
 
@@ -38,17 +40,22 @@ def refresh(
     return post_load_report(lake, load)
 
 
+@scratch_scope()
 def rebuild(lake: Lakehouse, on_step: Callable[[str], None] = log.info) -> None:
     """Replace silver, its quarantine and the four gold tables together."""
     with lake.transaction() as change:
-        silver = rebuild_silver(change, lake.bronze.read())
+        bronze = lake.bronze
+        loads = bronze.load_count()
+        silver = rebuild_silver(change, bronze.read(through_load=loads))
         on_step(SILVER_REBUILT)
+        subtotals = materialize(gold.subtotals(silver))
         run_together(
             lake.spark,
-            lambda: rebuild_days_and_metrics(change, silver),
-            lambda: rebuild_trade_types(change, silver),
+            lambda: rebuild_days_and_metrics(change, subtotals),
+            lambda: rebuild_trade_types(change, subtotals),
         )
         change.set_note(GOLD_THROUGH, change.note(SILVER_THROUGH))
+        change.set_note(GOLD_THROUGH_LOAD, loads)
     on_step(PUBLISHED)
 
 

@@ -11,29 +11,31 @@ from tallylake.jobs.refresh import rebuild
 from tallylake.operators.checks import require_unique
 from tallylake.schemas import RESULT_SUM
 from tallylake.sources import tables
-from tallylake.sources.catalog import register_tables
 from tallylake.sources.lakehouse import Lakehouse
 
 # What the realised result is called in the tables that hold one.
 _RESULT_COLUMNS = "net_pnl", "daily_pnl", "total_pnl"
 
 
-def set_up(lake: Lakehouse, history: DataFrame | None = None, catalog_prefix: str = "") -> None:
+def set_up(
+    lake: Lakehouse, history: DataFrame | None = None, catalog_prefix: str | None = None
+) -> None:
     """Create whatever is missing of the namespaces and their six tables. Safe to repeat.
 
     ``history`` is any DataFrame with bronze's columns, such as the trades of an earlier system. It
-    is copied in unchanged if bronze is still empty, and ignored otherwise.
+    is copied in unchanged if bronze is still empty, and ignored otherwise. From then on every job
+    keeps the names in the catalog current.
     """
     bronze, published = lake.bronze, lake.snapshot()
     if history is not None and bronze.is_empty():
         # Bronze is never corrected, so bad ids have to be caught before they enter it.
         require_unique(history, ["id"], "the history")
-        bronze.append(history, after_loads=0)
+        lake.append_to_bronze(history, after_loads=0)
         rebuild(lake)
     elif not all(published.has(table) for table in tables.SILVER_AND_GOLD):
         require_unique(bronze.read(), ["id"], bronze.name)
         rebuild(lake)
-    register_tables(lake, catalog_prefix)
+    lake.name_tables(catalog_prefix)
 
 
 def table_totals(lake: Lakehouse) -> DataFrame:

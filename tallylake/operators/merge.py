@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallylake.operators.joins import join_null_safe
 from tallylake.sources.lakehouse import Transaction
@@ -13,11 +14,29 @@ from tallylake.sources.tables import Table
 
 
 def insert_missing(change: Transaction, table: Table, rows: DataFrame) -> None:
-    """Append the rows whose key is not stored yet. No stored file is rewritten."""
+    """Append the rows whose key is not stored yet.
+
+    Only the stored rows within their range of the first key column are read, which for rising ids
+    is none. Stored files are rewritten only once many small appends have gathered.
+    """
     if not change.has(table):
         change.append(table, rows)
-    elif touched := table.partitions_of(rows):
-        change.append(table, _without_keys(rows, change.read(table, touched), table))
+        return
+    adopt_layout(change, table)
+    lead = F.col(table.key[0])
+    touched, low, high = rows.agg(
+        F.collect_set(table.partition_folder), F.min(lead), F.max(lead)
+    ).first()
+    if touched:
+        nearby = change.read(table, touched).where(lead.between(low, high) | lead.isNull())
+        change.append(table, without_keys(rows, nearby, table))
+        change.merge_small_writes(table)
+
+
+def adopt_layout(change: Transaction, table: Table) -> None:
+    """Rewrite a stored table that was partitioned another way, such as into fewer buckets."""
+    if change.has(table) and not change.has_layout(table):
+        change.replace(table, change.read(table))
 
 
 def merge(
@@ -32,6 +51,7 @@ def merge(
     """
     # A streaming aggregate's own session has no adaptive execution, which the write relies on.
     rows = materialize(rows, change.lake.spark)
+    adopt_layout(change, table)
     if not change.has(table):
         change.replace(table, rows)
     elif touched := table.partitions_of(rows):
@@ -43,10 +63,11 @@ def upsert(change: Transaction, table: Table, rows: DataFrame) -> DataFrame:
     """Insert the rows, replacing any stored row with the same key, and return them."""
 
     def overlay(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return _without_keys(stored, new, table).unionByName(new)
+        return without_keys(stored, new, table).unionByName(new)
 
     return merge(change, table, rows, overlay)
 
 
-def _without_keys(rows: DataFrame, others: DataFrame, table: Table) -> DataFrame:
+def without_keys(rows: DataFrame, others: DataFrame, table: Table) -> DataFrame:
+    """The rows whose key, by the table's definition, none of the others has."""
     return join_null_safe(rows, others.select(*table.key), table.key, "left_anti")

@@ -2,8 +2,12 @@
 
 Trades are only ever aggregated, with a partial step before the shuffle. Windows run over an
 account's days, which the calendar bounds however many trades the account has.
+
+The functions take silver, or its ``subtotals`` so that one pass over the trades feeds all tables.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -37,9 +41,47 @@ def days_so_far(*book: str) -> WindowSpec:
     return day_order(*book).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def _outcome_counts() -> list[Column]:
-    names = {WIN: "wins", LOSS: "losses", BREAKEVEN: "breakevens"}
-    return [totals.outcome_count(outcome).alias(name) for outcome, name in names.items()]
+@cache
+def _sums() -> dict[str, Column]:
+    """What adds up over any split of the trades."""
+    outcomes = {"wins": WIN, "losses": LOSS, "breakevens": BREAKEVEN}
+    return {
+        "total_trades": F.count("*"),
+        "net_pnl": F.sum("net_pnl"),
+        **{name: totals.outcome_count(outcome) for name, outcome in outcomes.items()},
+        "gross_profit": totals.gross_profit(),
+        "gross_loss": totals.gross_loss(),
+        "priced_trades": F.count("net_pnl"),
+        "gaining_trades": totals.gaining_trades(),
+        "losing_trades": totals.losing_trades(),
+    }
+
+
+def _is_subtotals(rows: DataFrame) -> bool:
+    return "first_opened" in rows.columns
+
+
+def _totalled(rows: DataFrame, by: list[str], **more: Column) -> DataFrame:
+    """The sums and the highest balance per group, from trades or from subtotals."""
+    figures = _sums() | {"eod_balance": F.max("balance")}
+    if _is_subtotals(rows):
+        figures = {name: F.sum(name).cast(rows.schema[name].dataType) for name in _sums()}
+        figures["eod_balance"] = F.max("eod_balance")
+    return rows.groupBy(by).agg(*(figure.alias(name) for name, figure in (figures | more).items()))
+
+
+def _first_trade(rows: DataFrame) -> dict[str, Column]:
+    """The balance after a group's earliest opened trade, and that trade's place in the order."""
+    undated_last = F.coalesce("opening_time", F.lit(f"{LAST_READABLE_YEAR + 1}").cast(TIME))
+    balance, order = "balance", time_order(undated_last, F.col("id"))
+    if _is_subtotals(rows):
+        balance, order = "starting_balance", "first_opened"
+    return {"starting_balance": F.min_by(balance, order), "first_opened": F.min(order)}
+
+
+def subtotals(silver: DataFrame) -> DataFrame:
+    """All that gold needs from the trades, per account, day and trade type."""
+    return _totalled(silver, [*ACCOUNT_DAY, "trade_type"], **_first_trade(silver))
 
 
 def daily_totals(silver: DataFrame) -> DataFrame:
@@ -47,14 +89,8 @@ def daily_totals(silver: DataFrame) -> DataFrame:
 
     ``eod_balance`` is the day's highest balance, not its last; ``closing_equity_curve`` has that.
     """
-    return silver.groupBy(ACCOUNT_DAY).agg(
-        totals.total_trades(),
-        F.sum("net_pnl").alias("daily_pnl"),
-        *_outcome_counts(),
-        totals.gross_profit().alias("gross_profit"),
-        totals.gross_loss().alias("gross_loss"),
-        F.max("balance").alias("eod_balance"),
-    )
+    days = _totalled(silver, ACCOUNT_DAY).withColumnRenamed("net_pnl", "daily_pnl")
+    return days.select(*ACCOUNT_DAY, *DAILY_SUMS, "eod_balance")
 
 
 def daily_pnl(silver: DataFrame) -> DataFrame:
@@ -89,17 +125,7 @@ def trade_statistics(silver: DataFrame, by: list[str], **more: Column) -> DataFr
 
     Expectancy is in R, the average negative result. ``gross_loss`` is positive here.
     """
-    sums = silver.groupBy(by).agg(
-        totals.total_trades(),
-        F.sum("net_pnl").alias("net_pnl"),
-        *_outcome_counts(),
-        totals.gross_profit().alias("gross_profit"),
-        F.abs(totals.gross_loss()).alias("gross_loss"),
-        F.count("net_pnl").alias("priced_trades"),
-        totals.gaining_trades().alias("gaining_trades"),
-        totals.losing_trades().alias("losing_trades"),
-        *(aggregate.alias(name) for name, aggregate in more.items()),
-    )
+    sums = _totalled(silver, by, **more).withColumn("gross_loss", F.abs("gross_loss"))
     trades, wins = F.col("total_trades"), F.col("wins")
     profit, loss = F.col("gross_profit"), F.col("gross_loss")
     average_gain = or_zero(ratio(profit, F.col("gaining_trades")))
@@ -149,11 +175,7 @@ def risk_ratios(places: int) -> dict[str, Column]:
 
 def performance_metrics(silver: DataFrame, daily: DataFrame, equity: DataFrame) -> DataFrame:
     """One summary row per account. Returns are measured on the balance after its first trade."""
-    undated_last = F.coalesce("opening_time", F.lit(f"{LAST_READABLE_YEAR + 1}").cast(TIME))
-    opening_order = time_order(undated_last, F.col("id"))
-    trades = trade_statistics(
-        silver, ["account_id"], starting_balance=F.min_by("balance", opening_order)
-    )
+    trades = trade_statistics(silver, ["account_id"], **_first_trade(silver))
     days = daily.groupBy("account_id").agg(
         F.count("trade_date").alias("trading_days"),
         sharpe_ratio(F.col("daily_pnl")).alias("sharpe_ratio"),

@@ -32,12 +32,17 @@ class Layers:
         self._data_dir = data_dir
         self._published = Lakehouse(spark, data_dir).snapshot()
 
+    @property
+    def is_stored(self) -> bool:
+        """Whether silver is read from a published table instead of being derived."""
+        return self._published.has(tables.SILVER)
+
     def parse_once(self, *more_columns: str) -> Layers:
         """Prepare for a report that passes over the trades several times.
 
         Unless silver is stored, its core columns and the named ones go to a scratch table.
         """
-        if not self._published.has(tables.SILVER):
+        if not self.is_stored:
             self.silver = materialize(self.silver.select(*_CORE_COLUMNS, *more_columns))
         return self
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.cells import all_numbers_fit, cell_fault, typed_numbers
 from tallylake.functions.times import time_literal, utc_now
-from tallylake.operators.joins import join_null_safe
+from tallylake.operators.joins import join_null_safe, possibly_among
 from tallylake.operators.running import PREVIOUS_ROW, running_sum, with_running
 from tallylake.operators.skew import HotKeys
 from tallylake.schemas import BRONZE, NUMBER_CELLS
@@ -69,17 +69,15 @@ def offered_rows(exports: Exports) -> DataFrame:
 
 
 def new_rows(offered: DataFrame, bronze: DataFrame) -> DataFrame:
-    """``file_id`` and ``row_id`` of the rows to append. Repeats within one file all load."""
+    """``file_id`` and ``row_id`` of the rows to append. Repeats within one file all load.
+
+    Bronze's order ids are scanned, but only those that the batch may offer are shuffled.
+    """
     loadable = offered.where("is_loadable")
     first_offers = loadable.groupBy("order_key").agg(
         F.min(F.struct(*FILE_ORDER))["file_id"].alias("file_id")
     )
-    # When the batch is small, Spark applies this semi join while it scans bronze.
-    stored = (
-        bronze.select(_order_key())
-        .distinct()
-        .join(loadable.select("order_key").distinct(), "order_key", "left_semi")
-    )
+    stored = possibly_among(bronze.select(_order_key()), loadable, "order_key").distinct()
     new_orders = first_offers.join(stored, "order_key", "left_anti")
     new = loadable.join(new_orders, ["order_key", "file_id"], "left_semi")
     return new.select("file_id", "row_id")
@@ -97,16 +95,27 @@ def bronze_rows(exports: Exports, new: DataFrame, after_id: int) -> DataFrame:
     )
 
 
+def stored_sizes(bronze: DataFrame) -> DataFrame:
+    """Per account, how many of these trades are ``stored``, and the ``last_id`` among them."""
+    return bronze.groupBy("account_id").agg(
+        F.count("*").alias("stored"), F.max("id").alias("last_id")
+    )
+
+
 def preload_report(
-    files: DataFrame, offered: DataFrame, new: DataFrame, bronze: DataFrame
+    files: DataFrame, offered: DataFrame, new: DataFrame, account_sizes: DataFrame
 ) -> DataFrame:
-    """Per file, what its load finds: rows refused, skipped and new, and the account's size."""
+    """Per file, what its load finds: rows refused, skipped and new, and the account's size.
+
+    ``account_sizes`` has counts of ``stored`` trades that add up per account.
+    """
     sizes = offered.groupBy("file_id").agg(
         F.count("*").alias("total_in_file"),
         F.count_if(~F.col("is_loadable")).alias("total_rejected"),
     )
     added = new.groupBy("file_id").agg(F.count("*").alias("total_new"))
-    stored = bronze.groupBy("account_id").agg(F.count("*").alias("stored"))
+    stored = possibly_among(account_sizes, files, "account_id")
+    stored = stored.groupBy("account_id").agg(F.sum("stored").alias("stored"))
     counts = files.join(sizes, "file_id", "left").join(added, "file_id", "left").fillna(0)
     queue = with_running(
         counts, HotKeys.of(files), FILE_ORDER, added_before=running_sum("total_new", PREVIOUS_ROW)

@@ -13,7 +13,7 @@ from tallylake.functions.ratios import or_zero, ratio, rounded, rounded_ratio
 from tallylake.functions.risk import sharpe_ratio
 from tallylake.functions.times import time_order
 from tallylake.operators.skew import HotKeys
-from tallylake.plans.gold import deepest_drawdowns, risk_ratios
+from tallylake.plans.gold import ACCOUNT_DAY, deepest_drawdowns, risk_ratios
 from tallylake.report.calendar import on_calendar
 from tallylake.report.views import for_every_view, is_selected, within_dates
 from tallylake.schemas import BALANCE, RESULT_SUM
@@ -31,11 +31,9 @@ def view_measures(
     views: DataFrame, silver: DataFrame, daily: DataFrame, equity: DataFrame, hot: HotKeys
 ) -> DataFrame:
     """All measures, one row per view."""
-    daily, equity = (
-        views.join(days, "account_id").where(within_dates()) for days in (daily, equity)
-    )
+    days = views.join(_stacked(daily, equity), "account_id").where(within_dates())
     sums = for_every_view(views, _summed(_view_trades(views, silver, hot), ["view_id"]))
-    return _all_measures(sums, daily, equity, ["view_id"])
+    return _all_measures(sums, days, ["view_id"])
 
 
 def view_core_measures(views: DataFrame, silver: DataFrame, hot: HotKeys) -> DataFrame:
@@ -74,7 +72,7 @@ def period_measures(
         .withColumns(_risk_units_over(Window.partitionBy("account_id")))
         .where(F.col("total_trades") > 0)
     )
-    return _all_measures(sums, on_calendar(daily, calendar), on_calendar(equity, calendar), period)
+    return _all_measures(sums, on_calendar(_stacked(daily, equity), calendar), period)
 
 
 def _view_trades(views: DataFrame, silver: DataFrame, hot: HotKeys) -> DataFrame:
@@ -124,12 +122,17 @@ def _summed(trades: DataFrame, by: list[str]) -> DataFrame:
     return trades.groupBy(by).agg(*(total.alias(name) for name, total in sums.items()))
 
 
-def _all_measures(sums: DataFrame, daily: DataFrame, equity: DataFrame, by: list[str]) -> DataFrame:
+def _stacked(daily: DataFrame, equity: DataFrame) -> DataFrame:
+    """Both day tables as one, to be filtered once. Each aggregate skips the other table's nulls."""
+    drawdowns = equity.select(*ACCOUNT_DAY, "drawdown_pct", "drawdown_abs")
+    return daily.select(*ACCOUNT_DAY, "daily_pnl").unionByName(drawdowns, allowMissingColumns=True)
+
+
+def _all_measures(sums: DataFrame, days: DataFrame, by: list[str]) -> DataFrame:
     sharpe = sharpe_ratio(F.col("daily_pnl")).alias("sharpe_ratio")
     return (
         sums.fillna(0, "trading_days")
-        .join(daily.groupBy(by).agg(sharpe), by, "left")
-        .join(equity.groupBy(by).agg(*deepest_drawdowns()), by, "left")
+        .join(days.groupBy(by).agg(sharpe, *deepest_drawdowns()), by, "left")
         .withColumns(_core_measures() | risk_ratios(_PLACES))
         .select(*by, *CORE_MEASURES, *RISK_MEASURES)
     )

@@ -1,14 +1,19 @@
 """The report's tables and visuals for a data folder."""
 
+from datetime import date
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallylake.jobs.refresh import rebuild
+from tallylake.jobs.refresh import rebuild, rebuild_silver
 from tallylake.plans.layers import Layers
 from tallylake.report import (
     accounts,
     calendar,
     dashboard,
     enrichment,
+    export,
     grading,
     measures,
     security,
@@ -16,7 +21,14 @@ from tallylake.report import (
     verdict,
     views,
 )
+from tallylake.report.lookups import TradeFilter, find_trades
 from tallylake.sources.lakehouse import Lakehouse
+from tallylake.sources.scratch import scratch_folder
+
+_LOOKUP_COLUMNS = """
+    id account_id order_id trade_date direction trade_outcome trade_type trade_duration_hours
+    net_pnl
+""".split()
 
 
 def report_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,17 +38,68 @@ def report_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.refresh_report_model(lake)
 
 
+def _stored_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A lakehouse's published silver, or silver as a refresh of the data folder would store it."""
+    layers = Layers(spark, data_dir)
+    if layers.is_stored:
+        return layers.silver
+    with Lakehouse.temporary(spark).transaction() as change:
+        return rebuild_silver(change, layers.bronze)
+
+
 def silver_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report's eight columns for every trade, once silver has passed its cross-check."""
-    silver = Layers(spark, data_dir).parse_once("trade_duration_hours").silver
-    trades = enrichment.enriched_trades(silver)
-    enrichment.require_agreement(trades)
+    """The report's eight columns for every trade. Stored silver must first pass its cross-check."""
+    layers = Layers(spark, data_dir)
+    trades = enrichment.enriched_trades(layers.silver)
+    if layers.is_stored:
+        enrichment.require_agreement(trades)
     return trades.select("id", "account_id", "trade_date", *enrichment.report_columns())
 
 
 def silver_cross_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per account, how often silver's duration, type and outcome differ from fresh ones."""
-    return enrichment.cross_check(enrichment.enriched_trades(Layers(spark, data_dir).silver))
+    """Per account, how often stored silver's duration, type and outcome differ from fresh ones.
+
+    This finds rows that were written under older rules, changed by hand or damaged in storage.
+    """
+    return enrichment.cross_check(enrichment.enriched_trades(_stored_silver(spark, data_dir)))
+
+
+def silver_selective_reads(
+    spark: SparkSession, data_dir: str, day: date = date(2026, 3, 12)
+) -> DataFrame:
+    """Eight look-ups in stored silver: the last trade, a day, its month, the largest account."""
+    silver = _stored_silver(spark, data_dir)
+    sizes = silver.groupBy("account_id").agg(
+        F.count("*").alias("trades"), F.max("id").alias("last")
+    )
+    largest = F.min_by("account_id", F.struct(-F.col("trades"), "account_id"))
+    last_id, account_id = sizes.agg(F.max("last"), largest).first()
+    in_account = partial(TradeFilter, account_id=account_id)
+    lookups = {
+        "id": TradeFilter(id=last_id),
+        "date": TradeFilter(trade_date=day),
+        "month": TradeFilter(month=day),
+        "account": in_account(),
+        "direction": in_account(direction="Sell"),
+        "outcome": in_account(trade_outcome="Win"),
+        "type": in_account(trade_type="Scalp"),
+        "duration": in_account(min_hours=12, max_hours=36),
+    }
+    found = (
+        find_trades(silver, wanted).select(F.lit(name).alias("lookup"), *_LOOKUP_COLUMNS)
+        for name, wanted in lookups.items()
+    )
+    return reduce(DataFrame.unionByName, found)
+
+
+def gold_ordered_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export gold as ordered CSV files to a scratch folder, and list the written lines."""
+    lake, folder = Lakehouse(spark, data_dir), scratch_folder(spark)
+    if not Layers(spark, data_dir).is_stored:
+        rebuild(lake := Lakehouse.trial(spark, data_dir))
+    published = lake.snapshot()
+    export.export_gold(published, folder)
+    return export.exported_lines(published, folder)
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:

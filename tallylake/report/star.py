@@ -29,6 +29,7 @@ REPORT_TYPES = {
     "closing_price": "double",
     "trade_duration_hours": "double",
 }
+_NO_DAY = 2**31 - 1
 _IMPORTED_GOLD = (
     (tables.DAILY_PNL, tables.REPORT_DAILY_PNL),
     (tables.EQUITY_CURVE, tables.REPORT_EQUITY_CURVE),
@@ -112,7 +113,10 @@ def trade_facts(
     trade_types: DataFrame,
     metrics: DataFrame,
 ) -> DataFrame:
-    """The star flattened: each trade beside the totals of its day, its type and its account."""
+    """The star flattened: each trade beside the totals of its day, its type and its account.
+
+    The totals are joined first, which gives at most three rows a day, and meet the trades once.
+    """
     days = daily.select(
         "account_id",
         "trade_date",
@@ -131,10 +135,17 @@ def trade_facts(
         F.col("profit_factor").alias("account_profit_factor"),
     )
     trades = silver.select("id", "account_id", "trade_date", "trade_type", "net_pnl")
-    hot = HotKeys.of(trades)
-    facts = hot.join(trades, days, ["trade_date"], "left")
-    facts = hot.join(facts, types.join(accounts, "account_id"), ["trade_type"], "left")
-    totals = [name for name in facts.columns if name not in trades.columns]
+    # The undated day links its trades to their type's totals, but has none of its own to show.
+    is_dated = F.col("trade_date").isNotNull()
+    days = days.withColumns({name: F.when(is_dated, F.col(name)) for name in days.columns[2:]})
+    gold = days.join(types.join(accounts, "account_id"), "account_id")
+    totals = [name for name in gold.columns if name not in trades.columns]
+    day = {"day": F.coalesce(F.unix_date("trade_date"), F.lit(_NO_DAY))}
+    facts = HotKeys.of(trades).join(
+        trades.withColumns(day), gold.withColumns(day).drop("trade_date"), [
+            "day", "trade_type"
+        ], "left"
+    )
     return on_calendar(facts, calendar, "left").select(
         *trades.columns, "month_sort", "quarter", "day_name", *totals
     )

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from functools import reduce
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,59 +17,114 @@ from tallylake.sources.paths import FILES_OF_ANY_AGE, ClusterPath, as_glob
 _LOAD_FOLDER = "load-{:08d}"
 
 
+class Compacted(NamedTuple):
+    """The files and folders, below the layer's own, that stand in for the first so many loads."""
+
+    loads: int = 0
+    paths: tuple[str, ...] | list[str] = ()
+
+    @property
+    def later_loads(self) -> str:
+        """A SQL filter on the folder of all loads. Spark applies it to whole files."""
+        return f"int(regexp_extract(_metadata.file_path, 'load-([0-9]+)/[^/]*$')) > {self.loads}"
+
+
 class Bronze:
     """Plain Parquet with one folder per load, optionally on top of an existing history.
 
     A load is written aside and renamed into place, so batch readers and file streams see all of
-    it or none of it. Nothing that is in place is ever changed.
+    it or none of it. Nothing that is in place is ever changed; compaction writes elsewhere.
     """
 
     name = "bronze.trades"
 
-    def __init__(self, spark: SparkSession, layer: ClusterPath, history: str | None) -> None:
+    def __init__(
+        self, spark: SparkSession, layer: ClusterPath, history: str | None, compacted: Compacted
+    ) -> None:
         self._spark = spark
-        self._layer = layer
+        self.layer = layer
         self.loads = layer / "trades"
         self.history = history
+        self.compacted = compacted
 
     def load_count(self) -> int:
         """How many loads have been appended."""
-        return self.loads.count_numbered(_LOAD_FOLDER)
+        return self.loads.count_numbered(_LOAD_FOLDER, at_least=self.compacted.loads)
 
     def is_empty(self) -> bool:
         """Whether there is neither a history nor a load."""
         return not self.history and not self.load_count()
 
-    def read(self, with_history: bool = True) -> DataFrame:
+    def load_paths(self, after: int, through: int) -> list[str]:
+        """The folders of a range of loads, below the layer's own."""
+        return [f"trades/{_LOAD_FOLDER.format(load + 1)}" for load in range(after, through)]
+
+    def paths(self, through_load: int) -> list[str]:
+        """The files and folders that now hold the loads up to that one."""
+        return [*self.compacted.paths, *self.load_paths(self.compacted.loads, through_load)]
+
+    def read(self, with_history: bool = True, through_load: int | None = None) -> DataFrame:
         """The trades stored at this moment. Later loads do not show up in the result."""
         # Naming the loads matters: Spark takes any two scans of one folder for the same data.
-        loads = [f"{self.loads}/load-*"] if self.load_count() else []
-        locations = [self.history, *loads] if self.history and with_history else loads
+        loads = self.load_count() if through_load is None else through_load
+        return self.read_paths(self.paths(loads), with_history)
+
+    def read_paths(self, paths: list[str], with_history: bool = False) -> DataFrame:
+        """The trades in some files or folders below the layer's own."""
+        locations = [f"{self.layer}/{path}" for path in paths]
+        if self.history and with_history:
+            locations.append(self.history)
         if not locations:
             return self._spark.createDataFrame([], BRONZE).limit(0)
         reader = self._spark.read.schema(BRONZE).option("recursiveFileLookup", True)
         return reader.parquet(*locations)
 
-    def stream(self, max_batch_bytes: int | None = None) -> DataFrame:
+    def read_after(self, loads: int | None, trade_id: int | None) -> DataFrame:
+        """The trades above an id, all of which came after so many loads; all trades without an id.
+
+        The earlier loads are not opened, unless a compaction has mixed them with later ones.
+        """
+        if trade_id is None:
+            return self.read()
+        apart = loads is not None and loads >= self.compacted.loads
+        rows = self.read_paths(self.load_paths(loads, self.load_count())) if apart else self.read()
+        return rows.where(F.col("id") > trade_id)
+
+    def stream(self, reader_name: str, max_batch_bytes: int | None = None) -> DataFrame:
         """All trades, stored and future, as a stream.
 
-        Without a size limit every micro-batch holds whole loads, in the order of their ids.
+        A reader starts from the files that were current when it first asked and follows the loads
+        from there, so a later compaction brings it nothing new. Without a size limit every
+        micro-batch holds whole loads, in the order of their ids.
         """
+        pin = self.layer / f"_readers/{reader_name}.json"
+        if not pin.exists():
+            pin.publish_text(json.dumps(self.compacted))
+        start = Compacted(*json.loads(pin.read_text()))
+
         reader = self._spark.readStream.schema(BRONZE).option("recursiveFileLookup", True)
         reader = reader.options(**FILES_OF_ANY_AGE)
         if max_batch_bytes:
             reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
         self.loads.make_folder()
-        loads = reader.parquet(str(self.loads))
-        return loads.unionByName(reader.parquet(as_glob(self.history))) if self.history else loads
-
-    def append(self, rows: DataFrame, after_loads: int) -> None:
-        """Add the rows as one load, provided bronze still holds exactly ``after_loads`` loads."""
-        pending = self._layer / f"_pending/{uuid4().hex}"
+        parts = [reader.parquet(str(self.loads))]
+        if start.paths:
+            parts = [
+                parts[0].where(start.later_loads), reader.parquet(self.layer.any_of(start.paths))
+            ]
+        if self.history:
+            parts.append(reader.parquet(as_glob(self.history)))
+        return reduce(DataFrame.unionByName, parts)
+
+    def append(self, rows: DataFrame, after_loads: int) -> DataFrame:
+        """Add the rows as one load and return it, provided bronze holds ``after_loads`` loads."""
+        pending = self.layer / f"_pending/{uuid4().hex}"
         rows.to(BRONZE).write.parquet(str(pending))
         self.loads.make_folder()
-        if not pending.rename_if_free(self.loads / _LOAD_FOLDER.format(after_loads + 1)):
+        (path,) = self.load_paths(after_loads, after_loads + 1)
+        if not pending.rename_if_free(self.layer / path):
             raise ConcurrentWriteError(f"Another load reached {self.loads} first.")
+        return self.read_paths([path])
 
 
 def last_id(trades: DataFrame) -> int | None:

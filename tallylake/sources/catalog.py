@@ -1,59 +1,115 @@
-"""SQL access to a lakehouse: ``SELECT * FROM gold.daily_pnl``."""
+"""SQL access to a lakehouse: ``SELECT * FROM gold.daily_pnl``.
+
+Each table is a view of the files of one version. A catalog changes one view at a time, so where
+several must move together, each first gets both its old and its new rows behind a test of the
+one-row view ``gold.published``. Changing that view is the switch, and the tests are then removed.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import TYPE_CHECKING
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from tallylake.schemas import BRONZE
-from tallylake.sources.lakehouse import Lakehouse, Snapshot
+from tallylake.sources.bronze import Bronze
 
-MEDALLION_LAYERS = "bronze", "silver", "gold"
+if TYPE_CHECKING:
+    from tallylake.sources.lakehouse import Snapshot
 
+MEDALLION_LAYERS = "bronze", "silver", "gold"
+_SWITCH = "gold.published"
 
-def register_tables(lake: Lakehouse, prefix: str = "") -> None:
-    """Put the lakehouse into the session's catalog, one namespace per layer.
 
-    The derived tables become views that are all pinned to the latest version; call this again to
-    move on to a newer one. A prefix keeps the namespaces of several lakehouses apart.
-    """
-    spark, snapshot, bronze = lake.spark, lake.snapshot(), lake.bronze
-    names = snapshot.table_names()
+def show_version(new: Snapshot, settled: Snapshot, prefix: str) -> None:
+    """Make the catalog's names read ``new``. ``settled`` is the last version that they all read."""
+    lake, spark, switch = new.lake, new.lake.spark, prefix + _SWITCH
+    old = lake.snapshot(spark.table(switch).first()[0] if spark.catalog.tableExists(switch) else 0)
+    names = [
+        name for name in new.table_names() if not old.note(
+            name
+        ) == settled.note(name) == new.note(name)
+    ]
     for layer in {*MEDALLION_LAYERS, *(name.partition(".")[0] for name in names)}:
         # A namespace has a folder of its own, so that dropping it cannot take any data along.
         location = _literal(f"{lake.root}/_namespaces/{layer}")
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {prefix}{layer} LOCATION {location}")
+    if not old.version or old.bronze_layout != new.bronze_layout:
+        _show_bronze(spark, new.bronze, prefix)
+
+    selects = {name: _select(new, name) for name in names}
+    moving = [name for name in names if old.note(name)]
+    if len(moving) > 1:
+        is_new = f"(SELECT version FROM {switch}) >= {new.version}"
+        for name in moving:
+            before = f"SELECT * FROM ({_select(old, name)}) WHERE NOT {is_new}"
+            after = f"SELECT * FROM ({selects[name]}) WHERE {is_new}"
+            _point(spark, prefix + name, f"{before} UNION ALL {after}")
+    for name in names if len(moving) <= 1 else set(names) - set(moving):
+        _point(spark, prefix + name, selects.pop(name))
+    _point(spark, switch, f"SELECT * FROM VALUES ({new.version}L) AS published(version)")
+    for name, select in selects.items():
+        _point(spark, prefix + name, select)
+
+
+def show_new_loads(spark: SparkSession, prefix: str) -> None:
+    """Make the session list bronze's files afresh."""
+    if spark.catalog.tableExists(loaded := f"{prefix}{Bronze.name}_loaded"):
+        spark.catalog.refreshTable(loaded)
 
-    trades = prefix + bronze.name
-    bronze.loads.make_folder()
-    if bronze.history:
-        _register_bronze_folder(spark, f"{trades}_history", bronze.history)
-        _register_bronze_folder(spark, f"{trades}_loaded", str(bronze.loads))
-        both = f"SELECT * FROM {trades}_history UNION ALL SELECT * FROM {trades}_loaded"
-        spark.sql(f"CREATE OR REPLACE VIEW {trades} AS {both}")
-    else:
-        _register_bronze_folder(spark, trades, str(bronze.loads))
 
-    for name in names:
-        spark.sql(f"CREATE OR REPLACE VIEW {prefix}{name} AS {_select(snapshot, name)}")
+@contextmanager
+def trial_prefix(spark: SparkSession) -> Iterator[str]:
+    """A new prefix for the namespaces of a trial lakehouse, which leave the catalog afterwards."""
+    prefix = f"trial_{uuid4().hex}_"
+    try:
+        yield prefix
+    finally:
+        for (namespace,) in spark.sql(f"SHOW SCHEMAS LIKE '{prefix}*'").collect():
+            spark.sql(f"DROP SCHEMA {namespace} CASCADE")
 
 
-def _register_bronze_folder(spark: SparkSession, name: str, location: str) -> None:
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({BRONZE.toDDL()}) USING parquet "
-        f"OPTIONS (recursiveFileLookup true) LOCATION {_literal(location)}"
-    )
-    spark.catalog.refreshTable(name)
+def _point(spark: SparkSession, view: str, select: str) -> None:
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS {select}")
+
+
+def _show_bronze(spark: SparkSession, bronze: Bronze, prefix: str) -> None:
+    def declared(suffix: str, location: str) -> str:
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {prefix}{bronze.name}_{suffix} ({BRONZE.toDDL()}) "
+            f"USING parquet OPTIONS (recursiveFileLookup true) LOCATION {_literal(location)}"
+        )
+        return f"SELECT * FROM {prefix}{bronze.name}_{suffix}"
+
+    bronze.loads.make_folder()
+    parts = [declared("loaded", str(bronze.loads))]
+    if bronze.compacted.paths:
+        merged = _files(BRONZE, bronze.layer.any_of(bronze.compacted.paths))
+        parts = [f"{parts[0]} WHERE {bronze.compacted.later_loads}", merged]
+    if bronze.history:
+        parts.append(declared("history", bronze.history))
+    _point(spark, prefix + bronze.name, " UNION ALL ".join(parts))
 
 
 def _select(snapshot: Snapshot, name: str) -> str:
     schema, folders = snapshot.schema_of(name), snapshot.folders_of(name)
-    columns = ", ".join(
-        f"CAST({field.name if folders else 'NULL'} AS {field.dataType.simpleString()}) {field.name}"
-        for field in schema
-    )
     if not folders:
-        return f"SELECT {columns} LIMIT 0"
+        return f"SELECT {_columns(schema, 'NULL')} LIMIT 0"
     base = snapshot.lake.folder_of(name)
-    files = f"{base}/{{{','.join(folders)}}}".replace("`", "``")
-    return f"SELECT {columns} FROM parquet.`{files}` WITH ('basePath' = {_literal(base)})"
+    return f"{_files(schema, base.any_of(folders))} WITH ('basePath' = {_literal(str(base))})"
+
+
+def _files(schema: StructType, pattern: str) -> str:
+    return f"SELECT {_columns(schema)} FROM parquet.`{pattern.replace('`', '``')}`"
+
+
+def _columns(schema: StructType, value: str | None = None) -> str:
+    casts = (f"CAST({value or f.name} AS {f.dataType.simpleString()}) {f.name}" for f in schema)
+    return ", ".join(casts)
 
 
 def _literal(text: str) -> str:

@@ -2,7 +2,8 @@
 
 Every write goes to a new folder. A numbered JSON file then lists the folders that make up each
 table, and renaming that file into place publishes them all at once. A job that stops earlier
-leaves only folders that no version lists, so there is nothing to undo.
+leaves only folders that no version lists, so there is nothing to undo. If the tables have names in
+the catalog, publishing moves those on as well.
 """
 
 from __future__ import annotations
@@ -10,6 +11,9 @@ from __future__ import annotations
 import json
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
+from itertools import groupby
+from posixpath import dirname
+from threading import Lock
 from typing import Any
 from uuid import uuid4
 
@@ -17,14 +21,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallylake.errors import ConcurrentWriteError
-from tallylake.sources.bronze import Bronze
+from tallylake.sources import catalog
+from tallylake.sources.bronze import Bronze, Compacted
 from tallylake.sources.inputs import input_location
 from tallylake.sources.paths import ClusterPath
 from tallylake.sources.scratch import scratch_folder
 from tallylake.sources.tables import Table
 
-_HISTORY = "bronze_history"
+COMPACTED = "bronze_compacted"
+_HISTORY, _CATALOG_PREFIX = "bronze_history", "catalog_prefix"
 _VERSION_FILE = "{:010d}.json"
+# Appears beside a version once all names in the catalog read it.
+_SHOWN_FILE = "{:010d}.shown"
+# Sorted tables have short Parquet pages, so that a look-up skips all but a few of them.
+_SORTED_PAGE_ROWS = {"parquet.page.row.count.limit": "2000"}
+_catalog_turn = Lock()
 
 
 class Lakehouse:
@@ -60,7 +71,14 @@ class Lakehouse:
     @property
     def bronze(self) -> Bronze:
         """The append-only trades, which are committed apart from the derived tables."""
-        return Bronze(self.spark, self.root / "bronze", self.snapshot().note(_HISTORY))
+        return self.snapshot().bronze
+
+    def append_to_bronze(self, rows: DataFrame, after_loads: int) -> DataFrame:
+        """``Bronze.append``, after which bronze's name in the catalog shows the new load too."""
+        load = self.bronze.append(rows, after_loads)
+        if (prefix := self.snapshot().note(_CATALOG_PREFIX)) is not None:
+            catalog.show_new_loads(self.spark, prefix)
+        return load
 
     def attach_history(self, location: str) -> None:
         """Start bronze from existing Parquet data, which is read in place and never written."""
@@ -75,13 +93,67 @@ class Lakehouse:
         with self.transaction() as change:
             change.set_note(_HISTORY, str(history))
 
-    def folder_of(self, table_name: str) -> str:
+    def name_tables(self, prefix: str | None = None) -> None:
+        """Keep the tables in the catalog from now on, in one namespace per layer.
+
+        A prefix keeps the namespaces of several lakehouses apart. The first one stays for good.
+        """
+        with self.transaction() as change:
+            chosen = change.note(_CATALOG_PREFIX, prefix or "")
+            if prefix not in (None, chosen):
+                raise ValueError(f"The namespaces of {self.root} have the prefix {chosen!r}.")
+            change.set_note(_CATALOG_PREFIX, chosen)
+        self.update_catalog()
+
+    def update_catalog(self) -> None:
+        """Point the names at the latest version, if the tables have names.
+
+        Publishing does this by itself. Call it in a new session whose catalog is not persistent.
+        """
+        with _catalog_turn:
+            shown = None
+            while (latest := self.snapshot()).version != shown:
+                if (prefix := latest.note(_CATALOG_PREFIX)) is None:
+                    return
+                catalog.show_version(latest, self._versions_in_use()[0], prefix)
+                shown = latest.version
+                if not (mark := self._versions / _SHOWN_FILE.format(shown)).exists():
+                    mark.publish_text("")
+
+    def superseded(self) -> Iterator[str]:
+        """The data that neither the latest version nor a name in the catalog reads.
+
+        That is older and abandoned writes, those still running, and compacted bronze files.
+        """
+        in_use = self._versions_in_use()
+        for name in in_use[-1].table_names():
+            base = self.folder_of(name)
+            read = {path.partition("/")[0] for one in in_use for path in one.folders_of(name)}
+            yield from (f"{base}/{write}" for write in base.glob("write=*") if write not in read)
+        bronze = in_use[0].bronze
+        read = {path for one in in_use for path in one.bronze.compacted.paths}
+        for folder in [*bronze.load_paths(0, bronze.compacted.loads), "merged/*"]:
+            files = bronze.layer.glob(f"{folder}/*.parquet")
+            yield from (f"{bronze.layer}/{f}" for f in files if read.isdisjoint({f, dirname(f)}))
+
+    def _versions_in_use(self) -> list[Snapshot]:
+        """The latest version, after those that a job stopped in mid-publish left the names at."""
+        versions = [self.snapshot()]
+        while versions[0].note(_CATALOG_PREFIX) is not None:
+            if (self._versions / _SHOWN_FILE.format(versions[0].version)).exists():
+                break
+            versions.insert(0, self.snapshot(versions[0].version - 1))
+        return versions
+
+    def folder_of(self, table_name: str) -> ClusterPath:
         """The folder under which all writes of a table lie."""
-        return f"{self.root}/{table_name.replace('.', '/')}"
+        return self.root / table_name.replace(".", "/")
 
-    def snapshot(self) -> Snapshot:
-        """The latest published version of all derived tables."""
-        return Snapshot(self, *self._latest())
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        """One published version of all derived tables, by default the latest."""
+        if version is None:
+            return Snapshot(self, *self._latest())
+        return Snapshot(self, version, self._entries_of(version))
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
@@ -91,10 +163,14 @@ class Lakehouse:
         yield change
         if change.changed:
             self._publish(change, entries)
+            self.update_catalog()
 
     def _latest(self) -> tuple[int, dict[str, Any]]:
         version = self._versions.count_numbered(_VERSION_FILE)
-        return version, json.loads(self._version_file(version).read_text()) if version else {}
+        return version, self._entries_of(version)
+
+    def _entries_of(self, version: int) -> dict[str, Any]:
+        return json.loads(self._version_file(version).read_text()) if version else {}
 
     def _version_file(self, version: int) -> ClusterPath:
         return self._versions / _VERSION_FILE.format(version)
@@ -106,9 +182,7 @@ class Lakehouse:
             stale = [name for name in change.used if entries.get(name) != began_with.get(name)]
             if stale:
                 raise ConcurrentWriteError(f"Changed by another job: {', '.join(sorted(stale))}")
-            draft = self._versions / f"_{uuid4().hex}"
-            draft.write_new_text(json.dumps(entries | change.changed))
-            if draft.rename_if_free(self._version_file(version + 1)):
+            if self._version_file(version + 1).publish_text(json.dumps(entries | change.changed)):
                 return
 
 
@@ -124,6 +198,16 @@ class Snapshot:
         """A small value published with the tables, such as how far a job has come."""
         return self._entries.get(name, default)
 
+    @property
+    def bronze_layout(self) -> tuple[str | None, Compacted]:
+        """Where bronze's history and its compacted loads lie."""
+        return self.note(_HISTORY), Compacted(*self.note(COMPACTED, ()))
+
+    @property
+    def bronze(self) -> Bronze:
+        """Bronze as this version lays it out, with all loads up to now."""
+        return Bronze(self.lake.spark, self.lake.root / "bronze", *self.bronze_layout)
+
     def table_names(self) -> list[str]:
         """The tables that have been built, such as ``gold.daily_pnl``."""
         return [name for name, entry in self._entries.items() if isinstance(entry, dict)]
@@ -143,26 +227,27 @@ class Snapshot:
         """The table's data folders, as ``write=<id>/<partition>``."""
         return self.note(table_name, {}).get("folders", [])
 
-    def unused_folders(self) -> Iterator[str]:
-        """Writes that this version does not list: older ones, abandoned ones and running ones."""
-        for name in self.table_names():
-            base = ClusterPath(self.lake.spark, self.lake.folder_of(name))
-            in_use = {folder.partition("/")[0] for folder in self.folders_of(name)}
-            yield from (f"{base}/{write}" for write in base.glob("write=*") if write not in in_use)
+    def partitions_of(self, table: Table) -> set[str]:
+        """The partitions that hold the table's rows."""
+        return set(map(_partition, self.folders_of(table.name)))
+
+    def has_layout(self, table: Table) -> bool:
+        """Whether the stored table is partitioned as ``table`` says."""
+        return self.note(table.name, {}).get("partition_by") == table.partition_by
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """The table, or only the named partitions of it."""
+        folders = self.folders_of(table.name)
+        wanted = [path for path in folders if partitions is None or _partition(path) in partitions]
+        return self._read_folders(table, wanted)
+
+    def _read_folders(self, table: Table, folders: list[str]) -> DataFrame:
         spark, schema = self.lake.spark, self.schema_of(table.name)
-        base = self.lake.folder_of(table.name)
-        paths = [
-            f"{base}/{folder}"
-            for folder in self.folders_of(table.name)
-            if partitions is None or _partition(folder) in partitions
-        ]
-        if not paths:
+        if not folders:
             return spark.createDataFrame([], schema).limit(0)
+        base = str(self.lake.folder_of(table.name))
         reader = spark.read.schema(schema).option("basePath", base)
-        return reader.parquet(*paths).select(schema.names)
+        return reader.parquet(*(f"{base}/{folder}" for folder in folders)).select(schema.names)
 
 
 class Transaction(Snapshot):
@@ -177,7 +262,7 @@ class Transaction(Snapshot):
         self.used.add(name)
         return super().note(name, default)
 
-    def set_note(self, name: str, value: int | str | None) -> None:
+    def set_note(self, name: str, value: int | str | list | None) -> None:
         self._set(name, value)
 
     def append(self, table: Table, rows: DataFrame) -> None:
@@ -196,15 +281,28 @@ class Transaction(Snapshot):
         kept = [path for path in self.folders_of(table.name) if _partition(path) not in partitions]
         self._write(table, rows, kept)
 
+    def merge_small_writes(self, table: Table, max_writes: int = 32) -> None:
+        """In each partition that has been appended to that often, rewrite all but the largest."""
+        base, folders, small = self.lake.folder_of(table.name), self.folders_of(table.name), []
+        for _, group in groupby(sorted(folders, key=_partition), _partition):
+            if len(writes := list(group)) > max_writes:
+                writes.sort(key=lambda path: base.sizes(path)[path], reverse=True)
+                small += writes[max_writes // 4 :]
+        if small:
+            self._write(table, self._read_folders(table, small), sorted(set(folders) - set(small)))
+
     def _write(self, table: Table, rows: DataFrame, kept: list[str]) -> None:
-        base = ClusterPath(self.lake.spark, self.lake.folder_of(table.name))
-        folder = f"write=v{self.version + 1}-{uuid4().hex}"
+        base, folder = self.lake.folder_of(table.name), f"write=v{self.version + 1}-{uuid4().hex}"
         laid_out = rows.withColumns(table.partition_columns)
         if table.partition_by and not table.in_load_order:
             laid_out = laid_out.hint("rebalance", *table.partition_by)
-        laid_out.write.partitionBy(*table.partition_by).parquet(f"{base}/{folder}")
+        if table.sort_by:
+            laid_out = laid_out.sortWithinPartitions(*table.partition_by, *table.sort_by)
+        writer = laid_out.write.options(**(_SORTED_PAGE_ROWS if table.sort_by else {}))
+        writer.partitionBy(*table.partition_by).parquet(f"{base}/{folder}")
         written = base.glob("/".join([folder, *(f"{name}=*" for name in table.partition_by)]))
-        self._set(table.name, {"schema": rows.schema.jsonValue(), "folders": kept + written})
+        layout = {"schema": rows.schema.jsonValue(), "partition_by": dict(table.partition_by)}
+        self._set(table.name, layout | {"folders": kept + written})
 
     def _set(self, name: str, value: Any) -> None:
         if self.note(name) != value:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from copy import copy
 from uuid import uuid4
 
@@ -40,9 +41,9 @@ class ClusterPath:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def count_numbered(self, name_format: str) -> int:
+    def count_numbered(self, name_format: str, at_least: int = 0) -> int:
         """How many children are numbered from 1 without a gap, found in a few look-ups."""
-        count, step = 0, 1
+        count, step = at_least, 1
         while step:
             if (self / name_format.format(count + step)).exists():
                 count, step = count + step, step * 2
@@ -55,6 +56,15 @@ class ClusterPath:
         matches, prefix = self._fs.globStatus((self / pattern)._path) or [], f"{self}/"
         return sorted(match.getPath().toString().removeprefix(prefix) for match in matches)
 
+    def sizes(self, pattern: str) -> dict[str, int]:
+        """The bytes in each file or folder that ``glob`` finds."""
+        summary_of = self._fs.getContentSummary
+        return {name: summary_of((self / name)._path).getLength() for name in self.glob(pattern)}
+
+    def any_of(self, names: Iterable[str]) -> str:
+        """A pattern for just these paths below this folder."""
+        return f"{self}/{{{','.join(names)}}}"
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
@@ -62,13 +72,15 @@ class ClusterPath:
         finally:
             stream.close()
 
-    def write_new_text(self, text: str) -> None:
-        """Write a file that must not exist yet."""
-        stream = self._fs.create(self._path, False)
+    def publish_text(self, text: str) -> bool:
+        """Make the file appear whole. Returns False, leaving it as it is, if it exists already."""
+        draft = self / f"../_{uuid4().hex}"
+        stream = self._fs.create(draft._path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        return draft.rename_if_free(self)
 
     def rename_if_free(self, target: ClusterPath) -> bool:
         """Move to the target in one step. Returns False, changing nothing, if the name is taken."""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,12 +18,14 @@ class Table:
     ``partition_by`` maps folder names to integer SQL expressions with few values, such as months.
     ``in_load_order`` marks rows that reach the writer in bronze's order, and so already grouped by
     month; all others are rebalanced first, to avoid a small file per task and partition.
+    ``sort_by`` orders each file, so that a reader of one account skips most of it.
     """
 
     name: str
     key: tuple[str, ...]
     partition_by: Mapping[str, str] = field(default_factory=dict)
     in_load_order: bool = False
+    sort_by: tuple[str, ...] = ()
 
     @property
     def short_name(self) -> str:
@@ -34,24 +36,39 @@ class Table:
     def partition_columns(self) -> dict[str, Column]:
         return {name: F.expr(sql) for name, sql in self.partition_by.items()}
 
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partition folders that the rows fall in; an unpartitioned table has one, ``""``."""
+    @property
+    def partition_folder(self) -> Column:
+        """The folder that a row falls in; an unpartitioned table has one, ``""``."""
         levels = [
             F.concat(F.lit(f"{name}="), F.coalesce(value.cast("string"), F.lit(_NULL_FOLDER)))
             for name, value in self.partition_columns.items()
         ]
-        return {row[0] for row in rows.select(F.concat_ws("/", *levels)).distinct().collect()}
+        return F.concat_ws("/", *levels)
+
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The partition folders that the rows fall in."""
+        return {row[0] for row in rows.select(self.partition_folder).distinct().collect()}
+
+    def in_account_buckets(self, buckets: int) -> Table:
+        """The table with its accounts dealt to so many partitions; a change rewrites whole ones."""
+        return replace(
+            self, partition_by={"account_bucket": f"pmod(xxhash64(account_id), {buckets})"}
+        )
 
 
 def _by_month(prefix: str, date: str) -> dict[str, str]:
     return {f"{prefix}_year": f"year({date})", f"{prefix}_month": f"month({date})"}
 
 
+def _by_day(prefix: str, date: str) -> dict[str, str]:
+    return {f"{prefix}_day": f"year({date}) * 10000 + month({date}) * 100 + day({date})"}
+
+
+ACCOUNT_BUCKETS = 64
 _ACCOUNT = ("account_id",)
 _ACCOUNT_DAY = ("account_id", "trade_date")
 _ACCOUNT_TYPE = ("account_id", "trade_type")
 _BY_TRADE_MONTH = _by_month("trade", "trade_date")
-_BY_ACCOUNT_HASH = {"account_bucket": "pmod(xxhash64(account_id), 8)"}
 # Taken from the time text, which is part of the key, so a restated trade keeps its partition.
 _CLOSING_MONTH_AND_YEAR = "closing_time_raw, '/0?([1-9]|1[0-2])/((?:19|20)[0-9]{2}) '"
 _BY_CLOSING_TEXT = {
@@ -59,19 +76,20 @@ _BY_CLOSING_TEXT = {
     "closing_month": f"int(nullif(regexp_extract({_CLOSING_MONTH_AND_YEAR}, 1), ''))",
 }
 
-SILVER = Table("silver.trades", ("id",), _BY_TRADE_MONTH, in_load_order=True)
+SILVER = Table("silver.trades", ("id",), _BY_TRADE_MONTH, in_load_order=True, sort_by=_ACCOUNT_DAY)
 CURRENT_TRADES = Table("silver.current_trades", ("order_id", "closing_time_raw"), _BY_CLOSING_TEXT)
 
-DAILY_PNL = Table("gold.daily_pnl", _ACCOUNT_DAY, _BY_TRADE_MONTH)
-EQUITY_CURVE = Table("gold.equity_curve", _ACCOUNT_DAY, _BY_TRADE_MONTH)
-TRADE_TYPE_PNL = Table("gold.trade_type_pnl", _ACCOUNT_TYPE)
-PERFORMANCE_METRICS = Table("gold.performance_metrics", _ACCOUNT)
+DAILY_PNL = Table("gold.daily_pnl", _ACCOUNT_DAY, _BY_TRADE_MONTH, sort_by=_ACCOUNT_DAY)
+EQUITY_CURVE = Table("gold.equity_curve", _ACCOUNT_DAY, _BY_TRADE_MONTH, sort_by=_ACCOUNT_DAY)
+TRADE_TYPE_PNL = Table("gold.trade_type_pnl", _ACCOUNT_TYPE, sort_by=_ACCOUNT_TYPE)
+PERFORMANCE_METRICS = Table("gold.performance_metrics", _ACCOUNT, sort_by=_ACCOUNT)
 SILVER_AND_GOLD = SILVER, DAILY_PNL, EQUITY_CURVE, TRADE_TYPE_PNL, PERFORMANCE_METRICS
 
 REJECTED_CELLS = Table("quarantine.export_cells", ("file_id", "row_id", "column_name"))
 REJECTED_LINES = Table("quarantine.csv_lines", ("file_id", "line_no"))
 REJECTED_TRADES = Table("quarantine.unreadable_trades", ("id",))
-PRELOAD_REPORT = Table("audit.preload_report", ("file_id",))
+PRELOAD_REPORT = Table("audit.preload_report", ("load_run", "file_id"))
+BRONZE_SIZES = Table("audit.bronze_sizes", ("account_id", "through_load"), sort_by=_ACCOUNT)
 RECONCILIATION = Table("audit.reconciliation", ("account_id", "layer"))
 
 REPORT_TRADES = Table("report.silver_trades", ("id",), _BY_TRADE_MONTH, in_load_order=True)
@@ -83,11 +101,11 @@ REPORT_METRICS = Table("report.gold_performance_metrics", _ACCOUNT)
 REPORT_RELATIONSHIPS = Table("report.relationships", ("many_side", "one_side"))
 KPI_CARDS = Table("report.kpi_cards", ("view_id", "measure"))
 
-LIVE_DAILY_PNL = Table("live.daily_pnl", _ACCOUNT_DAY, _BY_TRADE_MONTH)
-LIVE_KPIS = Table("live.kpis", _ACCOUNT, _BY_ACCOUNT_HASH)
+LIVE_DAILY_PNL = Table("live.daily_pnl", _ACCOUNT_DAY, _by_day("trade", "trade_date"))
+LIVE_KPIS = Table("live.kpis", _ACCOUNT).in_account_buckets(ACCOUNT_BUCKETS)
 SYMBOL_HOURS = Table(
     "live.symbol_hours", ("window_start", "symbol"), _by_month("window", "window_start")
 )
-SESSIONS = Table("live.sessions", ("account_id", "session_start"), _by_month("end", "session_end"))
+SESSIONS = Table("live.sessions", ("account_id", "session_start"), _by_day("end", "session_end"))
 DRAWDOWN_ALERTS = Table("live.drawdown_alerts", ("id", "level"))
-ACCOUNT_PEAKS = Table("live.account_peaks", _ACCOUNT, _BY_ACCOUNT_HASH)
+ACCOUNT_PEAKS = Table("live.account_peaks", _ACCOUNT).in_account_buckets(ACCOUNT_BUCKETS)

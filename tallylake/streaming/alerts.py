@@ -4,66 +4,92 @@ Each level fires once per peak, on the first trade that reaches it. That is a ru
 a minimum per peak rather than a row-by-row state machine, so even a batch that is mostly one
 account spreads over the cluster. Between batches a table holds each account's peak and its lowest
 balance since.
+
+Alerts depend on the order of the ids, but a file stream with a size limit delivers files by age.
+A micro-batch therefore only says how far to go: all stored trades up to its highest id are taken.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.errors import DataCheckError
 from tallylake.functions.ratios import percent
-from tallylake.operators.merge import upsert
+from tallylake.operators.merge import adopt_layout, upsert
 from tallylake.operators.running import running_max, with_running
 from tallylake.operators.skew import HotKeys
 from tallylake.plans.silver import silver_trades
 from tallylake.sources.lakehouse import Lakehouse, Transaction
 from tallylake.sources.scratch import materialize
-from tallylake.sources.tables import ACCOUNT_PEAKS, DRAWDOWN_ALERTS
-from tallylake.streaming.runner import StreamJob, table_job
+from tallylake.sources.tables import ACCOUNT_PEAKS, DRAWDOWN_ALERTS, Table
+from tallylake.streaming.runner import StreamJob, StreamSizing, table_job
 
 # Percentages below the peak at which an alert is raised.
 ALERT_LEVELS = [10, 20]
-_ALERTS_THROUGH = "alerts_through_id"
+# Notes of the highest id and the last whole load that are processed, and of how many processed
+# trades the stream has yet to deliver.
+_THROUGH_ID, _THROUGH_LOAD, _AHEAD = "alerts_through_id", "alerts_through_load", "alerts_ahead"
 
 
-def drawdown_alerts(lake: Lakehouse, bronze: DataFrame) -> StreamJob:
-    """Append alerts as trades arrive. Batches must come in the order of their ids."""
-    trades = silver_trades(bronze).select("id", "account_id", "order_id", "balance")
-    return table_job(lake, "drawdown_alerts", trades.dropna(subset="balance"), _raise_alerts)
+def drawdown_alerts(lake: Lakehouse, sizing: StreamSizing = StreamSizing()) -> StreamJob:
+    """Append alerts as trades arrive. A load must not bring ids below those of earlier loads."""
+    ids = lake.bronze.stream("drawdown_alerts", sizing.max_batch_bytes).select("id")
+    peaks = ACCOUNT_PEAKS.in_account_buckets(sizing.account_buckets)
+    return table_job(lake, "drawdown_alerts", ids, partial(_raise_alerts, peaks))
 
 
-def _raise_alerts(change: Transaction, batch: DataFrame) -> None:
-    trades = materialize(batch, change.lake.spark)
-    _require_in_order(change, trades)
-    steps = trades
-    if change.has(ACCOUNT_PEAKS):
-        steps = trades.unionByName(_replayed_state(change, trades), allowMissingColumns=True)
+def _raise_alerts(state_table: Table, change: Transaction, delivered: DataFrame) -> None:
+    if (rows := _next_trades(change, delivered)) is None:
+        return
+    balances = silver_trades(rows).select("id", "account_id", "order_id", "balance")
+    steps = trades = materialize(balances.dropna(subset="balance"))
+    if change.has(state_table):
+        adopt_layout(change, state_table)
+        past = _replayed_state(change.read(state_table, state_table.partitions_of(trades)), trades)
+        steps = trades.unionByName(past, allowMissingColumns=True)
     peaks = materialize(_per_peak(steps, HotKeys.of(trades)))
     change.append(DRAWDOWN_ALERTS, _new_alerts(peaks))
+    change.merge_small_writes(DRAWDOWN_ALERTS)
 
     latest = F.max(F.struct("peak_balance", "lowest_balance")).alias("latest")
     state = peaks.groupBy("account_id").agg(latest).select("account_id", "latest.*")
-    upsert(change, ACCOUNT_PEAKS, state)
+    upsert(change, state_table, state)
 
 
-def _require_in_order(change: Transaction, trades: DataFrame) -> None:
-    first, last = trades.agg(F.min("id"), F.max("id")).first()
-    if first is None:
-        return
-    through = change.note(_ALERTS_THROUGH)
-    if through is not None and first <= through:
+def _next_trades(change: Transaction, delivered: DataFrame) -> DataFrame | None:
+    """The unprocessed bronze rows up to the highest delivered id, if there are any."""
+    through, ahead, trade_id = change.note(_THROUGH_ID), change.note(_AHEAD, 0), F.col("id")
+    size, old, first, last = delivered.agg(
+        F.count("*"), F.count_if(trade_id <= F.lit(through)), F.min(trade_id), F.max(trade_id)
+    ).first()
+    if old > ahead:
         raise DataCheckError(f"Trade {first} arrived after trade {through}.")
-    change.set_note(_ALERTS_THROUGH, last)
-
-
-def _replayed_state(change: Transaction, trades: DataFrame) -> DataFrame:
+    if old == size:
+        change.set_note(_AHEAD, ahead - old)
+        return None
+    bronze = change.lake.bronze
+    loads, waiting = bronze.load_count(), bronze.read_after(change.note(_THROUGH_LOAD), through)
+    taken, left = waiting.agg(F.count_if(trade_id <= last), F.count_if(trade_id > last)).first()
+    change.set_note(_THROUGH_ID, last)
+    change.set_note(_AHEAD, ahead + taken - size)
+    if not left:
+        change.set_note(_THROUGH_LOAD, loads)
+    return waiting.where(trade_id <= last)
+
+
+def _replayed_state(stored_peaks: DataFrame, trades: DataFrame) -> DataFrame:
     """An account's past as two steps without an id: its peak, then its lowest balance since.
 
+Alerts depend on the order of the ids, but a file stream with a size limit delivers files by age.
+A micro-batch therefore only says how far to go: all stored trades up to its highest id are taken.
+
     These sort before all trades, so a level that was raised earlier is first reached by them.
     """
     active = trades.select("account_id").distinct()
-    past = change.read(ACCOUNT_PEAKS).join(active, "account_id", "left_semi")
+    past = stored_peaks.join(active, "account_id", "left_semi")
     return past.select(
         "account_id", F.explode(F.array("peak_balance", "lowest_balance")).alias("balance")
     )

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tallylake.jobs.incremental import add_to_silver
 from tallylake.jobs.load import load_exports
-from tallylake.operators.merge import merge
+from tallylake.operators.joins import join_null_safe
+from tallylake.operators.merge import merge, without_keys
 from tallylake.plans.gold import ACCOUNT_DAY, DAILY_SUMS, daily_totals
 from tallylake.plans.silver import silver_trades
 from tallylake.sources.csv_files import csv_exports
@@ -15,7 +16,7 @@ from tallylake.sources.exports import Exports
 from tallylake.sources.lakehouse import Lakehouse, Transaction
 from tallylake.sources.scratch import scratch_scope
 from tallylake.sources.tables import LIVE_DAILY_PNL
-from tallylake.streaming.runner import StreamJob, checkpoint_of, table_job
+from tallylake.streaming.runner import StreamJob, StreamSizing, checkpoint_of, table_job
 
 
 def bronze_ingest(
@@ -34,26 +35,31 @@ def bronze_ingest(
     return StreamJob(arrivals, load, checkpoint_of(lake, "bronze_ingest"))
 
 
-def silver(lake: Lakehouse, bronze: DataFrame) -> StreamJob:
+def silver(lake: Lakehouse, sizing: StreamSizing = StreamSizing()) -> StreamJob:
     """Append streamed bronze rows to silver or its quarantine, unless a refresh got there first."""
+    bronze = lake.bronze.stream("silver", sizing.max_batch_bytes)
     return table_job(lake, "silver", bronze, add_to_silver)
 
 
-def daily_pnl(lake: Lakehouse, bronze: DataFrame) -> StreamJob:
+def daily_pnl(lake: Lakehouse, sizing: StreamSizing = StreamSizing()) -> StreamJob:
     """Add streamed trades to their account days, however late they come.
 
     No day is ever final, so a streaming aggregate would keep a second copy of the whole table as
-    state. Each batch's totals are added to the stored months instead.
+    state. Each batch's totals are added to the stored rows of its own account days instead, and
+    only the files of those days are rewritten.
     """
 
     def add(change: Transaction, batch: DataFrame) -> None:
         merge(change, LIVE_DAILY_PNL, daily_totals(batch), _add_days)
 
+    bronze = lake.bronze.stream("daily_pnl", sizing.max_batch_bytes)
     trades = silver_trades(bronze).select(*ACCOUNT_DAY, "trade_outcome", "net_pnl", "balance")
     return table_job(lake, "daily_pnl", trades, add)
 
 
 def _add_days(stored: DataFrame, new: DataFrame) -> DataFrame:
     sums = (F.sum(name).cast(new.schema[name].dataType).alias(name) for name in DAILY_SUMS)
-    both = stored.unionByName(new)
-    return both.groupBy(ACCOUNT_DAY).agg(*sums, F.max("eod_balance").alias("eod_balance"))
+    touched = join_null_safe(stored, new.select(ACCOUNT_DAY), ACCOUNT_DAY, "left_semi")
+    both = touched.unionByName(new)
+    changed = both.groupBy(ACCOUNT_DAY).agg(*sums, F.max("eod_balance").alias("eod_balance"))
+    return without_keys(stored, new, LIVE_DAILY_PNL).unionByName(changed)

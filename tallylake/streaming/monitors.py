@@ -15,23 +15,22 @@ from tallylake.plans.gold import trade_statistics
 from tallylake.plans.silver import silver_trades, timed
 from tallylake.sources.lakehouse import Lakehouse, Transaction
 from tallylake.sources.tables import LIVE_KPIS, SYMBOL_HOURS, Table
-from tallylake.streaming.runner import StreamJob, table_job
+from tallylake.streaming.runner import StreamJob, StreamSizing, table_job
 
-# Every state store is committed in every batch, and the hours do not grow with the trades.
-_FEW_STATE_STORES = {"spark.sql.shuffle.partitions": "8"}
 
-
-def live_kpis(lake: Lakehouse, bronze: DataFrame) -> StreamJob:
+def live_kpis(lake: Lakehouse, sizing: StreamSizing = StreamSizing()) -> StreamJob:
     """Keep each account's cards current. A late trade never replaces a newer balance."""
     latest = {f"latest_{name}": totals.at_last_close(name) for name in ("balance", "closing_time")}
+    bronze = lake.bronze.stream(LIVE_KPIS.short_name, sizing.max_batch_bytes)
     accounts = trade_statistics(silver_trades(bronze), ["account_id"], **latest)
     ratios = "win_rate_pct", "profit_factor", "expectancy_r"
     cards = accounts.select("account_id", "total_trades", "net_pnl", *ratios, *latest)
-    return _upserting(lake, LIVE_KPIS, cards)
+    return _upserting(lake, LIVE_KPIS.in_account_buckets(sizing.account_buckets), cards)
 
 
-def symbol_hours(lake: Lakehouse, bronze: DataFrame) -> StreamJob:
+def symbol_hours(lake: Lakehouse, sizing: StreamSizing = StreamSizing()) -> StreamJob:
     """Keep the firm's activity and result per instrument and closing hour current."""
+    bronze = lake.bronze.stream(SYMBOL_HOURS.short_name, sizing.max_batch_bytes)
     hours = (
         timed(silver_trades(bronze))
         .groupBy(F.window("closing_time", "1 hour")["start"].alias("window_start"), "symbol")
@@ -43,7 +42,9 @@ def symbol_hours(lake: Lakehouse, bronze: DataFrame) -> StreamJob:
             F.min("net_pnl").alias("worst_pnl"),
         )
     )
-    return replace(_upserting(lake, SYMBOL_HOURS, hours), settings=_FEW_STATE_STORES)
+    # Every state store is committed in every batch, and the hours do not grow with the trades.
+    few_stores = {"spark.sql.shuffle.partitions": str(sizing.symbol_state_stores)}
+    return replace(_upserting(lake, SYMBOL_HOURS, hours), settings=few_stores)
 
 
 def _upserting(lake: Lakehouse, table: Table, aggregate: DataFrame) -> StreamJob:

@@ -14,11 +14,11 @@ from tallylake.streaming.runner import StreamJob
 def _drained(
     spark: SparkSession,
     data_dir: str,
-    job: Callable[[Lakehouse, DataFrame], StreamJob],
+    job: Callable[[Lakehouse], StreamJob],
     table: tables.Table,
 ) -> DataFrame:
     lake = Lakehouse.trial(spark, data_dir)
-    job(lake, lake.bronze.stream()).drain()
+    job(lake).drain()
     return lake.snapshot().read(table)
 
 

@@ -13,6 +13,22 @@ from tallylake.session import session_settings
 from tallylake.sources.lakehouse import Lakehouse, Transaction
 from tallylake.sources.paths import ClusterPath
 from tallylake.sources.scratch import scratch_scope
+from tallylake.sources.tables import ACCOUNT_BUCKETS
+
+
+@dataclass(frozen=True)
+class StreamSizing:
+    """How the jobs that follow bronze are sized. None of it changes a result.
+
+    ``max_batch_bytes`` works off a backlog in several micro-batches. ``account_buckets`` divides
+    the tables with a row per account, of which a batch rewrites the parts that it touches; it may
+    be changed between runs. ``symbol_state_stores`` holds the hours and counts at the first start
+    only.
+    """
+
+    max_batch_bytes: int | None = None
+    account_buckets: int = ACCOUNT_BUCKETS
+    symbol_state_stores: int = 8
 
 
 @dataclass(frozen=True)

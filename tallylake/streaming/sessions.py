@@ -10,17 +10,19 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tallylake.functions.totals import result_sum
+from tallylake.operators.merge import adopt_layout, without_keys
 from tallylake.plans.silver import dated, silver_trades
 from tallylake.sources.lakehouse import Lakehouse, Transaction
 from tallylake.sources.scratch import materialize
 from tallylake.sources.tables import SESSIONS
-from tallylake.streaming.runner import StreamJob, table_job
+from tallylake.streaming.runner import StreamJob, StreamSizing, table_job
 
 LONGEST_PAUSE = timedelta(minutes=30)
 
 
-def trading_sessions(lake: Lakehouse, bronze: DataFrame) -> StreamJob:
+def trading_sessions(lake: Lakehouse, sizing: StreamSizing = StreamSizing()) -> StreamJob:
     """Keep one row per account and session. A pause of over 30 minutes starts a new session."""
+    bronze = lake.bronze.stream("sessions", sizing.max_batch_bytes)
     trades = dated(silver_trades(bronze)).select("account_id", "opening_time", "net_pnl")
     return table_job(lake, "sessions", trades, _add_trades)
 
@@ -30,12 +32,25 @@ def _add_trades(change: Transaction, trades: DataFrame) -> None:
     if not change.has(SESSIONS):
         change.replace(SESSIONS, _sessions(stretches))
         return
-    earliest = stretches.agg(F.min("session_start") - LONGEST_PAUSE).scalar()
-    in_reach = change.read(SESSIONS).where(F.col("session_end") >= earliest)
-    # A merged session ends where one of its parts did, so it stays within these partitions.
-    if months := SESSIONS.partitions_of(stretches.unionByName(in_reach)):
-        merged = _sessions(change.read(SESSIONS, months).unionByName(stretches))
-        change.replace_partitions(SESSIONS, merged, months)
+    adopt_layout(change, SESSIONS)
+    if not (earliest := stretches.agg(F.min("session_start") - LONGEST_PAUSE).first()[0]):
+        return
+    days = {day for day in change.partitions_of(SESSIONS) if day >= f"end_day={earliest:%Y%m%d}"}
+    reached = materialize(_within_reach(change.read(SESSIONS, days), stretches))
+    merged = materialize(_sessions(reached.unionByName(stretches)))
+    days = SESSIONS.partitions_of(reached.unionByName(merged))
+    untouched = without_keys(change.read(SESSIONS, days), reached, SESSIONS)
+    change.replace_partitions(SESSIONS, untouched.unionByName(merged), days)
+
+
+def _within_reach(stored: DataFrame, stretches: DataFrame) -> DataFrame:
+    """The stored sessions within a pause of the span that their account's new trades cover."""
+    spans = stretches.groupBy(F.col("account_id").alias("account")).agg(
+        (F.min("session_start") - LONGEST_PAUSE).alias("since"),
+        (F.max("session_end") + LONGEST_PAUSE).alias("until"),
+    )
+    meets = F.expr("account_id = account AND session_end >= since AND session_start <= until")
+    return stored.join(spans, meets, "left_semi")
 
 
 def _stretches(trades: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """A day's work from the command line, on a lakehouse that starts empty."""
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
@@ -36,6 +38,13 @@ def test_from_setup_to_dashboard(spark, tmp_path, capsys):
     agreement = "SELECT net_pnl FROM live.kpis JOIN gold.performance_metrics USING (net_pnl)"
     assert "20.0000" in printed("sql", lake, agreement)
     assert "gold/daily_pnl/write=" in printed("superseded", lake)
+    assert "files before, 1 after" in printed("compact", lake)
+    assert "|B " in printed("trades", lake, "--account-id", "5", "--month", "2026-03")
+    main(["export", lake, str(tmp_path / "gold")])
+    (metrics,) = (tmp_path / "gold" / "gold.performance_metrics").glob("*.csv")
+    assert metrics.read_text().splitlines()[1].startswith("5,2,20.0000,")
+    grades = re.findall(r"\|5 +\|(\w+)", printed("query", lake, "kpi_grades"))
+    assert len(grades) == 9 and grades == sorted(grades)
     main(["query", lake, "session_timing", "--out", out])
     assert values(spark.read.parquet(out), "opening_hour", "total_trades") == [(9, 2)]
 

@@ -14,12 +14,16 @@ from tallylake.audit.reconciliation import reconcile
 from tallylake.errors import DataCheckError
 from tallylake.jobs import incremental, queries, refresh, setup
 from tallylake.jobs.current_trades import merge_exports
-from tallylake.jobs.load import load_exports
+from tallylake.jobs.load import latest_preload_report, load_exports
+from tallylake.plans import gold
 from tallylake.plans.layers import Layers
+from tallylake.report.queries import silver_cross_check, silver_enriched
 from tallylake.report.star import refresh_report_model
 from tallylake.sources import tables
 from tallylake.sources.exports import read_sheet_exports
 from tallylake.sources.inputs import input_location
+from tallylake.sources.paths import ClusterPath
+from tallylake.sources.scratch import shared_folder
 from tests.support.builders import bronze, export_file, exports, sheet_row, trade
 from tests.support.compare import assert_same, defined, values
 
@@ -85,6 +89,10 @@ def test_files_load_in_order_of_arrival_and_only_once(spark, lake):
 
     assert load_exports(lake, exports(spark, files, rows)).rows_added == 0
     assert lake.bronze.load_count() == 1
+    assert lake.snapshot().read(tables.PRELOAD_REPORT).count() == 6
+    assert values(
+        latest_preload_report(lake), "total_in_database", "status"
+    ) == [(4, "nothing_new")] * 3
     rejected = lake.snapshot().read(tables.REJECTED_CELLS)
     assert values(rejected, "row_id", "raw_value") == [(6, "n/a")]
 
@@ -125,7 +133,10 @@ def test_a_stopped_refresh_stays_unseen_until_restarted(spark, odd_dir, history,
 def test_incremental_refresh_equals_a_full_rebuild(spark, odd_dir):
     lake = Lakehouse.trial(spark, odd_dir)
     incremental.catch_up(lake)
+    scratch = ClusterPath(spark, shared_folder(spark))
+    folders_before = scratch.glob("*")
     incremental.refresh_incrementally(lake, read_sheet_exports(spark, odd_dir))
+    assert scratch.glob("*") == folders_before
     published, stored = lake.snapshot(), lake.bronze.read().toArrow()
     for table in tables.SILVER_AND_GOLD:
         assert_same(published.read(table), defined_table(table, stored))
@@ -188,3 +199,54 @@ def test_a_restatement_changes_current_trades_once_and_bronze_never(spark, lake)
         merged = values(merge_exports(lake, restated), "order_id", "net_pnl", "action")
         assert merged == list(zip(["T1", "T2", "T3"], amounts, actions, strict=True))
     assert values(lake.bronze.read(), "net_pnl") == [10, 10]
+
+
+def test_the_incremental_report_agrees_with_a_full_rebuild(spark, odd_dir, history, loaded_history):
+    report = queries.incremental_refresh_run(spark, odd_dir).toArrow()
+    metrics = defined_table(tables.PERFORMANCE_METRICS, loaded_history).drop_columns("calmar_ratio")
+    assert_same(report.select(metrics.column_names), metrics)
+    added = loaded_history.slice(history.num_rows)
+    sizes = {
+        "trades_added": defined_table(tables.SILVER, added),
+        "days_touched": defined_table(tables.DAILY_PNL, added),
+        "equity_rows": defined_table(tables.EQUITY_CURVE, loaded_history),
+        "type_rows": defined_table(tables.TRADE_TYPE_PNL, loaded_history),
+    }
+    assert [pc.sum(report[name]).as_py() for name in sizes] == [len(t) for t in sizes.values()]
+    assert pc.sum(report["drawdown_sum"]) == pc.sum(sizes["equity_rows"]["drawdown_abs"])
+    assert report["daily_pnl_sum"] == report["type_pnl_sum"] == report["net_pnl"]
+
+
+def test_only_touched_accounts_are_recomputed(spark, lake, monkeypatch):
+    lake.bronze.append(bronze(spark, [trade(n, account_id=n) for n in range(1, 4)]), after_loads=0)
+    refresh.rebuild(lake)
+    lake.bronze.append(bronze(spark, [trade(9, account_id=2)]), after_loads=1)
+    aggregated, subtotals = [], gold.subtotals
+
+    def watched(silver):
+        aggregated.extend(values(silver, "id"))
+        return subtotals(silver)
+
+    monkeypatch.setattr(gold, "subtotals", watched)
+    incremental.catch_up(lake)
+    assert aggregated == [2, 9]
+    for table in (tables.TRADE_TYPE_PNL, tables.PERFORMANCE_METRICS):
+        sizes = values(lake.snapshot().read(table), "account_id", "total_trades")
+        assert sizes == [(1, 1), (2, 2), (3, 1)]
+
+
+def test_the_cross_check_reports_each_kind_of_mismatch(spark, lake):
+    lake.bronze.append(bronze(spark, [trade(n, account_id=n) for n in range(4)]), after_loads=0)
+    # Deliberately corrupted for the test.
+    planted = {
+        "trade_duration_hours": F.expr("if(id = 1, 0.5002, trade_duration_hours)"),
+        "trade_type": F.expr("if(id = 2, 'Swing', trade_type)"),
+        "trade_outcome": F.expr("if(id = 3, NULL, trade_outcome)"),
+    }
+    with lake.transaction() as change:
+        silver = refresh.rebuild_silver(change, lake.bronze.read())
+        change.replace(tables.SILVER, silver.withColumns(planted))
+    found = silver_cross_check(spark, str(lake.root)).drop("total_trades")
+    assert values(found, *found.columns) == [(0, 0, 0, 0), (1, 1, 0, 0), (2, 0, 1, 0), (3, 0, 0, 1)]
+    with pytest.raises(DataCheckError, match="disagrees"):
+        silver_enriched(spark, str(lake.root))

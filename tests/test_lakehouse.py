@@ -11,7 +11,7 @@ from tallylake.errors import ConcurrentWriteError
 from tallylake.operators.merge import insert_missing, upsert
 from tallylake.session import run_together
 from tallylake.sources.paths import ClusterPath
-from tallylake.sources.scratch import scratch_folder, scratch_scope, shared_folder
+from tallylake.sources.scratch import WorkingTable, scratch_folder, scratch_scope, shared_folder
 from tallylake.sources.tables import Table
 from tests.support.builders import bronze, trade
 from tests.support.compare import values
@@ -35,7 +35,7 @@ def test_tables_switch_together_and_old_readers_go_on(spark, lake):
         assert not lake.snapshot().has(SECOND)
     assert [values(lake.snapshot().read(t), "text") for t in (FIRST, SECOND)] == [["new"], ["new"]]
     assert values(old.read(FIRST), "text") == ["old"]
-    (superseded,) = lake.snapshot().unused_folders()
+    (superseded,) = lake.superseded()
     assert "/gold/first/write=v1-" in superseded
 
 
@@ -100,7 +100,27 @@ def test_a_scope_removes_only_the_scratch_folders_made_in_it(spark):
     assert [path for path in (outside, *inside) if ClusterPath(spark, path).exists()] == [outside]
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+def test_scratch_lies_in_the_named_folder_or_else_in_the_warehouse():
+    context, conf = SimpleNamespace(getCheckpointDir=lambda: None), {"spark.sql.warehouse.dir": "w"}
+    assert shared_folder(SimpleNamespace(conf=conf, sparkContext=context)) == "w/scratch"
+    conf["spark.checkpoint.dir"] = "named"
+    assert shared_folder(SimpleNamespace(conf=conf, sparkContext=context)) == "named"
+
+
+def test_an_iteration_keeps_only_its_latest_pass(spark):
+    working = WorkingTable(spark)
+    first = working.replace(spark.range(3))
+    second = working.replace(first.where("id > 0"))
+    assert not any(ClusterPath(spark, file).exists() for file in first.inputFiles())
+    assert values(second, "id") == [1, 2]
+
+
+def test_many_small_appends_are_merged_and_the_largest_stays(spark, lake):
+    with lake.transaction() as change:
+        change.append(SECOND, rows(spark, list(range(10, 100)), "large"))
+        (largest,) = change.folders_of(SECOND.name)
+        for number in range(4):
+            change.append(SECOND, rows(spark, [number], "small"))
+        change.merge_small_writes(SECOND, max_writes=4)
+    assert lake.snapshot().folders_of(SECOND.name)[:-1] == [largest]
+    assert values(lake.snapshot().read(SECOND), "id") == [*range(4), *range(10, 100)]

@@ -1,13 +1,19 @@
 """Properties of the physical plans that decide whether the queries scale."""
 
 import re
+from datetime import date
 
 import pytest
 
+from tallylake.jobs.refresh import rebuild_silver
+from tallylake.plans import loading
 from tallylake.plans.layers import Layers
 from tallylake.plans.silver import dated
 from tallylake.queries import QUERIES
+from tallylake.report.lookups import TradeFilter, find_trades
 from tallylake.session import session_settings
+from tallylake.sources.exports import read_sheet_exports
+from tests.support.builders import bronze, trade
 
 # Queries that need a single pass over bronze, with the most shuffles that each may take.
 SHUFFLES = {
@@ -59,3 +65,34 @@ def test_filters_and_column_choices_reach_the_scan(spark, sample_dir, plan_of):
 def test_worst_trades_are_picked_before_the_shuffle(spark, sample_dir, plan_of):
     plan = plan_of(QUERIES["worst_trades"](spark, sample_dir))
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan)
+
+
+def test_stored_order_ids_are_filtered_before_their_shuffle(spark, sample_dir, plan_of):
+    offered = loading.offered_rows(read_sheet_exports(spark, sample_dir))
+    plan = plan_of(loading.new_rows(offered, Layers(spark, sample_dir).bronze))
+    above_scan, _ = re.split(r"FileScan .*bronze_trades", plan)
+    assert re.search(r"BroadcastHashJoin .*LeftSemi", above_scan.rpartition("Exchange ")[2])
+
+
+def test_the_star_shuffles_its_trades_once(spark, sample_dir, plan_of):
+    plan = plan_of(QUERIES["star_trade_facts"](spark, sample_dir))
+    assert plan.partition("FileScan parquet [id#")[0].count("Exchange ") == 1
+
+
+def test_look_ups_skip_other_accounts_and_months(spark, lake):
+    size, sound = 60_000, bronze(spark, [trade(1)]).drop("id", "account_id", "opening_time_raw")
+    trades = sound.selectExpr("*", f"explode(sequence(1L, {size})) AS id").selectExpr(
+        "*", "id % 100 AS account_id", "concat('1/', id % 3 + 1, '/2026 9:00:00') opening_time_raw"
+    )
+    with lake.transaction() as change:
+        silver = rebuild_silver(change, trades)
+
+    def found_and_read(**filters) -> tuple[int, int]:
+        found = find_trades(silver, TradeFilter(**filters)).select("id")
+        rows, scan = found.collect(), found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return len(rows), scan.metrics().apply("numOutputRows").value()
+
+    assert found_and_read(month=date(2026, 2, 9)) == (size / 3, size / 3)
+    assert found_and_read(trade_date=date(2026, 2, 9)) == (0, 0)
+    found, read = found_and_read(account_id=42)
+    assert found == size / 100 and read <= size / 10

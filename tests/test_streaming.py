@@ -11,7 +11,7 @@ from tallylake.sources import tables
 from tallylake.sources.csv_files import read_csv_files
 from tallylake.sources.inputs import input_location
 from tallylake.streaming import alerts, layers, monitors, sessions
-from tallylake.streaming.runner import StreamJob
+from tallylake.streaming.runner import StreamJob, StreamSizing
 from tests.support.builders import arrow_table, bronze, trade
 from tests.support.compare import assert_same, defined, values
 from tests.support.odd_data import odd_tables
@@ -48,11 +48,11 @@ def test_batches_restarts_and_replays_change_nothing(spark, lake, odd_dir, name)
     job, table = JOBS[name]
     trades = sorted(odd_tables()["bronze_trades"], key=lambda row: row["id"])
     load(spark, lake, trades[:500])
-    job(lake, lake.bronze.stream()).drain()
+    job(lake).drain()
     load(spark, lake, trades[500:1100])
-    crash_after_writing(job(lake, lake.bronze.stream()))
+    crash_after_writing(job(lake))
     load(spark, lake, trades[1100:])
-    job(lake, lake.bronze.stream()).drain()
+    job(lake).drain()
 
     assert_same(lake.snapshot().read(table), defined(name, odd_dir))
     if table is tables.SILVER:
@@ -86,26 +86,26 @@ def test_a_late_trade_joins_two_sessions_across_a_month_end(spark, lake):
     batches = [["31/03/2026 23:20:00", "01/04/2026 00:20:00"], ["31/03/2026 23:50:00"]]
     for first_id, times, sizes in zip([1, 3], batches, [[1, 1], [3]], strict=True):
         load(spark, lake, [trade(n, opening_time_raw=t) for n, t in enumerate(times, first_id)])
-        sessions.trading_sessions(lake, lake.bronze.stream()).drain()
+        sessions.trading_sessions(lake).drain()
         assert values(lake.snapshot().read(tables.SESSIONS), "total_trades") == sizes
 
 
 def test_alerts_are_rearmed_only_by_a_higher_peak_and_need_ordered_ids(spark, lake):
     for balances in ({1: 1000, 2: 900}, {3: 1000, 4: 850, 5: 800, 6: 2000, 7: 100}):
         load(spark, lake, [trade(n, balance=balance) for n, balance in balances.items()])
-        alerts.drawdown_alerts(lake, lake.bronze.stream()).drain()
+        alerts.drawdown_alerts(lake).drain()
     raised = values(lake.snapshot().read(tables.DRAWDOWN_ALERTS), "id", "level")
     assert raised == [(2, 10), (5, 20), (7, 10), (7, 20)]
 
     load(spark, lake, [trade(0)])
     with pytest.raises(StreamingQueryException, match="Trade 0 arrived after trade 7"):
-        alerts.drawdown_alerts(lake, lake.bronze.stream()).drain()
+        alerts.drawdown_alerts(lake).drain()
 
 
 def test_a_size_limit_works_off_a_backlog_in_several_batches(spark, lake):
     for trade_id in range(3):
         load(spark, lake, [trade(trade_id)])
-    layers.daily_pnl(lake, lake.bronze.stream(max_batch_bytes=1)).drain()
+    layers.daily_pnl(lake, StreamSizing(max_batch_bytes=1)).drain()
     assert lake.snapshot().note("daily_pnl_through_batch") == 2
     assert values(lake.snapshot().read(tables.LIVE_DAILY_PNL), "total_trades") == [3]
 
@@ -114,4 +114,41 @@ def test_a_job_with_progress_but_no_checkpoint_refuses_to_start(lake):
     with lake.transaction() as change:
         change.set_note("daily_pnl_through_batch", 4)
     with pytest.raises(DataCheckError, match="cannot tell what it has processed"):
-        layers.daily_pnl(lake, lake.bronze.stream())
+        layers.daily_pnl(lake)
+
+
+def test_alerts_are_the_same_when_files_come_singly_and_out_of_order(
+    spark, lake, odd_dir, tmp_path
+):
+    trades, history = sorted(
+        odd_tables()["bronze_trades"], key=lambda row: row["id"]
+    ), tmp_path / "h"
+    history.mkdir()
+    for age, part in enumerate([trades[300:600], trades[:300], trades[900:], trades[600:900]]):
+        pq.write_table(arrow_table("bronze_trades", part), history / f"{age}.parquet")
+        os.utime(history / f"{age}.parquet", (1e9 + age, 1e9 + age))
+    lake.attach_history(str(history))
+    crash_after_writing(alerts.drawdown_alerts(lake, StreamSizing(1, account_buckets=2)))
+    alerts.drawdown_alerts(lake, StreamSizing(1, account_buckets=5)).drain()
+
+    published = lake.snapshot()
+    assert published.note("drawdown_alerts_through_batch") == 3
+    assert len(published.partitions_of(tables.ACCOUNT_PEAKS)) == 5
+    assert_same(published.read(tables.DRAWDOWN_ALERTS), defined("stream_drawdown_alerts", odd_dir))
+
+
+@pytest.mark.parametrize(
+    "name", ["stream_daily_pnl", "stream_trading_sessions", "stream_live_kpis"]
+)
+def test_one_late_trade_rewrites_one_partition(spark, lake, name):
+    job, table = JOBS[name]
+    days = [(account, f"{day}/03/2026 09:00:00") for account in range(4) for day in (2, 3, 4)]
+    trades = [trade(n, account_id=a, opening_time_raw=time) for n, (a, time) in enumerate(days)]
+    late, folders = trade(99, opening_time_raw="02/03/2026 09:10:00"), []
+    for batch in (trades, [late]):
+        load(spark, lake, batch)
+        job(lake).drain()
+        folders.append(set(lake.snapshot().folders_of(table.name)))
+    assert len(folders[0] - folders[1]) == len(folders[1] - folders[0]) == 1 < len(folders[0])
+    history = arrow_table("bronze_trades", [*trades, late])
+    assert_same(lake.snapshot().read(table), defined(name, bronze_trades=history))
