@@ -28,6 +28,7 @@ from tallylake.llm.batches import Batches, batch_of, rows_of
 from tallylake.llm.frames import valid_text
 from tallylake.llm.urls import reversed_host_key
 from tallylake.llm.warc import CAPTURES
+from tallylake.session import shuffle_partitions
 
 _BATCH_ROWS = 10_000
 _SHARDS = pa.schema({"first": pa.string(), "last": pa.string(), "shard": pa.string()})
@@ -84,7 +85,8 @@ class CaptureIndex:
         in_order = ranges.repartitionByRange("low").sortWithinPartitions("low")
         find = partial(_find_blocks, self.folder, shards)
         visits = in_order.mapInArrow(find, from_arrow_schema(_VISITS))
-        by_block = visits.repartition("shard", "offset").sortWithinPartitions("shard", "offset")
+        block, tasks = ["shard", "offset"], shuffle_partitions(rows.sparkSession)
+        by_block = visits.repartition(tasks, *block).sortWithinPartitions(*block)
         return by_block.mapInArrow(partial(_read_blocks, self.folder), from_arrow_schema(CAPTURES))
 
 
@@ -96,7 +98,8 @@ def _write_shard(folder: str, block_lines: int, batches: Batches) -> Iterator[pa
     with files.create(folder, shard) as file:
         for block in chain([first], blocks):
             lines = "".join(f"{key} {capture}\n" for key, capture in block)
-            directory.append((block[0][0], block[-1][0], *files.append_member(file, lines.encode())))
+            offset, length = files.append_member(file, lines.encode())
+            directory.append((block[0][0], block[-1][0], offset, length))
     with files.create(folder, f"{shard}.idx") as file:
         file.write("".join(" ".join(map(str, entry)) + "\n" for entry in directory).encode())
     yield batch_of([(directory[0][0], directory[-1][1], shard)], _SHARDS)

@@ -29,7 +29,6 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tallylake.llm.batches import (
     Batches,
     batch_of,
-    bounds_of,
     count_up,
     mix,
     run_starts,
@@ -216,7 +215,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, search: LeakSearch = LeakSearc
         own = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number
         if len(block := tests.where(own).distinct().toArrow()):
             index = _SeedIndex(block, texts, search)
-            found = found.union(materialize(texts.mapInArrow(index.leaks, from_arrow_schema(_LEAKS))))
+            leaks = texts.mapInArrow(index.leaks, from_arrow_schema(_LEAKS))
+            found = found.union(materialize(leaks))
     return found
 
 

@@ -1,9 +1,9 @@
 """A keyed permutation of a sequence of symbols, as one column expression.
 
-Each symbol has an alphabet of its own: the whole numbers from ``low``, ``size`` of them. The symbols
-at even and at odd places are the two halves of a Feistel network. A round adds a keyed hash of one
-half to each symbol of the other, modulo its size, as in Bellare, Rogaway and Spies, "The FFX Mode of
-Operation for Format-Preserving Encryption" (2010). It is not a certified cipher mode.
+Each symbol has an alphabet of its own: the whole numbers from ``low``, ``size`` of them. The
+symbols at even and at odd places are the two halves of a Feistel network. A round adds a keyed hash
+of one half to each symbol of the other, modulo its size, as in Bellare, Rogaway and Spies, "The FFX
+Mode of Operation for Format-Preserving Encryption" (2010). It is not a certified cipher mode.
 """
 
 from hashlib import sha256

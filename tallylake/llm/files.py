@@ -1,4 +1,4 @@
-"""Files of gzip members that tasks write and read by byte range, on storage that all of them share."""
+"""Files of gzip members that tasks write and read by byte range, on shared storage."""
 
 import zlib
 from collections.abc import Iterable, Iterator

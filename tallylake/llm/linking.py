@@ -3,7 +3,8 @@
 A task compares one block of members with itself or with another block, as a matrix, and returns at
 most one link per member. A group that exceeds a block is first compared block by block with one
 well-connected member, its hub. Whoever reaches the hub is settled, so a large group of copies takes
-linear work. Only the strays that remain are compared with every block, which keeps the result exact.
+linear work. Only the strays that remain are compared with every block, which keeps the result
+exact.
 """
 
 from collections.abc import Callable, Iterator, Sequence

@@ -1,8 +1,9 @@
 """Finding credentials in text: fixed patterns, and a learned detector for those that they miss.
 
 Every string that could be a credential is a *candidate*. A character network scores each with the
-text around it. Its scores are calibrated to probabilities on a second part of the labelled findings,
-and the threshold is set on a third part so that a required share of their secrets is found.
+text around it. Its scores are calibrated to probabilities on a second part of the labelled
+findings, and the threshold is set on a third part so that a required share of their secrets is
+found.
 """
 
 from __future__ import annotations
@@ -83,7 +84,7 @@ def _in_context(text: str, start: int, end: int) -> Example:
 
 
 def label_candidates(docs: DataFrame, known: str | None = None) -> DataFrame:
-    """Every candidate as a finding to train on: ``before``, ``candidate``, ``after``, ``is_secret``.
+    """Every candidate as a finding: ``before``, ``candidate``, ``after``, ``is_secret``.
 
     A candidate is a secret if it overlaps a string listed in the array column ``known``. Without
     such a column the fixed patterns decide, which gives a first set of findings to correct by hand.
@@ -111,7 +112,7 @@ def _occurrences(text: str, strings: Sequence[str | None]) -> list[tuple[str, in
 
 @dataclass(frozen=True)
 class SecretDetector:
-    """The network, the line that calibrates its logits, and the probability that counts as found."""
+    """The network, the line that calibrates its logits, and the least probability to report."""
 
     network: CharCnn
     slope: float
@@ -219,7 +220,9 @@ def scan_secrets(docs: DataFrame, detector: SecretDetector) -> DataFrame:
                 _pattern_spans(text) + [(LEARNED, *span) for span in _candidate_spans(text)]
                 for text in texts
             ]
-            examples = [_in_context(text, a, b) for text, own in zip(texts, spans) for _, a, b in own]
+            examples = [
+                _in_context(text, a, b) for text, own in zip(texts, spans) for _, a, b in own
+            ]
             chances = iter(detector.probabilities(examples).tolist())
             secrets = [
                 _reported(text, own, list(islice(chances, len(own))), detector.threshold)

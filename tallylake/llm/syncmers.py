@@ -52,7 +52,9 @@ class Syncmers:
         return (
             stretches.select("*", F.posexplode(closed).alias("step", "closed"))
             .where(counts | (position == 0))
-            .select(*carried, position.alias("position"), F.when(counts | too_short, code).alias("hash"))
+            .select(
+                *carried, position.alias("position"), F.when(counts | too_short, code).alias("hash")
+            )
         )
 
     def _closed_steps(self, stretches: DataFrame) -> tuple[DataFrame, Column]:
@@ -68,7 +70,9 @@ class Syncmers:
         stretches = stretches.withColumns(hashes)
         for distance in range(1, middle + 1):
             ends = {middle - distance: 1, middle + distance: -1}
-            minima = {low[at]: F.least(inner[at], low[at + inwards]) for at, inwards in ends.items()}
+            minima = {
+                low[at]: F.least(inner[at], low[at + inwards]) for at, inwards in ends.items()
+            }
             stretches = stretches.withColumns(minima)
         edges = ((at, at + middle) for at in range(middle + 1))
         closed = (F.least(inner[a], inner[b]) == F.least(low[a], low[b]) for a, b in edges)

@@ -32,7 +32,7 @@ def address_of(url: Column) -> Column:
 
 
 def reversed_host_key(url: Column) -> Column:
-    """``org,example,www)/a?b`` for ``https://www.example.org/a?b#c``, so a domain sorts together."""
+    """``org,example,www)/a?b`` for ``https://www.example.org/a?b#c``; domains sort together."""
     labels = F.split(F.regexp_replace(host_of(url), r"^.*@|:[0-9]*$", ""), r"\.")
     port = F.regexp_extract(host_of(url), r"(:(?!80$|443$)[0-9]+)$", 1)
     key = F.concat(F.array_join(F.reverse(labels), ","), port, F.lit(")"), _resource_of(url))

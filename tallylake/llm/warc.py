@@ -2,8 +2,8 @@
 
 Each record is a gzip member of its own. A *capture* is a row that says where one lies: ``page_id``,
 ``url``, ``file``, ``offset`` and ``length``. Spark keeps only the captures of a task's successful
-attempt, so the half-written file of a lost executor is never read. See ``capture_index`` for finding
-captures by URL.
+attempt, so the half-written file of a lost executor is never read. See ``capture_index`` for
+finding captures by URL.
 """
 
 from base64 import b32encode
@@ -24,6 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tallylake.llm import files
 from tallylake.llm.batches import Batches, batch_of, rows_of, slices
 from tallylake.llm.frames import valid_text
+from tallylake.session import shuffle_partitions
 from tallylake.sources.scratch import materialize
 
 _HTTP_HEADER = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n"
@@ -96,7 +97,7 @@ def stored_captures(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_captures(names: DataFrame, folder: str) -> DataFrame:
-    """The captures of responses and revisits in archives from elsewhere, named in column ``file``."""
+    """The responses and revisits in archives from elsewhere, whose names are in ``file``."""
 
     def captures_in(name: str) -> Iterator[tuple]:
         for offset, length, content in files.all_members(folder, name):
@@ -128,7 +129,9 @@ def read_records(captures: DataFrame, folder: str, stretch_bytes: int = 1 << 20)
         yield batch_of(records, RECORDS)
 
     ranges = captures.select("file", "offset", "length")
-    stretches = ranges.repartition("file", F.floor(F.col("offset") / stretch_bytes))
+    # The number of tasks is fixed, since Spark would merge these small inputs with large outputs.
+    tasks = shuffle_partitions(captures.sparkSession)
+    stretches = ranges.repartition(tasks, "file", F.floor(F.col("offset") / stretch_bytes))
     in_order = stretches.sortWithinPartitions("file", "offset")
     return in_order.mapInArrow(read, from_arrow_schema(RECORDS))
 
@@ -137,7 +140,9 @@ def _write_files(
     folder: str, date: str, file_bytes: int, batches: Batches
 ) -> Iterator[pa.RecordBatch]:
     def captures() -> Iterator[tuple]:
-        pages = (page for batch in slices(batches, _SLICE_BYTES, "payload") for page in batch.to_pylist())
+        pages = (
+            page for batch in slices(batches, _SLICE_BYTES, "payload") for page in batch.to_pylist()
+        )
         for first in pages:
             name = files.unique_name(".warc.gz")
             with files.create(folder, name) as file:
@@ -183,7 +188,9 @@ def _record(page: dict, date: str) -> bytes:
             "WARC-Refers-To-Date": date,
             "Refers-To-Page-ID": original,
         }
-    lines = ["WARC/1.1", *(f"{name}: {value}" for name, value in fields.items() if value is not None)]
+    lines = [
+        "WARC/1.1", *(f"{name}: {value}" for name, value in fields.items() if value is not None)
+    ]
     return "\r\n".join(lines).encode() + _BLANK_LINE + block + _BLANK_LINE
 
 

@@ -75,7 +75,9 @@ def test_case_punctuation_and_odd_rows(spark, items):
     assert tuples(contamination(docs, items)) == in_order(expected)
     kept = drop_contaminated(docs, items)
     assert kept.columns == docs.columns
-    assert tuples(kept.select("doc_id", "text")) == in_order([r for r in rows if r[0] not in leaking])
+    assert tuples(kept.select("doc_id", "text")) == in_order(
+        [r for r in rows if r[0] not in leaking]
+    )
 
 
 def test_no_items_and_no_documents(spark, items):

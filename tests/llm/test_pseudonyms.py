@@ -1,4 +1,4 @@
-"""Pseudonyms keep their format, stay linked and can be undone. All personal data here is made up."""
+"""Pseudonyms keep their format, stay linked and can be undone. All data here is made up."""
 
 import re
 from datetime import datetime
@@ -49,7 +49,9 @@ def luhn_remainder(number: str) -> int:
 
 def test_the_network_permutes_its_whole_domain_by_key(spark):
     number = F.col("id")
-    symbols = F.array(symbol(number % 7, 0, 7), symbol(number % 4 + 5, 5, 4), symbol(number % 9, 0, 9))
+    symbols = F.array(
+        symbol(number % 7, 0, 7), symbol(number % 4 + 5, 5, 4), symbol(number % 9, 0, 9)
+    )
     columns = [permute(symbols, key, F.lit(domain)) for key, domain in ("ax", "bx", "ay")]
     rows = spark.range(252).select(symbols["value"], *columns).collect()
     plain, *mapped = ([tuple(values) for values in column] for column in zip(*rows))
@@ -75,7 +77,7 @@ def test_values_change_but_stay_valid_and_keep_their_shape(replaced):
 
 def test_one_value_has_one_pseudonym_in_every_notation(replaced):
     assert replaced["4111-1111-1111-1111"].replace("-", "") == replaced["4111111111111111"]
-    assert re.sub(r"\D", "", replaced["+1 (202) 555-0143"][2:]) == replaced["202-555-0143"].replace("-", "")
+    assert replaced["+1 (202) 555-0143"][4:].replace(") ", "-") == replaced["202-555-0143"]
     layouts = ["%Y-%m-%d", "%d.%m.%Y", "%d/%m/%Y", "%d %B %Y", "%B %d, %Y"]
     dates = [new for value, new in replaced.items() if KINDS[value] == "date"]
     assert len({datetime.strptime(*pair) for pair in zip(dates, layouts, strict=True)}) == 1

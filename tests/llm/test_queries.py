@@ -13,7 +13,7 @@ from tallylake.definitions import definition_sql
 from tallylake.llm import queries
 from tallylake.llm.pieces import PieceModel, decode
 from tallylake.sources.scratch import materialize
-from tests.llm.corpus import ODD_TEXTS, in_order, prose, table, tuples
+from tests.llm.corpus import ODD_TEXTS, prose, table, tuples
 from tests.llm.test_minhash import by_all_pairs
 from tests.llm.test_pseudonyms import luhn_remainder
 from tests.llm.test_repeats import by_all_windows
@@ -96,7 +96,9 @@ def through_the_stages(spark, rows: list[tuple], data_dir: str) -> tuple[list[li
 
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     item, original = prose(30, 1), prose(200, 2)
-    table(spark, [(1, item)], item_id="i8", text="str").write.parquet(f"{tmp_path}/benchmark.parquet")
+    table(
+        spark, [(1, item)], item_id="i8", text="str"
+    ).write.parquet(f"{tmp_path}/benchmark.parquet")
     # The card number is made up for the test.
     private, long = f"{prose(20, 3)} 4111111111111111", prose(30_000, 4, "yy")
     texts = [original, original, f"{original} ta", f"{prose(90, 5)} {item}", private]

@@ -33,7 +33,9 @@ def test_groups_are_lyndon_prefixes_and_pointers_lead_to_smaller_suffixes(text):
 
 
 def by_all_windows(rows: list[tuple], size: int = 50) -> list[tuple]:
-    texts = [(doc_id, 2**63 if doc_id is None else doc_id, (t or "").encode()) for doc_id, t in rows]
+    texts = [
+        (doc_id, 2**63 if doc_id is None else doc_id, (t or "").encode()) for doc_id, t in rows
+    ]
     first = {}
     for _, rank, text in sorted(texts, key=lambda row: row[1]):
         for at in range(len(text) - size + 1):

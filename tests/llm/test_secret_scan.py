@@ -36,7 +36,9 @@ def findings(spark, rows):
 
 @pytest.fixture(scope="module")
 def detector(spark):
-    odd = [(None, "key_live_" + "a1B2" * 200, None, True), ("", None, "", True), ("", "x", "", None)]
+    odd = [
+        (None, "key_live_" + "a1B2" * 200, None, True), ("", None, "", True), ("", "x", "", None)
+    ]
     labelled = findings(spark, made_up_findings(10_000, 0) + odd)
     return train_detector(labelled, min_recall=0.98, max_examples=3_000, steps=250)
 

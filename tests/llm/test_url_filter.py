@@ -18,7 +18,13 @@ def pages(spark, rows):
 def test_the_longest_rule_wins(spark):
     cases = [
         ("https://A.Example.COM/en/1?x#y", "a.example.com", "/en/1", "example.com/en/", "block"),
-        ("http://m.www.example.com/en/", "m.www.example.com", "/en/", "www.example.com/en/", "allow"),
+        (
+            "http://m.www.example.com/en/",
+            "m.www.example.com",
+            "/en/",
+            "www.example.com/en/",
+            "allow",
+        ),
         ("http://myexample.com/en/", "myexample.com", "/en/", "com/", "allow"),
         ("http://example.com/EN/", "example.com", "/EN/", "com/", "allow"),
         ("http://example.com?/en/", "example.com", "", None, "allow"),
@@ -45,7 +51,12 @@ def test_a_block_reaches_every_alias_that_no_rule_allows(spark):
         ("http://example.org/c", "<META HTTP-EQUIV=refresh content='0; URL=/a/b'>", "block", bad),
         ("http://example.com/de/", link(f"http://{bad}"), "allow", None),
         ("http://example.org/d", link("http://example.com/de/"), "block", bad),
-        ("http://example.org/e", f"<!-- {link('/c')} --><script>{link('/c')}</script>", "allow", None),
+        (
+            "http://example.org/e",
+            f"<!-- {link('/c')} --><script>{link('/c')}</script>",
+            "allow",
+            None,
+        ),
         ("http://example.org/f", link("/g"), "allow", None),
         ("http://example.org/c?other", None, "allow", None),
         (None, link(f"http://{bad}"), "allow", None),
@@ -64,7 +75,7 @@ def test_a_block_reaches_every_alias_that_no_rule_allows(spark):
 
 def test_links_resolve_as_in_a_browser(spark):
     bases = ["https://example.org/a/b/c?q=1", "http://example.org", "http://example.org/a/"]
-    links = "d ./d ../d ../../../d /d //other.example/d ?x=1 d/./e/../f?y=../z .. . http://x.example/"
+    links = "d ./d ../d ../../../d /d //y.example/d ?x=1 d/./e/../f?y=../z .. . http://x.example/"
     rows = [(base, link) for base in bases for link in links.split()]
     found = table(spark, rows, page="string", link="string")
     found = found.select("page", "link", resolve(F.col("page"), F.col("link")))

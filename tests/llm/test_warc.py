@@ -35,7 +35,9 @@ def pages(spark, rows):
 
 def expected_records(rows: list[tuple], min_revisit_bytes: int = 0) -> list[tuple]:
     payloads = [(page_id, (html or "").encode()) for page_id, _, html in rows]
-    last = {payload: page_id for page_id, payload in sorted(p for p in payloads if p[0] is not None)}
+    last = {
+        payload: page_id for page_id, payload in sorted(p for p in payloads if p[0] is not None)
+    }
     records = []
     for page_id, payload in payloads:
         size, digest = len(payload), b32encode(sha1(payload).digest()).decode()
@@ -83,7 +85,9 @@ def test_the_files_are_plain_warc_and_can_be_indexed_afresh(spark, folder):
         end = int(headers[-1]["Content-Length"])
         assert header.startswith(b"WARC/1.1\r\n") and rest[end : end + 4] == b"\r\n\r\n"
         content = rest[end + 4 :]
-    responses = {header["WARC-Record-ID"] for header in headers if header["WARC-Type"] == "response"}
+    responses = {
+        header["WARC-Record-ID"] for header in headers if header["WARC-Type"] == "response"
+    }
     assert {header.get("WARC-Refers-To") for header in headers} - responses == {None}
     assert len(headers) == len(PAGES) and len(files) > 3
 
