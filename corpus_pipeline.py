@@ -54,7 +54,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, storing each result as Parquet for the next."""
+    """Apply the stages to the folder's ``documents``, passing each result on as Parquet."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
