@@ -1,5 +1,6 @@
 """The classifier behind the win and drawdown models: logistic regression with Spark ML."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
@@ -8,6 +9,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 _HASHED_FEATURES = 1 << 14
 _MAX_PASSES = 30
 # How strongly a coefficient is drawn to 0, as the precision of a normal prior. It thus matters for
@@ -46,6 +49,9 @@ def with_probability(
         standardization=False,
         maxIter=_MAX_PASSES,
     )
-    scored = regression.fit(hasher.transform(training)).transform(hasher.transform(cases))
+    model = regression.fit(hasher.transform(training))
+    if model.summary.totalIterations >= _MAX_PASSES:
+        log.warning("The %s model had not converged after %d passes.", label, _MAX_PASSES)
+    scored = model.transform(hasher.transform(cases))
     probability = F.round(vector_to_array(F.col("probability"))[1], _DIGITS)
     return scored.select(*cases.columns, probability.alias("probability"))

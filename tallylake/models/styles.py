@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -15,6 +16,8 @@ from tallylake.plans.silver import timed
 from tallylake.session import run_together
 from tallylake.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 MIN_TRADES = 10
 COORDINATES = ["scalp_share", "swing_share", "win_rate"]
 # K-means can settle in a poor optimum, so it starts several times and the best fit is kept.
@@ -60,8 +63,10 @@ def _labelled(points: DataFrame, styles: int) -> DataFrame:
 
     assembler = VectorAssembler(inputCols=COORDINATES, outputCol="features")
     starts = (partial(_fit, assembler.transform(distinct), styles, seed) for seed in range(_STARTS))
-    fits = run_together(points.sparkSession, *starts)
-    return min(fits, key=_shortfall).transform(assembler.transform(points))
+    best = min(run_together(points.sparkSession, *starts), key=_shortfall)
+    if best.summary.numIter >= _MAX_PASSES:
+        log.warning("The styles had not settled after %d passes.", _MAX_PASSES)
+    return best.transform(assembler.transform(points))
 
 
 def _fit(distinct: DataFrame, styles: int, seed: int) -> KMeansModel:
