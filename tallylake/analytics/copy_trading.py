@@ -20,6 +20,7 @@ from tallylake.functions.times import clock_milliseconds
 from tallylake.operators.components import both_ways, connected_components
 from tallylake.operators.joins import join_null_safe
 from tallylake.operators.overlaps import BLOCK_HOLDERS, overlaps
+from tallylake.operators.skew import HotKeys
 from tallylake.plans.silver import dated
 from tallylake.sources.scratch import materialize
 
@@ -72,7 +73,10 @@ def _shared_entries(entries: DataFrame, max_ordinary_holders: int) -> DataFrame:
     """The entries that have a second holder, and whether they are crowded."""
     holders = entries.groupBy(_ENTRY).count().where(F.col("count") > 1)
     is_crowded = (F.col("count") > max_ordinary_holders).alias("is_crowded")
-    return join_null_safe(entries, holders, _ENTRY).select(*entries.columns, is_crowded)
+    counted = HotKeys.of(entries, "second").join(
+        entries, holders, _ENTRY[1:], spread_by="account_id"
+    )
+    return counted.select(*entries.columns, is_crowded)
 
 
 def _profiles(entries: DataFrame, shared: DataFrame) -> DataFrame:

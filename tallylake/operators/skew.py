@@ -64,17 +64,22 @@ class HotKeys:
         return count
 
     def join(
-        self, facts: DataFrame, lookup: DataFrame, also_on: Sequence[str] = (), how: str = "inner"
+        self,
+        facts: DataFrame,
+        lookup: DataFrame,
+        also_on: Sequence[str] = (),
+        how: str = "inner",
+        spread_by: str = "id",
     ) -> DataFrame:
         """An inner, left, semi or anti join on the key column and any further columns.
 
-        Facts with a hot key are dealt out by their ``id``, so a retried task deals the same way,
-        and only the lookup rows of hot keys are repeated.
+        Facts with a hot key are dealt out by the column ``spread_by``, so a retried task deals the
+        same way, and only the lookup rows of hot keys are repeated.
         """
         keys = [self.column, *also_on]
         if not self.pieces:
             return facts.join(lookup, keys, how)
         count = self.piece_count()
-        dealt = facts.withColumn("_salt", F.pmod(F.xxhash64("id"), count).cast("int"))
+        dealt = facts.withColumn("_salt", F.pmod(F.xxhash64(spread_by), count).cast("int"))
         repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), count - 1)))
         return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")

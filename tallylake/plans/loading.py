@@ -63,7 +63,7 @@ def rejected_cells(rows: DataFrame) -> DataFrame:
 def offered_rows(exports: Exports) -> DataFrame:
     """A narrow, stored index of the listed files' rows: place in the queue, order and fitness."""
     checked = exports.rows.select(
-        "file_id", "row_id", _order_key(), all_numbers_fit().alias("is_loadable")
+        "file_id", "row_id", "order_id", _order_key(), all_numbers_fit().alias("is_loadable")
     )
     return materialize(checked.join(exports.files.select(FILE_ORDER), "file_id"))
 
@@ -71,13 +71,18 @@ def offered_rows(exports: Exports) -> DataFrame:
 def new_rows(offered: DataFrame, bronze: DataFrame) -> DataFrame:
     """``file_id`` and ``row_id`` of the rows to append. Repeats within one file all load.
 
-    Bronze's order ids are scanned, but only those that the batch may offer are shuffled.
+    Bronze is read only within the batch's range of order ids, which skips old files where a broker
+    numbers its orders in sequence. Of those ids, only the ones that the batch may offer are
+    shuffled.
     """
     loadable = offered.where("is_loadable")
     first_offers = loadable.groupBy("order_key").agg(
         F.min(F.struct(*FILE_ORDER))["file_id"].alias("file_id")
     )
-    stored = possibly_among(bronze.select(_order_key()), loadable, "order_key").distinct()
+    order_id = F.col("order_id")
+    low, high = loadable.agg(F.min(order_id), F.max(order_id)).first()
+    nearby = bronze.where(order_id.between(low, high) | order_id.isNull()).select(_order_key())
+    stored = possibly_among(nearby, loadable, "order_key").distinct()
     new_orders = first_offers.join(stored, "order_key", "left_anti")
     new = loadable.join(new_orders, ["order_key", "file_id"], "left_semi")
     return new.select("file_id", "row_id")
@@ -144,14 +149,15 @@ def preload_report(
 
 def skipped_duplicates(exports: Exports, bronze: DataFrame) -> DataFrame:
     """The loadable rows whose order is stored, flagged if no stored row has their amounts."""
-    same_amounts = ["order_id", *TRADE_AMOUNTS]
-    orders = bronze.groupBy("order_id").agg(
+    amounts = F.struct(*TRADE_AMOUNTS).alias("amounts")
+    orders = bronze.groupBy(_order_key()).agg(
         F.count("*").alias("bronze_rows"), F.min("id").alias("first_bronze_id")
     )
-    versions = bronze.select(same_amounts).distinct().withColumn("is_known", F.lit(True))
-    rows = loadable_rows(exports).select("row_id", "file_id", *same_amounts)
-    skipped = join_null_safe(rows, orders, ["order_id"])
-    return join_null_safe(skipped, versions, same_amounts, "left").select(
+    versions = bronze.select(_order_key(), amounts).distinct().withColumn("is_known", F.lit(True))
+    rows = loadable_rows(exports).select("row_id", "file_id", "order_id", _order_key(), amounts)
+    hot = HotKeys.of(exports.rows.select(_order_key()), "order_key")
+    skipped = hot.join(rows, orders, spread_by="row_id")
+    return hot.join(skipped, versions, ["amounts"], "left", "row_id").select(
         "row_id",
         "file_id",
         "order_id",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallylake.functions import totals
 from tallylake.functions.classes import WIN
 from tallylake.functions.ratios import or_zero, ratio
-from tallylake.operators.joins import join_null_safe
+from tallylake.operators.skew import HotKeys
 from tallylake.sources.scratch import materialize
 
 _FIGURES = ["accounts", "total_trades", "wins", "net_pnl"]
@@ -34,10 +34,14 @@ def viewer_totals(silver: DataFrame, accounts: DataFrame, grants: DataFrame) ->
     )
     desk_grants = grants.select("viewer_id", "desk_id").dropna().distinct()
     account_grants = grants.select("viewer_id", "account_id").dropna().distinct()
-    direct = account_grants.join(books, "account_id", "left").withColumn("accounts", F.lit(1))
-    outside_desks = join_null_safe(direct, desk_grants, ["viewer_id", "desk_id"], "left_anti")
+    hot_accounts, hot_desks, hot_viewers = (
+        HotKeys.of(grants, key) for key in ("account_id", "desk_id", "viewer_id")
+    )
+    direct = hot_accounts.join(account_grants, books, how="left", spread_by="viewer_id")
+    outside_desks = hot_viewers.join(direct, desk_grants, ["desk_id"], "left_anti", "account_id")
+    outside_desks = outside_desks.withColumn("accounts", F.lit(1))
     return (
-        join_null_safe(desk_grants, desks, ["desk_id"])
+        hot_desks.join(desk_grants, desks, spread_by="viewer_id")
         .unionByName(outside_desks, allowMissingColumns=True)
         .unionByName(grants.select("viewer_id"), allowMissingColumns=True)
         .groupBy("viewer_id")

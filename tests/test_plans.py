@@ -89,7 +89,8 @@ def test_look_ups_skip_other_accounts_and_months(spark, lake):
 
     def found_and_read(**filters) -> tuple[int, int]:
         found = find_trades(silver, TradeFilter(**filters)).select("id")
-        rows, scan = found.collect(), found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        rows = found.collect()
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
         return len(rows), scan.metrics().apply("numOutputRows").value()
 
     assert found_and_read(month=date(2026, 2, 9)) == (size / 3, size / 3)
