@@ -74,7 +74,8 @@ def trial_prefix(spark: SparkSession) -> Iterator[str]:
 
 
 def _point(spark: SparkSession, view: str, select: str) -> None:
-    spark.sql(f"CREATE OR REPLACE VIEW {view} AS {select}")
+    """Replacing a view would drop it first, and a reader could find it missing."""
+    spark.sql(f"{'ALTER' if spark.catalog.tableExists(view) else 'CREATE'} VIEW {view} AS {select}")
 
 
 def _show_bronze(spark: SparkSession, bronze: Bronze, prefix: str) -> None:

@@ -53,9 +53,9 @@ def csv_lines(files: DataFrame) -> DataFrame:
     )
 
 
-def _status(header: Column, is_unbroken: Column) -> Column:
+def _status(header: Column, is_empty: Column) -> Column:
     return (
-        F.when(is_unbroken & (header == ""), lines.EMPTY)
+        F.when(is_empty, lines.EMPTY)
         .when(lines.has_all_cells(split_fields(header)), lines.OK)
         .otherwise(lines.BAD_HEADER)
     )
@@ -67,19 +67,18 @@ def _dropped_lines(files: DataFrame) -> DataFrame:
     paths = [path for (path,) in files.select("path").collect()]
     texts = numbered_lines(files.sparkSession, paths)
     texts = texts.withColumn("line", F.regexp_replace("line", r"\r\z", ""))
-    first_two = texts.where(F.col("line_no") <= 2).groupBy("uri")
-    openings = first_two.agg(F.min_by("line", "line_no").alias("header"), F.count("*").alias("n"))
-    # A file's last line feed starts no further line here, so its length has to tell.
-    is_unbroken = (F.col("n") == 1) & (F.col("length") == len(_BYTE_ORDER_MARK.encode()))
-    judged = files.join(openings, "uri").withColumn("status", _status(F.col("header"), is_unbroken))
-    return texts.join(materialize(judged), "uri").select(*lines.FILE, "status", "line_no", "line")
+    headers = files.join(texts.where(lines.is_header()), "uri", "left")
+    headers = headers.withColumn("status", _status(F.col("line"), F.col("line").isNull()))
+    headers = materialize(headers.fillna({"line_no": 1, "line": ""}))
+    rest = texts.where(~lines.is_header()).join(headers.drop("line_no", "line"), "uri")
+    return headers.unionByName(rest).select(*lines.FILE, "status", "line_no", "line")
 
 
 def _archived_lines(files: DataFrame) -> DataFrame:
     """The lines of files that are one value each. They are spread out, as one may be huge."""
     content, texts = F.coalesce("content", F.lit("")), F.col("texts")
     unmarked = F.substr(content, F.when(content.startswith(_BYTE_ORDER_MARK), 2).otherwise(1))
-    status = _status(texts[0], F.size(texts) == 1)
+    status = _status(texts[0], texts == F.array(F.lit("")))
     line_no = (F.col("position").cast("long") + 1).alias("line_no")
     return (
         files.withColumn("texts", F.split(F.replace(unmarked, F.lit("\r\n"), F.lit("\n")), "\n"))

@@ -107,7 +107,6 @@ def read_drop_folder(
         F.substring_index("path", "/", -1).alias("file_name"),
         _in_utc(F.col("modificationTime")).alias("arrived_at"),
         "path",
-        "length",
         F.col("_metadata.file_path").alias("uri"),
         "content",
     )
