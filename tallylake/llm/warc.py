@@ -27,10 +27,10 @@ from tallylake.llm.frames import valid_text
 from tallylake.session import shuffle_partitions
 from tallylake.sources.scratch import materialize
 
-_HTTP_HEADER = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n"
+_HTTP_HEADER = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _NO_URL = "about:blank"
-_LINE_END, _BLANK_LINE = b"\r\n", b"\r\n\r\n"
+_BLANK_LINE = b"\r\n\r\n"
 _SLICE_BYTES = 1 << 22
 
 CAPTURES = pa.schema(
@@ -169,7 +169,7 @@ def _record(page: dict, date: str) -> bytes:
 
     page_id, payload, original = page["page_id"], page["payload"], page["original_id"]
     digest, revisit = _digest(payload), None not in (page_id, original) and page_id != original
-    block = _HTTP_HEADER % len(payload) + _LINE_END + (b"" if revisit else payload)
+    block = _HTTP_HEADER % len(payload) + _BLANK_LINE + (b"" if revisit else payload)
     fields = {
         "WARC-Type": "revisit" if revisit else "response",
         "WARC-Record-ID": record_id(page_id, page["url"]),

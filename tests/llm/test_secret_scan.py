@@ -13,7 +13,7 @@ from tests.llm.corpus import documents, prose, table, tuples, with_odd_rows
 
 
 def made_up_findings(count: int, seed: int) -> list[tuple]:
-    """Random strings are secret by their context, prefixed ones by their look; a tenth is unclear."""
+    """Random strings are secret by context, prefixed ones by their look; a tenth is unclear."""
     draw, rows = random.Random(seed), []
     for number in range(count):
         value = "".join(draw.choices(string.ascii_letters + string.digits, k=draw.randint(12, 30)))

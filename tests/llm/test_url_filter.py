@@ -60,7 +60,7 @@ def test_a_block_reaches_every_alias_that_no_rule_allows(spark):
         ("http://example.org/f", link("/g"), "allow", None),
         ("http://example.org/c?other", None, "allow", None),
         (None, link(f"http://{bad}"), "allow", None),
-        *((f"http://fan.example.org/{n}", link("//example.org/c"), "block", bad) for n in range(99)),
+        *((f"http://m.example.org/{n}", link("//example.org/c"), "block", bad) for n in range(99)),
     ]
     hops = [(f"http://example.org/hop/{n}", str(n + 1)) for n in range(20)]
     hops += [("http://example.org/hop/20", f"https://{bad}"), (None, None), ("http://a.b/", None)]
