@@ -2,13 +2,13 @@
 
 See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Each pass about halves
 the length of a chain and never adds edges, and a node's neighbours are only ever reduced to their
-minimum, never collected.
+minimum, never collected. The edges of a node with a great many are spread over several tasks.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.operators.joins import join_null_safe
+from tallylake.operators.skew import HotKeys
 from tallylake.sources.scratch import WorkingTable
 
 
@@ -17,8 +17,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     down = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     working = WorkingTable(edges.sparkSession)
     down = working.replace(down.where(F.col("a") != F.col("b")).distinct())
-    while not _is_stars(down):
-        down = working.replace(_small_star(_large_star(down)))
+    while hubs := _unfinished(down):
+        down = working.replace(_small_star(_large_star(down, hubs), hubs))
     return _lowest_around(down).select(F.col("a").alias("node"), F.col("lowest").alias("component"))
 
 
@@ -36,21 +36,23 @@ def _lowest_below(down: DataFrame) -> DataFrame:
     return down.groupBy("a").agg(F.min("b").alias("lowest"))
 
 
-def _large_star(down: DataFrame) -> DataFrame:
+def _large_star(down: DataFrame, hubs: HotKeys) -> DataFrame:
     """Move the lower end of every edge on to that node's lowest neighbour."""
     onward = _lowest_below(down).withColumnRenamed("a", "b")
-    moved = join_null_safe(down, onward, ["b"], "left")
+    moved = HotKeys("b", hubs.pieces).join(down, onward, how="left", spread_by="a")
     return moved.select("a", F.coalesce("lowest", "b").alias("b"))
 
 
-def _small_star(down: DataFrame) -> DataFrame:
+def _small_star(down: DataFrame, hubs: HotKeys) -> DataFrame:
     """Tie every node and all its lower neighbours to the lowest of them."""
     upper = F.when(F.col("b") == F.col("lowest"), F.col("a")).otherwise(F.col("b"))
-    tied = join_null_safe(down, _lowest_below(down), ["a"])
+    tied = hubs.join(down, _lowest_below(down), spread_by="b")
     return tied.select(upper.alias("a"), F.col("lowest").alias("b")).distinct()
 
 
-def _is_stars(down: DataFrame) -> bool:
-    """Whether every node that has a lower neighbour has no other edge."""
-    unfinished = (F.min("b") < F.col("a")) & (F.count("*") > 1)
-    return both_ways(down).groupBy("a").agg(unfinished.alias("open")).where("open").isEmpty()
+def _unfinished(down: DataFrame) -> HotKeys | None:
+    """The hot nodes for another pass; none once no node with a lower neighbour has a second edge."""
+    is_open = (F.min("b") < F.col("a")) & (F.count("*") > 1)
+    nodes = both_ways(down).groupBy("a").agg(F.count("*").alias("edges"), is_open.alias("open"))
+    any_open, ends = nodes.agg(F.max("open"), F.sum("edges")).first()
+    return HotKeys.among(nodes.select("a", "edges"), ends // 2) if any_open else None

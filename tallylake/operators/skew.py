@@ -33,15 +33,16 @@ class HotKeys:
     @classmethod
     def of(cls, rows: DataFrame, column: str = "account_id") -> HotKeys:
         """Count the rows of every key."""
-        return cls._among(rows.groupBy(column).count(), rows.count())
+        return cls.among(rows.groupBy(column).count(), rows.count())
 
     @classmethod
     def from_sizes(cls, sizes: DataFrame, size: str, column: str = "account_id") -> HotKeys:
         """Use counts that are at hand: one row per key, with its number of rows in ``size``."""
-        return cls._among(sizes.select(column, size), sizes.agg(F.sum(size)).first()[0] or 0)
+        return cls.among(sizes.select(column, size), sizes.agg(F.sum(size)).first()[0] or 0)
 
     @classmethod
-    def _among(cls, sizes: DataFrame, total: int) -> HotKeys:
+    def among(cls, sizes: DataFrame, total: int) -> HotKeys:
+        """Use two columns, each key and its number of rows, whose total is known."""
         spark, (column, size) = sizes.sparkSession, sizes.columns
         share = total / shuffle_partitions(spark)
         limit = max(share, int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_DEFAULT_MIN_HOT_ROWS))))
