@@ -87,7 +87,8 @@ def label_candidates(docs: DataFrame, known: str | None = None) -> DataFrame:
     """Every candidate as a finding: ``before``, ``candidate``, ``after``, ``is_secret``.
 
     A candidate is a secret if it overlaps a string listed in the array column ``known``. Without
-    such a column the fixed patterns decide, which gives a first set of findings to correct by hand.
+    such a column the fixed patterns decide, which gives a first set of findings. Review its
+    harmless ones before training, or the detector learns to overlook what the patterns miss.
     """
 
     def label(batches: Batches) -> Iterator[pa.RecordBatch]:
