@@ -51,7 +51,7 @@ def _small_star(down: DataFrame, hubs: HotKeys) -> DataFrame:
 
 
 def _unfinished(down: DataFrame) -> HotKeys | None:
-    """The hot nodes for another pass; none once no node with a lower neighbour has a second edge."""
+    """The hot nodes for another pass, while any node with a lower neighbour has a second edge."""
     is_open = (F.min("b") < F.col("a")) & (F.count("*") > 1)
     nodes = both_ways(down).groupBy("a").agg(F.count("*").alias("edges"), is_open.alias("open"))
     any_open, ends = nodes.agg(F.max("open"), F.sum("edges")).first()
