@@ -1,9 +1,9 @@
 """A small convolutional network over characters, in numpy, that scores a string in its context.
 
 Characters are embedded together with their zone: before, inside or after the string. One layer of
-rectified filters runs over them, each zone keeps its strongest response per filter, and a hidden
-layer turns the three into a logit. The examples of a batch lie end to end, so nothing is padded to
-a common length.
+rectified filters runs over them, and each zone keeps its strongest response per filter. Those
+cannot count, so the string's length and its shares of digits, capitals and small letters join them
+in a hidden layer, which gives the logit. The examples of a batch lie end to end, without padding.
 """
 
 from __future__ import annotations
@@ -20,7 +20,9 @@ from tallylake.llm.batches import bounds_of, code_points
 Example = tuple[str, str, str]
 
 _ALPHABET, _ZONES, _EMBEDDING, _WIDTH, _FILTERS, _HIDDEN = 129, 3, 12, 5, 48, 32
+_CHAR_RANGES = np.array([list(b"0Aa"), list(b"9Zz")])
 _BATCH = 64
+_WEIGHT_DECAY = 0.2
 _SCORING_BATCH = 256
 # A longer string is scored in parts of this length and gets the highest of their scores.
 _PART_CHARS = 128
@@ -48,7 +50,7 @@ class CharCnn:
             "zones": random.normal(0, 0.5, (_ZONES, _EMBEDDING)),
             "filters": layer(_WIDTH * _EMBEDDING, _FILTERS),
             "filter_bias": np.zeros(_FILTERS),
-            "hidden": layer(_ZONES * _FILTERS + 1, _HIDDEN),
+            "hidden": layer(_ZONES * _FILTERS + 1 + _CHAR_RANGES.shape[1], _HIDDEN),
             "hidden_bias": np.zeros(_HIDDEN),
             "output": layer(_HIDDEN),
             "output_bias": np.zeros(1),
@@ -59,7 +61,7 @@ class CharCnn:
     def fit(
         cls, examples: Sequence[Example], labels: np.ndarray, steps: int, seed: int = 0
     ) -> CharCnn:
-        """Lower the cross-entropy with Adam, on batches that draw equally from both labels."""
+        """Lower the cross-entropy with AdamW, on batches that draw equally from both labels."""
         random = np.random.default_rng(seed)
         network = cls.random(random)
         means, squares = (dict.fromkeys(network.weights, 0.0) for _ in range(2))
@@ -73,6 +75,7 @@ class CharCnn:
                 means[name] = 0.9 * means[name] + 0.1 * gradient
                 squares[name] = 0.99 * squares[name] + 0.01 * gradient**2
                 spread = np.sqrt(squares[name] / (1 - 0.99**step)) + 1e-8
+                network.weights[name] *= 1 - rate * _WEIGHT_DECAY
                 network.weights[name] -= rate * means[name] / (1 - 0.9**step) / spread
         return network
 
@@ -119,16 +122,24 @@ class _Pass:
         self.responses = weights["filters"].T @ self.patches.T
         self.peaks = np.maximum.reduceat(self.responses, bounds_of(self.lengths)[:-1], axis=1)
         self.pooled = np.maximum(self.peaks.T + weights["filter_bias"], 0)
-        log_length = np.log(self.lengths[1::_ZONES, None] / 16).astype(embedded.dtype)
-        self.features = np.hstack([self.pooled.reshape(len(examples), -1), log_length])
+        features = [self.pooled.reshape(len(examples), -1), *self._make_up()]
+        self.features = np.hstack(features, dtype=embedded.dtype)
         self.hidden = np.maximum(self.features @ weights["hidden"] + weights["hidden_bias"], 0)
         self.logits = self.hidden @ weights["output"] + weights["output_bias"]
 
+    def _make_up(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each string's length on a log scale, and the roots of its shares of the three ranges."""
+        within = (self.chars[:, None] >= _CHAR_RANGES[0]) & (self.chars[:, None] <= _CHAR_RANGES[1])
+        counts = np.add.reduceat(within, bounds_of(self.lengths)[:-1], dtype=int)[1::_ZONES]
+        lengths = self.lengths[1::_ZONES, None]
+        return np.log(lengths / 16), 4 * np.sqrt(counts / lengths)
+
     def backward(self, labels: np.ndarray) -> dict[str, np.ndarray]:
         weights, dtype = self.weights, self.logits.dtype
         at_logits = (sigmoid(self.logits) - labels) / len(labels)
         at_hidden = np.outer(at_logits, weights["output"]) * (self.hidden > 0)
-        at_pooled = (at_hidden @ weights["hidden"][:-1].T).reshape(-1, _FILTERS) * (self.pooled > 0)
+        at_features = at_hidden @ weights["hidden"][: _ZONES * _FILTERS].T
+        at_pooled = at_features.reshape(-1, _FILTERS) * (self.pooled > 0)
 
         # A peak's gradient is shared among the places that reach it.
         is_peak = self.responses == np.repeat(self.peaks, self.lengths, axis=1)
