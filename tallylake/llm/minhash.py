@@ -182,21 +182,19 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
 
 
 def _shared_buckets(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members of the buckets that hold several sets. Equal member lists are taken once."""
+    """The members of the buckets that hold several sets, grouped under each one's lowest member.
+
+    Copies meet in most bands. Their buckets mostly have one lowest member and are searched as one.
+    """
     width = similarity.band_rows
     keys = F.transform(
         F.sequence(F.lit(0), F.lit(similarity.bands - 1)),
         lambda band: F.xxhash64(band, F.substring("signature", band * width + 1, F.lit(width))),
     )
-    banded = sets.select("node", F.explode(keys).alias("group"))
-    buckets = banded.groupBy("group").agg(
-        F.count("*").alias("size"),
-        F.min("node").alias("lowest"),
-        F.bit_xor(F.xxhash64("node")).alias("roster"),
-    )
-    shared = buckets.where("size > 1").groupBy("size", "lowest", "roster").agg(F.min("group"))
-    chosen = materialize(shared.select(F.col("min(group)").alias("group")))
-    members = banded.join(broadcast_if_few(chosen), "group").join(sets, "node")
+    banded = sets.select("node", F.explode(keys).alias("bucket"))
+    buckets = banded.groupBy("bucket").agg(F.min("node").alias("group"), F.count("*").alias("size"))
+    shared = broadcast_if_few(materialize(buckets.where("size > 1").drop("size")))
+    members = banded.join(shared, "bucket").select("group", "node").distinct().join(sets, "node")
     return members.select("group", "node", F.col("signature").alias("payload"))
 
 
