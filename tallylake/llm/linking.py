@@ -3,8 +3,8 @@
 A task compares one block of members with itself or with another block, as a matrix, and returns at
 most one link per member. A group that exceeds a block is first compared block by block with one
 well-connected member, its hub. Whoever reaches the hub is settled, so a large group of copies takes
-linear work. Only the strays that remain are compared with every block, which keeps the result
-exact.
+linear work. The strays that remain are compared with every block, which keeps the result exact. If
+they fill more than a few blocks, the group is a poor one, and its members are grouped anew.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -24,15 +24,20 @@ from tallylake.sources.scratch import materialize
 
 # Takes two lists of payloads and says for each pair of a left and a right one whether they link.
 Comparison = Callable[[Sequence[bytes], Sequence[bytes]], np.ndarray]
+# Takes a column ``node`` and gives ``group`` and ``node``, such that all linking nodes still meet.
+Regrouping = Callable[[DataFrame], DataFrame]
 
 _BLOCK_BYTES = 1 << 21
+_FEW_BLOCKS = 8
 _LINKS = pa.schema({"a": pa.int64(), "b": pa.int64()})
 _MEMBERS = pa.schema(
     {"group": pa.int64(), "node": pa.int64(), "payload": pa.binary(), "hub": pa.int64()}
 )
 
 
-def spanning_links(members: DataFrame, compare: Comparison, block_rows: int) -> DataFrame:
+def spanning_links(
+    members: DataFrame, compare: Comparison, block_rows: int, regroup: Regrouping | None = None
+) -> DataFrame:
     """Links ``a``, ``b`` that connect just what all linking pairs within the groups would connect.
 
     ``members`` has a long ``group``, a long ``node`` and a binary ``payload``. A block holds about
@@ -57,14 +62,26 @@ def spanning_links(members: DataFrame, compare: Comparison, block_rows: int) ->
         blocks_for(stray).alias("strays"), blocks_for(~stray).alias("settled")
     )
     counts = broadcast_if_few(materialize(counts.where("strays > 0").hint("rebalance")))
+    links = crowd.where(~stray).select(F.col("node").alias("a"), F.col("hub").alias("b"))
+    is_poor = F.col("strays") > _FEW_BLOCKS
+    if regroup and not counts.where(is_poor).isEmpty():
+        mixed = crowd.join(counts.where(is_poor), "group", "left_semi")
+        mixed = materialize(mixed.select("node", "payload").distinct())
+        regrouped = regroup(mixed.select("node")).join(mixed, "node")
+        links = links.union(spanning_links(regrouped, compare, block_rows))
+        counts = counts.where(~is_poor)
+    tiles = tiles.union(_stray_tiles(crowd.join(counts, "group"), stray))
+    return links.union(_per_tile(tiles, partial(_links, compare), _LINKS))
+
+
+def _stray_tiles(crowd: DataFrame, stray: Column) -> DataFrame:
+    """A tile for each block of strays with itself and with every other block of its group."""
     strays, all_blocks = F.col("strays"), F.col("strays") + F.col("settled")
     own = F.when(stray, _block(strays)).otherwise(strays + _block(F.col("settled")))
     others = F.sequence(F.lit(0), F.when(stray, all_blocks).otherwise(strays) - 1)
-    meetings = crowd.join(counts, "group").withColumns({"own": own, "other": F.explode(others)})
+    meetings = crowd.withColumns({"own": own, "other": F.explode(others)})
     tile = F.least("own", "other") * all_blocks + F.greatest("own", "other")
-    tiles = tiles.union(_tiles(meetings, tile, F.col("own") > F.col("other")))
-    to_hub = crowd.where(~stray).select("node", "hub")
-    return _per_tile(tiles, partial(_links, compare), _LINKS).union(to_hub)
+    return _tiles(meetings, tile, F.col("own") > F.col("other"))
 
 
 def _block(blocks: Column) -> Column:

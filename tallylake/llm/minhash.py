@@ -6,12 +6,15 @@ all coordinates of the signature, so each shingle costs one contiguous read.
 
 Documents with equal sets are searched once. Those that share a band and agree in enough of their
 signatures form a *family*. Only then do texts move, each to its family, where links are decided on
-the full sets. Buckets and families of any size are compared in blocks; see ``linking``.
+the full sets. Buckets and families of any size are compared in blocks; see ``linking``. Where
+boilerplate has brought many unlike documents together, they are grouped by their rarest shingles
+instead, which loses no link.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 from hashlib import blake2b
 from itertools import chain
 from math import sqrt
@@ -21,7 +24,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -29,6 +32,7 @@ from tallylake.llm.batches import Batches, batch_of, mix, run_starts, slices, sp
 from tallylake.llm.frames import broadcast_if_few, id_and_text
 from tallylake.llm.linking import spanning_links
 from tallylake.operators.components import connected_components
+from tallylake.operators.joins import join_null_safe
 from tallylake.sources.scratch import materialize
 
 _SLICE_BYTES = 1 << 22
@@ -93,6 +97,11 @@ class Similarity:
                     rows.append((doc_id, 0, None, None))
             yield batch_of(rows, _SKETCHES)
 
+    def hashed_sets(self, batches: Batches) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, _SLICE_BYTES):
+            sets = [hashes.view(np.int64) for hashes in self._hashed(batch["text"])]
+            yield pa.record_batch({"node": batch["doc_id"], "shingles": sets})
+
     def _hashed(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """Each text's set as sorted 64-bit hashes."""
         words, bounds = split_words(pc.ascii_lower(texts))
@@ -157,12 +166,14 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     )
 
     buckets = _shared_buckets(sets, similarity)
-    candidates = spanning_links(buckets, similarity.signatures_agree, similarity.block_rows)
+    regroup = partial(_by_rare_shingles, texts, similarity)
+    link = partial(spanning_links, block_rows=similarity.block_rows, regroup=regroup)
+    candidates = link(buckets, similarity.signatures_agree)
     families = materialize(connected_components(candidates).toDF("doc_id", "group"))
     members = texts.join(broadcast_if_few(families), "doc_id").select(
         "group", F.col("doc_id").alias("node"), F.col("text").cast("binary").alias("payload")
     )
-    links = spanning_links(members, similarity.texts_link, similarity.block_rows)
+    links = link(members, similarity.texts_link)
 
     classes = sets.join(connected_components(links), "node", "left")
     classes = classes.select("set_key", F.coalesce("component", "node").alias("component"))
@@ -182,22 +193,45 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
 
 
 def _shared_buckets(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members of the buckets that hold several sets, grouped under each one's lowest member.
-
-    Copies meet in most bands. Their buckets mostly have one lowest member and are searched as one.
-    """
+    """The sets that share a band with another, in groups, with their signatures as payload."""
     width = similarity.band_rows
     keys = F.transform(
         F.sequence(F.lit(0), F.lit(similarity.bands - 1)),
         lambda band: F.xxhash64(band, F.substring("signature", band * width + 1, F.lit(width))),
     )
-    banded = sets.select("node", F.explode(keys).alias("bucket"))
-    buckets = banded.groupBy("bucket").agg(F.min("node").alias("group"), F.count("*").alias("size"))
-    shared = broadcast_if_few(materialize(buckets.where("size > 1").drop("size")))
-    members = banded.join(shared, "bucket").select("group", "node").distinct().join(sets, "node")
+    members = _under_lowest(sets.select("node", F.explode(keys).alias("bucket"))).join(sets, "node")
     return members.select("group", "node", F.col("signature").alias("payload"))
 
 
+def _under_lowest(entries: DataFrame) -> DataFrame:
+    """The members of the buckets that hold several, in a ``group`` named by the lowest of them.
+
+    Copies meet in many buckets. These mostly have one lowest member and are searched as one.
+    """
+    buckets = entries.groupBy("bucket").agg(F.min("node").alias("group"), F.count("*").alias("n"))
+    shared = broadcast_if_few(materialize(buckets.where("n > 1").drop("n")))
+    return entries.join(shared, "bucket").select("group", "node").distinct()
+
+
+def _by_rare_shingles(texts: DataFrame, similarity: Similarity, nodes: DataFrame) -> DataFrame:
+    """Groups by prefix filtering; see Bayardo et al., "Scaling Up All Pairs Similarity Search".
+
+    Of two linked sets, each has at most the share ``1 - threshold`` to itself. Their rarest common
+    shingle is therefore among that share of each, plus one, counted from the rarest.
+    """
+    own = texts.join(broadcast_if_few(nodes.toDF("doc_id")), "doc_id", "left_semi")
+    sets = own.mapInArrow(similarity.hashed_sets, "node long, shingles array<long>")
+    entries = materialize(sets).select(
+        "node", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
+    )
+    counted = join_null_safe(entries, entries.groupBy("shingle").count(), ["shingle"])
+    rarest_first = Window.partitionBy("node", "size").orderBy("count", "shingle")
+    prefix = F.ceil(F.col("size") * (1 - similarity.threshold)) + 1
+    rare = counted.withColumn("place", F.dense_rank().over(rarest_first))
+    rare = rare.where((F.col("place") <= prefix) & (F.col("count") > 1))
+    return _under_lowest(materialize(rare.select("node", F.col("shingle").alias("bucket"))))
+
+
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows that ``near_duplicates`` keeps, with all their columns. Repeated rows stay once."""
     verdicts = near_duplicates(docs, similarity).where("NOT kept OR n_rows > 1")

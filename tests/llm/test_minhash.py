@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from tallylake.llm import linking
 from tallylake.llm.minhash import (
     CirculantMinHash,
     Similarity,
@@ -77,6 +78,23 @@ def test_classes_are_exact_when_groups_span_many_blocks(spark):
     assert tuples(found.drop("n_rows")) == by_all_pairs(rows, 2)
 
 
+def test_a_passage_in_all_documents_does_not_pair_them(spark, monkeypatch):
+    texts = [
+        f"{prose(200, 3)} {prose(70, 1_000 + n // 2 if n < 20 else n)} {n}" for n in range(600)
+    ]
+    rows, tile_rows, stray_tiles = list(enumerate(texts)), [], linking._stray_tiles
+
+    def counted(*arguments):
+        tiles = stray_tiles(*arguments)
+        tile_rows.append(tiles.groupBy("group").count().agg({"count": "max"}).first()[0] or 0)
+        return tiles
+
+    monkeypatch.setattr(linking, "_stray_tiles", counted)
+    found = near_duplicates(documents(spark, rows), Similarity(block_rows=10))
+    assert tuples(found.drop("n_rows")) == by_all_pairs(rows, 5)
+    assert max(tile_rows) < len(rows) ** 2 / 10 / 8
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     rows = with_odd_rows([prose(50, 77), *related_texts()])
     docs = documents(spark, rows)
