@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallylake.llm.batches import Batches, batch_of, rows_of, slices
 from tallylake.llm.frames import broadcast_if_few
+from tallylake.operators.skew import HotKeys
 from tallylake.sources.scratch import materialize
 
 # Takes two lists of payloads and says for each pair of a left and a right one whether they link.
@@ -50,13 +51,16 @@ def spanning_links(
     def blocks_for(chosen: Column) -> Column:
         return F.ceil(F.sum(F.when(chosen, weight).otherwise(0)) / block_rows)
 
-    sizes = members.groupBy("group").agg(blocks_for(F.lit(True)).alias("blocks"))
+    sizes = members.groupBy("group").agg(
+        blocks_for(F.lit(True)).alias("blocks"), F.count("*").alias("size")
+    )
     large = broadcast_if_few(materialize(sizes.where("blocks > 1").hint("rebalance")))
-    tiles = _tiles(members.join(large, "group", "left_anti"), F.lit(0), F.lit(False))
     if large.isEmpty():
-        return _per_tile(tiles, partial(_links, compare), _LINKS)
+        return _per_tile(_tiles(members, F.lit(0), F.lit(False)), partial(_links, compare), _LINKS)
 
-    crowd = materialize(_settle(members.join(large, "group"), large, compare))
+    join = partial(HotKeys.from_sizes(large, "size", "group").join, spread_by="node")
+    tiles = _tiles(join(members, large, how="left_anti"), F.lit(0), F.lit(False))
+    crowd = materialize(_settle(join(members, large), large, compare))
     stray = F.col("hub").isNull()
     counts = crowd.groupBy("group").agg(
         blocks_for(stray).alias("strays"), blocks_for(~stray).alias("settled")
@@ -65,12 +69,12 @@ def spanning_links(
     links = crowd.where(~stray).select(F.col("node").alias("a"), F.col("hub").alias("b"))
     is_poor = F.col("strays") > _FEW_BLOCKS
     if regroup and not counts.where(is_poor).isEmpty():
-        mixed = crowd.join(counts.where(is_poor), "group", "left_semi")
+        mixed = join(crowd, counts.where(is_poor), how="left_semi")
         mixed = materialize(mixed.select("node", "payload").distinct())
         regrouped = regroup(mixed.select("node")).join(mixed, "node")
         links = links.union(spanning_links(regrouped, compare, block_rows))
         counts = counts.where(~is_poor)
-    tiles = tiles.union(_stray_tiles(crowd.join(counts, "group"), stray))
+    tiles = tiles.union(_stray_tiles(join(crowd, counts), stray))
     return links.union(_per_tile(tiles, partial(_links, compare), _LINKS))
 
 

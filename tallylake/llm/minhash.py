@@ -32,7 +32,7 @@ from tallylake.llm.batches import Batches, batch_of, mix, run_starts, slices, sp
 from tallylake.llm.frames import broadcast_if_few, id_and_text
 from tallylake.llm.linking import spanning_links
 from tallylake.operators.components import connected_components
-from tallylake.operators.joins import join_null_safe
+from tallylake.operators.skew import HotKeys
 from tallylake.sources.scratch import materialize
 
 _SLICE_BYTES = 1 << 22
@@ -161,9 +161,8 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     texts = id_and_text(docs)
     sketches = materialize(texts.mapInArrow(similarity.sketch, from_arrow_schema(_SKETCHES)))
     searched = F.col("doc_id").isNotNull() & F.col("set_key").isNotNull()
-    sets = materialize(
-        sketches.where(searched).groupBy("set_key", "signature").agg(F.min("doc_id").alias("node"))
-    )
+    alike = sketches.where(searched).groupBy("set_key", "signature")
+    sets = materialize(alike.agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")))
 
     buckets = _shared_buckets(sets, similarity)
     regroup = partial(_by_rare_shingles, texts, similarity)
@@ -177,7 +176,8 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
 
     classes = sets.join(connected_components(links), "node", "left")
     classes = classes.select("set_key", F.coalesce("component", "node").alias("component"))
-    linked = sketches.where(searched).join(classes, "set_key")
+    much_copied = HotKeys.from_sizes(sets, "copies", "set_key")
+    linked = much_copied.join(sketches.where(searched), classes, spread_by="doc_id")
     alone = sketches.where(~searched).withColumn("component", F.col("doc_id"))
     component = F.min("component")
     return (
@@ -209,8 +209,9 @@ def _under_lowest(entries: DataFrame) -> DataFrame:
     Copies meet in many buckets. These mostly have one lowest member and are searched as one.
     """
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("group"), F.count("*").alias("n"))
-    shared = broadcast_if_few(materialize(buckets.where("n > 1").drop("n")))
-    return entries.join(shared, "bucket").select("group", "node").distinct()
+    shared = materialize(buckets.where("n > 1"))
+    crowded, groups = HotKeys.from_sizes(shared, "n", "bucket"), broadcast_if_few(shared.drop("n"))
+    return crowded.join(entries, groups, spread_by="node").select("group", "node").distinct()
 
 
 def _by_rare_shingles(texts: DataFrame, similarity: Similarity, nodes: DataFrame) -> DataFrame:
@@ -224,7 +225,8 @@ def _by_rare_shingles(texts: DataFrame, similarity: Similarity, nodes: DataFrame
     entries = materialize(sets).select(
         "node", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
     )
-    counted = join_null_safe(entries, entries.groupBy("shingle").count(), ["shingle"])
+    counts = materialize(entries.groupBy("shingle").count())
+    counted = HotKeys.from_sizes(counts, "count", "shingle").join(entries, counts, spread_by="node")
     rarest_first = Window.partitionBy("node", "size").orderBy("count", "shingle")
     prefix = F.ceil(F.col("size") * (1 - similarity.threshold)) + 1
     rare = counted.withColumn("place", F.dense_rank().over(rarest_first))

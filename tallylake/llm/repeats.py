@@ -42,6 +42,7 @@ from tallylake.llm.batches import (
 )
 from tallylake.llm.frames import broadcast_if_few
 from tallylake.llm.suffix_array import suffix_array
+from tallylake.operators.skew import HotKeys
 from tallylake.sources.scratch import materialize
 
 _LAST_ID = 2**63 - 1
@@ -101,7 +102,10 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
 
 
 def _per_holder(rows: DataFrame, name: str, *fields: str) -> DataFrame:
-    """Each document's rows as one list, which its length bounds. No task has many of them before."""
+    """Each document's rows as one list, which its length bounds.
+
+    A task holds few rows of any one document, so combining them before the shuffle gains nothing.
+    """
     together = rows.repartition("holder").groupBy("holder")
     return together.agg(F.collect_list(F.struct(*fields)).alias(name))
 
@@ -113,7 +117,9 @@ def _without_copies(texts: DataFrame, min_bytes: int) -> tuple[DataFrame, int]:
         texts.where(size >= min_bytes).select("holder", size.alias("size"), digest.alias("digest"))
     )
     holders = digests.groupBy("digest").agg(F.min("holder").alias("first"), F.count("*").alias("n"))
-    later = digests.join(materialize(holders.where("n > 1")), "digest").where("holder > first")
+    repeated = materialize(holders.where("n > 1"))
+    much_copied = HotKeys.from_sizes(repeated, "n", "digest")
+    later = much_copied.join(digests, repeated, spread_by="holder").where("holder > first")
     copies = materialize(later.groupBy("holder").agg(F.collect_set("digest").alias("digests")))
     is_copy = F.array_contains("digests", digest)
     emptied = texts.join(broadcast_if_few(copies), "holder", "left").select(

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallylake.operators.skew import HotKeys
 from tallylake.sources.scratch import materialize
 
 
@@ -138,9 +139,12 @@ def shared_passages(
     """
     anchors = materialize(syncmers.anchors(docs, docs["text"], doc_id=docs["doc_id"]).dropna())
     origin = F.struct(F.col("doc_id").alias("source_id"), F.col("position").alias("source_at"))
-    ends = anchors.groupBy("hash").agg(F.min(origin).alias("first"), F.max("doc_id").alias("last"))
-    sources = materialize(ends.where("last > first.source_id").select("hash", "first.*"))
-    hits = anchors.join(sources, "hash").where("doc_id > source_id")
+    ends = anchors.groupBy("hash").agg(
+        F.min(origin).alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n")
+    )
+    sources = materialize(ends.where("last > first.source_id").select("hash", "n", "first.*"))
+    frequent = HotKeys.from_sizes(sources, "n", "hash")
+    hits = frequent.join(anchors, sources, spread_by="doc_id").where("doc_id > source_id")
 
     position, diagonal = F.col("position"), ["doc_id", "source_id", "shift"]
     along = Window.partitionBy(*diagonal).orderBy(position)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallylake.llm.frames import ascii_lower
 from tallylake.llm.urls import address_of, host_of, path_of, resolve
 from tallylake.operators.components import connected_components
+from tallylake.operators.skew import HotKeys
 from tallylake.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -73,17 +74,19 @@ def filter_urls(
     components = materialize(connected_components(materialize(links).select(*ends).dropna()))
 
     nodes = rule_book.judge(components.withColumn("url", F.concat(F.lit("://"), "node")))
-    sources = nodes.where(F.col("verdict") == BLOCK).groupBy("component")
-    blocked = components.join(sources.agg(F.min("node").alias("blocked_alias")), "component")
+    source = F.min(F.when(F.col("verdict") == BLOCK, F.col("node"))).alias("blocked_alias")
+    tainted = materialize(nodes.groupBy("component").agg(source, F.count("*").alias("n")).dropna())
+    blocked = HotKeys.from_sizes(tainted, "n", "component").join(
+        components, tainted, spread_by="node"
+    )
 
-    judged = rule_book.judge(pages.select("page_id", "url"))
-    # Pages that need no look-up are dealt out by id under a key that no address can have.
-    aside = F.concat(F.lit("#"), F.hash("page_id").cast("string"))
-    node = F.coalesce(F.when(F.col("rule").isNull(), address_of(F.col("url"))), aside)
+    node = F.coalesce(address_of(F.col("url")), F.lit(""))
+    addressed = pages.select("page_id", "url", node.alias("node"))
+    much_fetched, unruled = HotKeys.of(addressed, "node"), F.col("rule").isNull()
     inherited = F.when(F.col("blocked_alias").isNull(), ALLOW).otherwise(BLOCK)
     return (
-        judged.withColumn("node", node)
-        .join(blocked, "node", "left")
+        much_fetched.join(rule_book.judge(addressed), blocked, how="left", spread_by="page_id")
+        .withColumn("blocked_alias", F.when(unruled, F.col("blocked_alias")))
         .withColumn("verdict", F.coalesce("verdict", inherited))
         .select("page_id", "host", "path", "rule", "verdict", "blocked_alias")
     )
@@ -105,29 +108,33 @@ class _RuleBook:
             F.sum(F.octet_length(F.concat("domain", "prefix")) + _RULE_OVERHEAD_BYTES),
             F.max(_label_count(F.col("domain"))),
         ).first()
-        hinted = F.broadcast if (size or 0) <= _MAX_BROADCAST_RULE_BYTES else lambda rows: rows
-        self._rules = hinted(table)
-        self._lengths = hinted(table.select("domain", F.length("prefix").alias("cut")).distinct())
+        self._is_small = (size or 0) <= _MAX_BROADCAST_RULE_BYTES
+        self._rules = table
+        self._lengths = table.select("domain", F.length("prefix").alias("cut")).distinct()
+        if self._is_small:
+            self._rules, self._lengths = F.broadcast(self._rules), F.broadcast(self._lengths)
 
     def judge(self, rows: DataFrame) -> DataFrame:
         """Add ``host``, ``path``, and the winning ``rule`` and its ``verdict`` or nulls."""
-        rows = rows.withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))})
+        url = F.col("url")
+        # The row's own hash is part of every key, so a frequent host or path is no hot key.
+        key = {"host": host_of(url), "path": path_of(url), "row": F.xxhash64(*rows.columns)}
+        rows = rows.withColumns(key)
         depth = F.least(_label_count(F.col("host")), F.lit(self._most_labels or 1))
-        fitting = (
-            rows.select("host", "path", F.explode(F.sequence(F.lit(1), depth)).alias("labels"))
-            .withColumn("domain", F.expr("substring_index(host, '.', -labels)"))
-            .join(self._lengths, "domain")
-            .withColumn("prefix", F.left("path", "cut"))
-            .join(self._rules, ["domain", "prefix"])
-        )
+        asked = rows.select(*key, F.explode(F.sequence(F.lit(1), depth)).alias("labels"))
+        asked = asked.withColumn("domain", F.expr("substring_index(host, '.', -labels)"))
+        hot = HotKeys("domain", {}) if self._is_small else HotKeys.of(asked, "domain")
+        cut = hot.join(asked, self._lengths, spread_by="row")
+        prefixes = cut.withColumn("prefix", F.left("path", "cut"))
+        fitting = hot.join(prefixes, self._rules, ["prefix"], spread_by="row")
+
         rule = F.concat("domain", "prefix")
         best = F.max(F.struct(F.length(rule), "allows", rule.alias("rule")))
-        winners = fitting.groupBy("host", "path").agg(
+        winners = fitting.groupBy(*key).agg(
             best["rule"].alias("rule"),
             F.when(best["allows"], ALLOW).otherwise(BLOCK).alias("verdict"),
         )
-        # Stored, the winners are shuffled for the join itself, which lets Spark split a hot path.
-        return rows.join(materialize(winners), ["host", "path"], "left")
+        return rows.join(winners, list(key), "left")
 
 
 def _label_count(host: Column) -> Column:

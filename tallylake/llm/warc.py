@@ -24,6 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tallylake.llm import files
 from tallylake.llm.batches import Batches, batch_of, rows_of, slices
 from tallylake.llm.frames import valid_text
+from tallylake.operators.skew import HotKeys
 from tallylake.session import shuffle_partitions
 from tallylake.sources.scratch import materialize
 
@@ -76,15 +77,18 @@ def write_archives(
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload")
     rows = pages.select(F.col("page_id").cast("long"), valid_text("url"), payload)
     rows = rows.withColumn("content_key", F.unhex(F.sha2("payload", 256)))
-    originals = (
+    last = F.max(
+        F.struct(F.col("page_id").alias("original_id"), F.col("url").alias("original_url"))
+    )
+    originals = materialize(
         rows.where(F.length("payload") >= min_revisit_bytes)
         .groupBy("content_key")
-        .agg(F.max(F.struct("page_id", "url")).alias("last"), F.min("page_id").alias("first"))
-        .where("first < last.page_id")
-        .selectExpr("content_key", "last.page_id AS original_id", "last.url AS original_url")
+        .agg(last.alias("last"), F.count("*").alias("copies"))
+        .where("copies > 1")
+        .select("content_key", "copies", "last.*")
     )
-    # Stored, the originals have a known size: Spark broadcasts few and splits hot ones among many.
-    planned = rows.join(materialize(originals), "content_key", "left")
+    much_copied = HotKeys.from_sizes(originals, "copies", "content_key")
+    planned = much_copied.join(rows, originals, how="left", spread_by="page_id")
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
     write = partial(_write_files, folder, date, file_bytes)
     planned.mapInArrow(write, from_arrow_schema(CAPTURES)).write.parquet(f"{folder}/captures")

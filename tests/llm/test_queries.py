@@ -96,9 +96,8 @@ def through_the_stages(spark, rows: list[tuple], data_dir: str) -> tuple[list[li
 
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     item, original = prose(30, 1), prose(200, 2)
-    table(
-        spark, [(1, item)], item_id="i8", text="str"
-    ).write.parquet(f"{tmp_path}/benchmark.parquet")
+    benchmark = table(spark, [(1, item)], item_id="int64", text="string")
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
     # The card number is made up for the test.
     private, long = f"{prose(20, 3)} 4111111111111111", prose(30_000, 4, "yy")
     texts = [original, original, f"{original} ta", f"{prose(90, 5)} {item}", private]

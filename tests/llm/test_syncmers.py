@@ -44,12 +44,12 @@ def test_likeness_follows_the_share_of_common_text(spark):
     assert [value for _, value in found] == [1, pytest.approx(1 / 3, abs=0.05), 0, 1, 0]
 
 
+@pytest.mark.usefixtures("like_a_cluster")
 def test_a_moved_passage_is_found_at_its_place(spark):
     source, lead = prose(300, 5), prose(25, 6)
     rows = with_odd_rows([source, f"{lead}|{source[700:1100]}|{prose(9, 7)}", prose(300, 8)])
-    (
-        (doc_id, start, end, origin, origin_start, _),
-    ) = tuples(shared_passages(documents(spark, rows)))
+    (passage,) = tuples(shared_passages(documents(spark, rows)))
+    doc_id, start, end, origin, origin_start, _ = passage
     assert (doc_id, origin) == (1, 0)
     assert rows[1][1][start:end] == source[origin_start : origin_start + end - start]
     assert end - start >= 400 - 2 * 15

@@ -42,7 +42,8 @@ def test_the_longest_rule_wins(spark):
 
 
 @pytest.mark.usefixtures("like_a_cluster")
-def test_a_block_reaches_every_alias_that_no_rule_allows(spark):
+def test_a_block_reaches_every_alias_that_no_rule_allows(spark, monkeypatch):
+    monkeypatch.setattr("tallylake.llm.url_filter._MAX_BROADCAST_RULE_BYTES", 0)
     bad, link = "example.net/fr/x", '<link href="{}" rel="canonical">'.format
     cases = [
         (f"http://{bad}", link("//mirror.example.org/"), "block", None),
