@@ -6,8 +6,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Two long columns of this many rows are 32 MB of values.
-MAX_BROADCAST_ROWS = 2_000_000
+# As a hash table, this many rows of a few numbers take about 64 MB.
+MAX_BROADCAST_ROWS = 500_000
 
 
 def valid_text(column: str = "text") -> Column:
