@@ -8,6 +8,7 @@ minimum, never collected. The edges of a node with a great many are spread over
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallylake.operators.joins import join_null_safe
 from tallylake.operators.skew import HotKeys
 from tallylake.sources.scratch import WorkingTable
 
@@ -36,17 +37,24 @@ def _lowest_below(down: DataFrame) -> DataFrame:
     return down.groupBy("a").agg(F.min("b").alias("lowest"))
 
 
+def _join_at(edges: DataFrame, nodes: DataFrame, hubs: HotKeys, other_end: str) -> DataFrame:
+    """Salt the join if there are hot nodes, and else leave Spark free to even out smaller ones."""
+    if hubs.pieces:
+        return hubs.join(edges, nodes, how="left", spread_by=other_end)
+    return join_null_safe(edges, nodes, [hubs.column], "left")
+
+
 def _large_star(down: DataFrame, hubs: HotKeys) -> DataFrame:
     """Move the lower end of every edge on to that node's lowest neighbour."""
     onward = _lowest_below(down).withColumnRenamed("a", "b")
-    moved = HotKeys("b", hubs.pieces).join(down, onward, how="left", spread_by="a")
+    moved = _join_at(down, onward, HotKeys("b", hubs.pieces), other_end="a")
     return moved.select("a", F.coalesce("lowest", "b").alias("b"))
 
 
 def _small_star(down: DataFrame, hubs: HotKeys) -> DataFrame:
     """Tie every node and all its lower neighbours to the lowest of them."""
     upper = F.when(F.col("b") == F.col("lowest"), F.col("a")).otherwise(F.col("b"))
-    tied = hubs.join(down, _lowest_below(down), spread_by="b")
+    tied = _join_at(down, _lowest_below(down), hubs, other_end="b")
     return tied.select(upper.alias("a"), F.col("lowest").alias("b")).distinct()
 
 

@@ -141,11 +141,8 @@ def trade_facts(
     gold = days.join(types.join(accounts, "account_id"), "account_id")
     totals = [name for name in gold.columns if name not in trades.columns]
     day = {"day": F.coalesce(F.unix_date("trade_date"), F.lit(_NO_DAY))}
-    facts = HotKeys.of(trades).join(
-        trades.withColumns(day), gold.withColumns(day).drop("trade_date"), [
-            "day", "trade_type"
-        ], "left"
-    )
+    by_day = gold.withColumns(day).drop("trade_date")
+    facts = HotKeys.of(trades).join(trades.withColumns(day), by_day, ["day", "trade_type"], "left")
     return on_calendar(facts, calendar, "left").select(
         *trades.columns, "month_sort", "quarter", "day_name", *totals
     )

@@ -30,9 +30,9 @@ def show_version(new: Snapshot, settled: Snapshot, prefix: str) -> None:
     lake, spark, switch = new.lake, new.lake.spark, prefix + _SWITCH
     old = lake.snapshot(spark.table(switch).first()[0] if spark.catalog.tableExists(switch) else 0)
     names = [
-        name for name in new.table_names() if not old.note(
-            name
-        ) == settled.note(name) == new.note(name)
+        name
+        for name in new.table_names()
+        if any(earlier.note(name) != new.note(name) for earlier in (old, settled))
     ]
     for layer in {*MEDALLION_LAYERS, *(name.partition(".")[0] for name in names)}:
         # A namespace has a folder of its own, so that dropping it cannot take any data along.
@@ -41,19 +41,18 @@ def show_version(new: Snapshot, settled: Snapshot, prefix: str) -> None:
     if not old.version or old.bronze_layout != new.bronze_layout:
         _show_bronze(spark, new.bronze, prefix)
 
-    selects = {name: _select(new, name) for name in names}
     moving = [name for name in names if old.note(name)]
-    if len(moving) > 1:
-        is_new = f"(SELECT version FROM {switch}) >= {new.version}"
-        for name in moving:
+    together = moving if len(moving) > 1 else []
+    is_new = f"(SELECT version FROM {switch}) >= {new.version}"
+    for name in names:
+        select = _select(new, name)
+        if name in together:
             before = f"SELECT * FROM ({_select(old, name)}) WHERE NOT {is_new}"
-            after = f"SELECT * FROM ({selects[name]}) WHERE {is_new}"
-            _point(spark, prefix + name, f"{before} UNION ALL {after}")
-    for name in names if len(moving) <= 1 else set(names) - set(moving):
-        _point(spark, prefix + name, selects.pop(name))
-    _point(spark, switch, f"SELECT * FROM VALUES ({new.version}L) AS published(version)")
-    for name, select in selects.items():
+            select = f"{before} UNION ALL SELECT * FROM ({select}) WHERE {is_new}"
         _point(spark, prefix + name, select)
+    _point(spark, switch, f"SELECT * FROM VALUES ({new.version}L) AS published(version)")
+    for name in together:
+        _point(spark, prefix + name, _select(new, name))
 
 
 def show_new_loads(spark: SparkSession, prefix: str) -> None:

@@ -90,9 +90,8 @@ def test_files_load_in_order_of_arrival_and_only_once(spark, lake):
     assert load_exports(lake, exports(spark, files, rows)).rows_added == 0
     assert lake.bronze.load_count() == 1
     assert lake.snapshot().read(tables.PRELOAD_REPORT).count() == 6
-    assert values(
-        latest_preload_report(lake), "total_in_database", "status"
-    ) == [(4, "nothing_new")] * 3
+    again = values(latest_preload_report(lake), "total_in_database", "status")
+    assert again == [(4, "nothing_new")] * 3
     rejected = lake.snapshot().read(tables.REJECTED_CELLS)
     assert values(rejected, "row_id", "raw_value") == [(6, "n/a")]
 

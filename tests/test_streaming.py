@@ -120,9 +120,8 @@ def test_a_job_with_progress_but_no_checkpoint_refuses_to_start(lake):
 def test_alerts_are_the_same_when_files_come_singly_and_out_of_order(
     spark, lake, odd_dir, tmp_path
 ):
-    trades, history = sorted(
-        odd_tables()["bronze_trades"], key=lambda row: row["id"]
-    ), tmp_path / "h"
+    trades = sorted(odd_tables()["bronze_trades"], key=lambda row: row["id"])
+    history = tmp_path / "history"
     history.mkdir()
     for age, part in enumerate([trades[300:600], trades[:300], trades[900:], trades[600:900]]):
         pq.write_table(arrow_table("bronze_trades", part), history / f"{age}.parquet")
