@@ -42,8 +42,7 @@ def drawdown_alerts(lake: Lakehouse, sizing: StreamSizing = StreamSizing()) -> S
 
 
 def _raise_alerts(state_table: Table, change: Transaction, delivered: DataFrame) -> None:
-    if (rows := _next_trades(change, delivered)) is None:
-        return
+    rows = _next_trades(change, delivered)
     balances = silver_trades(rows).select("id", "account_id", "order_id", "balance")
     steps = trades = materialize(balances.dropna(subset="balance"))
     if change.has(state_table):
@@ -59,18 +58,18 @@ def _raise_alerts(state_table: Table, change: Transaction, delivered: DataFrame)
     upsert(change, state_table, state)
 
 
-def _next_trades(change: Transaction, delivered: DataFrame) -> DataFrame | None:
-    """The unprocessed bronze rows up to the highest delivered id, if there are any."""
+def _next_trades(change: Transaction, delivered: DataFrame) -> DataFrame:
+    """The unprocessed bronze rows up to the highest delivered id."""
     through, ahead, trade_id = change.note(_THROUGH_ID), change.note(_AHEAD, 0), F.col("id")
     size, old, first, last = delivered.agg(
         F.count("*"), F.count_if(trade_id <= F.lit(through)), F.min(trade_id), F.max(trade_id)
     ).first()
     if old > ahead:
         raise DataCheckError(f"Trade {first} arrived after trade {through}.")
+    bronze = change.lake.bronze
     if old == size:
         change.set_note(_AHEAD, ahead - old)
-        return None
-    bronze = change.lake.bronze
+        return bronze.read_paths([])
     loads, waiting = bronze.load_count(), bronze.read_after(change.note(_THROUGH_LOAD), through)
     taken, left = waiting.agg(F.count_if(trade_id <= last), F.count_if(trade_id > last)).first()
     change.set_note(_THROUGH_ID, last)
