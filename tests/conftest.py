@@ -14,6 +14,8 @@ from tests.support.odd_data import odd_tables
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
+        # Thousands of tiny jobs end before the optimizing compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
