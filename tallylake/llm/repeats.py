@@ -43,6 +43,7 @@ from tallylake.llm.batches import (
 from tallylake.llm.frames import broadcast_if_few
 from tallylake.llm.suffix_array import suffix_array
 from tallylake.operators.skew import HotKeys
+from tallylake.session import session_settings
 from tallylake.sources.scratch import materialize
 
 _LAST_ID = 2**63 - 1
@@ -51,6 +52,8 @@ _PACK_BYTES = 1 << 23
 _BUCKET_ANCHORS = 1 << 19
 _SHARD_BYTES = 1 << 15
 _PIECE_WINDOWS = 120
+# Frees the disk that the anchors took before the pieces are shuffled.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _ENTRY = np.dtype(
     [("anchor", "i8"), ("holder", "i8"), ("start", "i4"), ("windows", "i1"), ("shared", "?")]
@@ -87,7 +90,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     numbered = texts.withColumn("variant", F.dense_rank().over(same_id))
 
     places = _shared_anchors(texts.select("holder", "text"), total_bytes, min_bytes)
-    places = _per_holder(places, "places", "anchor", "start", "windows")
+    with session_settings(docs.sparkSession, _RELEASE_SHUFFLES):
+        places = materialize(_per_holder(places, "places", "anchor", "start", "windows"))
     length = F.col("windows").cast("int") + min_bytes - 1
     pieces = (
         numbered.join(places, "holder")
