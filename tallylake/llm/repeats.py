@@ -50,7 +50,8 @@ _LAST_ID = 2**63 - 1
 _HASH_BYTES = 1 << 16
 _PACK_BYTES = 1 << 23
 _BUCKET_ANCHORS = 1 << 19
-_SHARD_BYTES = 1 << 15
+# The lists that sort a shard of this size stay in the processor's cache.
+_SHARD_BYTES = 1 << 12
 _PIECE_WINDOWS = 120
 # Frees the disk that the anchors took before the pieces are shuffled.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
