@@ -222,16 +222,35 @@ def _by_rare_shingles(texts: DataFrame, similarity: Similarity, nodes: DataFrame
     """
     own = texts.join(broadcast_if_few(nodes.toDF("doc_id")), "doc_id", "left_semi")
     sets = own.mapInArrow(similarity.hashed_sets, "node long, shingles array<long>")
-    entries = materialize(sets).select(
-        "node", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
+    entries = materialize(sets.withColumn("variant", F.hash("shingles"))).select(
+        "node", "variant", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
     )
     counts = materialize(entries.groupBy("shingle").count())
     counted = HotKeys.from_sizes(counts, "count", "shingle").join(entries, counts, spread_by="node")
-    rarest_first = Window.partitionBy("node", "size").orderBy("count", "shingle")
+    rarest_first = Window.partitionBy("node", "variant").orderBy("count", "shingle")
     prefix = F.ceil(F.col("size") * (1 - similarity.threshold)) + 1
     rare = counted.withColumn("place", F.dense_rank().over(rarest_first))
     rare = rare.where((F.col("place") <= prefix) & (F.col("count") > 1))
-    return _under_lowest(materialize(rare.select("node", F.col("shingle").alias("bucket"))))
+    return _under_lowest(_within_reach(rare.withColumnRenamed("shingle", "bucket"), similarity))
+
+
+def _within_reach(rare: DataFrame, similarity: Similarity) -> DataFrame:
+    """The entries whose shingle can be the rarest one that their set shares with a linked set.
+
+    Two sets then share nothing before it, so its ``place`` bounds the size of a partner. This keeps
+    documents apart that have only a template in common and too much of their own to link. See Xiao
+    et al., "Efficient Similarity Joins for Near Duplicate Detection" (2008).
+    """
+    shared_at_most = F.col("size") - F.col("place") + 1
+    reach = F.ceil(shared_at_most * (1 + 1 / similarity.threshold)) - F.col("size")
+    entries = materialize(rare.select("node", "bucket", "size", reach.alias("reach")))
+    limits = entries.groupBy("bucket").agg(
+        F.min("size").alias("smallest"), F.max("reach").alias("farthest"), F.count("*").alias("n")
+    )
+    limits = materialize(limits.where("n > 1 AND smallest <= farthest"))
+    limited = HotKeys.from_sizes(limits, "n", "bucket").join(entries, limits, spread_by="node")
+    in_reach = limited.where("size <= farthest AND reach >= smallest")
+    return materialize(in_reach.select("node", "bucket"))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:

@@ -78,23 +78,43 @@ def test_classes_are_exact_when_groups_span_many_blocks(spark):
     assert tuples(found.drop("n_rows")) == by_all_pairs(rows, 2)
 
 
-def test_a_passage_in_all_documents_does_not_pair_them(spark, monkeypatch):
-    texts = [
-        f"{prose(200, 3)} {prose(70, 1_000 + n // 2 if n < 20 else n)} {n}" for n in range(600)
-    ]
-    rows, tile_rows, stray_tiles = list(enumerate(texts)), [], linking._stray_tiles
+@pytest.fixture
+def tile_rows(monkeypatch) -> list[int]:
+    """For each comparison of strays, the most rows that the tiles of one group hold."""
+    counts, stray_tiles = [], linking._stray_tiles
 
     def counted(*arguments):
         tiles = stray_tiles(*arguments)
-        tile_rows.append(tiles.groupBy("group").count().agg({"count": "max"}).first()[0] or 0)
+        counts.append(tiles.groupBy("group").count().agg({"count": "max"}).first()[0] or 0)
         return tiles
 
     monkeypatch.setattr(linking, "_stray_tiles", counted)
+    return counts
+
+
+def test_a_passage_in_all_documents_does_not_pair_them(spark, tile_rows):
+    texts = [
+        f"{prose(200, 3)} {prose(70, 1_000 + n // 2 if n < 20 else n)} {n}" for n in range(600)
+    ]
+    rows = list(enumerate(texts))
     found = near_duplicates(documents(spark, rows), Similarity(block_rows=10))
     assert tuples(found.drop("n_rows")) == by_all_pairs(rows, 5)
     assert max(tile_rows) < len(rows) ** 2 / 10 / 8
 
 
+def test_a_template_that_nearly_links_all_documents_does_not_pair_them(spark, tile_rows):
+    # On 200 common shingles, two documents link if they add at most 50 words between them.
+    added = [20, 25, 25, 26, 30, *(31 + n % 15 for n in range(595))]
+    template = " ".join(f"w{n}" for n in range(204))
+    rows = [
+        (n, " ".join([template, *(f"own{n}x{at}" for at in range(count))]))
+        for n, count in enumerate(added)
+    ]
+    found = near_duplicates(documents(spark, rows), Similarity(block_rows=10))
+    assert tuples(found.drop("n_rows")) == by_all_pairs(rows, 5)
+    assert max(tile_rows) < len(rows)
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     rows = with_odd_rows([prose(50, 77), *related_texts()])
     docs = documents(spark, rows)
