@@ -5,7 +5,8 @@ back in the same notation. Equal values therefore stay linked across documents,
 different, and no table of values is kept or shuffled. Only DataFrame functions are used.
 
 Whoever has the key can restore the values, and Spark's plans and event logs show its digest, which
-serves as well. Guard both. Names and street addresses are not found.
+serves as well. Guard both. Names and street addresses are not found, and the accented letters of a
+mailbox stay in their places.
 """
 
 from collections.abc import Callable, Sequence
@@ -105,6 +106,32 @@ def _write_card(match: Column, values: Column) -> Column:
     return _write_last_digits(match, F.array_append(body, _luhn_digit(body)))
 
 
+def _card_beside_number(start: int) -> Notation:
+    """Five groups of four digits, such as a year and a card. The card begins at ``start``."""
+
+    def card(match: Column) -> Column:
+        return F.substring(match, start, 19)
+
+    def write(match: Column, values: Column) -> Column:
+        return F.overlay(match, _write_card(card(match), values), start)
+
+    pattern = r"\d{4}(?:[ -]\d{4}){4}(?![ -]\d)"
+    return Notation("card", pattern, lambda match: _read_card(card(match)), write)
+
+
+def _iban_pattern() -> str:
+    """An IBAN in groups of four ends at its country's length, even if more such groups follow."""
+
+    def grouped(length: int, countries: str) -> str:
+        groups, rest = divmod(length - 4, 4)
+        last = f" [0-9A-Z]{{{rest}}}" if rest else ""
+        return rf"(?:{'|'.join(countries.split())})\d\d(?: [0-9A-Z]{{4}}){{{groups}}}{last}"
+
+    known = "|".join(grouped(*entry) for entry in _IBAN_COUNTRIES.items())
+    other = r"[A-Z]{2}\d\d(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){2,7}(?: \d{1,3})?)"
+    return rf"(?=[A-Z]{{2}}\d\d)(?:{known}|{other})"
+
+
 def _iban_check_digits(country: Column, account: Column) -> Column:
     def append(remainder: Column, char: Column) -> Column:
         value = F.conv(char, 36, 10).cast("int")
@@ -182,25 +209,45 @@ def _date(pattern: str, layout: str) -> Notation:
 
 
 _ALPHANUMERIC = "[0-9A-Za-z]"
+_ACCENTED = r"À-ÖØ-öø-ɏ\u0300-\u036f"
+_MAIL_DOMAIN = rf"(?:[0-9A-Za-z{_ACCENTED}-]{{1,63}}\.){{1,8}}[A-Za-z]{{2,24}}"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _YEAR = r"(?:19|20)\d\d"
 _MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
 _SLASHED_DATE = rf"\d\d/\d\d/{_YEAR}"
+# The countries of the ISO 13616 registry by the length of their IBANs.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
 
 # The first notation that fits a match and finds it valid is used.
 NOTATIONS = (
     Notation(
         "email",
-        r"[0-9A-Za-z][\w.%+-]{0,63}+@(?:[0-9A-Za-z-]{1,63}\.){1,8}[A-Za-z]{2,24}",
+        rf"[0-9A-Za-z][\w{_ACCENTED}.%+-]{{0,63}}+@{_MAIL_DOMAIN}",
         _read_email,
         _write_email,
     ),
-    Notation(
-        "iban",
-        r"[A-Z]{2}\d\d(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){2,7}(?: \d{1,3})?)",
-        _read_iban,
-        _write_iban,
-    ),
+    Notation("iban", _iban_pattern(), _read_iban, _write_iban),
+    _card_beside_number(1),
+    _card_beside_number(6),
     Notation(
         "card",
         r"\d{16}|\d{4}(?:[ -]\d{4}){3}|[2-6]\d{12,18}|3\d{3}[ -]\d{6}[ -]\d{4,5}",
@@ -265,8 +312,9 @@ def pseudonymized(
 ) -> Column:
     """A struct of the rewritten ``text`` and the ``kinds`` of the replaced values, in text order.
 
-    With ``inverse`` the same key restores the values. The exception is a date such as 03/25/2020
-    that only reads month first: it is replaced too, but its pseudonym may also read day first.
+    With ``inverse`` the same key restores the values. Two kinds are replaced although their
+    pseudonym may read another way, and is then not restored: a date such as 03/25/2020 that only
+    reads month first, and a card in groups directly after another group of four digits.
     """
     if not key:
         raise ValueError("Pseudonyms need a key.")

@@ -14,6 +14,10 @@ from tests.llm.corpus import documents, in_order, prose, tuples, with_odd_rows
 KEY = "made up for the test"
 KINDS = {
     "Jo.Doe+7@mail.example.com": "email",
+    "josé.garcía@example.com": "email",
+    "anna@müller.example": "email",
+    "BE68 5390 0754 7034": "iban",
+    "MT84 MALT 0110 0001 2345 MTLC AST0 01S": "iban",
     "GB82 WEST 1234 5698 7654 32": "iban",
     "DE89370400440532013000": "iban",
     "4111111111111111": "card",
@@ -97,6 +101,27 @@ def test_whole_texts_are_rewritten_and_the_key_restores_them(spark, replaced):
     assert tuples(restored.select("doc_id", "text")) == in_order(rows)
 
 
+def test_a_mailbox_is_replaced_on_both_sides_of_its_accents(replaced):
+    assert not re.search("jos|garc", replaced["josé.garcía@example.com"])
+
+
+def test_neighbouring_numbers_and_words_hide_no_value(spark, replaced):
+    iban, card, day = "BE68 5390 0754 7034", "4111-1111-1111-1111", "2024-02-29"
+    lines = [
+        [iban, "100", "EUR"],
+        [iban, "BANK"],
+        [iban, iban],
+        [iban, day],
+        ["2024", card],
+        [card, "1226"],
+        [card, card],
+        [card, day],
+    ]
+    docs = documents(spark, [(number, " ".join(line)) for number, line in enumerate(lines)])
+    expected = [" ".join(replaced.get(part, part) for part in line) for line in lines]
+    assert tuples(pseudonymize(docs, KEY).select("doc_id", "text")) == list(enumerate(expected))
+
+
 def test_an_empty_table_and_a_missing_key(spark):
     assert pseudonymize(documents(spark, []), KEY).isEmpty()
     with pytest.raises(ValueError, match="key"):
