@@ -5,8 +5,12 @@ the sums are added up per resample. That is a bootstrap stratified by chunk, who
 than the plain one's by about 1/2,000.
 """
 
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from functools import partial
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +24,8 @@ TAIL = 0.05
 CHUNK_TRADES = 2_000
 # Results are resampled as whole numbers, so their sums do not depend on the order of adding.
 _UNITS_PER_DOLLAR = 10**RESULT.scale
+# A task holds the sums of this many chunks at a time, 2 MB, however large its batches are.
+_CHUNKS_AT_ONCE = 256
 
 
 def expectancy_intervals(silver: DataFrame, seed: int = 0) -> DataFrame:
@@ -33,13 +39,11 @@ def expectancy_intervals(silver: DataFrame, seed: int = 0) -> DataFrame:
         F.pmod(F.xxhash64(F.lit(seed), "id"), chunk_count).alias("chunk"),
     ).agg(F.sort_array(F.collect_list(units)).alias("results"))
 
-    # An account of one chunk is finished already, and passes on its two bounds only.
-    sums = F.col("sums")
-    passed_on = F.when(F.col("is_whole"), _bounds(F.sort_array(sums))).otherwise(sums)
     stream = F.when(F.col("is_whole"), 0).otherwise(F.xxhash64("account_id", "chunk"))
+    summed = f"{chunks.select('account_id').schema.toDDL()}, resample long, total long"
     bounds = (
-        chunks.withColumn("sums", _resampled_sums(F.col("results"), stream, seed))
-        .select("account_id", F.posexplode(passed_on).alias("resample", "total"))
+        chunks.withColumn("stream", stream)
+        .mapInArrow(partial(_resampled_sums, seed=seed), summed)
         .groupBy("account_id", "resample")
         .agg(F.sum(F.col("total").cast("decimal(18,0)")).alias("total"))
         .groupBy("account_id")
@@ -66,22 +70,39 @@ def _bounds(ascending: Column) -> Column:
     return F.array(F.element_at(ascending, place), F.element_at(ascending, -place))
 
 
-def _resampled_sums(results: Column, stream: Column, seed: int) -> Column:
-    """Per chunk, the sum of each resample.
+def _resampled_sums(batches: Iterable[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
+    """Per chunk, the ``total`` of each ``resample``.
 
     Chunks of one size and ``stream`` share their draws, as one product. Sums that will be added up
-    must therefore come from different streams.
+    must therefore come from different streams. An account of one chunk is finished already, and
+    passes on its two bounds only.
     """
-
-    @F.pandas_udf("array<bigint>")
-    def resample(chunks: pd.Series, streams: pd.Series) -> pd.Series:
-        sums = np.empty((len(chunks), RESAMPLES), dtype=np.int64)
-        for (size, number), alike in chunks.groupby([chunks.map(len), streams]).indices.items():
-            random = np.random.default_rng([seed, size, int(number) % 2**64])
-            draws = random.integers(size, size=(RESAMPLES, size))
-            draws += size * np.arange(RESAMPLES)[:, None]
-            times_drawn = np.bincount(draws.ravel(), minlength=draws.size).reshape(draws.shape)
-            sums[alike] = np.stack(chunks.iloc[alike]).astype(float) @ times_drawn.T.astype(float)
-        return pd.Series(list(sums))
-
-    return resample(results, stream)
+    tail = int(RESAMPLES * TAIL)
+    for batch in batches:
+        results, starts = batch["results"].values.to_numpy(), batch["results"].offsets.to_numpy()
+        streams, whole = batch["stream"].to_pylist(), batch["is_whole"].to_pylist()
+        alike = defaultdict(list)
+        for row, kind in enumerate(zip(np.diff(starts).tolist(), streams, whole)):
+            alike[kind].append(row)
+        for (size, stream, is_whole), rows in alike.items():
+            times_drawn = _times_drawn(size, stream, seed)
+            for first in range(0, len(rows), _CHUNKS_AT_ONCE):
+                block = rows[first : first + _CHUNKS_AT_ONCE]
+                sums = results[starts[block, None] + np.arange(size)].astype(float) @ times_drawn.T
+                if is_whole:
+                    sums = np.sort(sums)[:, [tail, -1 - tail]]
+                yield pa.record_batch(
+                    {
+                        "account_id": batch["account_id"].take(np.repeat(block, sums.shape[1])),
+                        "resample": np.tile(np.arange(sums.shape[1]), len(block)),
+                        "total": sums.astype(np.int64).ravel(),
+                    }
+                )
+
+
+def _times_drawn(size: int, stream: int, seed: int) -> np.ndarray:
+    """Per resample, how often it draws each of so many results."""
+    random = np.random.default_rng([seed, size, stream % 2**64])
+    draws = random.integers(size, size=(RESAMPLES, size))
+    draws += size * np.arange(RESAMPLES)[:, None]
+    return np.bincount(draws.ravel(), minlength=draws.size).reshape(draws.shape).astype(float)

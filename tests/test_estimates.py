@@ -1,14 +1,17 @@
 """Samples, sketches and numerical estimates against brute force in pandas."""
 
+import tracemalloc
 from datetime import datetime, timedelta
 from random import Random
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from tallylake.analytics.copy_trading import copy_trade_groups
 from tallylake.audit.trades import audit_sample
+from tallylake.models import bootstrap
 from tallylake.models.bootstrap import CHUNK_TRADES, expectancy_intervals
 from tallylake.models.risk_fraction import optimal_risk_fractions
 from tallylake.operators.skew import HotKeys
@@ -136,6 +139,21 @@ def test_bootstrap_of_an_account_with_hundreds_of_chunks(spark):
     assert bounds == pytest.approx([-1.645, 1.645], abs=0.3)
 
 
+def test_bootstrap_memory_does_not_grow_with_the_accounts_in_a_batch():
+    def peak_bytes(accounts: int) -> int:
+        chunk = {"is_whole": True, "stream": 0, "results": list(range(-10, 30))}
+        batch = pa.RecordBatch.from_pylist([{"account_id": n, **chunk} for n in range(accounts)])
+        tracemalloc.start()
+        try:
+            assert sum(map(len, bootstrap._resampled_sums([batch], seed=0))) == 2 * accounts
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    few, many = peak_bytes(1_000), peak_bytes(10_000)
+    assert many < min(1.5 * few, 16 * 2**20)
+
+
 def best_growth(results: np.ndarray) -> tuple[float, float]:
     x, low, high = results / -results.min(), 0.0, 1.0
     for _ in range(200 if round(results.sum(), 4) > 0 else 0):
