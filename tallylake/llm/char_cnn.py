@@ -117,7 +117,8 @@ class _Pass:
         self.zones = np.repeat(np.arange(len(zones)) % _ZONES, self.lengths)
 
         embedded = weights["chars"][self.chars] + weights["zones"][self.zones]
-        padded = np.pad(embedded.ravel(), len(_EDGE) * _EMBEDDING)
+        # As a ring, so that the first and last example border on edge marks like all the others.
+        padded = np.pad(embedded.ravel(), len(_EDGE) * _EMBEDDING, mode="wrap")
         self.patches = sliding_window_view(padded, _WIDTH * _EMBEDDING)[::_EMBEDDING].copy()
         self.responses = weights["filters"].T @ self.patches.T
         self.peaks = np.maximum.reduceat(self.responses, bounds_of(self.lengths)[:-1], axis=1)
@@ -146,10 +147,8 @@ class _Pass:
         ties = np.add.reduceat(is_peak, bounds_of(self.lengths)[:-1], axis=1, dtype=dtype)
         at_responses = np.repeat(at_pooled.T / ties, self.lengths, axis=1) * is_peak
         at_patches = (weights["filters"] @ at_responses).reshape(_WIDTH, _EMBEDDING, -1)
-        at_padded = np.zeros((_EMBEDDING, len(self.chars) + _WIDTH - 1), dtype)
-        for offset, part in enumerate(at_patches):
-            at_padded[:, offset : offset + len(self.chars)] += part
-        at_embedded = at_padded[:, len(_EDGE) : -len(_EDGE)].T
+        shifted = enumerate(at_patches, start=-len(_EDGE))
+        at_embedded = sum(np.roll(part, offset, axis=1) for offset, part in shifted).T
         return {
             "chars": np.eye(_ALPHABET, dtype=dtype)[self.chars].T @ at_embedded,
             "zones": np.eye(_ZONES, dtype=dtype)[self.zones].T @ at_embedded,

@@ -65,15 +65,21 @@ def secret_report(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """Train a detector on the labelled findings, and list and count each document's secrets.
 
     ``spans`` has them all as ``kind:start:end``; ``base_sha256`` digests those of the patterns.
+    Both list whole matches, so an assignment starts at its name, ordered by start and then kind.
     """
 
     def count(kind: str) -> Column:
         own = F.filter("secrets", lambda span: span["kind"] == kind)
         return F.size(own).cast("long").alias(f"n_{kind}")
 
+    def entry(span: Column) -> Column:
+        kind, start = span["kind"], span["match_start"]
+        rank = F.array_position(F.lit(list(secret_scan.KINDS)), kind)
+        worded = F.concat_ws(":", kind, start, span["end"])
+        return F.struct(start.alias("start"), rank.alias("rank"), worded.alias("worded"))
+
     def listed(spans: Column) -> Column:
-        worded = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
-        return F.array_join(worded, ",")
+        return F.array_join(F.sort_array(F.transform(spans, entry))["worded"], ",")
 
     matched = F.filter("secrets", lambda span: span["kind"] != secret_scan.LEARNED)
     return secret_scan.scan_secrets(docs, secret_scan.train_detector(findings)).select(
