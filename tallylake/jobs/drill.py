@@ -17,6 +17,8 @@ from tallylake.sources.scratch import materialize
 from tallylake.sources.tables import SILVER_AND_GOLD, Table
 
 _NAMED_TABLES = Table(Bronze.name, ("id",)), *SILVER_AND_GOLD
+# Two differently seeded hashes of all a row's values, 128 bits together.
+_FINGERPRINT = "first_hash", "second_hash"
 
 
 class _Stop(Exception):
@@ -48,9 +50,20 @@ def restart_drill(lake: Lakehouse, exports: Exports) -> DataFrame:
 
 
 def read_by_name(spark: SparkSession, prefix: str = "") -> list[DataFrame]:
-    """A copy of what the catalog's names for bronze, silver and gold show at this moment."""
-    copies = (partial(materialize, spark.table(prefix + table.name)) for table in _NAMED_TABLES)
-    return run_together(spark, *copies)
+    """A record of what the catalog's names for bronze, silver and gold show at this moment.
+
+    Every row is read whole and kept as its key, its account and a fingerprint, so what is stored,
+    and later shuffled, does not depend on the width of the rows.
+    """
+    readings = (_fingerprinted(table, spark.table(prefix + table.name)) for table in _NAMED_TABLES)
+    return run_together(spark, *(partial(materialize, rows) for rows in readings))
+
+
+def _fingerprinted(table: Table, rows: DataFrame) -> DataFrame:
+    # The hash skips nulls, so it has to be told where they are.
+    values = [*rows.columns, *map(F.isnull, rows.columns)]
+    halves = (F.xxhash64(F.lit(half), *values).alias(half) for half in _FINGERPRINT)
+    return rows.select(*dict.fromkeys([*table.key, "account_id"]), *halves)
 
 
 def changes_between(before: list[DataFrame], after: list[DataFrame]) -> DataFrame:
@@ -59,12 +72,14 @@ def changes_between(before: list[DataFrame], after: list[DataFrame]) -> DataFram
 
 
 def _changes(table: Table, before: DataFrame, after: DataFrame) -> DataFrame:
-    earlier = before.select(*table.key, F.struct(*before.columns).alias("old"))
+    old = [f"old_{half}" for half in _FINGERPRINT]
+    earlier = before.select(*table.key, *_FINGERPRINT).toDF(*table.key, *old)
     matched = join_null_safe(after, earlier, table.key, "left")
+    was_there = F.col(old[0]).isNotNull()
     counts = matched.groupBy("account_id").agg(
-        F.count("old").alias("rows_before"),
-        F.count_if(F.col("old").isNull()).alias("rows_added"),
-        F.count_if(F.col("old") != F.struct(*after.columns)).alias("rows_changed"),
+        F.count_if(was_there).alias("rows_before"),
+        F.count_if(~was_there).alias("rows_added"),
+        F.count_if(was_there & (F.array(*old) != F.array(*_FINGERPRINT))).alias("rows_changed"),
         F.count("*").alias("rows_after"),
     )
     return counts.select(F.lit(table.name).alias("table_name"), "*")

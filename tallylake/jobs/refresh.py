@@ -16,7 +16,7 @@ from tallylake.jobs.load import Load, load_exports
 from tallylake.operators.checks import require_unique
 from tallylake.plans import gold
 from tallylake.plans.silver import silver_trades, unreadable_trades
-from tallylake.session import run_together
+from tallylake.session import read_in_pieces, run_together
 from tallylake.sources import tables
 from tallylake.sources.bronze import last_id
 from tallylake.sources.exports import Exports
@@ -29,6 +29,8 @@ log = logging.getLogger(__name__)
 SILVER_THROUGH, GOLD_THROUGH = "silver_through_id", "gold_through_id"
 GOLD_THROUGH_LOAD = "gold_through_load"
 SILVER_REBUILT, PUBLISHED = "silver is rebuilt", "silver and gold are published"
+# Each task sorts its own part of silver. So many rows take about 100 MB and need not be spilled.
+SILVER_ROWS_PER_TASK = 250_000
 
 
 def refresh(
@@ -48,25 +50,41 @@ def rebuild(lake: Lakehouse, on_step: Callable[[str], None] = log.info) -> None:
         loads = bronze.load_count()
         silver = rebuild_silver(change, bronze.read(through_load=loads))
         on_step(SILVER_REBUILT)
-        subtotals = materialize(gold.subtotals(silver))
-        run_together(
-            lake.spark,
-            lambda: rebuild_days_and_metrics(change, subtotals),
-            lambda: rebuild_trade_types(change, subtotals),
-        )
+        _rebuild_gold(change, silver)
         change.set_note(GOLD_THROUGH, change.note(SILVER_THROUGH))
         change.set_note(GOLD_THROUGH_LOAD, loads)
     on_step(PUBLISHED)
 
 
+def _rebuild_gold(change: Transaction, silver: DataFrame) -> None:
+    """Replace the four gold tables, in two passes over a few columns of stored silver.
+
+    Most accounts have only a few trades a day, so subtotals by day would be nearly as many rows as
+    the trades, to be stored and then shuffled again for every table.
+    """
+
+    def days() -> None:
+        rebuild_daily(change, silver)
+        rebuild_equity(change)
+
+    def trade_types() -> DataFrame:
+        subtotals = materialize(gold.subtotals(silver, by_day=False))
+        rebuild_trade_types(change, subtotals)
+        return subtotals
+
+    _, subtotals = run_together(change.lake.spark, days, trade_types)
+    rebuild_metrics(change, subtotals)
+
+
 def rebuild_silver(change: Transaction, bronze: DataFrame) -> DataFrame:
     """Replace silver and its quarantine. Fails if an id is missing or occurs twice."""
-    silver, through, _ = run_together(
-        change.lake.spark,
-        lambda: change.replace(tables.SILVER, silver_trades(bronze)),
-        lambda: last_id(bronze),
-        lambda: rebuild_quarantine(change, bronze),
-    )
+    with read_in_pieces(bronze, SILVER_ROWS_PER_TASK):
+        silver, through, _ = run_together(
+            change.lake.spark,
+            lambda: change.replace(tables.SILVER, silver_trades(bronze)),
+            lambda: last_id(bronze),
+            lambda: rebuild_quarantine(change, bronze),
+        )
     require_unique(silver, tables.SILVER.key, tables.SILVER.name)
     change.set_note(SILVER_THROUGH, through)
     return silver

@@ -79,9 +79,13 @@ def _first_trade(rows: DataFrame) -> dict[str, Column]:
     return {"starting_balance": F.min_by(balance, order), "first_opened": F.min(order)}
 
 
-def subtotals(silver: DataFrame) -> DataFrame:
-    """All that gold needs from the trades, per account, day and trade type."""
-    return _totalled(silver, [*ACCOUNT_DAY, "trade_type"], **_first_trade(silver))
+def subtotals(silver: DataFrame, by_day: bool = True) -> DataFrame:
+    """All that gold needs from the trades, per account, day and trade type.
+
+    Without the day they are far fewer, and serve every table but the daily one.
+    """
+    book = ACCOUNT_DAY if by_day else ["account_id"]
+    return _totalled(silver, [*book, "trade_type"], **_first_trade(silver))
 
 
 def daily_totals(silver: DataFrame) -> DataFrame:

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from contextvars import copy_context
+from math import ceil
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -56,6 +57,18 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
         yield
 
 
+def read_in_pieces(rows: DataFrame, rows_per_task: int) -> AbstractContextManager[None]:
+    """For the length of the block, cut file scans so that a task gets about so many of these rows.
+
+    Spark cuts by compressed bytes, which says little about the memory that a task's rows take. The
+    tasks come in whole waves over the cores. A Parquet row group is never cut.
+    """
+    spark, setting = rows.sparkSession, "spark.sql.files.minPartitionNum"
+    wave = int(spark.conf.get(setting, None) or spark.sparkContext.defaultParallelism)
+    waves = ceil(rows.count() / (rows_per_task * wave))
+    return session_settings(spark, {setting: str(waves * wave)} if waves > 1 else {})
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     """Run independent Spark actions side by side, so one fills the cores that another leaves idle.
 

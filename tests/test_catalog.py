@@ -4,14 +4,16 @@ from pathlib import Path
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from tallylake.errors import DataCheckError
-from tallylake.jobs import compaction, queries
+from tallylake.jobs import compaction, drill, queries
 from tallylake.jobs.compaction import Compaction, compact_bronze
 from tallylake.jobs.incremental import catch_up, refresh_incrementally
 from tallylake.jobs.refresh import SILVER_REBUILT, rebuild, refresh
 from tallylake.jobs.setup import set_up
 from tallylake.sources import catalog, tables
+from tallylake.sources.scratch import materialize
 from tallylake.streaming import layers, monitors
 from tests.support.builders import bronze, export_file, exports, sheet_row, trade, write_data_folder
 from tests.support.compare import assert_same, values
@@ -107,6 +109,49 @@ def test_the_changes_that_a_sql_reader_sees(spark, tmp_path):
     assert spark.sql("SHOW SCHEMAS LIKE 'trial_*'").isEmpty()
 
 
+def test_readings_of_wide_rows_stay_small_and_show_every_change(spark):
+    def reading(prefix: str, rows):
+        keys = {"account_id": F.lit(1), "trade_date": F.lit(0), "trade_type": F.lit("Scalp")}
+        named = {table.name: rows.limit(0) for table in tables.SILVER_AND_GOLD}
+        for name, own in (named | {"bronze.trades": rows}).items():
+            own.withColumns(keys).write.mode("overwrite").saveAsTable(prefix + name)
+        return drill.read_by_name(spark, prefix)
+
+    long_text = "array_join(transform(sequence(1, 50), n -> sha2(concat(id, '-', n), 256)), '')"
+    later = spark.range(501, numPartitions=1).selectExpr(
+        "id", f"{long_text} AS comment", "'a' AS channel", "string(NULL) AS label"
+    )
+    edits = {
+        "comment": F.expr("if(id = 1, concat(comment, ' '), comment)"),
+        "channel": F.expr("if(id = 2, NULL, channel)"),
+        "label": F.expr("CASE id WHEN 2 THEN 'a' WHEN 3 THEN '' END"),
+    }
+    with catalog.trial_prefix(spark) as prefix:
+        for layer in catalog.MEDALLION_LAYERS:
+            spark.sql(f"CREATE SCHEMA {prefix}{layer}")
+        before = reading(prefix, later.where("id < 500"))
+        after = reading(prefix, later.withColumns(edits))
+    assert drill.changes_between(before, after).collect() == [("bronze.trades", 1, 500, 1, 3, 501)]
+    stored = [Path(file.removeprefix("file:")) for file in before[0].inputFiles()]
+    assert sum(file.stat().st_size for file in stored) < 500 * 40
+
+
+def test_a_rebuild_stores_no_working_row_per_day(spark, lake, monkeypatch):
+    days = [trade(day, opening_time_raw=f"{day}/02/2026 09:00:00") for day in range(1, 11)]
+    lake.bronze.append(bronze(spark, days), after_loads=0)
+    sizes = []
+
+    def watched(rows):
+        sizes.append((stored := materialize(rows)).count())
+        return stored
+
+    monkeypatch.setattr("tallylake.jobs.refresh.materialize", watched)
+    rebuild(lake)
+    assert sizes == [1]
+    assert values(lake.snapshot().read(tables.DAILY_PNL), "daily_pnl") == [10] * 10
+    assert values(lake.snapshot().read(tables.PERFORMANCE_METRICS), "net_pnl") == [100]
+
+
 def test_compaction_keeps_every_row_once_for_all_readers(spark, lake):
     large = [trade(n, comment=str(7**n % 10**60)) for n in range(3_000)]
     set_up(lake, bronze(spark, large).coalesce(1), "packed_")
