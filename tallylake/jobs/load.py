@@ -95,6 +95,10 @@ def _count_loads(change: Transaction, bronze: Bronze, loads: int) -> tuple[int,
 def quarantine(change: Transaction, exports: Exports) -> None:
     """Keep what a load refuses: whole lines of text files, single cells of worksheets."""
     if exports.refused_lines is None:
-        insert_missing(change, tables.REJECTED_CELLS, loading.rejected_cells(exports.rows))
+        cells = loading.rejected_cells(exports.rows)
+        # Adding to a stored table reads the cells twice, and finding them checks every export row.
+        if change.has(tables.REJECTED_CELLS):
+            cells = materialize(cells, change.lake.spark)
+        insert_missing(change, tables.REJECTED_CELLS, cells)
     else:
         insert_missing(change, tables.REJECTED_LINES, exports.refused_lines)

@@ -14,11 +14,12 @@ from tallylake.audit.reconciliation import reconcile
 from tallylake.errors import DataCheckError
 from tallylake.jobs import incremental, queries, refresh, setup
 from tallylake.jobs.current_trades import merge_exports
-from tallylake.jobs.load import latest_preload_report, load_exports
-from tallylake.plans import gold
+from tallylake.jobs.load import latest_preload_report, load_exports, quarantine
+from tallylake.plans import gold, loading
 from tallylake.plans.layers import Layers
 from tallylake.report.queries import silver_cross_check, silver_enriched
 from tallylake.report.star import refresh_report_model
+from tallylake.session import session_settings
 from tallylake.sources import tables
 from tallylake.sources.exports import read_sheet_exports
 from tallylake.sources.inputs import input_location
@@ -129,6 +130,39 @@ def test_a_stopped_refresh_stays_unseen_until_restarted(spark, odd_dir, history,
     assert sorted(map(tuple, queries.refresh_restart(spark, odd_dir).collect())) == sorted(expected)
 
 
+def test_more_trades_make_more_silver_tasks_instead_of_larger_ones(spark, lake, monkeypatch):
+    for loads in range(4):
+        lake.bronze.append(bronze(spark, [trade(loads)]).coalesce(1), loads)
+    monkeypatch.setattr(refresh, "SILVER_ROWS_PER_TASK", 1, raising=False)
+    least_tasks = "spark.sql.files.minPartitionNum"
+    with session_settings(spark, {least_tasks: "1"}), lake.transaction() as change:
+        silver = refresh.rebuild_silver(change, lake.bronze.read())
+        assert spark.conf.get(least_tasks) == "1"
+    assert values(silver, "id") == [0, 1, 2, 3]
+    assert len(silver.inputFiles()) == 4
+
+
+def test_a_repeated_load_looks_for_bad_cells_once(spark, lake, monkeypatch):
+    batch = exports(spark, [export_file(1)], [sheet_row(1, 1, "A", swap="n/a")])
+    found, rejected_cells = spark.sparkContext.accumulator(0), loading.rejected_cells
+
+    def counted(batches):
+        for cells in batches:
+            found.add(len(cells))
+            yield cells
+
+    def watched(rows):
+        cells = rejected_cells(rows)
+        return cells.mapInArrow(counted, cells.schema)
+
+    with lake.transaction() as change:
+        quarantine(change, batch)
+        monkeypatch.setattr(loading, "rejected_cells", watched)
+        quarantine(change, batch)
+    assert found.value == 1
+    assert values(lake.snapshot().read(tables.REJECTED_CELLS), "raw_value") == ["n/a"]
+
+
 def test_incremental_refresh_equals_a_full_rebuild(spark, odd_dir):
     lake = Lakehouse.trial(spark, odd_dir)
     incremental.catch_up(lake)
